@@ -39,24 +39,25 @@ _SLICE = "_slice"
 class Scan:
     """A window function in a form that can be computed slice by slice.
 
-    ``over`` runs on the rows inside each slice, and again on the slices' summaries. ``summarize``
-    makes a summary from values and their positions, and ``merge`` combines the two results.
+    ``within`` runs on the rows of one slice, and ``summarize`` reduces their values and positions
+    to one summary. ``across`` runs on a key's summaries, and ``merge`` combines both results.
     """
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
+    within: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column, Column], Column]
+    across: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def previous(*columns: str) -> Scan:
     """A struct of the previous row's ``columns``; null on a key's first row."""
-    return Scan(F.struct(*columns), lambda v, w: F.lag(v).over(w), F.max_by, F.coalesce)
+    return _neighbour(columns, F.lag, F.max_by)
 
 
 def following(*columns: str) -> Scan:
     """A struct of the next row's ``columns``; null on a key's last row."""
-    return Scan(F.struct(*columns), lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce)
+    return _neighbour(columns, F.lead, F.min_by)
 
 
 def sum_of(value: ColumnOrName, frame: tuple[int, int] = SO_FAR) -> Scan:
@@ -79,18 +80,31 @@ def min_of(value: ColumnOrName, frame: tuple[int, int] = SO_FAR) -> Scan:
     return _fold(value, frame, F.min, F.least)
 
 
+def _neighbour(
+    columns: Sequence[str],
+    shift: Callable[[Column], Column],
+    outermost: Callable[[Column, Column], Column],
+) -> Scan:
+    def shifted(values: Column, window: WindowSpec) -> Column:
+        return shift(values).over(window)
+
+    return Scan(F.struct(*columns), shifted, outermost, shifted, F.coalesce)
+
+
 def _fold(
     value: ColumnOrName,
     frame: tuple[int, int],
     aggregate: Callable[[Column], Column],
-    merge: Callable[[Column, Column], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> Scan:
-    return Scan(
-        as_column(value),
-        over=lambda values, window: aggregate(values).over(window.rowsBetween(*frame)),
-        summarize=lambda values, _: aggregate(values),
-        merge=merge,
-    )
+    def over(rows: tuple[int, int]) -> Callable[[Column, WindowSpec], Column]:
+        return lambda values, window: aggregate(values).over(window.rowsBetween(*rows))
+
+    running = Scan(as_column(value), over(frame), lambda v, _: aggregate(v), over(EARLIER), combine)
+    if frame != WHOLE_KEY:
+        return running
+    # The summaries already cover every row of a cut key, so they replace the slice's own result.
+    return replace(running, across=over(WHOLE_KEY), merge=lambda own, whole: F.coalesce(whole, own))
 
 
 @dataclass(frozen=True)
@@ -128,7 +142,7 @@ class Timeline:
         """Add a column for each scan. Later calls can build on these columns."""
         window = self._within_slice()
         rows = self.sliced.withColumns(
-            {name: scan.over(scan.value, window) for name, scan in scans.items()}
+            {name: scan.within(scan.value, window) for name, scan in scans.items()}
         )
         if self.in_cut_key is not None:
             same_slice = F.struct(*self.by, _SLICE) == F.col("_into")
@@ -167,8 +181,8 @@ class Timeline:
             .groupBy(*self.by, _SLICE)
             .agg(*[scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()])
         )
-        across = Window.partitionBy(*self.by).orderBy(_SLICE)
-        carried = [scan.over(F.col(name), across).alias(name) for name, scan in scans.items()]
+        window = Window.partitionBy(*self.by).orderBy(_SLICE)
+        carried = [scan.across(F.col(name), window).alias(name) for name, scan in scans.items()]
         return summaries.select(
             F.struct(*self.by, _SLICE).alias("_into"), F.struct(*carried).alias("_carried")
         )
