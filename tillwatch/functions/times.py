@@ -4,11 +4,15 @@ Spark's ``date_format``, ``date_trunc`` and ``timestampdiff`` pass through the s
 zone, which moves times in the hour that daylight saving skips. Nothing here does.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column
 
+MICROSECOND = timedelta(microseconds=1)
+
 _MONTH = r"(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])"
 _DATE = _MONTH + r"-[0-9]{2}"
 _TIMESTAMP = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -68,4 +72,14 @@ def month_from_number(number: Column) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The seconds from ``start`` to ``end``, with their fraction."""
-    return (as_column(end) - as_column(start)).cast("decimal(20,6)").cast("double")
+    return _exact_seconds(as_column(end) - as_column(start)).cast("double")
+
+
+def epoch_micros(ts: ColumnOrName) -> Column:
+    """A timestamp as whole microseconds since the start of 1970."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (_exact_seconds(as_column(ts) - epoch) * 1_000_000).cast("long")
+
+
+def _exact_seconds(interval: Column) -> Column:
+    return interval.cast("decimal(18,6)")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.models.indicators import BANK_INDICATORS, bank_indicators
@@ -25,8 +25,19 @@ def anomaly_scores(tx: DataFrame, customers: DataFrame, flag_one_in: int = 100)
         F.col(name) * math.log(total / on) for name, on in zip(BANK_INDICATORS, on_counts) if on
     ]
     scored = rows.select(*kept, sum(surprises, F.lit(0.0)).alias("anomaly_score"))
-    ranked = Timeline.of(
-        scored.withColumn("highest_first", -F.col("anomaly_score")), [], ["highest_first", "tx_id"]
-    ).add(rank=row_count())
-    flagged = (F.col("rank") - 1) * flag_one_in < total
-    return ranked.rows.select(*scored.columns, flagged.alias("flagged"))
+    return scored.withColumn("flagged", _among_highest(scored, math.ceil(total / flag_one_in)))
+
+
+def _among_highest(scored: DataFrame, count: int) -> Column:
+    """Whether a row is among the first ``count``. Only rows tied at the limit need ranking."""
+    score = F.col("anomaly_score")
+    # There are no more distinct scores than patterns of indicators, so this window is small.
+    reached = F.sum("count").over(Window.orderBy(score.desc()))
+    levels = scored.groupBy(score).count().withColumn("places", count - reached + F.col("count"))
+    limit = levels.where(F.col("places").between(1, F.col("count"))).first()
+    if limit is None:
+        return F.lit(False)
+    tied = Timeline.of(scored.where(score == limit.anomaly_score), by=[], order=["tx_id"])
+    last = tied.add(place=row_count()).rows.where(F.col("place") == limit.places).first()
+    at_limit = (score == limit.anomaly_score) & (F.col("tx_id") <= last.tx_id)
+    return (score > limit.anomaly_score) | at_limit

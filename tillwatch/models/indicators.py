@@ -15,11 +15,11 @@ from tillwatch.operators.risk import (
     TIME_ORDER,
     RiskRules,
     card_fraud_propensity,
+    device_change,
     flag_night,
     risk_signals,
-    with_device_change,
 )
-from tillwatch.operators.timeline import EARLIER, Timeline, max_of, min_of, row_count, sum_of
+from tillwatch.operators.timeline import EARLIER, Timeline, min_of, row_count, sum_of
 from tillwatch.workspace import materialize
 
 # Each bank indicator, with the words in which it is explained to an analyst.
@@ -52,9 +52,8 @@ def bank_indicators(tx: DataFrame, customers: DataFrame) -> DataFrame:
     ts, amount = F.col("ts"), F.col("amount")
     # In whole thousandths, so that its running sum does not depend on how the work is split.
     log_size = F.rint(1000 * F.log1p(F.abs(amount))).cast("long")
-    history = with_device_change(Timeline.of(tx, ["account_id"], TIME_ORDER)).add(
+    history = Timeline.of(tx, ["account_id"], TIME_ORDER, previous=["device_id", "ts"]).add(
         opened_at=min_of(ts),
-        last_paid_at=max_of(ts, EARLIER),
         earlier_count=row_count(EARLIER),
         earlier_log_size=sum_of(log_size, EARLIER),
     )
@@ -68,13 +67,13 @@ def bank_indicators(tx: DataFrame, customers: DataFrame) -> DataFrame:
         "new_device": (device_since > F.col("opened_at")) & (ts < device_since + NEW_DEVICE_AGE),
         "foreign_network": F.col("ip_country") != RiskRules.home_country,
         "country_mismatch": F.col("ip_country") != F.col("merchant_country"),
-        "sudden_repeat": seconds_between("last_paid_at", ts) * SUDDEN_FACTOR < usual_gap,
+        "sudden_repeat": seconds_between("previous_ts", ts) * SUDDEN_FACTOR < usual_gap,
         "above_habit": amount > HABIT_FACTOR * usual_amount,
         "large_amount": amount > LARGE_AMOUNT,
         "credit": amount < 0,
     }
     flags = {name: flag(condition) for name, condition in conditions.items()}
-    return risk_signals(rows.withColumns(flags), customers)
+    return risk_signals(rows.withColumns({**flags, "device_change": device_change()}), customers)
 
 
 def card_indicators(tx: DataFrame) -> DataFrame:

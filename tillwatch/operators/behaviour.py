@@ -13,18 +13,10 @@ from tillwatch.functions.geo import haversine_km, on_map
 from tillwatch.functions.measures import COUNTS, fraud_measures
 from tillwatch.functions.money import cents, dollars
 from tillwatch.functions.times import seconds_between
+from tillwatch.operators.frames import stack
 from tillwatch.operators.ranking import with_median
 from tillwatch.operators.risk import CARD_PRESENT_CHANNELS, TIME_ORDER, RiskRules
-from tillwatch.operators.timeline import (
-    EARLIER,
-    WHOLE_KEY,
-    Timeline,
-    following,
-    max_of,
-    previous,
-    row_count,
-    sum_of,
-)
+from tillwatch.operators.timeline import Timeline, max_of, row_count, sum_of
 from tillwatch.workspace import materialize
 
 
@@ -35,44 +27,40 @@ def device_history(tx: DataFrame) -> DataFrame:
     to an earlier one. Transactions without a time or a device are left out.
     """
     known = tx.where(F.col("ts").isNotNull() & (F.col("device_id") != ""))
-    ends_spell = F.col("next.device_id") != F.col("device_id")
+    starts_spell = ~F.col("device_id").eqNullSafe(F.col("previous_device_id"))
     spells = materialize(
-        Timeline.of(known, ["account_id"], TIME_ORDER)
-        .add(next=following("device_id", "ts"))
-        .add(ended=sum_of(flag(ends_spell), EARLIER))
-        .rows.withColumn("spell_no", F.coalesce("ended", F.lit(0)) + 1)
-        .groupBy("account_id", "spell_no", "device_id")
-        .agg(
-            F.min("ts").alias("valid_from"),
-            F.max(F.when(ends_spell, F.col("next.ts"))).alias("valid_to"),
-            *fraud_measures(*COUNTS),
-        )
+        Timeline.of(known, ["account_id"], TIME_ORDER, previous=["device_id"])
+        .add(spell_no=sum_of(flag(starts_spell)))
+        .rows.groupBy("account_id", "spell_no", "device_id")
+        .agg(F.min("ts").alias("valid_from"), *fraud_measures(*COUNTS))
     )
-    first_spells = (
+    # A busy account can have as many spells as payments, so these are joins and not windows.
+    spell = ["account_id", "spell_no"]
+    ends = spells.select("account_id", *named(spell_no=F.col("spell_no") - 1, valid_to="valid_from"))
+    first_uses = (
         spells.groupBy("account_id", "device_id")
         .agg(F.min("spell_no").alias("spell_no"))
-        .select("account_id", "spell_no", F.lit(True).alias("first_use"))
+        .select(*spell, F.lit(True).alias("first_use"))
     )
     return (
-        spells.join(first_spells, ["account_id", "spell_no"], "left")
+        spells.join(ends, spell, "left")
+        .join(first_uses, spell, "left")
         .fillna({"first_use": False})
-        .select("account_id", "spell_no", "device_id", "valid_from", "valid_to", "first_use", *COUNTS)
+        .select(*spell, "device_id", "valid_from", "valid_to", "first_use", *COUNTS)
     )
 
 
 def impossible_travel(tx: DataFrame, min_km: float = 500.0, max_speed: float = 900.0) -> DataFrame:
     """Consecutive card-present payments over ``min_km`` apart that outrun ``max_speed`` km/h."""
     located = _card_present(tx).where(on_map("lat", "lon"))
-    pairs = Timeline.of(located, ["account_id"], TIME_ORDER).add(
-        before=previous("tx_id", "ts", "lat", "lon")
-    )
+    pairs = Timeline.of(located, ["account_id"], TIME_ORDER, previous=["tx_id", "ts", "lat", "lon"])
     legs = pairs.rows.select(
         "tx_id",
-        F.col("before.tx_id").alias("previous_tx_id"),
+        "previous_tx_id",
         "account_id",
         "ts",
-        haversine_km("before.lat", "before.lon", "lat", "lon").alias("km"),
-        seconds_between("before.ts", "ts").alias("seconds"),
+        haversine_km("previous_lat", "previous_lon", "lat", "lon").alias("km"),
+        seconds_between("previous_ts", "ts").alias("seconds"),
     ).withColumn("km_per_hour", F.try_divide(F.col("km") * 3600, "seconds"))
     too_fast = (F.col("seconds") == 0) | (F.col("km_per_hour") > max_speed)
     return legs.where((F.col("km") > min_km) & too_fast)
@@ -84,13 +72,11 @@ def foreign_trips(tx: DataFrame, home: str = RiskRules.home_country) -> DataFram
     Only a payment at home ends a trip, and its time is the trip's ``back_ts``.
     """
     present = _card_present(tx).where(all_present("customer_id", "merchant_country"))
-    abroad = F.col("abroad")
-    was_abroad = F.coalesce("before.abroad", F.lit(False))
+    abroad = F.col("merchant_country") != home
+    was_abroad = F.coalesce("previous_merchant_country", F.lit(home)) != home
     # The payment that ends a trip still carries the trip's number.
     legs = (
-        Timeline.of(present, ["customer_id"], TIME_ORDER)
-        .derive(abroad=F.col("merchant_country") != home)
-        .add(before=previous("abroad"))
+        Timeline.of(present, ["customer_id"], TIME_ORDER, previous=["merchant_country"])
         .add(trip_no=sum_of(flag(abroad & ~was_abroad)))
         .rows.where(abroad | was_abroad)
     )
@@ -118,19 +104,18 @@ def double_charges(tx: DataFrame, within: timedelta = timedelta(minutes=2)) -> D
     """
     same_charge = ("account_id", "merchant_id", "amount")
     charges = tx.where(all_present("ts", "merchant_id") & (F.col("amount") > 0))
-    repeats = F.col("repeats")
+    repeats = F.coalesce(F.col("ts") - F.col("previous_ts") <= within, F.lit(False))
     return (
-        Timeline.of(charges, same_charge, TIME_ORDER)
-        .add(before=previous("tx_id", "ts"), place=row_count())
-        .derive(repeats=F.coalesce(F.col("ts") - F.col("before.ts") <= within, F.lit(False)))
+        Timeline.of(charges, same_charge, TIME_ORDER, previous=["tx_id", "ts"])
+        .add(place=row_count())
         .add(start=max_of(F.when(~repeats, F.struct("place", "tx_id"))))
         .rows.where(repeats)
         .select(
             "tx_id",
             *same_charge,
+            "previous_tx_id",
             *named(
-                previous_tx_id="before.tx_id",
-                seconds_apart=seconds_between("before.ts", "ts"),
+                seconds_apart=seconds_between("previous_ts", "ts"),
                 first_tx_id="start.tx_id",
                 charge_no=F.col("place") - F.col("start.place") + 1,
             ),
@@ -148,11 +133,14 @@ def amount_outliers(tx: DataFrame, min_count: int = 10, max_deviations: int = 10
     payments = tx.where(F.col("amount") > 0).select("tx_id", *group, cents("amount").alias("paid"))
     # Medians of whole cents are multiples of a quarter cent, which doubles hold exactly.
     excess, spread = F.col("paid") - F.col("usual"), F.col("spread")
-    line = Timeline.of(payments, group, ["paid", "tx_id"]).add(count=row_count(WHOLE_KEY))
-    line = with_median(line, "usual").derive(deviation=F.abs(excess))
-    line = with_median(line.reorder(["deviation", "tx_id"]), "spread")
-    judged = (F.col("count") >= min_count) & (spread > 0)
-    return line.rows.where(judged & (excess > max_deviations * spread)).select(
+
+    def measured(line: Timeline) -> DataFrame:
+        centred = with_median(line, "usual").derive(off_by=F.abs(excess))
+        return with_median(centred.reorder(["off_by", "tx_id"]), "spread").rows
+
+    rows = stack(map(measured, Timeline.apart(payments, group, ["paid", "tx_id"])))
+    judged = (F.col("group_size") >= min_count) & (spread > 0)
+    return rows.where(judged & (excess > max_deviations * spread)).select(
         "tx_id",
         *group,
         *named(

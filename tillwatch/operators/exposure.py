@@ -29,7 +29,7 @@ def customer_fraud_exposure(tx: DataFrame, customers: DataFrame, accounts: DataF
     )
     activity = (
         distinct_transactions(tx, "account_id", "ts", "amount", "lat", "lon", "is_fraud")
-        .join(account_owners(accounts, customers), "account_id")
+        .join(materialize(account_owners(accounts, customers)), "account_id")
         .transform(distance_from_home)
         .groupBy("customer_id")
         .agg(

@@ -4,7 +4,6 @@ Accounts are never paired with each other. They meet through the device or merch
 share, so one used by millions of accounts costs millions of rows and not their square.
 """
 
-import functools
 import math
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from tillwatch.functions.columns import named, record
 from tillwatch.functions.geo import cell_index, on_map
 from tillwatch.functions.measures import COUNTS, fraud_measures, is_fraud
 from tillwatch.functions.money import sum_money
+from tillwatch.operators.frames import stack
 from tillwatch.operators.fraud import fill_measures
 from tillwatch.operators.graph import with_component
 from tillwatch.operators.transactions import distinct_transactions
@@ -70,14 +70,14 @@ def hops_from_fraud(tx: DataFrame, min_frauds: int = 5) -> DataFrame:
         devices = materialize(uses.join(levels[-1], "account_id").groupBy("device_id").agg(nearest))
         reached = uses.join(devices, "device_id").groupBy("account_id").agg(nearest)
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        known = functools.reduce(DataFrame.union, levels[-2:])
+        known = stack(levels[-2:])
         levels.append(materialize(reached.join(known, "account_id", "left_anti")))
 
     numbered = [
         level.select("account_id", F.lit(hops).alias("hops"), "nearest_source")
         for hops, level in enumerate(levels)
     ]
-    found = functools.reduce(DataFrame.union, numbered).join(frauds, "account_id", "left")
+    found = stack(numbered).join(frauds, "account_id", "left")
     return fill_measures(found, ["fraud_count"])
 
 

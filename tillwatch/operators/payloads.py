@@ -5,7 +5,6 @@ structs, which keeps them aligned and keeps nulls in place. Only finished aggreg
 months and dates, hours, channels and top lists.
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from tillwatch.functions.formats import embeddable_json
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.functions.times import date_label, timestamp_label
 from tillwatch.operators import fraud
+from tillwatch.operators.frames import side_by_side, stack
 from tillwatch.operators.sales import BY_STORE, FIGURES
 from tillwatch.operators.transactions import MAP_COLUMNS, time_parts
 
@@ -91,7 +91,7 @@ def card_fraud_payload(tx: DataFrame) -> DataFrame:
     days, merchants, channels, hours = fraud.fraud_summaries(
         time_parts(tx), [fraud.BY_DATE, fraud.BY_MERCHANT, fraud.BY_CARD_CHANNEL, fraud.BY_HOUR]
     )
-    return _side_by_side(
+    return side_by_side(
         _daily_arrays(days),
         _loss_list("top_merchants", merchants, fraud.TOP_MERCHANTS),
         _loss_list("channels", channels),
@@ -108,7 +108,7 @@ def bank_fraud_payload(tx: DataFrame) -> DataFrame:
     points = fraud.recent_fraud_points(tx).withColumns(
         {"time": F.col("ts"), "ts": timestamp_label("ts")}
     )
-    return _side_by_side(
+    return side_by_side(
         _daily_arrays(days),
         _loss_list("top_accounts", accounts, fraud.TOP_ACCOUNTS),
         _loss_list("channels", channels),
@@ -135,7 +135,7 @@ def fraud_payload_entries(payload: DataFrame) -> DataFrame:
         for section, key in _SECTION_KEYS.items()
         if section in payload.columns
     ]
-    return _stack(entries("dates", F.arrays_zip("dates", *fraud.DAILY_MEASURES), "dates"), *lists)
+    return stack([entries("dates", F.arrays_zip("dates", *fraud.DAILY_MEASURES), "dates"), *lists])
 
 
 def _sorted_records(members: Sequence[str], order: Sequence[str]) -> Column:
@@ -156,13 +156,3 @@ def _loss_list(section: str, breakdown: DataFrame, k: int | None = None) -> Data
     shown = breakdown if k is None else breakdown.orderBy(fraud.by_loss(key)).limit(k)
     ranked = shown.withColumn("largest_first", -F.col("fraud_amount"))
     return ranked.agg(_sorted_records(breakdown.columns, ["largest_first", key]).alias(section))
-
-
-def _side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row frames."""
-    stacked = _stack(*single_rows)
-    return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns])
-
-
-def _stack(*frames: DataFrame) -> DataFrame:
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

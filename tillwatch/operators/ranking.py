@@ -32,15 +32,19 @@ def first_per_group(
     return top_per_group(frame, by, order, 1, rank="_rank").drop("_rank")
 
 
-def with_median(line: Timeline, name: str) -> Timeline:
-    """Add each key's exact median of the timeline's first order column, which has no nulls.
+def with_middle(line: Timeline) -> Timeline:
+    """Add ``group_size``, and ``middle``: the first order column on a key's middle row or two.
 
-    An even count averages the middle two. Spark's ``median`` would hold all of a group's values
-    in one task's memory; this ranks them across tasks instead.
+    The mean of ``middle`` is the key's exact median. Spark's ``median`` would hold all of a
+    group's values in one task's memory, whereas this ranks them across tasks.
     """
-    line = line.add(_rank=row_count(), _size=row_count(WHOLE_KEY))
-    in_middle = (2 * F.col("_rank") - F.col("_size")).between(0, 2)
-    middle = F.when(in_middle, F.col(line.order[0]))
-    line = line.add(_low=min_of(middle, WHOLE_KEY), _high=max_of(middle, WHOLE_KEY))
+    line = line.add(_rank=row_count(), group_size=row_count(WHOLE_KEY))
+    in_middle = (2 * F.col("_rank") - F.col("group_size")).between(0, 2)
+    return line.derive(middle=F.when(in_middle, F.col(line.order[0]))).drop("_rank")
+
+
+def with_median(line: Timeline, name: str) -> Timeline:
+    """Give every row its ``group_size`` and its key's exact median of the first order column."""
+    line = with_middle(line).add(_low=min_of("middle", WHOLE_KEY), _high=max_of("middle", WHOLE_KEY))
     median = (F.col("_low") + F.col("_high")) / 2
-    return line.derive(**{name: median}).drop("_rank", "_size", "_low", "_high")
+    return line.derive(**{name: median}).drop("middle", "_low", "_high")

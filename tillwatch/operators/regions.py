@@ -13,7 +13,7 @@ from tillwatch.functions.columns import named
 from tillwatch.functions.money import cents, sum_money
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.functions.times import month_of_year
-from tillwatch.operators.ranking import top_per_group, with_median
+from tillwatch.operators.ranking import top_per_group, with_middle
 from tillwatch.operators.sales import BY_STORE, FIGURES, online_share, sales_statistics
 from tillwatch.operators.series import month_over_month, months_earlier
 from tillwatch.operators.timeline import Timeline
@@ -96,9 +96,9 @@ def seasonality(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
     keys = ["region", "month_of_year"]
     indexes = named(
-        store_years=F.count("*"), seasonal_index=F.avg("ratio"), median_index=F.max("median")
+        store_years=F.count("*"), seasonal_index=F.avg("ratio"), median_index=F.avg("middle")
     )
-    line = with_median(Timeline.of(ratios, keys, ["ratio", "store_id", "month"]), "median")
+    line = with_middle(Timeline.of(ratios, keys, ["ratio", "store_id", "month"]))
     return line.rows.groupBy(*keys).agg(*indexes)
 
 

@@ -9,9 +9,8 @@ from tillwatch.functions.columns import named, record
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.operators.series import months_earlier
 
-# Halving the slope's bracket this often leaves under 0.01% of excess error in any series that
-# fits in the calendar.
-SLOPE_HALVINGS = 40
+# The robust line's error exceeds the least possible by at most this fraction.
+ROBUST_TOLERANCE = 1e-4
 # A residual of a cent or less is rounding noise, even against a perfect line.
 RESIDUAL_FLOOR = 0.01
 
@@ -133,7 +132,9 @@ def _bisect_slope(start: Column, reach: Column) -> Column:
         pulls = F.transform(_by_residual(slope), lambda p, rank: F.signum(rank - middle) * p["x"])
         return slope + F.signum(_total(pulls)) * reach / F.pow(2, step)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SLOPE_HALVINGS)), start, tilt)
+    # With n months the excess error starts below n**1.5 times the least, and halves every step.
+    steps = F.ceil(F.log2(F.pow("month_count", 1.5) / ROBUST_TOLERANCE))
+    return F.aggregate(F.sequence(F.lit(1), steps), start, tilt)
 
 
 def _by_residual(slope: Column) -> Column:

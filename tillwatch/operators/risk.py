@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column, flag
 from tillwatch.functions.geo import haversine_km
-from tillwatch.operators.timeline import Timeline, previous
+from tillwatch.operators.timeline import Timeline
 
 SIGNALS = ("international", "high_amount", "card_absent", "far_from_home", "night", "device_change")
 TIME_ORDER = ("ts", "tx_id")
@@ -106,13 +106,13 @@ def flag_high_amount(
 
 def flag_device_change(tx: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """Drop redeliveries and add ``device_change``: not the device of the account's last payment."""
-    return with_device_change(Timeline.of(tx, ["account_id"], order)).rows
+    line = Timeline.of(tx, ["account_id"], order, previous=["device_id"])
+    return line.rows.withColumn("device_change", device_change()).drop("previous_device_id")
 
 
-def with_device_change(line: Timeline) -> Timeline:
-    """Add ``device_change`` to the accounts' timeline, for callers that read more off it."""
-    changed = flag(F.col("device_id") != F.col("_before.device_id"))
-    return line.add(_before=previous("device_id")).derive(device_change=changed).drop("_before")
+def device_change() -> Column:
+    """The signal itself, for a timeline of accounts that has ``previous_device_id``."""
+    return flag(F.col("device_id") != F.col("previous_device_id"))
 
 
 def risk_signals(tx: DataFrame, customers: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:

@@ -3,17 +3,17 @@
 ``scored`` is the result of :func:`tillwatch.operators.risk.score_transactions`.
 """
 
-import functools
 import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import flag, named, record
+from tillwatch.functions.columns import flag, named
 from tillwatch.functions.measures import COUNTS, fraud_measures, is_fraud, is_labelled, is_legit
 from tillwatch.functions.money import cents, dollars, sum_money
 from tillwatch.functions.times import week_start
+from tillwatch.operators.frames import stack
 from tillwatch.operators.fraud import LOSS_MEASURES, fill_measures, fraud_summary
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.risk import SIGNALS, bernoulli_flag, card_fraud_propensity, risk_points
@@ -137,7 +137,7 @@ def rule_backtest(signals: DataFrame, rule_sets: DataFrame) -> DataFrame:
         _backtest_pass(signals, candidates)
         for candidates in itertools.batched(rule_sets.toLocalIterator(), RULE_SETS_PER_PASS)
     ] or [_backtest_pass(signals.limit(0), ())]
-    joined = names.join(functools.reduce(DataFrame.union, outcomes), "rule_set", "left")
+    joined = names.join(stack(outcomes), "rule_set", "left")
     return fill_measures(joined, _BACKTEST_MEASURES)
 
 

@@ -2,11 +2,11 @@
 
 A plain window sends all rows of a key to one task, and a corporate account or a large merchant
 can hold a third of a ledger. A :class:`Timeline` cuts such keys into consecutive slices and runs
-the window per slice. One summary row per slice then carries values across the cuts, so results
-are exactly those of the plain window. When no key is large, the plan is the plain window.
+the window per slice. One summary row per slice then carries sums and extremes across the cuts,
+so results are exactly those of the plain window. When no key is large, it is the plain window.
 
-    line = Timeline.of(tx, by=["account_id"], order=["ts", "tx_id"])
-    line.add(spent=sum_of("amount"), before=previous("device_id")).rows
+    line = Timeline.of(tx, by=["account_id"], order=["ts", "tx_id"], previous=["device_id"])
+    line.add(spent=sum_of("amount"), sequence_no=row_count()).rows
 """
 
 from collections.abc import Callable, Sequence
@@ -14,97 +14,61 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillwatch.functions.columns import ColumnOrName, as_column
-from tillwatch.functions.formats import JSON_OPTIONS
+from tillwatch.functions.columns import ColumnOrName, all_of, as_column, named, record
+from tillwatch.operators.slicing import ECHO, SLICE, Cuts, choose_cuts
 from tillwatch.workspace import materialize
 
-SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-# Slices grow with the input so that there are never more cuts than this. It bounds everything
-# that is collected or broadcast here.
-MAX_CUTS = 16_384
-SAMPLES_PER_SLICE = 16
-
-# The rows of a key that a sum, maximum or minimum covers.
-SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-EARLIER = (Window.unboundedPreceding, -1)
-WHOLE_KEY = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-_SLICE = "_slice"
+# The rows of its key that a running value covers.
+Frame = tuple[int, int]
+SO_FAR: Frame = (Window.unboundedPreceding, Window.currentRow)
+EARLIER: Frame = (Window.unboundedPreceding, -1)
+WHOLE_KEY: Frame = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
-class Scan:
-    """A window function in a form that can be computed slice by slice.
-
-    ``within`` runs on the rows of one slice, and ``summarize`` reduces their values and positions
-    to one summary. ``across`` runs on a key's summaries, and ``merge`` combines both results.
-    """
+class Running:
+    """An ``aggregate`` of ``value`` over ``frame``, whose partial results ``combine`` joins."""
 
     value: Column
-    within: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column, Column], Column]
-    across: Callable[[Column, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column]
+    frame: Frame
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
 
+    def within(self, rows: WindowSpec) -> Column:
+        """The result as far as a row's own slice knows it."""
+        return self.aggregate(self.value).over(rows.rowsBetween(*self.frame))
 
-def previous(*columns: str) -> Scan:
-    """A struct of the previous row's ``columns``; null on a key's first row."""
-    return _neighbour(columns, F.lag, F.max_by)
+    def across(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice takes over from the summaries of its key's slices."""
+        covered = WHOLE_KEY if self.frame == WHOLE_KEY else EARLIER
+        return self.aggregate(summary).over(slices.rowsBetween(*covered))
 
+    def merge(self, within: Column, across: Column) -> Column:
+        """The full result; ``across`` is null in a key without cuts."""
+        if self.frame == WHOLE_KEY:
+            return F.coalesce(across, within)
+        return self.combine(within, across)
 
-def following(*columns: str) -> Scan:
-    """A struct of the next row's ``columns``; null on a key's last row."""
-    return _neighbour(columns, F.lead, F.min_by)
 
-
-def sum_of(value: ColumnOrName, frame: tuple[int, int] = SO_FAR) -> Scan:
+def sum_of(value: ColumnOrName, frame: Frame = SO_FAR) -> Running:
     """The sum of ``value`` over ``frame``."""
-    return _fold(value, frame, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return Running(as_column(value), frame, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
-def row_count(frame: tuple[int, int] = SO_FAR) -> Scan:
+def row_count(frame: Frame = SO_FAR) -> Running:
     """The number of rows in ``frame``; by default, the row's position from 1."""
     return sum_of(F.lit(1), frame)
 
 
-def max_of(value: ColumnOrName, frame: tuple[int, int] = SO_FAR) -> Scan:
+def max_of(value: ColumnOrName, frame: Frame = SO_FAR) -> Running:
     """The greatest ``value`` in ``frame``."""
-    return _fold(value, frame, F.max, F.greatest)
+    return Running(as_column(value), frame, F.max, F.greatest)
 
 
-def min_of(value: ColumnOrName, frame: tuple[int, int] = SO_FAR) -> Scan:
+def min_of(value: ColumnOrName, frame: Frame = SO_FAR) -> Running:
     """The least ``value`` in ``frame``."""
-    return _fold(value, frame, F.min, F.least)
-
-
-def _neighbour(
-    columns: Sequence[str],
-    shift: Callable[[Column], Column],
-    outermost: Callable[[Column, Column], Column],
-) -> Scan:
-    def shifted(values: Column, window: WindowSpec) -> Column:
-        return shift(values).over(window)
-
-    return Scan(F.struct(*columns), shifted, outermost, shifted, F.coalesce)
-
-
-def _fold(
-    value: ColumnOrName,
-    frame: tuple[int, int],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> Scan:
-    def over(rows: tuple[int, int]) -> Callable[[Column, WindowSpec], Column]:
-        return lambda values, window: aggregate(values).over(window.rowsBetween(*rows))
-
-    running = Scan(as_column(value), over(frame), lambda v, _: aggregate(v), over(EARLIER), combine)
-    if frame != WHOLE_KEY:
-        return running
-    # The summaries already cover every row of a cut key, so they replace the slice's own result.
-    return replace(running, across=over(WHOLE_KEY), merge=lambda own, whole: F.coalesce(whole, own))
+    return Running(as_column(value), frame, F.min, F.least)
 
 
 @dataclass(frozen=True)
@@ -112,46 +76,76 @@ class Timeline:
     """Rows grouped by ``by`` and ordered by ``order``, ascending with nulls first."""
 
     sliced: DataFrame
-    by: tuple[str, ...]
-    order: tuple[str, ...]
-    in_cut_key: Column | None
+    by: Sequence[str]
+    order: Sequence[str]
+    cuts: Cuts | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], previous: Sequence[str] = ()
+    ) -> "Timeline":
+        """Arrange ``rows``, adding ``previous_NAME`` from the row before for each of ``previous``.
+
+        ``order`` ends with an id that is never null. Rows that agree in ``by`` and ``order`` are
+        taken for copies and count once, so redeliveries are dropped in the window's own shuffle.
+        With no ``by``, all rows form one key. Choosing the cuts reads the key columns twice, so
+        ``rows`` should be a scan or a materialized result.
+        """
+        return cls.cut_at(choose_cuts(rows, by, order), rows, by, order, previous)
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Arrange ``rows``, keeping one of any rows that agree in ``by`` and ``order``.
+    def apart(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> list["Timeline"]:
+        """The timeline of the small keys, then that of the large ones if there are any.
 
-        End ``order`` with the row's id, and redelivered rows are dropped in the window's own
-        shuffle. Choosing the cuts reads the key columns twice, so ``rows`` should be a scan or
-        a materialized result. With no ``by``, all rows form one key.
+        This costs a second scan, and spares the small keys the shuffle of :meth:`reorder`.
         """
-        cuts = _choose_cuts(rows, by, order)
-        if cuts.heavy_copies:
-            rows = rows.dropDuplicates([*by, *order])
-        line = cls(rows.withColumn(_SLICE, cuts.slice_no), tuple(by), tuple(order), cuts.in_cut_key)
-        position = F.struct(*order)
-        is_copy = F.lag(position).over(line._within_slice()).eqNullSafe(position)
-        distinct = line.sliced.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
-        return replace(line, sliced=distinct)
+        cuts = choose_cuts(rows, by, order)
+        if cuts is None:
+            return [cls.cut_at(None, rows, by, order)]
+        small, large = rows.where(~cuts.in_cut_key), rows.where(cuts.in_cut_key)
+        return [cls.cut_at(None, small, by, order), cls.cut_at(cuts, large, by, order)]
+
+    @classmethod
+    def cut_at(
+        cls,
+        cuts: Cuts | None,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        previous: Sequence[str] = (),
+    ) -> "Timeline":
+        """Like :meth:`of`, when the cuts are already chosen or known not to be needed."""
+        if cuts is not None:
+            rows = cuts.assign(rows.dropDuplicates([*by, *order]) if cuts.heavy_copies else rows)
+        line = cls(rows, by, order, cuts)
+
+        def before(name: str) -> Column:
+            return F.lag(name).over(line._slice_window())
+
+        surplus = all_of(before(name).eqNullSafe(F.col(name)) for name in order)
+        if cuts is not None:
+            surplus |= F.col(ECHO) == 1
+        lagged = {f"previous_{name}": before(name) for name in previous}
+        kept = rows.withColumns({**lagged, "_surplus": surplus}).where(~F.col("_surplus"))
+        return replace(line, sliced=kept.drop("_surplus", ECHO))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(SLICE)
 
-    def add(self, **scans: Scan) -> "Timeline":
-        """Add a column for each scan. Later calls can build on these columns."""
-        window = self._within_slice()
-        rows = self.sliced.withColumns(
-            {name: scan.within(scan.value, window) for name, scan in scans.items()}
-        )
-        if self.in_cut_key is not None:
-            same_slice = F.struct(*self.by, _SLICE) == F.col("_into")
+    def add(self, **values: Running) -> "Timeline":
+        """Add a column for each running value. Later calls can build on these columns."""
+        window = self._slice_window()
+        rows = self.sliced.withColumns({name: each.within(window) for name, each in values.items()})
+        if self.cuts is not None:
+            # One row per slice of a cut key, so at most twice MAX_CUTS.
+            carried = F.broadcast(self._carried(values))
             merged = {
-                name: scan.merge(F.col(name), F.col("_carried")[name])
-                for name, scan in scans.items()
+                name: each.merge(F.col(name), F.col("_carried")[name])
+                for name, each in values.items()
             }
-            # One row per slice of a cut key, so at most twice MAX_CUTS.
-            rows = rows.join(F.broadcast(self._carried(scans)), same_slice, "left")
+            rows = rows.join(carried, F.struct(*self.by, SLICE) == F.col("_into"), "left")
             rows = rows.withColumns(merged).drop("_into", "_carried")
         return replace(self, sliced=rows)
 
@@ -165,79 +159,21 @@ class Timeline:
 
     def reorder(self, order: Sequence[str]) -> "Timeline":
         """The same rows and keys in another order. Without cuts this needs no new shuffle."""
-        if self.in_cut_key is None:
-            return replace(self, order=tuple(order))
+        if self.cuts is None:
+            return replace(self, order=order)
         return Timeline.of(materialize(self.rows), self.by, order)
 
-    def _within_slice(self) -> WindowSpec:
-        keys = self.by if self.in_cut_key is None else (*self.by, _SLICE)
+    def _slice_window(self) -> WindowSpec:
+        keys = self.by if self.cuts is None else (*self.by, SLICE)
         return Window.partitionBy(*keys).orderBy(*self.order)
 
-    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What the other slices of its key contribute to each slice of a cut key."""
-        position = F.struct(*self.order)
+    def _carried(self, values: dict[str, Running]) -> DataFrame:
+        """What each slice of a cut key takes over from the key's other slices."""
         summaries = (
-            self.sliced.where(self.in_cut_key)
-            .groupBy(*self.by, _SLICE)
-            .agg(*[scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()])
-        )
-        window = Window.partitionBy(*self.by).orderBy(_SLICE)
-        carried = [scan.across(F.col(name), window).alias(name) for name, scan in scans.items()]
-        return summaries.select(
-            F.struct(*self.by, _SLICE).alias("_into"), F.struct(*carried).alias("_carried")
+            self.sliced.where(self.cuts.in_cut_key)
+            .groupBy(*self.by, SLICE)
+            .agg(*[each.aggregate(each.value).alias(name) for name, each in values.items()])
         )
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    slice_no: Column
-    in_cut_key: Column | None = None
-    heavy_copies: bool = False
-
-
-def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts:
-    """Cut each key at every ``SAMPLES_PER_SLICE``-th of its rows in a random sample.
-
-    Small keys get no cut. The sample decides only how the work is shared out: any choice of
-    cuts gives the same results.
-    """
-    smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    positions = rows.select(*by, *order)
-    total = positions.count()
-    if total <= smallest:
-        return _Cuts(F.lit(0))
-
-    slice_rows = max(smallest, 2 * total / MAX_CUTS)
-    rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    position = F.struct(*by, *order)
-    key_hash = F.xxhash64(F.lit(0), *by)
-    cuts = (
-        positions.sample(rate, seed=0)
-        .withColumn("_nth", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        .where(F.col("_nth") % round(rate * slice_rows) == 0)
-        .select(key_hash.alias("key_hash"), F.to_json(position, JSON_OPTIONS).alias("position"))
-        .take(MAX_CUTS)
-    )
-    if not cuts:
-        return _Cuts(F.lit(0))
-
-    distinct = {cut.position for cut in cuts}
-    literal = F.from_json(F.lit(f"[{','.join(distinct)}]"), ArrayType(positions.schema), JSON_OPTIONS)
-    in_cut_key = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-    cuts_passed = _count_up_to(F.sort_array(literal), len(distinct), position)
-    return _Cuts(
-        slice_no=F.when(in_cut_key, cuts_passed).otherwise(0),
-        in_cut_key=in_cut_key,
-        # Copies of one row cannot be cut apart. If they fill a slice, they are merged up front.
-        heavy_copies=len(distinct) < len(cuts),
-    )
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        slices = Window.partitionBy(*self.by).orderBy(SLICE)
+        carried = {name: each.across(F.col(name), slices) for name, each in values.items()}
+        return summaries.select(named(_into=F.struct(*self.by, SLICE), _carried=record(**carried)))

@@ -1,10 +1,4 @@
-"""What an account or a merchant did in the time leading up to each transaction.
-
-Spark adds up a sliding range frame anew for every row, which is quadratic on a busy key. Here a
-transaction instead leaves one mark when it enters a window and one when it drops out. A running
-sum over the marks is then the content of the window, and a further mark reads it off. Marks at
-the same instant apply in the order of their ``step``, which decides what the window's ends include.
-"""
+"""What an account or a merchant did in the time leading up to each bank transaction."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -12,44 +6,35 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_present, flag, record
+from tillwatch.functions.columns import named
 from tillwatch.functions.money import cents_or_zero, dollars
-from tillwatch.functions.times import seconds_between
-from tillwatch.operators.timeline import EARLIER, Timeline, max_of, sum_of
+from tillwatch.functions.times import MICROSECOND, seconds_between
+from tillwatch.operators.lookback import AsOf, look_back
+from tillwatch.operators.timeline import max_of, row_count, sum_of
 from tillwatch.operators.verdicts import confirmed_transactions
 
 VELOCITY_WINDOWS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24)}
 
-_MARK_ORDER = ("at", "step", "tx_id")
-
 
-def account_velocity(tx: DataFrame, windows: Mapping[str, timedelta] = VELOCITY_WINDOWS) -> DataFrame:
+def account_velocity(
+    tx: DataFrame, windows: Mapping[str, timedelta] = VELOCITY_WINDOWS
+) -> DataFrame:
     """For each dated transaction, its account's count and amount in every trailing window.
 
     A window excludes its start and includes everything at the transaction's own instant.
     ``seconds_since_previous`` is the time since the account's previous transaction.
     """
-    enter, read = 0, len(windows) + 1
-    leave = {name: step for step, name in enumerate(windows, start=1)}
-    ts = F.col("ts")
-    times = {enter: ts, read: ts, **{leave[name]: ts + span for name, span in windows.items()}}
-    marks = tx.where(ts.isNotNull()).select(
-        "tx_id", "account_id", cents_or_zero("amount").alias("paid"), _marks(times)
-    )
-
-    change = {name: _change(enter, step) for name, step in leave.items()}
-    counts = {f"count_{name}": sum_of(change[name]) for name in windows}
-    amounts = {f"amount_{name}": sum_of(change[name] * F.col("paid")) for name in windows}
-    line = Timeline.of(marks, ["account_id"], _MARK_ORDER).add(
-        **counts, **amounts, previous_ts=max_of(_time_of(read), EARLIER)
-    )
-    return line.rows.where(F.col("step") == read).select(
-        "tx_id",
-        "account_id",
-        F.col("at").alias("ts"),
-        *counts,
-        *[dollars(name).alias(name) for name in amounts],
-        seconds_between("previous_ts", "at").alias("seconds_since_previous"),
+    kept = ("tx_id", "account_id", "ts")
+    payments = tx.where(F.col("ts").isNotNull()).select(*kept, *named(paid=cents_or_zero("amount")))
+    totals = {}
+    for name, delay in {"now": timedelta(0), **windows}.items():
+        totals[f"count_by_{name}"] = AsOf(delay, row_count())
+        totals[f"paid_by_{name}"] = AsOf(delay, sum_of("paid"))
+    return look_back(payments, ["account_id"], ["tx_id"], totals).select(
+        *kept,
+        *[_added_since("count", name).alias(f"count_{name}") for name in windows],
+        *[dollars(_added_since("paid", name)).alias(f"amount_{name}") for name in windows],
+        seconds_between("previous_ts", "ts").alias("seconds_since_previous"),
     )
 
 
@@ -61,34 +46,28 @@ def merchant_history_features(
     The window includes its start and excludes the transaction's own instant. Fraud counts from
     the moment it was confirmed, so the features hold nothing that a live system could not know.
     """
-    read, enter, leave, confirm, expire = range(5)
-    at_merchants = tx.where(all_present("merchant_id"))
-    ts, confirmed_at = F.col("ts"), F.col("confirmed_at")
-    payments = at_merchants.where(ts.isNotNull()).select(
-        "tx_id", "merchant_id", _marks({read: ts, enter: ts, leave: ts + span})
+    kept = ("tx_id", "merchant_id", "ts")
+    at_merchants = tx.where(F.col("merchant_id").isNotNull())
+    payments = at_merchants.where(F.col("ts").isNotNull()).select(*kept)
+    confirmations = confirmed_transactions(at_merchants, verdicts, "merchant_id")
+    events = payments.withColumn("confirms", F.lit(0)).unionByName(
+        confirmations.withColumnRenamed("confirmed_at", "ts").withColumn("confirms", F.lit(1))
     )
-    confirmations = confirmed_transactions(at_merchants, verdicts, "merchant_id").select(
-        "tx_id", "merchant_id", _marks({confirm: confirmed_at, expire: confirmed_at + span})
-    )
-    features = {
-        "prior_tx_count": sum_of(_change(enter, leave)),
-        "prior_confirmed": sum_of(_change(confirm, expire)),
-        "last_confirmed_at": max_of(_time_of(confirm)),
-    }
-    line = Timeline.of(payments.union(confirmations), ["merchant_id"], _MARK_ORDER).add(**features)
-    return line.rows.where(F.col("step") == read).select(
-        "tx_id", "merchant_id", F.col("at").alias("ts"), *features
-    )
-
 
-def _marks(times: Mapping[int, Column]) -> Column:
-    """One row ``(at, step)`` for each step."""
-    return F.inline(F.array(*[record(at=at, step=F.lit(step)) for step, at in times.items()]))
-
-
-def _change(up: int, down: int) -> Column:
-    return flag(F.col("step") == up) - flag(F.col("step") == down)
+    confirms = F.col("confirms")
+    totals = {"last_confirmed_at": AsOf(MICROSECOND, max_of(F.when(confirms == 1, F.col("ts"))))}
+    for name, delay in {"now": MICROSECOND, "start": span + MICROSECOND}.items():
+        totals[f"count_by_{name}"] = AsOf(delay, sum_of(1 - confirms))
+        totals[f"confirmed_by_{name}"] = AsOf(delay, sum_of(confirms))
+    history = look_back(events, ["merchant_id"], ["confirms", "tx_id"], totals)
+    return history.where(confirms == 0).select(
+        *kept,
+        _added_since("count", "start").alias("prior_tx_count"),
+        _added_since("confirmed", "start").alias("prior_confirmed"),
+        "last_confirmed_at",
+    )
 
 
-def _time_of(step: int) -> Column:
-    return F.when(F.col("step") == step, F.col("at"))
+def _added_since(total: str, then: str) -> Column:
+    """How much a total has grown between an earlier moment and now."""
+    return F.coalesce(f"{total}_by_now", F.lit(0)) - F.coalesce(f"{total}_by_{then}", F.lit(0))

@@ -9,7 +9,7 @@ from tillwatch.functions.columns import named
 from tillwatch.functions.measures import is_fraud, is_labelled
 from tillwatch.functions.times import seconds_between, week_start
 from tillwatch.operators.fraud import fill_measures
-from tillwatch.operators.ranking import first_per_group, with_median
+from tillwatch.operators.ranking import first_per_group, with_middle
 from tillwatch.operators.timeline import Timeline
 from tillwatch.operators.transactions import distinct_transactions
 from tillwatch.workspace import materialize
@@ -46,9 +46,9 @@ def label_maturity(tx: DataFrame, verdicts: DataFrame) -> DataFrame:
         **{name: F.count_if(F.col("hours") <= limit) for name, limit in MATURITY_HOURS.items()},
     }
     confirmed = (
-        with_median(Timeline.of(delays, ["week_start"], ["hours", "tx_id"]), "median")
+        with_middle(Timeline.of(delays, ["week_start"], ["hours", "tx_id"]))
         .rows.groupBy("week_start")
-        .agg(*named(**counts, median_delay_hours=F.max("median")))
+        .agg(*named(**counts, median_delay_hours=F.avg("middle")))
     )
     joined = weeks.agg(F.count("*").alias("tx_count")).join(confirmed, "week_start", "left")
     return fill_measures(joined, list(counts))

@@ -4,7 +4,6 @@ Models are judged on the latest periods after learning from the earlier ones, as
 used. A random split would let one burst of fraud appear on both sides.
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from tillwatch.models.indicators import (
 )
 from tillwatch.models.scorecard import Scorecard
 from tillwatch.models.segments import account_profiles, assign_segments, fit_segments
+from tillwatch.operators.frames import stack
 from tillwatch.operators.risk import SIGNALS, risk_signals
 from tillwatch.operators.sales import BY_STORE, usable_sales
 from tillwatch.operators.transactions import normalize_transactions
@@ -144,6 +144,6 @@ def _train_and_score(
     model = Scorecard.load(spark, f"{output_path}/model")
     scored = rows.where(held_out).withColumn(scores[0], model.probability())
     scored = write_table(scored, f"{output_path}/scores")
-    quality = functools.reduce(DataFrame.union, [score_quality(scored, name) for name in scores])
+    quality = stack(score_quality(scored, name) for name in scores)
     write_table(quality, f"{output_path}/quality")
     return scored
