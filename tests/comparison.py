@@ -47,13 +47,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the statement's column names, types and rows."""
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> list[tuple]:
+    """The result has the statement's column names, types and rows. Returns those rows."""
     expected = duckdb_over(data_dir).sql(statement)
     columns = [(name, DUCKDB_TYPES[kind]) for name, kind in frame.dtypes]
     wanted = list(zip(expected.columns, map(str, expected.types)))
     assert columns == wanted, f"{columns} is not {wanted}"
-    assert_same_rows(frame, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(frame, rows)
+    return rows
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -32,21 +32,20 @@ def account_profiles(tx: DataFrame, min_transactions: int = 10) -> DataFrame:
     return profiles.where(F.col("tx_count") >= min_transactions).drop("tx_count")
 
 
-def fit_segments(profiles: DataFrame, segments: int = 5) -> PipelineModel:
-    """Fit the scaling to unit variance and the segment centres; ``profiles`` must have rows."""
-    scaling = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        ]
-    ).fit(_settled(profiles))
+def fit_segments(profiles: DataFrame, segments: int = 5) -> PipelineModel | None:
+    """Fit the scaling to unit variance and the segment centres; None if no two profiles differ."""
+    settled = _settled(profiles)
     # Equal profiles become one weighted point, so that a crowd of them cannot seed every centre.
-    points = materialize(scaling.transform(_settled(profiles).groupBy(*FEATURES).count()))
-    attainable = points.limit(segments).count()
+    points = materialize(settled.groupBy(*FEATURES).count())
+    attainable = min(segments, points.count())
+    if attainable < 2:
+        return None
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+    scaling = Pipeline(stages=[assembler, scaler]).fit(settled)
+    search = KMeans(k=attainable, maxIter=200, tol=2e-3, weightCol="count", predictionCol="segment")
     for seed in range(MAX_STARTS):
-        clusters = KMeans(
-            k=segments, seed=seed, maxIter=200, tol=2e-3, weightCol="count", predictionCol="segment"
-        ).fit(points)
+        clusters = search.setSeed(seed).fit(scaling.transform(points))
         if sum(size > 0 for size in clusters.summary.clusterSizes) == attainable:
             break
     return PipelineModel([*scaling.stages, clusters])

@@ -30,7 +30,6 @@ from tillwatch.sources.writers import write_table
 from tillwatch.workspace import materialize
 
 HELD_OUT_DAYS = 30
-_BANK_COLUMNS = ("tx_id", "account_id", "ts", "amount", "is_fraud", *BANK_INDICATORS)
 
 
 def learn_risk_weights(
@@ -55,18 +54,17 @@ def train_bank_model(
 
     The output folder gets model, scores (of the held-out transactions) and quality.
     """
-    tx, customers = _read_bank(spark, input_path, customers_path)
-    rows = bank_indicators(tx.where(F.col("ts").isNotNull()), customers).select(*_BANK_COLUMNS)
-    return _train_and_score(materialize(rows), BANK_INDICATORS, held_out_days, ["score"], output_path)
+    rows = materialize(_bank_model_rows(spark, input_path, customers_path))
+    return _train_and_score(rows, BANK_INDICATORS, held_out_days, ["score"], output_path)
 
 
 def score_bank_model(
     spark: SparkSession, input_path: str, customers_path: str, model_path: str, output_path: str
 ) -> DataFrame:
-    """Score bank transactions with a stored fraud model."""
-    rows = bank_indicators(*_read_bank(spark, input_path, customers_path))
-    score = Scorecard.load(spark, model_path).probability().alias("score")
-    return write_table(rows.select(*_BANK_COLUMNS, score), output_path)
+    """Score all dated bank transactions with a stored fraud model."""
+    rows = _bank_model_rows(spark, input_path, customers_path)
+    score = Scorecard.load(spark, model_path).probability()
+    return write_table(rows.withColumn("score", score), output_path)
 
 
 def explain_bank_scores(
@@ -99,12 +97,13 @@ def segment_accounts(
     """Cluster the bank's accounts by behaviour.
 
     The output folder gets accounts and model (a Spark ML pipeline with the scaling and centres).
+    If no two accounts differ, all are in segment 0 and there is no model.
     """
     tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
     profiles = materialize(account_profiles(tx))
-    if profiles.isEmpty():
-        return write_table(profiles.withColumn("segment", F.lit(0)), f"{output_path}/accounts")
     model = fit_segments(profiles, segments)
+    if model is None:
+        return write_table(profiles.withColumn("segment", F.lit(0)), f"{output_path}/accounts")
     model.write().overwrite().save(f"{output_path}/model")
     return write_table(assign_segments(profiles, model), f"{output_path}/accounts")
 
@@ -130,6 +129,13 @@ def _read_bank(spark: SparkSession, tx_path: str, customers_path: str) -> tuple[
     )
 
 
+def _bank_model_rows(spark: SparkSession, tx_path: str, customers_path: str) -> DataFrame:
+    """The bank model's input, prepared in one place so that training and scoring agree."""
+    tx, customers = _read_bank(spark, tx_path, customers_path)
+    rows = bank_indicators(tx.where(F.col("ts").isNotNull()), customers)
+    return rows.select("tx_id", "account_id", "ts", "amount", "is_fraud", *BANK_INDICATORS)
+
+
 def _train_and_score(
     rows: DataFrame,
     indicators: Sequence[str],
