@@ -21,6 +21,9 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2)
 TICK = timedelta(microseconds=1)
 ACCOUNTS = ["", "a", "A ", "Ａ", "😀", *[f"A{number:02}" for number in range(20)]]
 CUSTOMERS = [f"C{number}" for number in range(9)]
+SEGMENTS = [None, "retail", "student"]
+CURRENCIES = [None, "usd", *["USD"] * 9]
+BOOKING_DELAYS = [-TICK, 0 * TICK, timedelta(1), timedelta(1) + TICK, timedelta(25)]
 AMOUNTS = [None, 0.0, -0.49, -7.5, 0.1, 0.2, 2.5, 10.0, 10.01, 25.0, 25.0, 400.0, 1500.0, 3000.01]
 CHANNELS = [None, "", "POS", "pos ", "pos", "pos", "pos", "atm", "ecom", "ecom", "wire"]
 COUNTRIES = [None, "", "us", " US ", "fr", "é", "FR", "FR", "US", "US", "US", "US"]
@@ -49,7 +52,7 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     rows = {
         "bank_transactions": _with_copies(rng, ledger),
         "bank_customers": [
-            (customer, *rng.choice([HOME, HOME, (None, 1.0)]), rng.choice([None, "retail", "student"]))
+            (customer, *rng.choice([HOME, HOME, (None, 1.0)]), rng.choice(SEGMENTS))
             for customer in [*CUSTOMERS[1:], "without accounts"]
         ],
         "bank_accounts": [
@@ -117,14 +120,23 @@ def _ledger(rng: random.Random) -> list[tuple]:
         # Neighbouring accounts share a device, except at every ninth: chains of linked accounts.
         devices = [None, "", f"D{place}", f"D{place}", f"D{place + (place % 9 != 8)}"]
         moment = _moment(rng)
-        booked = moment + rng.choice([-TICK, 0 * TICK, timedelta(1), timedelta(1) + TICK, timedelta(25)])
+        booked = moment + rng.choice(BOOKING_DELAYS)
         rows.append(
             (
-                *(tx_id, rng.choice([None, *[moment] * 15]), account, rng.choice([None, *CUSTOMERS])),
-                *(rng.choice(CHANNELS), rng.choice([None, "", *map(str, range(12))])),
-                *(rng.choice(MERCHANTS), rng.choice(AMOUNTS), rng.choice([None, "usd", *["USD"] * 9])),
-                *(*rng.choice(POINTS), rng.choice(devices), *rng.choices(COUNTRIES, k=2)),
-                *(rng.choice(LABELS if place % 6 == 0 or rng.random() < 0.3 else [0]), booked),
+                tx_id,
+                rng.choice([None, *[moment] * 15]),
+                account,
+                rng.choice([None, *CUSTOMERS]),
+                rng.choice(CHANNELS),
+                rng.choice([None, "", *map(str, range(12))]),
+                rng.choice(MERCHANTS),
+                rng.choice(AMOUNTS),
+                rng.choice(CURRENCIES),
+                *rng.choice(POINTS),
+                rng.choice(devices),
+                *rng.choices(COUNTRIES, k=2),
+                rng.choice(LABELS if place % 6 == 0 or rng.random() < 0.3 else [0]),
+                booked,
             )
         )
     return rows
@@ -147,7 +159,9 @@ def _cards(rng: random.Random) -> list[tuple]:
             rng.choice([rng.choice(BAD_TIMES), *[f"{_moment(rng):%Y-%m-%d %H:%M:%S}"] * 9]),
             rng.choice(AMOUNTS),
             rng.choice([*MERCHANTS, "two\nlines", f"M{rng.randrange(20)}"]),
-            *(rng.choice(CHANNELS), rng.choice(COUNTRIES), *rng.choices(LABELS, k=2)),
+            rng.choice(CHANNELS),
+            rng.choice(COUNTRIES),
+            *rng.choices(LABELS, k=2),
         )
         for _ in range(700)
     ]
@@ -239,8 +253,12 @@ def _restatements(rng: random.Random) -> list[tuple]:
     kinds = [None, "upsert ", "upſert", "UPSERT", "Delete", "upsert", "upsert", "delete"]
     return [
         (
-            *(number, rng.randrange(17, 33), rng.choice(["2022-01", "2023-14", "2025-01"])),
-            *(SKIPPED_HOUR + rng.randrange(3) * TICK, rng.choice(kinds), *rng.choices(AMOUNTS, k=3)),
+            number,
+            rng.randrange(17, 33),
+            rng.choice(["2022-01", "2023-14", "2025-01"]),
+            SKIPPED_HOUR + rng.randrange(3) * TICK,
+            rng.choice(kinds),
+            *rng.choices(AMOUNTS, k=3),
         )
         for number in range(150)
     ]
@@ -253,7 +271,8 @@ def _order_lines(rng: random.Random) -> list[tuple]:
             rng.choice([None, _moment(rng), _moment(rng)]),
             rng.choice([*odd_numbers, *AMOUNTS]),
             rng.choice([*odd_numbers, 0.0, 0.05, 0.1]),
-            *(rng.choice([None, "O", "F", "o"]), rng.choice([None, "A", "R"])),
+            rng.choice([None, "O", "F", "o"]),
+            rng.choice([None, "A", "R"]),
         )
         for _ in range(200)
     ]

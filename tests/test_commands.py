@@ -91,8 +91,11 @@ def test_sales_report_lists_refusals_and_can_write_a_file_each(run, spark, store
 
 
 def test_stores_without_a_page_are_listed(run, spark, stores_csv, odd_dir, tmp_path):
-    run("sales-page-data", input=stores_csv, stores=f"{odd_dir}/stores.parquet", output=tmp_path / "out")
-    assert rows_of(spark.read.json(str(tmp_path / "out/pages")), "store_id") == [(1,), (2,), (3,)]
+    stores = f"{odd_dir}/stores.parquet"
+    run("sales-page-data", input=stores_csv, stores=stores, output=tmp_path / "out")
+    lines = [line.split("\t") for (line,) in rows_of(spark.read.text(f"{tmp_path}/out/pages"))]
+    months = {store: len(json.loads(page)["months"]) for store, page in lines}
+    assert months == {"1": 12, "2": 12, "3": 12}
     without = rows_of(spark.read.parquet(str(tmp_path / "out/without_page")))
     assert without == [(store,) for store in range(4, 32)]
 

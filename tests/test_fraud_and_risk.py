@@ -40,7 +40,8 @@ def on_the_limits(spark):
     tx = spark.createDataFrame(
         [(day, datetime(2024, 1, day, row[3]), "A", "C", *row) for day, row in enumerate(rows, 1)],
         """tx_id long, ts timestamp_ntz, account_id string, customer_id string, channel string,
-        merchant_country string, amount double, hour int, lat double, lon double, device_id string""",
+        merchant_country string, amount double, hour int, lat double, lon double,
+        device_id string""",
     )
     return tx, spark.createDataFrame([("C", *home)], ["customer_id", "home_lat", "home_lon"])
 
@@ -83,8 +84,8 @@ def test_a_malformed_value_fails_only_a_strict_run(spark, column, text):
 
 
 def test_risk_scores_on_the_thresholds(on_the_limits):
-    scored = risk.score_transactions(*on_the_limits).withColumnRenamed("merchant_country", "country")
-    scored = risk.card_fraud_propensity(scored)
+    scored = risk.score_transactions(*on_the_limits)
+    scored = risk.card_fraud_propensity(scored.withColumnRenamed("merchant_country", "country"))
     assert_same_rows(
         scored.select("tx_id", "risk_score", "fraud_probability", "propensity"),
         [
@@ -99,12 +100,14 @@ def test_risk_scores_on_the_thresholds(on_the_limits):
 
 
 def test_other_rules_change_the_score_within_its_bounds(on_the_limits):
-    rules = risk.RiskRules(night=-0.5, high_amount=0.9, amount_limit=9000, wire_limit=1000, km_limit=4000)
+    rules = risk.RiskRules(
+        night=-0.5, high_amount=0.9, amount_limit=9000, wire_limit=1000, km_limit=4000
+    )
     scores = rows_of(risk.score_transactions(*on_the_limits, rules), "tx_id", "risk_score")
     assert scores == [(1, 0.0), (2, 0.0), (3, 0.0), (4, 1.0), (5, 0.0), (6, 0.6)]
 
 
-def test_rule_sets_can_be_judged_over_several_passes(spark, odd_dir, monkeypatch):
+def test_rule_sets_can_be_replayed_over_several_passes(spark, odd_dir, monkeypatch):
     inputs = scored_bank(spark, odd_dir), read_table(spark, odd_dir, "risk_rule_sets")
     at_once = rows_of(risk_evaluation.rule_backtest(*inputs))
     monkeypatch.setattr(risk_evaluation, "RULE_SETS_PER_PASS", 2)

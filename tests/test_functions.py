@@ -16,7 +16,8 @@ def evaluate(spark):
     """Apply a column function to rows of its arguments, and list the results in order."""
 
     def apply(function, ddl, *rows):
-        frame = spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in rows], ddl)
+        tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+        frame = spark.createDataFrame(tuples, ddl)
         return [row[0] for row in frame.select(function(*map(F.col, frame.columns))).collect()]
 
     return apply
@@ -74,7 +75,8 @@ def test_times_ignore_the_hour_that_daylight_saving_skips(evaluate, configure):
     assert evaluate(times.week_start, "ts timestamp_ntz", skipped) == [date(2024, 3, 4)]
     assert evaluate(times.epoch_micros, "ts timestamp_ntz", skipped) == [1_710_037_800_999_999]
     span = (datetime(2024, 3, 10, 1, 30), datetime(2024, 3, 10, 3, 30, 0, 1))
-    assert evaluate(times.seconds_between, "a timestamp_ntz, b timestamp_ntz", span) == [7200.000001]
+    seconds = evaluate(times.seconds_between, "a timestamp_ntz, b timestamp_ntz", span)
+    assert seconds == [7200.000001]
 
 
 def test_month_numbers_step_across_years(evaluate):

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of
 from tests.odd_tables import write_file
+from tillwatch.operators.fraud import daily_fraud
 from tillwatch.plans import ingest, merges
 from tillwatch.queries import loads
 from tillwatch.queries.inputs import paths
 from tillwatch.sources.stored import KeyedTable
 
+LABELS = ["tx_id", "booked_label", "is_fraud", "verdict_id", "decided_at", "outcome"]
+
 
 def deliveries(folder, table, rows):
     """Files with the later half of the rows, the earlier half, and then all of them again."""
@@ -64,20 +67,17 @@ def test_ledger_load_refuses_an_input_without_a_declared_column(spark, odd_dir,
 def test_daily_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     arguments = (spark, *paths(odd_dir, "bank_transactions"), str(tmp_path))
     table = merges.daily_fraud_table(spark, str(tmp_path))
-    merges.refresh_daily_fraud(*arguments, last_month="2024-02")
-    assert table.versions() == [202402]
-
     upsert = KeyedTable.upsert
 
-    def stop_in_april(self, rows, version):
-        if version == 202404:
+    def stop_at_third_load(self, rows, version):
+        if version == 2:
             raise InterruptedError
         upsert(self, rows, version)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_in_april)
+        patch.setattr(KeyedTable, "upsert", stop_at_third_load)
         merges.refresh_daily_fraud(*arguments)
-    assert table.versions() == [202402, 202403]
+    assert {month.month for (month,) in rows_of(table.history(), "load_month")} == {2, 3}
 
     for _ in range(2):
         log = merges.refresh_daily_fraud(*arguments)
@@ -86,14 +86,30 @@ def test_daily_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatc
     assert set(rows_of(table.read())) == set(latest.values())
 
 
+def test_daily_refresh_catches_up_with_a_month_that_was_still_open(spark, odd_dir, tmp_path):
+    [ledger] = paths(odd_dir, "bank_transactions")
+    spark.read.parquet(ledger).where("posted_at < '2024-03-11'").write.parquet(f"{tmp_path}/early")
+    for booked in (f"{tmp_path}/early", ledger):
+        merges.refresh_daily_fraud(spark, booked, f"{tmp_path}/out")
+    stored = merges.daily_fraud_table(spark, f"{tmp_path}/out").read().drop("load_month", "change")
+    assert rows_of(stored) == rows_of(daily_fraud(spark.read.parquet(ledger).distinct()))
+
+
+def test_verdicts_wait_for_transactions_that_come_later(spark, odd_dir, odd_rows, tmp_path):
+    some, _, everything = deliveries(tmp_path, "bank_transactions", odd_rows["bank_transactions"])
+    no_verdicts = write_file(tmp_path / "none.parquet", "fraud_verdicts", [])
+    merges.merge_fraud_labels(spark, some, *paths(odd_dir, "fraud_verdicts"), f"{tmp_path}/out")
+    merged = merges.merge_fraud_labels(spark, everything, no_verdicts, f"{tmp_path}/out")
+    assert_matches_sql(merged.select(LABELS), loads.FRAUD_LABEL_MERGE_SQL, odd_dir)
+
+
 def test_verdicts_can_arrive_in_any_order(spark, odd_dir, odd_rows, tmp_path):
     verdicts = sorted(odd_rows["fraud_verdicts"], key=lambda row: row["decided_at"])
     [ledger] = paths(odd_dir, "bank_transactions")
     for delivery in deliveries(tmp_path, "fraud_verdicts", verdicts):
         merged = merges.merge_fraud_labels(spark, ledger, delivery, f"{tmp_path}/out")
-    labels = merged.select("tx_id", "booked_label", "is_fraud", "verdict_id", "decided_at", "outcome")
-    assert_matches_sql(labels, loads.FRAUD_LABEL_MERGE_SQL, odd_dir)
-    unmatched = spark.read.parquet(f"{tmp_path}/out/unmatched_verdicts/*")
+    assert_matches_sql(merged.select(LABELS), loads.FRAUD_LABEL_MERGE_SQL, odd_dir)
+    unmatched = merges.unmatched_verdicts_table(spark, f"{tmp_path}/out").read()
     unknown = {(row["verdict_id"],) for row in verdicts if row["tx_id"] < 2**32}
     assert rows_of(unmatched, "verdict_id") == sorted(unknown) != []
 

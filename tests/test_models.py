@@ -34,10 +34,15 @@ def with_changed(folder, odd_rows, name, where, **values) -> str:
     return write_folder(folder, {**odd_rows, name: changed})
 
 
+def after_mid_april(column):
+    return lambda row: str(row[column]) > "2024-04-15"
+
+
 @pytest.fixture(scope="module")
 def bank_run(spark, sample_dir, tmp_path_factory) -> str:
     output = str(tmp_path_factory.mktemp("bank-model"))
-    training.train_bank_model(spark, *paths(sample_dir, "bank_transactions", "bank_customers"), output)
+    inputs = paths(sample_dir, "bank_transactions", "bank_customers")
+    training.train_bank_model(spark, *inputs, output)
     return output
 
 
@@ -67,14 +72,16 @@ def test_bank_model_finds_held_out_fraud_and_reports_it_truly(spark, bank_run):
     scores = table(spark.read.parquet(f"{bank_run}/scores"))
     assert scores.tx_id.is_unique and scores.ts.dt.date.nunique() == 30
     assert scores.score.between(0, 1).all() and auc(scores, "score") >= 0.9
-    assert spark.read.parquet(f"{bank_run}/quality").first().auc == pytest.approx(auc(scores, "score"))
+    reported = spark.read.parquet(f"{bank_run}/quality").first()
+    assert reported.auc == pytest.approx(auc(scores, "score"))
 
 
 def test_a_stored_model_gives_the_same_scores_later(spark, sample_dir, bank_run, tmp_path):
     inputs = paths(sample_dir, "bank_transactions", "bank_customers")
     later = training.score_bank_model(spark, *inputs, f"{bank_run}/model", str(tmp_path))
     held_out = spark.read.parquet(f"{bank_run}/scores").select("tx_id", "score")
-    assert_same_rows(later.join(held_out, "tx_id", "left_semi").select("tx_id", "score"), rows_of(held_out))
+    rescored = later.join(held_out, "tx_id", "left_semi")
+    assert_same_rows(rescored.select("tx_id", "score"), rows_of(held_out))
 
 
 def test_reasons_are_the_strongest_indicators_of_each_high_score(spark, bank_run, tmp_path):
@@ -108,12 +115,8 @@ def test_card_model_keeps_up_with_the_rule_and_is_calibrated(spark, sample_dir):
 @pytest.mark.parametrize(
     "query, name, where",
     [
-        (models.bank_fraud_classifier, "bank_transactions", lambda row: str(row["ts"]) > "2024-04-15"),
-        (
-            models.card_fraud_classifier,
-            "card_transactions",
-            lambda row: str(row["timestamp"]) > "2024-04-15",
-        ),
+        (models.bank_fraud_classifier, "bank_transactions", after_mid_april("ts")),
+        (models.card_fraud_classifier, "card_transactions", after_mid_april("timestamp")),
         (models.transaction_anomaly_scores, "bank_transactions", lambda row: True),
     ],
     ids=["bank", "card", "anomaly"],
@@ -141,7 +144,8 @@ def test_exactly_the_top_hundredth_is_flagged(spark, either_slicing, odd_rows, t
 
 
 def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, sample_dir, tmp_path):
-    accounts = training.segment_accounts(spark, *paths(sample_dir, "bank_transactions"), str(tmp_path))
+    inputs = paths(sample_dir, "bank_transactions")
+    accounts = training.segment_accounts(spark, *inputs, str(tmp_path))
     found = table(accounts)
     features = found[list(segments.FEATURES)].to_numpy()
     scaled = (features - features.mean(axis=0)) / features.std(axis=0)

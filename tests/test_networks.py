@@ -27,7 +27,11 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
 
 def test_a_device_shared_by_everyone_makes_one_ring(spark):
     tx = spark.range(20_000).selectExpr(
-        "id AS tx_id", "string(id) AS account_id", "'kiosk' AS device_id", "1d AS amount", "1 is_fraud"
+        "id AS tx_id",
+        "string(id) AS account_id",
+        "'kiosk' AS device_id",
+        "1d AS amount",
+        "1 AS is_fraud",
     )
     rings = networks.device_sharing_rings(tx).drop("account_id").distinct()
     assert rows_of(rings) == [("0", 20_000, 1, 20_000, 20_000.0)]
@@ -49,7 +53,10 @@ def test_hops_along_a_chain_with_a_source_at_each_end(spark, length):
 
 def test_network_risk_solves_its_equations_even_far_from_fraud(spark):
     rng = random.Random(5)
-    crowd = [(f"a{rng.randrange(15)}", f"m{rng.randrange(6)}", rng.choice([0, 0, 1, None, 2])) for _ in range(60)]
+    crowd = [
+        (f"a{rng.randrange(15)}", f"m{rng.randrange(6)}", rng.choice([0, 0, 1, None, 2]))
+        for _ in range(60)
+    ]
     chain = [(f"b{step}", f"n{step + side}", 0) for step in range(8) for side in (0, 1)]
     payments = [*crowd, *chain, ("b0", "n0", 1), ("clean", "shop", 0)]
     rows = [(number, *payment) for number, payment in enumerate([*payments, ("nobody", None, 1)])]

@@ -172,7 +172,9 @@ def test_page_data_parses_back_and_cannot_end_a_script(spark, odd_dir, odd_rows,
             "in_store_sales": in_store,
             "marketing_spend": spend,
             "scatter_points": [{"x": x, "y": y} for x, y in zip(spend, total)],
-            "regression_points": [{"x": x, "y": pytest.approx(slope * x + intercept)} for x in spend],
+            "regression_points": [
+                {"x": x, "y": pytest.approx(slope * x + intercept)} for x in spend
+            ],
         }
 
 

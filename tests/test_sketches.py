@@ -74,7 +74,8 @@ def test_quantiles_are_close_by_rank(many):
     assert len(found) == 6 * len(amounts)
     for channel, label, percentile, count, amount in found:
         ordered = amounts[channel, label]
-        smaller, not_larger = bisect.bisect_left(ordered, amount), bisect.bisect_right(ordered, amount)
+        smaller = bisect.bisect_left(ordered, amount)
+        not_larger = bisect.bisect_right(ordered, amount)
         assert count == len(ordered) and smaller < not_larger
         assert smaller / count - 0.002 <= percentile / 100 <= not_larger / count + 0.002
 

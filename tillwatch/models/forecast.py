@@ -15,6 +15,7 @@ from tillwatch.functions.columns import is_finite, named
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.functions.times import month_number, month_of_year
 from tillwatch.models.evaluation import in_latest_periods
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.regions import with_region
 from tillwatch.operators.sales import BY_STORE
 from tillwatch.operators.series import last_n_months
@@ -28,26 +29,26 @@ NAIVE_MONTHS = 3
 def forecast_sales(
     history: DataFrame, planned: DataFrame, stores: DataFrame, min_history: int = 12
 ) -> DataFrame:
-    """Add ``naive_forecast`` and ``forecast`` to the ``(store_id, month, marketing_spend)`` planned.
+    """Add ``naive_forecast`` and ``forecast`` to planned ``(store_id, month, marketing_spend)``.
 
     Stores with fewer than ``min_history`` months are left out. Where the model has nothing to go
     on, as for a store without positive sales, the forecast is the naive one.
     """
     months = materialize(_relative_to_store(_on_log_scale(history, stores)))
     seasons = materialize(
-        months.groupBy("area", "season").agg(
+        months.groupBy("region", "season").agg(
             *named(season_sales=F.avg("relative_sales"), season_spend=F.avg("relative_spend"))
         )
     )
-    months = months.join(seasons, ["area", "season"])
+    months = lookup(months, seasons, "region", "season")
     elasticities = materialize(_elasticities(months))
-    baselines = _baselines(months.join(elasticities, "area"))
+    baselines = _baselines(lookup(months, elasticities, "region"))
 
     future = (
         _on_log_scale(planned, stores)
         .join(baselines.where(F.col("month_count") >= min_history), "store_id")
-        .join(seasons, ["area", "season"], "left")
-        .join(elasticities, "area", "left")
+        .transform(lookup, seasons, "region", "season")
+        .transform(lookup, elasticities, "region")
         .withColumn("relative_spend", F.col("log_spend") - F.col("usual_spend"))
     )
     modelled = F.exp(F.col("level") + F.col("trend") * F.col("time") + _season_and_spend())
@@ -81,10 +82,8 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
 
 
 def _on_log_scale(months: DataFrame, stores: DataFrame) -> DataFrame:
-    # Inside a struct, the null region joins like any other.
     return with_region(months, stores).withColumns(
         {
-            "area": F.struct("region"),
             "season": month_of_year("month"),
             "time": month_number("month"),
             "log_spend": F.log("marketing_spend"),
@@ -96,7 +95,7 @@ def _relative_to_store(months: DataFrame) -> DataFrame:
     store = Window.partitionBy("store_id")
     usual_spend = F.avg("log_spend").over(store)
     return months.withColumn("log_sales", F.log("total_sales")).select(
-        *("store_id", "month", "total_sales", "area", "season", "time", "log_sales"),
+        *("store_id", "month", "total_sales", "region", "season", "time", "log_sales"),
         *named(
             usual_spend=usual_spend,
             relative_spend=F.col("log_spend") - usual_spend,
@@ -106,7 +105,7 @@ def _relative_to_store(months: DataFrame) -> DataFrame:
 
 
 def _elasticities(months: DataFrame) -> DataFrame:
-    """Per area, how month-to-month changes in sales follow those in spend, seasons aside."""
+    """Per region, how month-to-month changes in sales follow those in spend, seasons aside."""
     in_order = Window.partitionBy("store_id").orderBy("month")
 
     def change(name: str) -> Column:
@@ -114,7 +113,8 @@ def _elasticities(months: DataFrame) -> DataFrame:
         return (unusual - F.lag(unusual).over(in_order)).alias(name)
 
     elasticity = PairStatistics("spend", "sales").slope().alias("elasticity")
-    return months.select("area", change("spend"), change("sales")).groupBy("area").agg(elasticity)
+    changes = months.select("region", change("spend"), change("sales"))
+    return changes.groupBy("region").agg(elasticity)
 
 
 def _baselines(months: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag
 from tillwatch.functions.times import seconds_between
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.risk import (
     PROPENSITY_TERMS,
     TIME_ORDER,
@@ -57,8 +58,9 @@ def bank_indicators(tx: DataFrame, customers: DataFrame) -> DataFrame:
         earlier_count=row_count(EARLIER),
         earlier_log_size=sum_of(log_size, EARLIER),
     )
-    first_uses = tx.groupBy("account_id", "device_id").agg(F.min(ts).alias("device_since"))
-    rows = history.rows.join(materialize(first_uses), ["account_id", "device_id"], "left")
+    uses = tx.where(F.col("device_id").isNotNull()).groupBy("account_id", "device_id")
+    first_uses = uses.agg(F.min(ts).alias("device_since"))
+    rows = lookup(history.rows, materialize(first_uses), "account_id", "device_id")
 
     device_since = F.col("device_since")
     usual_gap = seconds_between("opened_at", ts) / F.col("earlier_count")

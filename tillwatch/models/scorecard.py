@@ -57,7 +57,8 @@ class Scorecard:
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
         """Read a scorecard that :meth:`save` wrote."""
         terms = read_parquet(spark, path, TERMS_SCHEMA).collect()
-        return cls({row.term: row.weight for row in terms}, {row.term: row.on_count for row in terms})
+        weights = {row.term: row.weight for row in terms}
+        return cls(weights, {row.term: row.on_count for row in terms})
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
         """Write the scorecard as a table with one row per term, and return that table."""

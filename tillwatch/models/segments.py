@@ -18,7 +18,7 @@ MAX_STARTS = 10
 
 
 def account_profiles(tx: DataFrame, min_transactions: int = 10) -> DataFrame:
-    """``FEATURES`` and ``fraud_count`` of the accounts with enough transactions to judge by."""
+    """``FEATURES`` and ``fraud_count`` of the accounts with at least ``min_transactions``."""
     columns = ("account_id", "ts", "channel", "amount", "merchant_country", "is_fraud")
     rows = flag_night(flag_international(distinct_transactions(tx, *columns)))
     features = named(

@@ -52,8 +52,7 @@ def daily_closing_balance(tx: DataFrame, accounts: DataFrame) -> DataFrame:
         .add(spent=sum_of("debit"))
         .rows.groupBy("account_id", F.to_date("ts").alias("active_date"))
         .agg(*named(count=F.count("*"), debit=F.sum("debit"), peak=F.max("spent")))
-        .transform(attach_profile, accounts=accounts)
-        .where(F.col("opening_balance").isNotNull())
+        .join(accounts.where(F.col("opening_balance").isNotNull()), "account_id")
     )
     # An account is down to one row per date here, which a plain window can take.
     window = Window.partitionBy("account_id").orderBy("active_date")

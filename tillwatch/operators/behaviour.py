@@ -36,7 +36,9 @@ def device_history(tx: DataFrame) -> DataFrame:
     )
     # A busy account can have as many spells as payments, so these are joins and not windows.
     spell = ["account_id", "spell_no"]
-    ends = spells.select("account_id", *named(spell_no=F.col("spell_no") - 1, valid_to="valid_from"))
+    ends = spells.select(
+        "account_id", *named(spell_no=F.col("spell_no") - 1, valid_to="valid_from")
+    )
     first_uses = (
         spells.groupBy("account_id", "device_id")
         .agg(F.min("spell_no").alias("spell_no"))
@@ -139,8 +141,8 @@ def amount_outliers(tx: DataFrame, min_count: int = 10, max_deviations: int = 10
         return with_median(centred.reorder(["off_by", "tx_id"]), "spread").rows
 
     rows = stack(map(measured, Timeline.apart(payments, group, ["paid", "tx_id"])))
-    judged = (F.col("group_size") >= min_count) & (spread > 0)
-    return rows.where(judged & (excess > max_deviations * spread)).select(
+    measurable = (F.col("group_size") >= min_count) & (spread > 0)
+    return rows.where(measurable & (excess > max_deviations * spread)).select(
         "tx_id",
         *group,
         *named(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import all_present, named
 from tillwatch.functions.measures import fraud_measures, is_fraud, is_legit
 from tillwatch.functions.money import sum_money
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.fraud import LOSS_MEASURES, fill_measures
 from tillwatch.operators.risk import distance_from_home
 from tillwatch.operators.transactions import distinct_transactions
@@ -16,7 +17,7 @@ from tillwatch.workspace import materialize
 
 def account_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each account whose owner is known, with the owner's columns."""
-    return accounts.select("account_id", "customer_id").join(customers, "customer_id")
+    return lookup(accounts.drop("opening_balance"), customers, "customer_id", how="inner")
 
 
 def customer_fraud_exposure(tx: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -27,9 +28,10 @@ def customer_fraud_exposure(tx: DataFrame, customers: DataFrame, accounts: DataF
     holdings = accounts.groupBy("customer_id").agg(
         *named(account_count=F.count("*"), opening_total=sum_money("opening_balance"))
     )
+    owners = materialize(account_owners(accounts, customers))
     activity = (
         distinct_transactions(tx, "account_id", "ts", "amount", "lat", "lon", "is_fraud")
-        .join(materialize(account_owners(accounts, customers)), "account_id")
+        .transform(lookup, owners, "account_id", how="inner")
         .transform(distance_from_home)
         .groupBy("customer_id")
         .agg(
@@ -59,7 +61,7 @@ def common_points_of_purchase(
     exposure = F.when((ts < onset) & (ts >= onset - lookback), ts)
     visitors = (
         tx.where(is_legit() & all_present("ts", "merchant_id"))
-        .join(onsets, "account_id", "left")
+        .transform(lookup, onsets, "account_id")
         .groupBy("merchant_id", "account_id")
         .agg(*named(first=F.min(exposure), last=F.max(exposure)))
     )

@@ -7,6 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join a ``table`` with one row per key onto ``rows``, in which one key may be very frequent.
+
+    Spark broadcasts the table if its measured size allows. Otherwise it splits a busy key over
+    several tasks, but only if that breaks no partitioning that the steps before or after the join
+    share with it. A null-safe comparison is partitioned differently from any grouping or window,
+    so it can always be split. It also makes null a key like any other.
+    """
+    others = {key: f"_{key}_looked_up" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
+    return rows.join(table.withColumnsRenamed(others), same, how).drop(*others.values())
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

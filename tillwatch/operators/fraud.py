@@ -7,7 +7,7 @@ sums are combined inside each task before the shuffle, so a busy key costs nothi
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named, record
@@ -31,7 +31,7 @@ DAY_RANGES = {"7d": 7, "14d": 14, "30d": 30}
 
 @dataclass(frozen=True)
 class Breakdown:
-    """Which measures a dashboard shows for one key, and how it rounds their rate."""
+    """Which measures a dashboard shows for one key, and how their rate is rounded."""
 
     key: str
     measures: tuple[str, ...]
@@ -162,6 +162,17 @@ def recent_fraud_points(tx: DataFrame, k: int = MAP_POINTS) -> DataFrame:
     return fraud_transactions(tx).orderBy(newest_first()).limit(k)
 
 
+def since_latest_frauds(daily: DataFrame, k: int = MAP_POINTS) -> Column:
+    """A condition on ``ts`` that the latest ``k`` frauds meet, going by their daily table.
+
+    It lets the scan for them skip all older files, instead of ranking every file's frauds.
+    """
+    from_newest = F.sum("fraud_count").over(Window.orderBy(F.desc("date")))
+    enough = daily.withColumn("found", from_newest).where(F.col("found") >= k)
+    first_day = enough.agg(F.max("date")).first()[0]
+    return F.lit(True) if first_day is None else F.col("ts") >= first_day
+
+
 def range_summary(daily: DataFrame, last_n: int | None = None) -> DataFrame:
     """One row with the headline for the latest ``last_n`` dates of a daily table, or for all."""
     return range_summaries(daily, {"": last_n}).drop("range_name")

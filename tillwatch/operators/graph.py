@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import record
+from tillwatch.operators.frames import lookup
 from tillwatch.workspace import materialize
 
 
@@ -50,5 +51,5 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = frame.join(renamed, column, "left")
+    joined = lookup(frame, renamed, column)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

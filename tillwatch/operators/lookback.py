@@ -47,7 +47,8 @@ def _by_frames(
         return running.aggregate(running.value).over(past)
 
     distinct = Timeline.cut_at(None, rows, by, ["_at", *ids], previous=["ts"]).rows
-    return distinct.withColumns({name: framed(*value) for name, value in values.items()}).drop("_at")
+    results = {name: framed(*value) for name, value in values.items()}
+    return distinct.withColumns(results).drop("_at")
 
 
 def _by_marks(

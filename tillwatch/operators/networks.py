@@ -13,11 +13,12 @@ from tillwatch.functions.columns import named, record
 from tillwatch.functions.geo import cell_index, on_map
 from tillwatch.functions.measures import COUNTS, fraud_measures, is_fraud
 from tillwatch.functions.money import sum_money
-from tillwatch.operators.frames import stack
+from tillwatch.operators.frames import lookup, stack
 from tillwatch.operators.fraud import fill_measures
 from tillwatch.operators.graph import with_component
 from tillwatch.operators.transactions import distinct_transactions
-from tillwatch.workspace import materialize
+from tillwatch.sources.writers import write_table
+from tillwatch.workspace import materialize, work_folder
 
 # Half of a cell's eight neighbours; the other half name the cell in turn.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -33,7 +34,8 @@ def device_sharing_rings(tx: DataFrame) -> DataFrame:
     keepers = materialize(
         _with_device(uses).groupBy("device_id").agg(F.min("account_id").alias("keeper"))
     )
-    links = uses.join(keepers, "device_id").select(*named(a="account_id", b="keeper"))
+    kept_by = lookup(_with_device(uses), keepers, "device_id")
+    links = kept_by.select(named(a="account_id", b="keeper"))
     devices = keepers.groupBy(F.col("keeper").alias("account_id")).count()
     accounts = materialize(
         with_component(uses.select("account_id").distinct(), "account_id", links)
@@ -51,7 +53,7 @@ def device_sharing_rings(tx: DataFrame) -> DataFrame:
         )
     )
     members = accounts.select("account_id", "component")
-    return members.join(materialize(rings), "component").drop("component")
+    return lookup(members, rings, "component").drop("component")
 
 
 def hops_from_fraud(tx: DataFrame, min_frauds: int = 5) -> DataFrame:
@@ -65,20 +67,20 @@ def hops_from_fraud(tx: DataFrame, min_frauds: int = 5) -> DataFrame:
     sources = frauds.where(F.col("fraud_count") >= min_frauds)
     nearest = F.min("nearest_source").alias("nearest_source")
 
-    levels = [sources.select("account_id", F.col("account_id").alias("nearest_source"))]
+    def step(reached: DataFrame, via: str, to: str) -> DataFrame:
+        return lookup(uses, reached, via, how="inner").groupBy(to).agg(nearest)
+
+    folder = work_folder(tx.sparkSession, "hops")
+    start = sources.select("account_id", F.col("account_id").alias("nearest_source"))
+    levels = [write_table(start, f"{folder}/hops=0")]
     while not levels[-1].isEmpty():
-        devices = materialize(uses.join(levels[-1], "account_id").groupBy("device_id").agg(nearest))
-        reached = uses.join(devices, "device_id").groupBy("account_id").agg(nearest)
+        neighbours = step(step(levels[-1], "account_id", "device_id"), "device_id", "account_id")
         # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        known = stack(levels[-2:])
-        levels.append(materialize(reached.join(known, "account_id", "left_anti")))
+        new = neighbours.join(stack(levels[-2:]), "account_id", "left_anti")
+        levels.append(write_table(new, f"{folder}/hops={len(levels)}"))
 
-    numbered = [
-        level.select("account_id", F.lit(hops).alias("hops"), "nearest_source")
-        for hops, level in enumerate(levels)
-    ]
-    found = stack(numbered).join(frauds, "account_id", "left")
-    return fill_measures(found, ["fraud_count"])
+    found = tx.sparkSession.read.parquet(folder).select("account_id", "hops", "nearest_source")
+    return fill_measures(found.join(frauds, "account_id", "left"), ["fraud_count"])
 
 
 def fraud_risk_propagation(tx: DataFrame, tolerance: float = 1e-3) -> DataFrame:
@@ -128,7 +130,7 @@ def fraud_hotspots(tx: DataFrame, cells_per_degree: int = 16, min_frauds: int =
     hotspots = cells.groupBy("component").agg(
         *named(first=F.min("cell"), hotspot_cells=F.count("*"), hotspot_frauds=F.sum("fraud_count"))
     )
-    return cells.join(materialize(hotspots), "component").select(
+    return lookup(cells, hotspots, "component").select(
         *named(cell_y="cell.y", cell_x="cell.x"),
         "fraud_count",
         *named(hotspot_y="first.y", hotspot_x="first.x"),
@@ -153,7 +155,7 @@ def _spread_risk(payments: DataFrame, known: DataFrame, source: str, target: str
     updated = named(
         tx_count=count, own_rate=frauds / count, network_risk=(frauds + inherited) / (2 * count)
     )
-    joined = payments.join(known.select(source, "network_risk"), source)
+    joined = lookup(payments, known.select(source, "network_risk"), source)
     return materialize(joined.groupBy(target).agg(*updated))
 
 

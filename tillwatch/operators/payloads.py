@@ -33,7 +33,9 @@ _SECTION_KEYS = {
 }
 
 
-def sales_payload(sales: DataFrame, by: Sequence[str] = (), short_months: bool = False) -> DataFrame:
+def sales_payload(
+    sales: DataFrame, by: Sequence[str] = (), short_months: bool = False
+) -> DataFrame:
     """One row per series with ``SALES_ARRAYS`` in month order.
 
     Months read ``2024-03-01 00:00:00``, or ``2024-03`` with ``short_months``. Regression points
@@ -76,18 +78,24 @@ def sales_pages(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Chart data, safe to embed in HTML, for each store whose spend varies enough to fit a line."""
     payload = sales_payload(sales, BY_STORE, short_months=True)
     varies = F.array_min("marketing_spend") < F.array_max("marketing_spend")
-    page = named(
-        month_count=F.size("months").cast("long"),
-        first_month=F.element_at("months", 1),
-        last_month=F.element_at("months", -1),
-        page_json=embeddable_json(F.struct("store_name", *SALES_ARRAYS)),
+    page_json = embeddable_json(F.struct("store_name", *SALES_ARRAYS)).alias("page_json")
+    return payload.where(varies).join(stores, "store_id", "left").select("store_id", page_json)
+
+
+def sales_page_index(pages: DataFrame) -> DataFrame:
+    """Put the store's name and the span of months, as each page states them, before its JSON."""
+    stated = F.from_json("page_json", "store_name string, months array<string>")
+    about = named(
+        store_name="stated.store_name",
+        month_count=F.size("stated.months").cast("long"),
+        first_month=F.element_at("stated.months", 1),
+        last_month=F.element_at("stated.months", -1),
     )
-    named_stores = payload.where(varies).join(stores, "store_id", "left")
-    return named_stores.select("store_id", "store_name", *page)
+    return pages.withColumn("stated", stated).select("store_id", *about, "page_json")
 
 
 def card_fraud_payload(tx: DataFrame) -> DataFrame:
-    """The card dashboard's one row: the daily arrays, ``top_merchants``, ``channels``, ``hours``."""
+    """The card dashboard's one row: the daily arrays and three lists of records."""
     days, merchants, channels, hours = fraud.fraud_summaries(
         time_parts(tx), [fraud.BY_DATE, fraud.BY_MERCHANT, fraud.BY_CARD_CHANNEL, fraud.BY_HOUR]
     )
@@ -105,7 +113,7 @@ def bank_fraud_payload(tx: DataFrame) -> DataFrame:
         time_parts(tx),
         [fraud.BY_DATE, fraud.BY_ACCOUNT, fraud.BY_BANK_CHANNEL, fraud.BY_HOUR, fraud.BY_CATEGORY],
     )
-    points = fraud.recent_fraud_points(tx).withColumns(
+    points = fraud.recent_fraud_points(tx.where(fraud.since_latest_frauds(days))).withColumns(
         {"time": F.col("ts"), "ts": timestamp_label("ts")}
     )
     return side_by_side(

@@ -45,6 +45,7 @@ def with_middle(line: Timeline) -> Timeline:
 
 def with_median(line: Timeline, name: str) -> Timeline:
     """Give every row its ``group_size`` and its key's exact median of the first order column."""
-    line = with_middle(line).add(_low=min_of("middle", WHOLE_KEY), _high=max_of("middle", WHOLE_KEY))
+    line = with_middle(line)
+    line = line.add(_low=min_of("middle", WHOLE_KEY), _high=max_of("middle", WHOLE_KEY))
     median = (F.col("_low") + F.col("_high")) / 2
     return line.derive(**{name: median}).drop("middle", "_low", "_high")

@@ -39,7 +39,8 @@ def sales_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores, spend, sales and online share by month, quarter, year and in all, for every area."""
     year = F.substring("month", 1, 4)
     quarter = F.concat(year, F.lit("-Q"), F.ceil(month_of_year("month") / 3).cast("string"))
-    sums = [sum_money(name).alias(name) for name in ("marketing_spend", "online_sales", "total_sales")]
+    figures = ("marketing_spend", "online_sales", "total_sales")
+    sums = [sum_money(name).alias(name) for name in figures]
     regions = (
         with_region(sales, stores)
         .withColumn("period", F.explode(F.array("month", quarter, year, F.lit("all"))))
@@ -73,9 +74,9 @@ def same_store_growth(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def top_growth_stores(sales: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:
     """Per region and month, the ``k`` stores that grew most from a positive previous total."""
-    steps = with_region(month_over_month(sales, BY_STORE).where(F.col("previous_total") > 0), stores)
-    keys = ["region", "month"]
-    return top_per_group(steps, keys, [F.desc("growth"), "store_id"], k).select(
+    steps = month_over_month(sales, BY_STORE).where(F.col("previous_total") > 0)
+    keys, fastest = ["region", "month"], [F.desc("growth"), "store_id"]
+    return top_per_group(with_region(steps, stores), keys, fastest, k).select(
         *keys, "position", "store_id", "previous_month", "previous_total", "total_sales", "growth"
     )
 

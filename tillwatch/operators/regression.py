@@ -149,8 +149,9 @@ def _mean_error(slope: Column, intercept: Column) -> Column:
 
 
 def _middle(ascending: Column) -> Column:
-    size = F.size(ascending)
-    return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2
+    centre = (F.size(ascending) - 1) / 2
+    low, high = (F.get(ascending, way(centre).cast("int")) for way in (F.floor, F.ceil))
+    return (low + high) / 2
 
 
 def _total(values: Column) -> Column:

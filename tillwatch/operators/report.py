@@ -39,6 +39,7 @@ _MARKETING_METRICS = {
     "slope": "Sales per extra marketing dollar (slope)",
     "intercept": "Sales without marketing (intercept)",
 }
+_SHARE_METRICS = {"mean_share": "Monthly mean"}
 
 
 def report_figures(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +82,8 @@ def report_metrics(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.array(*[dated(name, F.col(name)) for name in ("best_growth", "best_share")]),
         F.transform("growth", lambda step: dated("growth", step)),
     )
-    refused = F.array(record(metric=F.lit("refused"), month=no_text, value=no_number, shown=no_text))
-    entries = F.when(F.col("refusal").isNull(), reported).otherwise(refused)
+    refused = record(metric=F.lit("refused"), month=no_text, value=no_number, shown=no_text)
+    entries = F.when(F.col("refusal").isNull(), reported).otherwise(F.array(refused))
     return figures.select(*by, F.inline(entries))
 
 
@@ -115,7 +116,7 @@ def report_lines(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         section("Key metrics", bullets(_KEY_METRICS)),
         section("Marketing and sales", bullets(_MARKETING_METRICS)),
         section("Growth by month", F.transform("growth", growth), best("Highest", "best_growth")),
-        section("Online share", bullets({"mean_share": "Monthly mean"}), best("Highest", "best_share")),
+        section("Online share", bullets(_SHARE_METRICS), best("Highest", "best_share")),
     )
     return (
         figures.where(F.col("refusal").isNull())

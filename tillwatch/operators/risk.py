@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column, flag
 from tillwatch.functions.geo import haversine_km
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.timeline import Timeline
 
 SIGNALS = ("international", "high_amount", "card_absent", "far_from_home", "night", "device_change")
@@ -55,15 +56,11 @@ class RiskRules:
 def attach_profile(
     tx: DataFrame, customers: DataFrame | None = None, accounts: DataFrame | None = None
 ) -> DataFrame:
-    """Add the customer's home point and the account's opening balance; null where unknown.
-
-    Both tables grow with the bank, so neither is broadcast by hint. Spark does that when their
-    measured size allows, and otherwise splits the partitions of busy keys.
-    """
+    """Add the customer's home point and the account's opening balance; null where unknown."""
     if customers is not None:
-        tx = tx.join(customers.select("customer_id", "home_lat", "home_lon"), "customer_id", "left")
+        tx = lookup(tx, customers.select("customer_id", "home_lat", "home_lon"), "customer_id")
     if accounts is not None:
-        tx = tx.join(accounts.select("account_id", "opening_balance"), "account_id", "left")
+        tx = lookup(tx, accounts.select("account_id", "opening_balance"), "account_id")
     return tx
 
 

@@ -19,7 +19,7 @@ from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.risk import SIGNALS, bernoulli_flag, card_fraud_propensity, risk_points
 
 BANDS = 10
-# Rule sets become part of the query, so only this many are judged per pass over the data.
+# Rule sets become part of the query, so only this many are replayed per pass over the data.
 RULE_SETS_PER_PASS = 32
 _BACKTEST_MEASURES = (
     "alerts",
@@ -49,7 +49,7 @@ def daily_review_queue(scored: DataFrame, k: int = 20) -> DataFrame:
 
 
 def labels_by_score(scored: DataFrame) -> DataFrame:
-    """Counts and fraud amount of the labelled transactions per ``risk_points``: 101 rows at most."""
+    """Counts and fraud amount of labelled transactions per ``risk_points``: 101 rows at most."""
     labelled = scored.where(is_labelled()).withColumn("risk_points", risk_points())
     return fraud_summary(labelled, ["risk_points"], LOSS_MEASURES)
 
@@ -142,7 +142,7 @@ def rule_backtest(signals: DataFrame, rule_sets: DataFrame) -> DataFrame:
 
 
 def merchant_excess_fraud(tx: DataFrame, sigmas: float = 3.0, min_frauds: int = 3) -> DataFrame:
-    """Compare each card merchant's frauds with the number its transactions' propensities predict."""
+    """Compare each card merchant's frauds with the number that the propensity rule predicts."""
     propensity, frauds = F.col("propensity"), F.col("fraud_count")
     merchants = (
         card_fraud_propensity(tx.where(is_labelled() & F.col("merchant").isNotNull()))

@@ -44,7 +44,8 @@ def row_problem(by: Sequence[str] = ()) -> Column:
 
 def usable_sales(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct rows with a real ``yyyy-MM`` month and all three figures, with their total."""
-    return total_sales(raw.where(row_problem(by).isNull()).select(*by, "month", *FIGURES).distinct())
+    usable = raw.where(row_problem(by).isNull()).select(*by, "month", *FIGURES)
+    return total_sales(usable.distinct())
 
 
 def unusable_sales(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -46,24 +46,19 @@ def smoothed_trend(
     ``expected_sales`` is the forecast that was made for the month itself.
     """
 
-    def first(month: Column) -> Column:
-        unset = month.withField("expected_sales", F.lit(None).cast("double"))
-        return unset.withField("level", month["total_sales"]).withField("trend", F.lit(0.0))
+    def smoothed(month: Column, expected: Column, level: Column, trend: Column) -> Column:
+        observed = {"month": month["month"], "total_sales": month["total_sales"]}
+        return F.array(record(**observed, expected_sales=expected, level=level, trend=trend))
 
     def extend(done: Column, month: Column) -> Column:
         last = F.element_at(done, -1)
         expected = last["level"] + last["trend"]
         correction = level_weight * (month["total_sales"] - expected)
-        smoothed = (
-            month.withField("expected_sales", expected)
-            .withField("level", expected + correction)
-            .withField("trend", last["trend"] + trend_weight * correction)
-        )
-        return F.concat(done, F.array(smoothed))
+        trend = last["trend"] + trend_weight * correction
+        return F.concat(done, smoothed(month, expected, expected + correction, trend))
 
     months = F.col("months")
-    smoothed_type = "month string, total_sales double, expected_sales double, level double, trend double"
-    start = F.array(first(months[0])).cast(f"array<struct<{smoothed_type}>>")
+    start = smoothed(months[0], F.lit(None).cast("double"), months[0]["total_sales"], F.lit(0.0))
     return (
         sales.groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct("month", "total_sales"))).alias("months"))

@@ -17,6 +17,7 @@ from tillwatch.functions.csv_text import (
 from tillwatch.functions.geo import in_range
 from tillwatch.functions.measures import is_labelled
 from tillwatch.functions.times import is_month, parse_date, parse_timestamp
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.sales import FIGURES
 from tillwatch.workspace import materialize
@@ -88,7 +89,7 @@ def parse_card_exports(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-        .join(layouts, "file_id", "left")
+        .transform(lookup, layouts, "file_id")
         .withColumn("fields", csv_fields("line"))
         .withColumns(texts)
         .withColumn("typed", record(**typed))
@@ -162,4 +163,4 @@ def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
     )
     votes = columns.groupBy("column_name", F.col("inferred_type").alias("usual_type")).count()
     usual = first_per_group(votes, ["column_name"], [F.desc("count"), "usual_type"])
-    return columns.join(materialize(usual), "column_name").select(*columns.columns, "usual_type")
+    return lookup(columns, usual.drop("count"), "column_name")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import named
 from tillwatch.functions.measures import is_fraud, is_labelled
 from tillwatch.functions.times import seconds_between, week_start
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.fraud import fill_measures
 from tillwatch.operators.ranking import first_per_group, with_middle
 from tillwatch.operators.timeline import Timeline
@@ -25,8 +26,9 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def confirmed_transactions(tx: DataFrame, verdicts: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the transactions ever confirmed as fraud, with the first ``confirmed_at``."""
-    first = verdicts.where(is_fraud()).groupBy("tx_id").agg(F.min("decided_at").alias("confirmed_at"))
-    confirmed = tx.join(materialize(first), "tx_id")
+    earliest = F.min("decided_at").alias("confirmed_at")
+    first = verdicts.where(is_fraud()).groupBy("tx_id").agg(earliest)
+    confirmed = lookup(tx, materialize(first), "tx_id", how="inner")
     return materialize(distinct_transactions(confirmed, *columns, "confirmed_at"))
 
 

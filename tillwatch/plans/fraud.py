@@ -12,7 +12,7 @@ from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_export, read_or_fallback, read_parquet, require_columns
 from tillwatch.sources.writers import write_json, write_table
 
-SCORE_COLUMNS = ("tx_id", "account_id", "ts", "home_km", *SIGNALS, "risk_score", "fraud_probability")
+_SCORES = ("tx_id", "account_id", "ts", "home_km", *SIGNALS, "risk_score", "fraud_probability")
 
 
 def card_dashboard(
@@ -54,7 +54,7 @@ def risk_scoring(
     """Write every bank transaction's risk signals, risk score and fraud probability."""
     tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
     customers = read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS)
-    return write_table(score_transactions(tx, customers, rules).select(*SCORE_COLUMNS), output_path)
+    return write_table(score_transactions(tx, customers, rules).select(*_SCORES), output_path)
 
 
 def fraud_map_extract(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

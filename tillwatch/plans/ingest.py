@@ -39,8 +39,9 @@ def load_card_exports(spark: SparkSession, input_path: str, output_path: str) ->
         spark, f"{output_path}/quarantine", f"{_LINE_STATUS}, line string", _LINE_KEY
     )
     lines = read_parquet(spark, input_path, schemas.CARD_EXPORT_LINES)
+    ok = F.col("status") == OK
     with cached(parse_card_exports(lines)) as parsed:
-        for table, belongs in ((accepted, F.col("status") == OK), (quarantine, F.col("status") != OK)):
+        for table, belongs in ((accepted, ok), (quarantine, ~ok)):
             table.append(table.unseen(parsed.where(belongs)), table.next_version())
     return accepted.read().unionByName(quarantine.read().drop("line"), allowMissingColumns=True)
 

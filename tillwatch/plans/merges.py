@@ -5,7 +5,9 @@ Each merge writes only the rows that change, as a new version of a
 neither the order in which changes arrive nor a repeated delivery affects the result.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
@@ -42,35 +44,29 @@ def daily_fraud_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _DAILY_SCHEMA, ["date"])
 
 
-def refresh_daily_fraud(
-    spark: SparkSession, input_path: str, output_path: str, last_month: str | None = None
-) -> DataFrame:
-    """Apply each new month of bookings to the stored daily fraud table.
+def unmatched_verdicts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The verdicts that :func:`merge_fraud_labels` has set aside under ``path``."""
+    return KeyedTable(spark, f"{path}/unmatched_verdicts", schemas.FRAUD_VERDICTS, ["verdict_id"])
+
 
-    A late booking reopens the date on which it was paid. A month is applied once, so while one
-    is still being booked, give the last closed month as yyyy-MM. Returns the change log: each
-    date's values after every load that touched it.
+def refresh_daily_fraud(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Apply each month of bookings, in order, to the stored daily fraud table.
+
+    A late booking reopens the date on which it was paid. A run starts from the latest month
+    already applied, which may have grown since. Returns the change log: each date's values after
+    every load that changed it.
     """
     table = daily_fraud_table(spark, output_path)
-    load_month = F.trunc(F.to_date("posted_at"), "month")
     tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
-    if applied := table.versions():
-        tx = tx.where(F.col("posted_at") >= _start_of_next_month(applied[-1]))
-    if last_month is not None:
-        tx = tx.where(F.col("posted_at") < _start_of_next_month(int(last_month.replace("-", ""))))
-    tx = tx.withColumns({"load_month": load_month, "date": F.to_date("ts")})
+    if latest := table.history().agg(F.max("load_month")).first()[0]:
+        tx = tx.where(F.col("posted_at") >= latest)
+    tx = tx.withColumns(
+        {"load_month": F.trunc(F.to_date("posted_at"), "month"), "date": F.to_date("ts")}
+    )
     bookings = distinct_transactions(tx, "load_month", "date", "amount", "is_fraud")
     pending = materialize(fraud_summary(bookings, ["load_month", "date"], _DAILY_SUMS))
-
     for (month,) in sorted(pending.select("load_month").distinct().collect()):
-        load = pending.where(F.col("load_month") == month)
-        stored = table.read(matching=load.select("date")).select(load.columns)
-        change = F.when(F.count("*") > 1, "update").otherwise("insert")
-        updated = load.union(stored).groupBy("date")
-        updated = updated.agg(
-            *named(load_month=F.max("load_month"), change=change), *summed_measures(*_DAILY_SUMS)
-        )
-        table.upsert(with_fraud_rate(updated), version=month.year * 100 + month.month)
+        table.upsert(_changed_days(table.history(), pending, month), table.next_version())
     return table.history()
 
 
@@ -79,37 +75,35 @@ def merge_fraud_labels(
 ) -> DataFrame:
     """Merge case verdicts into a stored copy of the bank transactions.
 
-    The first run copies the input. The output folder gets transactions (where is_fraud is the
-    latest decided verdict and booked_label the original) and unmatched_verdicts.
+    Transactions that the copy lacks are added first. The output folder gets transactions (where
+    is_fraud is the latest decided verdict and booked_label the original) and unmatched_verdicts
+    (those on unknown transactions, which the next run tries again).
     """
     table = KeyedTable(spark, f"{output_path}/transactions", _LABELLED_SCHEMA, ["tx_id"])
-    if not table.versions():
-        tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS).distinct()
-        unjudged = named(
-            booked_label="is_fraud",
-            verdict_id=F.lit(None),
-            decided_at=F.lit(None),
-            outcome=F.lit("untouched"),
-        )
-        table.replace(tx.select("*", *unjudged), version=0)
-
-    verdicts = read_parquet(spark, verdicts_path, schemas.FRAUD_VERDICTS)
-    judged = materialize(table.read(matching=materialize(verdicts.select("tx_id").distinct())))
-    unmatched = AppendTable(
-        spark, f"{output_path}/unmatched_verdicts", schemas.FRAUD_VERDICTS, ["verdict_id"]
+    unmatched = unmatched_verdicts_table(spark, output_path)
+    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS).distinct()
+    as_booked = named(
+        booked_label="is_fraud",
+        verdict_id=F.lit(None),
+        decided_at=F.lit(None),
+        outcome=F.lit("untouched"),
     )
-    unmatched.append_new(verdicts.join(judged, "tx_id", "left_anti"), unmatched.next_version())
+    table.insert_new(tx.select("*", *as_booked))
 
+    verdicts = read_parquet(spark, verdicts_path, schemas.FRAUD_VERDICTS).union(unmatched.read())
+    disputed = materialize(table.read(matching=materialize(verdicts.select("tx_id").distinct())))
     verdict = F.struct("decided_at", "verdict_id", "is_fraud")
     agrees = F.col("verdict.is_fraud") == F.col("booked_label")
     relabelled = (
-        judged.join(latest_verdicts(verdicts).select("tx_id", verdict.alias("verdict")), "tx_id")
+        disputed.join(latest_verdicts(verdicts).select("tx_id", verdict.alias("verdict")), "tx_id")
         .where(F.col("verdict") > verdict)
         .withColumn("outcome", F.when(agrees, "confirmed").otherwise("changed"))
         .drop("decided_at", "verdict_id", "is_fraud")
         .select("*", "verdict.*")
     )
     table.upsert(relabelled, table.next_version())
+    waiting = verdicts.distinct().join(disputed, "tx_id", "left_anti")
+    unmatched.replace(waiting, unmatched.next_version())
     return table.read()
 
 
@@ -118,19 +112,18 @@ def merge_sales_restatements(
 ) -> DataFrame:
     """Apply corrections, additions and deletions to a stored copy of the monthly sales.
 
-    The first run copies the input, and the latest change to a store and month wins. The output
+    Months that the copy lacks are added first, and the latest change to a month wins. The output
     folder gets sales and unknown_changes (restatements that are neither upsert nor delete).
     """
     table = KeyedTable(spark, f"{output_path}/sales", _RESTATED_SCHEMA, _SALES_KEY)
-    if not table.versions():
-        sales = read_parquet(spark, input_path, schemas.MONTHLY_SALES).distinct()
-        as_reported = named(
-            origin=F.lit("original"),
-            restatement_id=F.lit(None),
-            restated_at=F.lit(None),
-            deleted=F.lit(False),
-        )
-        table.replace(sales.select("*", *as_reported), version=0)
+    sales = read_parquet(spark, input_path, schemas.MONTHLY_SALES).distinct()
+    as_reported = named(
+        origin=F.lit("original"),
+        restatement_id=F.lit(None),
+        restated_at=F.lit(None),
+        deleted=F.lit(False),
+    )
+    table.insert_new(sales.select("*", *as_reported))
 
     restatements = read_parquet(spark, restatements_path, schemas.SALES_RESTATEMENTS)
     change_type = F.coalesce("change_type", F.lit(""))
@@ -152,9 +145,20 @@ def merge_sales_restatements(
         .withColumn("deleted", F.lower(change_type) == "delete")
     )
     table.upsert(changes, table.next_version())
-    return table.read().where("NOT deleted").select(*_SALES_KEY, *FIGURES, "origin", "restatement_id")
-
-
-def _start_of_next_month(year_and_month: int) -> Column:
-    year, month = divmod(year_and_month, 100)
-    return F.add_months(F.make_date(F.lit(year), F.lit(month), F.lit(1)), 1).cast("timestamp_ntz")
+    current = table.read().where("NOT deleted")
+    return current.select(*_SALES_KEY, *FIGURES, "origin", "restatement_id")
+
+
+def _changed_days(log: DataFrame, pending: DataFrame, month: date) -> DataFrame:
+    """The dates that one month's load changes: their values before that month, plus the load."""
+    load_month = F.col("load_month")
+    before = first_per_group(log.where(load_month < month), ["date"], [load_month.desc()])
+    change = F.when(F.count("*") > 1, "update").otherwise("insert")
+    days = (
+        pending.where(load_month == month)
+        .union(before.select(pending.columns))
+        .groupBy("date")
+        .agg(*named(load_month=F.max(load_month), change=change), *summed_measures(*_DAILY_SUMS))
+        .where(load_month == month)
+    )
+    return with_fraud_rate(days).select(log.columns).subtract(log)

@@ -3,22 +3,29 @@
 The input is CSV with a header, or Parquet if its path ends in ``.parquet``. It has the columns
 ``month``, ``marketing_spend``, ``online_sales`` and ``in_store_sales`` in any order. With a
 ``store_id`` column it holds a series per store, and without one a single series.
+``multiline`` allows line breaks inside quoted cells.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.payloads import sales_pages, sales_payload
+from tillwatch.operators.payloads import sales_page_index, sales_pages, sales_payload
 from tillwatch.operators.report import report_figures, report_lines, report_metrics
 from tillwatch.operators.sales import BY_STORE, unusable_sales, usable_sales
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_export, read_parquet, require_columns, type_cells
-from tillwatch.sources.writers import write_json, write_report, write_table
+from tillwatch.sources.writers import write_json, write_keyed_text, write_report, write_table
 from tillwatch.workspace import materialize
 
 
 def sales_dashboard(
-    spark: SparkSession, input_path: str, output_path: str, set_aside_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    set_aside_path: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write the sales dashboard's JSON, one object per series.
 
@@ -26,21 +33,25 @@ def sales_dashboard(
     Rows with a bad month or a missing figure are set aside as a table, by default next to the
     output under its name followed by _set_aside.
     """
-    raw, by = _read_sales(spark, input_path)
+    raw, by = _read_sales(spark, input_path, multiline)
     beside_output = f"{output_path.rstrip('/').removesuffix('.json')}_set_aside"
     write_table(unusable_sales(raw, by), set_aside_path or beside_output)
     return write_json(sales_payload(usable_sales(raw, by), by), output_path)
 
 
 def sales_report(
-    spark: SparkSession, input_path: str, output_path: str, separate_files: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    separate_files: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write a Markdown report for each series.
 
     The output folder gets reports (a table of documents, or with separate files one text file
     each), refused (the series without a report, and why) and metrics (every reported number).
     """
-    raw, by = _read_sales(spark, input_path)
+    raw, by = _read_sales(spark, input_path, multiline)
     figures = materialize(report_figures(raw, by))
     refused = figures.where(F.col("refusal").isNotNull()).select(*by, "refusal")
     write_table(refused, f"{output_path}/refused")
@@ -49,25 +60,30 @@ def sales_report(
 
 
 def sales_page_data(
-    spark: SparkSession, input_path: str, stores_path: str, output_path: str
+    spark: SparkSession,
+    input_path: str,
+    stores_path: str,
+    output_path: str,
+    multiline: bool = False,
 ) -> DataFrame:
     """Write the chart data that each store's report page embeds.
 
-    The output folder gets pages (JSON Lines, a store per line) and without_page (the stores
-    that have no usable months, or no line because their spend never varies).
+    The output folder gets pages (text with a line per store: its id, a tab and the JSON) and
+    without_page (the stores with no usable months, or whose spend never varies).
     """
-    raw, by = _read_sales(spark, input_path)
+    raw, by = _read_sales(spark, input_path, multiline)
     require_columns(raw, BY_STORE)
     stores = read_parquet(spark, stores_path, schemas.STORES)
-    pages = write_json(sales_pages(usable_sales(raw, by), stores), f"{output_path}/pages")
+    pages = sales_pages(usable_sales(raw, by), stores)
+    pages = write_keyed_text(pages, f"{output_path}/pages", "store_id", "page_json")
     every_store = raw.select("store_id").union(stores.select("store_id")).distinct()
     write_table(every_store.join(pages, "store_id", "left_anti"), f"{output_path}/without_page")
-    return pages
+    return sales_page_index(pages)
 
 
-def _read_sales(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[str, ...]]:
+def _read_sales(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, Sequence[str]]:
     """The typed rows, with unreadable numbers as null, and the keys of their series."""
-    cells = read_export(spark, path)
+    cells = read_export(spark, path, multiline)
     if "store_id" in cells.columns:
         return type_cells(cells, schemas.MONTHLY_SALES, strict=False), BY_STORE
     return type_cells(cells, schemas.SALES_SERIES, strict=False), ()

@@ -1,6 +1,6 @@
 """Fit, store and evaluate the models.
 
-Models are judged on the latest periods after learning from the earlier ones, as they would be
+Models are tested on the latest periods after learning from the earlier ones, as they would be
 used. A random split would let one burst of fraud appear on both sides.
 """
 
@@ -122,7 +122,9 @@ def backtest_sales_forecast(
     return forecasts
 
 
-def _read_bank(spark: SparkSession, tx_path: str, customers_path: str) -> tuple[DataFrame, DataFrame]:
+def _read_bank(
+    spark: SparkSession, tx_path: str, customers_path: str
+) -> tuple[DataFrame, DataFrame]:
     return (
         read_parquet(spark, tx_path, schemas.BANK_TRANSACTIONS),
         read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS),

@@ -14,12 +14,13 @@ from tillwatch.sources import writers
 from tillwatch.sources.readers import read_table
 from tillwatch.workspace import work_folder
 
-_BY_LOSS = "fraud_amount DESC, grouped NULLS FIRST"
+_BY_KEY = "grouped NULLS FIRST"
+_BY_LOSS = f"fraud_amount DESC, {_BY_KEY}"
 _CHANNEL_MEASURES = f"count(*) AS tx_count, {sql.FRAUD_AMOUNT}, {sql.LEGIT_AMOUNT}"
 
 
 def _section_sql(
-    section: str, key: str, measures: str, order: str = "grouped NULLS FIRST", top: int | str = "ALL"
+    section: str, key: str, measures: str, order: str = _BY_KEY, top: int | str = "ALL"
 ) -> str:
     return f"""(
     SELECT '{section}' AS section, row_number() OVER (ORDER BY {order})::INT AS position,

@@ -67,8 +67,8 @@ def daily_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_TOP_MERCHANTS_SQL = f"""
 WITH board AS (
     SELECT *, dense_rank() OVER (ORDER BY date) AS day_no,
-           row_number() OVER (PARTITION BY date ORDER BY fraud_amount DESC, merchant NULLS FIRST)::INT
-               AS position
+           row_number() OVER (
+               PARTITION BY date ORDER BY fraud_amount DESC, merchant NULLS FIRST)::INT AS position
     FROM {_MERCHANT_DAYS} QUALIFY position <= 12)
 SELECT today.date, today.position, today.merchant, today.tx_count, today.fraud_count,
        today.fraud_amount, earlier.position AS previous_position

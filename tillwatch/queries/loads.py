@@ -28,7 +28,8 @@ def _cell(name: str) -> str:
 
 
 def _integer(text: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS {data_type}) END"
+    plain = f"regexp_full_match({text}, '-?[0-9]+')"
+    return f"CASE WHEN {plain} THEN try_cast({text} AS {data_type}) END"
 
 
 def _decimal(text: str) -> str:
@@ -60,7 +61,7 @@ typed AS (
            {_integer(_cell("is_fraud"), "INT")} AS is_fraud
     FROM split LEFT JOIN (SELECT file_id, fields AS header FROM split WHERE line_no = 1)
     USING (file_id) WHERE line_no <> 1 AND line <> ''),
-judged AS (
+checked AS (
     SELECT file_id, line_no, CASE
         WHEN NOT {_CARD_HEADER} THEN 'bad_header'
         WHEN len(fields) IS DISTINCT FROM len(header) THEN 'bad_shape'
@@ -71,7 +72,7 @@ judged AS (
              OR is_fraud IS NULL AND {_cell("is_fraud")} IS NOT NULL THEN 'bad_value'
         ELSE 'ok' END AS status
     FROM typed)
-SELECT * FROM judged
+SELECT * FROM checked
 LEFT JOIN (SELECT 'ok' AS status, * EXCLUDE (header, fields) FROM typed)
 USING (file_id, line_no, status)
 """
@@ -94,7 +95,7 @@ records AS (
            {_decimal(_cell("in_store_sales"))} AS in_store_sales
     FROM split JOIN (SELECT upload_id, fields AS header FROM split WHERE line_no = 1)
     USING (upload_id) WHERE line_no > 1),
-judged AS (
+checked AS (
     SELECT upload_id, store_id, CASE
         WHEN count(record_no) = 0 THEN 'empty'
         WHEN NOT bool_and(bound) THEN 'bad_header'
@@ -104,7 +105,7 @@ judged AS (
     FROM sales_uploads LEFT JOIN records USING (upload_id) GROUP BY ALL)
 SELECT upload_id, coalesce(record_no, 0) AS record_no, store_id, status, month, marketing_spend,
        online_sales, in_store_sales
-FROM judged LEFT JOIN (SELECT 'ok' AS status, * FROM records) USING (upload_id, status)
+FROM checked LEFT JOIN (SELECT 'ok' AS status, * FROM records) USING (upload_id, status)
 """
 
 
@@ -115,7 +116,8 @@ def sales_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALES_CSV_SCHEMA_INFERENCE_SQL = f"""
 WITH cells AS (
-    SELECT upload_id, line_no, unnest(fields) AS cell, generate_subscripts(fields, 1)::INT AS position
+    SELECT upload_id, line_no, unnest(fields) AS cell,
+           generate_subscripts(fields, 1)::INT AS position
     FROM (SELECT * FROM {_UPLOAD_LINES}
           QUALIFY bool_and(fields IS NOT NULL) OVER (PARTITION BY upload_id))),
 inferred AS (
@@ -151,7 +153,8 @@ FROM (
         CASE WHEN ts IS NULL THEN 'no_time' END,
         CASE WHEN amount IS NULL THEN 'no_amount' END,
         CASE WHEN is_fraud NOT IN (0, 1) THEN 'bad_label' END,
-        CASE WHEN coalesce(channel, '') NOT IN ('pos', 'ecom', 'atm', 'wire') THEN 'bad_channel' END,
+        CASE WHEN coalesce(channel, '') NOT IN ('pos', 'ecom', 'atm', 'wire')
+             THEN 'bad_channel' END,
         CASE WHEN currency IS DISTINCT FROM 'USD' THEN 'bad_currency' END,
         CASE WHEN (lat IS NULL) <> (lon IS NULL) OR abs(lat) > 90 OR abs(lon) > 180
              THEN 'bad_point' END,

@@ -51,8 +51,8 @@ def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SAME_STORE_GROWTH_SQL = f"""
-SELECT later.region, later.month, count(*) AS store_count, sum(later.total)::DOUBLE AS current_sales,
-       sum(earlier.total)::DOUBLE AS prior_sales,
+SELECT later.region, later.month, count(*) AS store_count,
+       sum(later.total)::DOUBLE AS current_sales, sum(earlier.total)::DOUBLE AS prior_sales,
        (current_sales - prior_sales) / prior_sales AS growth,
        {sql.count("later.total > earlier.total")} AS growing_stores
 FROM {sql.SALES} later JOIN {sql.SALES} earlier

@@ -272,7 +272,8 @@ shares AS (
     SELECT week_start, band::INT AS band, count(tx_id) AS tx_count,
            count(tx_id) / sum(count(tx_id)) OVER (PARTITION BY week_start) AS week_share,
            sum(count(tx_id)) OVER (PARTITION BY band) / sum(count(tx_id)) OVER () AS overall_share
-    FROM (SELECT week_start, unnest(range(10)) AS band FROM (SELECT DISTINCT week_start FROM banded))
+    FROM (SELECT week_start, unnest(range(10)) AS band
+          FROM (SELECT DISTINCT week_start FROM banded))
     LEFT JOIN banded USING (week_start, band) GROUP BY week_start, band)
 SELECT *, sum(abs(week_share - overall_share)) OVER (PARTITION BY week_start) / 2 AS drift
 FROM shares

@@ -115,7 +115,8 @@ ONLINE_SHARE = "round(100 * online_sales) / nullif(round(100 * total_sales), 0)"
 SPEND_VARIES = "min(marketing_spend) < max(marketing_spend)"
 SLOPE = f"if({SPEND_VARIES}, regr_slope(total_sales, marketing_spend), 0) AS slope"
 INTERCEPT = f"""
-    if({SPEND_VARIES}, regr_intercept(total_sales, marketing_spend), avg(total_sales)) AS intercept"""
+    if({SPEND_VARIES}, regr_intercept(total_sales, marketing_spend), avg(total_sales))
+        AS intercept"""
 CORRELATION = f"""
     CASE WHEN {SPEND_VARIES} AND min(total_sales) < max(total_sales)
          THEN corr(total_sales, marketing_spend) END AS correlation"""

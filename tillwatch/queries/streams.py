@@ -134,8 +134,8 @@ def stream_verdict_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_VERDICT_MATCHES_SQL = """
 SELECT DISTINCT verdict_id, tx_id, account_id, ts, amount, decided_at, tx.is_fraud AS booked_label,
        verdict.is_fraud AS verdict_label,
-       coalesce(tx.is_fraud = 0 AND verdict.is_fraud = 1 OR tx.is_fraud = 1 AND verdict.is_fraud = 0,
-                false) AS overturned
+       coalesce(tx.is_fraud = 0 AND verdict.is_fraud = 1
+                OR tx.is_fraud = 1 AND verdict.is_fraud = 0, false) AS overturned
 FROM bank_transactions tx JOIN fraud_verdicts verdict USING (tx_id)
 WHERE decided_at BETWEEN ts AND ts + INTERVAL 30 DAY
 """
@@ -148,7 +148,8 @@ def stream_sales_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SALES_FIT_SQL = f"""
-SELECT store_id, count(*) AS month_count, max(month) AS latest_month, avg(total_sales) AS mean_total,
-       stddev_samp(total_sales) AS stddev_total, {sql.SLOPE}, {sql.INTERCEPT}, {sql.CORRELATION}
+SELECT store_id, count(*) AS month_count, max(month) AS latest_month,
+       avg(total_sales) AS mean_total, stddev_samp(total_sales) AS stddev_total,
+       {sql.SLOPE}, {sql.INTERCEPT}, {sql.CORRELATION}
 FROM {sql.SALES} GROUP BY store_id
 """

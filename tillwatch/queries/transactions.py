@@ -54,7 +54,8 @@ def format_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount of every card transaction as reports and as dashboards print it."""
     amount = F.col("amount")
     texts = named(
-        report_text=formats.format_usd(amount), dashboard_text=formats.format_usd(amount, decimals=0)
+        report_text=formats.format_usd(amount),
+        dashboard_text=formats.format_usd(amount, decimals=0),
     )
     return cards(spark, data_dir).select("tx_id", amount, *texts)
 

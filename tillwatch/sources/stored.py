@@ -153,6 +153,13 @@ class KeyedTable(_VersionedFolder):
         if len(self._live_versions(before=version + 1)[1]) >= self.compact_after:
             self.replace(self.read(before=version + 1), version)
 
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add those of ``rows``, one per key, whose key is not in the table."""
+        if version := self.next_version():
+            self.upsert(_filter_by_keys(rows, self.read().select(self.key), "left_anti"), version)
+        else:
+            self.replace(rows, version)
+
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes made since."""
         finished = self._finished(before)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ def write_table(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> Da
     and a busy one is spread over many tasks.
     """
     arranged = frame.hint("rebalance", *split_by) if split_by else frame
-    arranged.write.mode("overwrite").partitionBy(*split_by).parquet(path)
+    _replacing(arranged).partitionBy(*split_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
@@ -32,7 +32,7 @@ def write_json(frame: DataFrame, path: str) -> DataFrame:
     if path.endswith(".json"):
         _publish_object(spark, write_json(frame, work_folder(spark, "json")), path)
     else:
-        frame.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+        _replacing(frame).options(**JSON_OPTIONS).json(path)
     return read_json(spark, path, frame.schema)
 
 
@@ -41,6 +41,18 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
 
 
+def write_keyed_text(frame: DataFrame, path: str, key: str, text: str) -> DataFrame:
+    """Write one UTF-8 line per row, the key and then a tab and the one-line text as it is.
+
+    Returns a scan of the output with those two columns.
+    """
+    _replacing(frame.select(F.concat_ws("\t", F.col(key).cast("string"), text))).text(path)
+    parts = F.split("value", "\t", 2)
+    return frame.sparkSession.read.text(path).select(
+        parts[0].cast(frame.schema[key].dataType).alias(key), parts[1].alias(text)
+    )
+
+
 def write_report(
     lines: DataFrame, path: str, by: Sequence[str] = (), separate_files: bool = False
 ) -> DataFrame:
@@ -56,11 +68,16 @@ def write_report(
     if not separate_files:
         terminated = F.concat("markdown", F.lit("\n"))
         return write_table(documents.withColumn("markdown", terminated), path)
-    documents.write.mode("overwrite").partitionBy(*by).text(path)
+    _replacing(documents).partitionBy(*by).text(path)
     reader = lines.sparkSession.read.schema(documents.schema)
     return reader.text(path, wholetext=True).select(documents.columns)
 
 
+def _replacing(frame: DataFrame) -> DataFrameWriter:
+    # A session set to dynamic overwriting would keep partitions that only an earlier run had.
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def _publish_object(spark: SparkSession, staged: DataFrame, path: str) -> None:
     holders = staged.select("_metadata.file_name").take(2)
     if len(holders) != 1:

@@ -9,6 +9,7 @@ from tillwatch.functions.columns import all_present
 from tillwatch.functions.measures import summed_measures
 from tillwatch.operators import fraud
 from tillwatch.operators.exposure import account_owners
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
 from tillwatch.operators.transactions import fraud_transactions
@@ -27,7 +28,9 @@ _BOOKING = """
     tx_id bigint, account_id string, ts timestamp_ntz, posted_at timestamp_ntz, amount double,
     is_fraud int, tx_date date, timing string
 """
-_ACCOUNT_TOTALS = "account_id string, tx_count bigint, fraud_count bigint, fraud_amount double"
+_LOSSES = "account_id string, tx_count bigint, fraud_count bigint, fraud_amount double"
+_ACCOUNT = f"segment string, {_LOSSES}"
+_BOARD_ENTRY = f"segment string, position int, {_LOSSES}"
 _POINT = """
     position int, tx_id bigint, ts timestamp_ntz, amount double, lat double, lon double,
     account_id string, channel string
@@ -71,22 +74,22 @@ def stream_top_accounts(
 ) -> DataFrame:
     """Keep a board of the accounts with the most fraud money in each customer segment."""
     seen = _seen_payments(spark, output_path)
-    totals = KeyedTable(spark, f"{output_path}/totals", _ACCOUNT_TOTALS, ["account_id"])
-    board_schema = f"segment string, position int, {_ACCOUNT_TOTALS}"
-    board = KeyedTable(spark, f"{output_path}/board", board_schema, ["segment", "position"])
+    totals = KeyedTable(spark, f"{output_path}/totals", _ACCOUNT, ["account_id"])
+    board = KeyedTable(spark, f"{output_path}/board", _BOARD_ENTRY, ["segment", "position"])
     owners = account_owners(
         read_parquet(spark, accounts_path, schemas.BANK_ACCOUNTS),
         read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS),
-    )
+    ).select("account_id", "segment")
 
     def update_board(batch: DataFrame, batch_id: int) -> None:
         added = fraud.account_fraud(seen.append_new(batch, batch_id))
         earlier = totals.read(before=batch_id, matching=added.select("account_id"))
-        summed = added.unionByName(earlier).groupBy("account_id")
-        totals.upsert(summed.agg(*summed_measures(*fraud.LOSS_MEASURES)), batch_id)
+        both = lookup(added, owners, "account_id").unionByName(earlier)
+        summed = both.groupBy("segment", "account_id").agg(*summed_measures(*fraud.LOSS_MEASURES))
+        totals.upsert(summed, batch_id)
         # A refund can push an account off the board, so any account may be the one to move up.
-        ranked = totals.read().join(owners, "account_id", "left")
-        board.replace(top_per_group(ranked, ["segment"], fraud.by_loss("account_id"), top), batch_id)
+        leaders = top_per_group(totals.read(), ["segment"], fraud.by_loss("account_id"), top)
+        board.replace(leaders, batch_id)
 
     run_batches(_read_payments(spark, input_path, seen, pace), update_board, output_path, pace)
     return board.read()

@@ -47,7 +47,8 @@ def stream_merchant_alerts(
     An hour alerts with at least the minimum number of frauds, making up at least one in so many
     of its transactions. Late legitimate payments can dilute an hour, which withdraws its alert.
     """
-    alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERTS_SCHEMA, ["merchant", "window_start"])
+    key = ["merchant", "window_start"]
+    alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERTS_SCHEMA, key)
     frauds = F.col("fraud_count")
     # Fraud counts only rise, so an hour below the minimum has never alerted and needs no update.
     candidates = (

@@ -24,9 +24,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a shared Parquet table and return a scan of that table.
 
-    This cuts the lineage, and gives Spark a measured size to choose join strategies by. A join
-    with the result also shuffles both sides afresh, which adaptive execution needs in order to
-    split a busy key.
+    This cuts the lineage, and gives Spark a measured size to choose join strategies by.
     """
     spark = frame.sparkSession
     path = work_folder(spark, "step")
