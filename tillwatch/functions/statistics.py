@@ -24,8 +24,7 @@ class PairStatistics:
 
     def slope(self) -> Column:
         """The slope of the line of y on x; null when x never varies."""
-        slope = F.when(self._varies(self._y), self._over(F.regr_slope(self._y, self._x)))
-        return F.when(self._varies(self._x), slope.otherwise(0.0))
+        return F.try_divide(self._covariance(), self._variance(self._x))
 
     def slope_or_flat(self) -> Column:
         """The slope, or 0 when x never varies; null without pairs."""
@@ -37,17 +36,19 @@ class PairStatistics:
 
     def co_moment(self) -> Column:
         """The sum of products of deviations from the means; exactly 0 if a side never varies."""
-        products = self._over(F.regr_sxy(self._y, self._x))
-        return F.when(self._both_vary(), products).otherwise(0.0)
+        return self._covariance() * self.count()
 
     def correlation(self) -> Column:
         """Pearson's correlation; null when a side never varies, where ``corr`` would fail."""
-        spread = self._over(F.stddev_pop(self._x)) * self._over(F.stddev_pop(self._y))
-        covariance = self._over(F.covar_pop(self._x, self._y))
-        return F.when(self._both_vary(), F.try_divide(covariance, spread))
+        spread = F.sqrt(self._variance(self._x) * self._variance(self._y))
+        return F.try_divide(self._covariance(), spread)
 
-    def _both_vary(self) -> Column:
-        return self._varies(self._x) & self._varies(self._y)
+    def _covariance(self) -> Column:
+        both_vary = self._varies(self._x) & self._varies(self._y)
+        return F.when(both_vary, self._over(F.covar_pop(self._x, self._y))).otherwise(0.0)
+
+    def _variance(self, side: Column) -> Column:
+        return F.when(self._varies(side), self._over(F.var_pop(side))).otherwise(0.0)
 
     def _varies(self, side: Column) -> Column:
         return self._over(F.min(side)) < self._over(F.max(side))

@@ -1,6 +1,6 @@
 """Connected components of an undirected graph, with joins and aggregates only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import record
@@ -12,7 +12,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: an id shared by exactly the nodes that ``edges`` (``a``, ``b``) connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In every pass each node merges into a neighbour chosen by hash, so the
+    analysis", 2020). In every pass each node merges into a nearby one chosen by hash, so the
     graph shrinks by a constant factor and even a long chain takes a logarithmic number of passes.
     """
     passes = []
@@ -39,13 +39,19 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = F.least(*[record(draw=F.xxhash64(F.lit(seed), end), id=end) for end in ("a", "b")])
-    return (
-        edges.select(lower_end.alias("candidate"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("candidate")["id"].alias("leader"))
-    )
+    """For each node, the lower by hash of its lowest neighbour and that one's lowest neighbour.
+
+    Looking two steps ahead collapses a star of any size in a single pass.
+    """
+
+    def ranked(column: str) -> Column:
+        return record(draw=F.xxhash64(F.lit(seed), column), id=column)
+
+    both_ways = F.array(record(node="a", other="b"), record(node="b", other="a"))
+    lowest = F.min(ranked("other"))["id"].alias("leader")
+    first = edges.select(F.inline(both_ways)).groupBy("node").agg(lowest)
+    second = _follow(first.withColumn("beyond", F.col("leader")), "beyond", first)
+    return second.select("node", F.least(ranked("leader"), ranked("beyond"))["id"].alias("leader"))
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

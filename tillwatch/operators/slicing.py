@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.functions.columns import flag
 from tillwatch.functions.formats import JSON_OPTIONS
+from tillwatch.workspace import cached
 
 SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -64,24 +65,24 @@ def choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cut
     Small keys get no cut, and the result is None when no key gets one. The sample decides only
     how the work is shared out: all rows are processed, and any cuts give the same results.
     """
-    smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    spacing = min(SAMPLES_PER_SLICE, slice_rows)
     positions = rows.select(*by, *order)
-    total = positions.count()
-    if total <= smallest:
-        return None
-
-    slice_rows = max(smallest, 2 * total / MAX_CUTS)
-    rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     key_hash = F.xxhash64(F.lit(0), *by)
     position = F.to_json(F.struct(*positions.columns), JSON_OPTIONS)
-    chosen = (
-        positions.sample(rate, seed=0)
-        .withColumn("_nth", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        .where(F.col("_nth") % round(rate * slice_rows) == 0)
-        .orderBy(positions.columns)
-        .select(key_hash.alias("key_hash"), position.alias("position"))
-        .take(MAX_CUTS)
-    )
+    with cached(positions.sample(spacing / slice_rows, seed=0)) as sample:
+        possible_cuts = sample.count() // spacing
+        if possible_cuts == 0:
+            return None
+        # A huge input has its sample thinned, which makes the slices larger.
+        chosen = (
+            sample.sample(min(1.0, MAX_CUTS / 2 / possible_cuts), seed=1)
+            .withColumn("_nth", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+            .where(F.col("_nth") % spacing == 0)
+            .orderBy(positions.columns)
+            .select(key_hash.alias("key_hash"), position.alias("position"))
+            .take(MAX_CUTS)
+        )
     if not chosen:
         return None
     distinct = list(dict.fromkeys(cut.position for cut in chosen))

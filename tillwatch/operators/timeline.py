@@ -88,8 +88,8 @@ class Timeline:
 
         ``order`` ends with an id that is never null. Rows that agree in ``by`` and ``order`` are
         taken for copies and count once, so redeliveries are dropped in the window's own shuffle.
-        With no ``by``, all rows form one key. Choosing the cuts reads the key columns twice, so
-        ``rows`` should be a scan or a materialized result.
+        With no ``by``, all rows form one key. Choosing the cuts is an extra pass over the key
+        columns, so ``rows`` should be a scan or a materialized result.
         """
         return cls.cut_at(choose_cuts(rows, by, order), rows, by, order, previous)
 
