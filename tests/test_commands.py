@@ -141,6 +141,12 @@ def test_risk_rules_can_be_set_on_the_command_line(run, spark, odd_dir, tmp_path
     assert set(rows_of(dated, "night", "risk_score")) == {(1, 1.0)}
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    cli.main(["list-queries"])
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert set(listed) == set(cli.QUERIES) and all(text.endswith(".") for text in listed.values())
+
+
 def test_any_query_can_be_run_by_name(run, spark, odd_dir, tmp_path):
     run("run-query", "--name", "fraud_range_summary", data=odd_dir, output=tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 4

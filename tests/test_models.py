@@ -5,14 +5,14 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.comparison import assert_same_rows, duckdb_over, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 from tests.odd_tables import write_folder
 from tillwatch.models import segments
 from tillwatch.models.indicators import BANK_INDICATORS, bank_indicators
 from tillwatch.models.scorecard import Scorecard
 from tillwatch.operators.risk import SIGNALS
 from tillwatch.plans import training
-from tillwatch.queries import models, shared_sql
+from tillwatch.queries import models
 from tillwatch.queries.inputs import bank, paths
 from tillwatch.sources.readers import read_table
 
@@ -49,10 +49,8 @@ def bank_run(spark, sample_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_learned_weights_minimize_the_penalized_loss(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"""SELECT is_fraud, 1, {", ".join(SIGNALS)}
-                    FROM {shared_sql.scored_ledger()} WHERE is_fraud IN (0, 1)"""
-    rows = np.array(duckdb_over(data_dir).sql(statement).fetchall(), dtype=float)
-    labels, signals = rows[:, 0], rows[:, 1:]
+    rows = np.array(duckdb_over(data_dir).sql(models.LABELLED_SIGNALS_SQL).fetchall())
+    labels, signals = rows[:, 0], np.column_stack([np.ones(len(rows)), rows[:, 1:]])
     terms = table(models.learned_risk_weights(spark, data_dir)).set_index("term")
     terms = terms.loc[["intercept", *SIGNALS]]
     weights = terms.weight.to_numpy()
@@ -158,13 +156,8 @@ def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, sam
 
 
 def test_segment_features_on_odd_rows(spark, odd_dir):
-    statement = f"""
-        SELECT account_id, ln(count(*)), avg(ln(1 + abs(coalesce(amount, 0)))),
-               avg(if(channel = 'ecom', 1, 0)), avg(if(merchant_country <> 'US', 1, 0)),
-               avg(if(hour(ts) <= 5, 1, 0)), {shared_sql.FRAUDS}
-        FROM {shared_sql.LEDGER} GROUP BY account_id HAVING count(*) >= 10"""
-    expected = duckdb_over(odd_dir).sql(statement).fetchall()
-    assert_same_rows(models.account_segments(spark, odd_dir).drop("segment"), expected)
+    profiles = models.account_segments(spark, odd_dir).drop("segment")
+    assert_matches_sql(profiles, models.ACCOUNT_PROFILES_SQL, odd_dir)
 
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
@@ -189,14 +182,8 @@ def test_forecast_beats_the_naive_one_and_reports_it_truly(spark, sample_dir, tm
 
 
 def test_forecast_covers_odd_stores_without_seeing_their_sales(spark, odd_dir, odd_rows, tmp_path):
-    statement = f"""
-        SELECT store_id, month, total_sales, list_avg(earlier[-3:])
-        FROM {shared_sql.SALES} JOIN (
-            SELECT store_id, list(total_sales ORDER BY month) AS earlier FROM {shared_sql.SALES}
-            WHERE month < '2023-12' GROUP BY store_id HAVING count(*) >= 12) USING (store_id)
-        WHERE month >= '2023-12'"""
     forecasts = models.sales_forecast(spark, odd_dir)
-    assert_same_rows(forecasts.drop("forecast"), duckdb_over(odd_dir).sql(statement).fetchall())
+    assert_matches_sql(forecasts.drop("forecast"), models.NAIVE_FORECAST_SQL, odd_dir)
     assert np.isfinite(table(forecasts).forecast).all()
 
     def held_out(row):

@@ -1,16 +1,18 @@
 """Sales statistics, lines, reports and page data: known answers and plain-Python versions."""
 
+import bisect
 import itertools
 import json
+import re
 import statistics
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests import known_year
-from tests.comparison import assert_same_rows, duckdb_over, rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tillwatch.operators import regression, report, sales, trends
-from tillwatch.queries import dashboards, marketing, shared_sql
+from tillwatch.queries import dashboards, marketing
 from tillwatch.sources.readers import read_table, table_with_schema
 from tillwatch.sources.schemas import SALES_SERIES
 
@@ -21,11 +23,14 @@ def raw_year(spark):
 
 
 @pytest.fixture
-def odd_series(odd_dir):
+def odd_series(odd_rows):
     """The usable ``(month, spend, online, in-store, total)`` of each store in the odd tables."""
-    months = "(month, marketing_spend, online_sales, in_store_sales, total_sales)"
-    statement = f"SELECT store_id, list({months} ORDER BY month) FROM {shared_sql.SALES} GROUP BY 1"
-    return dict(duckdb_over(odd_dir).sql(statement).fetchall())
+    series = {}
+    for store, month, *figures in {tuple(row.values()) for row in odd_rows["monthly_sales"]}:
+        if None not in figures and re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):
+            total = round(figures[1] + figures[2], 2)
+            bisect.insort(series.setdefault(store, []), (month, *figures, total))
+    return series
 
 
 def test_report_of_the_known_year(raw_year):

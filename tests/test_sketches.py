@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, rows_of
 from tillwatch.operators import sketches
 from tillwatch.queries import estimates
+from tillwatch.queries.inputs import bank
 
 
 @pytest.fixture(scope="module")
@@ -26,27 +27,22 @@ def many(spark):
     )
 
 
+@pytest.fixture(params=["many", "odd"])
+def payments(request, spark, many, odd_dir):
+    if request.param == "odd":
+        return bank(spark, odd_dir).withColumnRenamed("merchant_id", "merchant")
+    fraud_merchants = many.where("is_fraud = 1").select("merchant").distinct()
+    assert fraud_merchants.count() > 2 * sketches.TRACKED_MERCHANTS
+    return many
+
+
 def test_small_counts_of_active_accounts_are_exact(spark, odd_dir):
-    counts = ", ".join(
-        f"count(DISTINCT account_id) FILTER (WHERE age < {days}) AS accounts_{days}d"
-        for days in (1, 7, 14, 30)
-    )
-    statement = f"""
-        WITH dated AS (SELECT *, dense_rank() OVER (ORDER BY ts::DATE) AS day_no
-                       FROM bank_transactions WHERE ts IS NOT NULL)
-        SELECT date, count(*) FILTER (WHERE age = 0) AS tx_count, {counts}
-        FROM (SELECT date, account_id, last_no - day_no AS age
-              FROM (SELECT DISTINCT ts::DATE AS date, day_no AS last_no FROM dated), dated)
-        WHERE age >= 0 GROUP BY date"""
+    statement = estimates.EXACT_ACTIVE_ACCOUNTS_SQL
     assert_matches_sql(estimates.approx_active_accounts(spark, odd_dir), statement, odd_dir)
 
 
 def test_small_counts_of_merchant_reach_are_exact(spark, odd_dir):
-    statement = """
-        SELECT merchant_id, count(*) AS tx_count, count(DISTINCT account_id) AS accounts,
-               count(DISTINCT nullif(device_id, '')) AS devices,
-               count(DISTINCT account_id) FILTER (WHERE is_fraud = 1) AS fraud_accounts
-        FROM bank_transactions WHERE merchant_id IS NOT NULL GROUP BY merchant_id"""
+    statement = estimates.EXACT_MERCHANT_REACH_SQL
     assert_matches_sql(estimates.approx_merchant_reach(spark, odd_dir), statement, odd_dir)
 
 
@@ -64,13 +60,14 @@ def test_large_reach_is_close_and_ignores_repeats_and_partitioning(many):
     assert once[2:] == twice[2:] == pytest.approx((210_000, 70_000, 52_500), rel=0.05)
 
 
-def test_quantiles_are_close_by_rank(many):
-    columns = ("channel", "is_fraud", "amount")
+def test_quantiles_are_close_by_rank(payments):
+    usable = payments.where("is_fraud IN (0, 1) AND amount IS NOT NULL")
+    ascending = rows_of(usable, "channel", "is_fraud", "amount")
     amounts = {
         group: [row[2] for row in rows]
-        for group, rows in itertools.groupby(rows_of(many, *columns), key=lambda row: row[:2])
+        for group, rows in itertools.groupby(ascending, key=lambda row: row[:2])
     }
-    found = rows_of(sketches.amount_quantiles(many))
+    found = rows_of(sketches.amount_quantiles(payments))
     assert len(found) == 6 * len(amounts)
     for channel, label, percentile, count, amount in found:
         ordered = amounts[channel, label]
@@ -81,11 +78,10 @@ def test_quantiles_are_close_by_rank(many):
 
 
 @pytest.mark.parametrize("scope, condition", [("all", "true"), ("fraud", "is_fraud = 1")])
-def test_heavy_merchants_are_found_among_many_light_ones(many, scope, condition):
-    true = dict(rows_of(many.where(condition).groupBy("merchant").count()))
+def test_heavy_merchants_are_found_and_counted_closely(payments, scope, condition):
+    true = dict(rows_of(payments.where(condition).groupBy("merchant").count().dropna()))
     total = sum(true.values())
-    assert len(true) > 2 * sketches.TRACKED_MERCHANTS
-    found = rows_of(sketches.heavy_merchants(many).where(F.col("scope") == scope))
+    found = rows_of(sketches.heavy_merchants(payments).where(F.col("scope") == scope))
     heavy = {merchant for merchant, count in true.items() if count >= 0.005 * total}
     assert heavy and heavy <= {row[1] for row in found}
     for _, merchant, estimate, scope_rows in found:

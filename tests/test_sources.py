@@ -44,6 +44,13 @@ def test_typed_columns_bind_by_name(spark, csv_file):
         readers.read_csv_typed(spark, path, "id bigint, amount double")
 
 
+def test_files_with_differing_headers_are_not_mixed_up(spark, csv_file, tmp_path):
+    csv_file("id,note\n1,2\n", "a.csv")
+    csv_file("note,id\n3,4\n", "b.csv")
+    with pytest.raises(JOB_FAILURE, match="header does not conform"):
+        readers.read_csv_typed(spark, str(tmp_path), DDL).collect()
+
+
 @pytest.mark.parametrize("cell", ["", "n/a", "Infinity"])
 def test_a_blank_or_bad_number_fails_only_a_strict_read(spark, csv_file, cell):
     path = csv_file(f"id,amount\n1,{cell}\n")

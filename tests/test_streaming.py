@@ -3,6 +3,8 @@
 import itertools
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,8 +50,10 @@ def deliver(spark, tmp_path):
 
     def drop(table, rows):
         arrival = next(clock)
-        path = write_file(tmp_path / table / f"{arrival}.parquet", table, rows)
-        os.utime(path, (arrival, arrival))
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        hidden = write_file(tmp_path / table / f".{arrival}", table, rows)
+        os.utime(hidden, (arrival, arrival))
+        os.rename(hidden, tmp_path / table / f"{arrival}.parquet")
         return str(tmp_path / table)
 
     return drop
@@ -100,6 +104,24 @@ def test_result_survives_a_crash_after_every_write(
     assert_matches_sql(run(), statement, odd_dir)
 
 
+def test_a_job_with_an_interval_keeps_running_until_stopped(spark, tmp_path, deliver):
+    payment = {"tx_id": 1, "timestamp": "2024-01-01 10:00:00"}
+    arguments = (spark, deliver(*CARDS, [payment]), f"{tmp_path}/out", Pace(interval="0.1 seconds"))
+    with ThreadPoolExecutor() as background:
+        job = background.submit(cards.stream_daily_fraud, *arguments)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(*CARDS, [payment] * 2)
+            query.processAllAvailable()
+            assert not job.done()
+        finally:
+            query.stop()
+        assert rows_of(job.result(), "tx_count") == [(3,)]
+
+
 def test_a_late_payment_joins_two_sessions(spark, tmp_path, deliver):
     def pay(*minutes):
         times = [SKIPPED_HOUR.replace(minute=minute) for minute in minutes]

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.plans import fraud, ingest, merges, sales, training
-from tillwatch.queries.catalog import run_query
+from tillwatch.queries.catalog import QUERIES, run_query
 from tillwatch.session import build_session
 from tillwatch.streaming import bookings, cards, ledger
 from tillwatch.streaming.sales import stream_sales_fit
@@ -57,6 +57,10 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     options = build_parser().parse_args(argv)
+    if options.command == "list-queries":
+        for name, query in sorted(QUERIES.items()):
+            print(f"{name}: {_summary(query)}")
+        return
     settings = dict(setting.split("=", 1) for setting in options.conf)
     spark = build_session(f"tillwatch {options.command}", settings)
     options.job(spark, **_arguments(options.job, options))
@@ -68,18 +72,22 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwatch", description="Sales and fraud analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for job in JOBS:
-        about = inspect.getdoc(job)
         command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
+            job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
         )
         _add_options(command, job)
         command.add_argument(
             "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )
         command.set_defaults(job=job)
+    commands.add_parser("list-queries", help="Name and describe the queries that run-query knows.")
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _parameters(target: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(target).parameters.values() if each.name != "spark"]
 

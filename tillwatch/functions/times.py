@@ -55,6 +55,12 @@ def week_start(ts: ColumnOrName) -> Column:
     return F.trunc(F.to_date(ts), "week")
 
 
+def clock_window(ts: ColumnOrName, length: timedelta, slide: timedelta | None = None) -> Column:
+    """A row for each interval of ``length``, starting every ``slide``, that holds ``ts``."""
+    spans = (length, slide or length)
+    return F.window(ts, *[f"{span // MICROSECOND} microseconds" for span in spans])
+
+
 def month_number(month: ColumnOrName) -> Column:
     """A real ``yyyy-MM`` as a count of months, so that neighbours differ by one."""
     return F.substring(month, 1, 4).try_cast("int") * 12 + month_of_year(month) - 1

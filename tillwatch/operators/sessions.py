@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import COUNTS, fraud_measures, summed_measures
-from tillwatch.functions.times import MICROSECOND
+from tillwatch.functions.times import clock_window
 
 SESSION_GAP = timedelta(minutes=30)
 # Card testers probe a stolen card with payments of at most this amount.
@@ -20,10 +20,9 @@ def session_pieces(tx: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     it thus shuffles no more rows than there are intervals, unlike with ``session_window``.
     """
     amount = F.col("amount")
-    interval = F.window("ts", f"{gap // MICROSECOND} microseconds")
     return (
         tx.where(F.col("ts").isNotNull())
-        .groupBy("account_id", interval)
+        .groupBy("account_id", clock_window("ts", gap))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),

@@ -1,4 +1,4 @@
-"""Approximate answers from sketches of bounded size."""
+"""Approximate answers from sketches of bounded size, with the exact counts that they estimate."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,35 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_activity(spark, *inputs, work_folder(spark, "account-activity"))
 
 
+EXACT_ACTIVE_ACCOUNTS_SQL = """
+WITH dated AS (
+    SELECT account_id, ts::DATE AS date, dense_rank() OVER (ORDER BY ts::DATE) AS day_no
+    FROM bank_transactions WHERE ts IS NOT NULL)
+SELECT date, count(*) FILTER (WHERE age = 0) AS tx_count,
+       count(DISTINCT account_id) FILTER (WHERE age < 1) AS accounts_1d,
+       count(DISTINCT account_id) FILTER (WHERE age < 7) AS accounts_7d,
+       count(DISTINCT account_id) FILTER (WHERE age < 14) AS accounts_14d,
+       count(DISTINCT account_id) AS accounts_30d
+FROM (SELECT days.date, account_id, days.day_no - dated.day_no AS age
+      FROM (SELECT DISTINCT date, day_no FROM dated) days
+      JOIN dated ON dated.day_no BETWEEN days.day_no - 29 AND days.day_no)
+GROUP BY date
+"""
+
+
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts and devices paid at each merchant, and how many were defrauded."""
     return sketches.merchant_reach(bank(spark, data_dir))
 
 
+EXACT_MERCHANT_REACH_SQL = """
+SELECT merchant_id, count(*) AS tx_count, count(DISTINCT account_id) AS accounts,
+       count(DISTINCT nullif(device_id, '')) AS devices,
+       count(DISTINCT account_id) FILTER (WHERE is_fraud = 1) AS fraud_accounts
+FROM bank_transactions WHERE merchant_id IS NOT NULL GROUP BY merchant_id
+"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of amounts per channel and label, for setting high-amount limits."""
     return sketches.amount_quantiles(bank(spark, data_dir))

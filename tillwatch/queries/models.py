@@ -17,6 +17,12 @@ def learned_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.learn_risk_weights(spark, *inputs, work_folder(spark, "risk-weights"))
 
 
+LABELLED_SIGNALS_SQL = f"""
+SELECT is_fraud, international, high_amount, card_absent, far_from_home, night, device_change
+FROM {sql.scored_ledger()} WHERE is_fraud IN (0, 1)
+"""
+
+
 def risk_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud probability that each risk score stands for, according to the labels."""
     return calibrate_risk_score(scored_bank(spark, data_dir))
@@ -65,6 +71,16 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.segment_accounts(spark, *inputs, work_folder(spark, "segments"))
 
 
+ACCOUNT_PROFILES_SQL = f"""
+SELECT account_id, ln(count(*)) AS log_count,
+       avg(ln(1 + abs(coalesce(amount, 0)))) AS mean_log_amount,
+       avg(if(channel = 'ecom', 1, 0)) AS ecom_share,
+       avg(if(merchant_country <> 'US', 1, 0)) AS foreign_share,
+       avg(if(hour(ts) <= 5, 1, 0)) AS night_share, {sql.FRAUDS} AS fraud_count
+FROM {sql.LEDGER} GROUP BY account_id HAVING count(*) >= 10
+"""
+
+
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each bank transaction is, with the top 1% flagged."""
     return anomaly_scores(bank(spark, data_dir), read_table(spark, data_dir, "bank_customers"))
@@ -74,3 +90,13 @@ def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's latest three months, forecast from its history and its planned spend."""
     inputs = paths(data_dir, "monthly_sales", "stores")
     return training.backtest_sales_forecast(spark, *inputs, work_folder(spark, "forecast"))
+
+
+NAIVE_FORECAST_SQL = f"""
+WITH held_out AS (SELECT DISTINCT month FROM {sql.SALES} ORDER BY month DESC LIMIT 3),
+history AS (
+    SELECT store_id, list(total_sales ORDER BY month) AS totals
+    FROM {sql.SALES} ANTI JOIN held_out USING (month) GROUP BY store_id HAVING count(*) >= 12)
+SELECT store_id, month, total_sales AS actual_sales, list_avg(totals[-3:]) AS naive_forecast
+FROM {sql.SALES} JOIN held_out USING (month) JOIN history USING (store_id)
+"""

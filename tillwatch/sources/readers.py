@@ -79,14 +79,16 @@ def read_export(spark: SparkSession, path: str, multiline: bool = False) -> Data
     return read_csv_text(spark, path, multiline)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read CSV files with the types that an extra pass over them suggests."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
+    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, multiLine=multiline)
 
 
-def read_csv_typed(spark: SparkSession, path: str, ddl: str, strict: bool = True) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, path: str, ddl: str, strict: bool = True, multiline: bool = False
+) -> DataFrame:
     """Read the declared columns of CSV files by header name; see :func:`type_cells`."""
-    return type_cells(read_csv_text(spark, path), ddl, strict)
+    return type_cells(read_csv_text(spark, path, multiline), ddl, strict)
 
 
 def type_cells(text: DataFrame, ddl: str, strict: bool = True) -> DataFrame:

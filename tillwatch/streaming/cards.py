@@ -1,24 +1,34 @@
 """Live totals and alerts for the card feed, whose rows may arrive in any order."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, named
-from tillwatch.functions.measures import fraud_measures
+from tillwatch.functions.measures import summed_measures
+from tillwatch.functions.times import clock_window
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.fraud import LOSS_MEASURES, fraud_summary
 from tillwatch.operators.transactions import normalize_transactions, time_parts
 from tillwatch.sources import schemas
-from tillwatch.sources.stored import KeyedTable
-from tillwatch.streaming.runner import Pace, read_arrivals, run_batches, upsert_into
+from tillwatch.sources.stored import AppendTable, KeyedTable
+from tillwatch.streaming.runner import Pace, read_arrivals, run_batches
+from tillwatch.workspace import materialize
 
-ALERT_WINDOW = "1 hour"
-ALERT_SLIDE = "15 minutes"
+ALERT_WINDOW = timedelta(hours=1)
+ALERT_SLIDE = timedelta(minutes=15)
 
-_DAYS_SCHEMA = """
+_DAY = """
     date date, channel string, tx_count bigint, fraud_count bigint, fraud_rate double,
     total_amount double, fraud_amount double
 """
-_ALERTS_SCHEMA = """
+_QUARTER = ("merchant", "quarter")
+_TALLY = """
+    batch_id bigint, merchant string, quarter timestamp_ntz, tx_count bigint, fraud_count bigint,
+    fraud_amount double
+"""
+_ALERT = """
     merchant string, window_start timestamp_ntz, window_end timestamp_ntz, tx_count bigint,
     fraud_count bigint, fraud_amount double
 """
@@ -28,9 +38,16 @@ def stream_daily_fraud(
     spark: SparkSession, input_path: str, output_path: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the card dashboard's daily series current for each channel."""
-    days = KeyedTable(spark, f"{output_path}/days", _DAYS_SCHEMA, ["date", "channel"])
+    days = KeyedTable(spark, f"{output_path}/days", _DAY, ["date", "channel"])
+
+    def store_days(changed: DataFrame, batch_id: int) -> None:
+        if batch_id in days.versions():
+            # The rows are already stored, but Spark saves its state only as they are computed.
+            changed.write.format("noop").mode("append").save()
+        days.upsert(changed, batch_id)
+
     totals = fraud_summary(time_parts(_read_cards(spark, input_path, pace)), days.key)
-    run_batches(totals, upsert_into(days), output_path, pace)
+    run_batches(totals, store_days, output_path, pace)
     return days.read()
 
 
@@ -46,24 +63,42 @@ def stream_merchant_alerts(
 
     An hour alerts with at least the minimum number of frauds, making up at least one in so many
     of its transactions. Late legitimate payments can dilute an hour, which withdraws its alert.
+
+    No hour ever closes, so a windowed streaming aggregate would keep up to four rows of state per
+    payment for good. Tallies per quarter of an hour are appended to a table instead.
     """
-    key = ["merchant", "window_start"]
-    alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERTS_SCHEMA, key)
-    frauds = F.col("fraud_count")
-    # Fraud counts only rise, so an hour below the minimum has never alerted and needs no update.
-    candidates = (
-        _read_cards(spark, input_path, pace)
-        .where(all_present("ts", "merchant"))
-        .groupBy("merchant", F.window("ts", ALERT_WINDOW, ALERT_SLIDE))
-        .agg(*fraud_measures(*LOSS_MEASURES))
-        .where(frauds >= min_frauds)
-        .select("*", *named(window_start="window.start", window_end="window.end"))
-        .withColumn("diluted", frauds * fraud_one_in < F.col("tx_count"))
-    )
-    run_batches(candidates, upsert_into(alerts, removed="diluted"), output_path, pace)
+    tallies = AppendTable(spark, f"{output_path}/tallies", _TALLY, ["batch_id", *_QUARTER])
+    alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERT, ["merchant", "window_start"])
+    frauds, quarter = F.col("fraud_count"), F.col("quarter")
+
+    def update_alerts(batch: DataFrame, batch_id: int) -> None:
+        slotted = batch.withColumn("quarter", clock_window("ts", ALERT_SLIDE)["start"])
+        counted = fraud_summary(slotted, _QUARTER, LOSS_MEASURES)
+        added = tallies.append(counted.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        ends = (F.min(quarter) - ALERT_WINDOW, F.max(quarter) + ALERT_WINDOW)
+        nearby = tallies.read().where(quarter.between(*[added.agg(end).scalar() for end in ends]))
+        # Fraud counts only rise, so an hour below the minimum has never alerted.
+        changed = _hours_with_frauds(nearby, min_frauds).where(F.col("batch_id") == batch_id)
+        diluted = frauds * fraud_one_in < F.col("tx_count")
+        alerts.upsert(changed.withColumn("diluted", diluted), batch_id, removed="diluted")
+
+    payments = _read_cards(spark, input_path, pace).where(all_present("ts", "merchant"))
+    needed = payments.select("merchant", "ts", "amount", "is_fraud")
+    run_batches(needed, update_alerts, output_path, pace)
     return alerts.read()
 
 
+def _hours_with_frauds(tallies: DataFrame, min_frauds: int) -> DataFrame:
+    """The totals and latest ``batch_id`` of each sliding hour with at least ``min_frauds``."""
+    hour = ("merchant", "window_start", "window_end")
+    spread = tallies.withColumn("window", clock_window("quarter", ALERT_WINDOW, ALERT_SLIDE))
+    spread = spread.select("*", *named(window_start="window.start", window_end="window.end"))
+    with_fraud = spread.where(F.col("fraud_count") > 0).groupBy(*hour)
+    bursts = with_fraud.agg((F.sum("fraud_count") >= min_frauds).alias("enough")).where("enough")
+    totals = lookup(spread, materialize(bursts), *hour, how="left_semi").groupBy(*hour)
+    return totals.agg(*summed_measures(*LOSS_MEASURES), F.max("batch_id").alias("batch_id"))
+
+
 def _read_cards(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     feed = read_arrivals(spark, path, schemas.CARD_TRANSACTIONS, pace)
     return normalize_transactions(feed, strict=False)

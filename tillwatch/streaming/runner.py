@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources import files
-from tillwatch.sources.stored import KeyedTable
 
 # Called with a batch's rows and its number. After a failure it is called again with the same two.
 BatchHandler = Callable[[DataFrame, int], None]
@@ -51,15 +50,3 @@ def run_batches(stream: DataFrame, handle: BatchHandler, output_path: str, pace:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def upsert_into(table: KeyedTable, removed: str | None = None) -> BatchHandler:
-    """A handler that stores the changed rows of a streaming aggregate."""
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        if batch_id in table.versions():
-            # The rows are already stored, but Spark saves its state only as they are computed.
-            changed.write.format("noop").mode("append").save()
-        table.upsert(changed, batch_id, removed)
-
-    return handle
