@@ -52,7 +52,7 @@ def test_rankings_discard_rows_before_the_shuffle(spark, odd_dir, plan_of, name,
     assert re.search(step, plan_of(QUERIES[name](spark, odd_dir)))
 
 
-def test_the_map_scan_skips_days_that_cannot_hold_the_latest_frauds(spark, odd_dir, plan_of):
+def test_the_map_ranks_only_days_that_can_hold_the_latest_frauds(spark, odd_dir, plan_of):
     tx = bank(spark, odd_dir)
     recent = tx.where(since_latest_frauds(daily_fraud(tx), k=10))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan_of(recent))

@@ -55,12 +55,6 @@ def week_start(ts: ColumnOrName) -> Column:
     return F.trunc(F.to_date(ts), "week")
 
 
-def clock_window(ts: ColumnOrName, length: timedelta, slide: timedelta | None = None) -> Column:
-    """A row for each interval of ``length``, starting every ``slide``, that holds ``ts``."""
-    spans = (length, slide or length)
-    return F.window(ts, *[f"{span // MICROSECOND} microseconds" for span in spans])
-
-
 def month_number(month: ColumnOrName) -> Column:
     """A real ``yyyy-MM`` as a count of months, so that neighbours differ by one."""
     return F.substring(month, 1, 4).try_cast("int") * 12 + month_of_year(month) - 1
@@ -83,8 +77,22 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_micros(ts: ColumnOrName) -> Column:
     """A timestamp as whole microseconds since the start of 1970."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (_exact_seconds(as_column(ts) - epoch) * 1_000_000).cast("long")
+    return (_exact_seconds(as_column(ts) - _epoch()) * 1_000_000).cast("long")
+
+
+def slot_number(ts: ColumnOrName, length: timedelta) -> Column:
+    """Which interval of ``length``, counted from the start of 1970, holds a timestamp."""
+    micros, width = epoch_micros(ts), F.lit(length // MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, width), width)
+
+
+def slot_start(number: ColumnOrName, length: timedelta) -> Column:
+    """When the interval with a :func:`slot_number` begins."""
+    return _epoch() + as_column(number) * F.lit(length)
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
 def _exact_seconds(interval: Column) -> Column:

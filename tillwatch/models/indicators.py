@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag
 from tillwatch.functions.times import seconds_between
-from tillwatch.operators.frames import lookup
 from tillwatch.operators.risk import (
     PROPENSITY_TERMS,
     TIME_ORDER,
@@ -20,8 +19,7 @@ from tillwatch.operators.risk import (
     flag_night,
     risk_signals,
 )
-from tillwatch.operators.timeline import EARLIER, Timeline, min_of, row_count, sum_of
-from tillwatch.workspace import materialize
+from tillwatch.operators.timeline import EARLIER, Timeline, max_of, min_of, row_count, sum_of
 
 # Each bank indicator, with the words in which it is explained to an analyst.
 BANK_INDICATORS = {
@@ -31,7 +29,7 @@ BANK_INDICATORS = {
     "far_from_home": "it was paid far from the customer's home",
     "night": "it was paid at night",
     "device_change": "the device differs from that of the previous payment",
-    "new_device": "the account first used this device within the last day",
+    "recent_switch": "the account switched to this device within the last hours",
     "foreign_network": "the network address is abroad",
     "country_mismatch": "the network's country is not the merchant's",
     "sudden_repeat": "it followed the previous payment much sooner than is usual for the account",
@@ -41,7 +39,7 @@ BANK_INDICATORS = {
 }
 CARD_INDICATORS = (*PROPENSITY_TERMS, "night", "credit")
 
-NEW_DEVICE_AGE = timedelta(days=1)
+RECENT_SWITCH = timedelta(hours=3)
 LARGE_AMOUNT = 150
 # A gap this many times shorter than usual is sudden; an amount this many times larger stands out.
 SUDDEN_FACTOR = 30
@@ -55,18 +53,14 @@ def bank_indicators(tx: DataFrame, customers: DataFrame) -> DataFrame:
     log_size = F.rint(1000 * F.log1p(F.abs(amount))).cast("long")
     history = Timeline.of(tx, ["account_id"], TIME_ORDER, previous=["device_id", "ts"]).add(
         opened_at=min_of(ts),
+        switched_at=max_of(F.when(device_change() == 1, ts)),
         earlier_count=row_count(EARLIER),
         earlier_log_size=sum_of(log_size, EARLIER),
     )
-    uses = tx.where(F.col("device_id").isNotNull()).groupBy("account_id", "device_id")
-    first_uses = uses.agg(F.min(ts).alias("device_since"))
-    rows = lookup(history.rows, materialize(first_uses), "account_id", "device_id")
-
-    device_since = F.col("device_since")
     usual_gap = seconds_between("opened_at", ts) / F.col("earlier_count")
     usual_amount = F.expm1(F.col("earlier_log_size") / F.col("earlier_count") / 1000)
     conditions = {
-        "new_device": (device_since > F.col("opened_at")) & (ts < device_since + NEW_DEVICE_AGE),
+        "recent_switch": ts < F.col("switched_at") + RECENT_SWITCH,
         "foreign_network": F.col("ip_country") != RiskRules.home_country,
         "country_mismatch": F.col("ip_country") != F.col("merchant_country"),
         "sudden_repeat": seconds_between("previous_ts", ts) * SUDDEN_FACTOR < usual_gap,
@@ -75,7 +69,8 @@ def bank_indicators(tx: DataFrame, customers: DataFrame) -> DataFrame:
         "credit": amount < 0,
     }
     flags = {name: flag(condition) for name, condition in conditions.items()}
-    return risk_signals(rows.withColumns({**flags, "device_change": device_change()}), customers)
+    rows = history.rows.withColumns({**flags, "device_change": device_change()})
+    return risk_signals(rows, customers)
 
 
 def card_indicators(tx: DataFrame) -> DataFrame:

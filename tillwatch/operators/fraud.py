@@ -165,7 +165,7 @@ def recent_fraud_points(tx: DataFrame, k: int = MAP_POINTS) -> DataFrame:
 def since_latest_frauds(daily: DataFrame, k: int = MAP_POINTS) -> Column:
     """A condition on ``ts`` that the latest ``k`` frauds meet, going by their daily table.
 
-    It lets the scan for them skip all older files, instead of ranking every file's frauds.
+    Without it, every task of the scan would send its own ``k`` to the one task that ranks them.
     """
     from_newest = F.sum("fraud_count").over(Window.orderBy(F.desc("date")))
     enough = daily.withColumn("found", from_newest).where(F.col("found") >= k)

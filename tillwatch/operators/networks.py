@@ -36,18 +36,18 @@ def device_sharing_rings(tx: DataFrame) -> DataFrame:
     )
     kept_by = lookup(_with_device(uses), keepers, "device_id")
     links = kept_by.select(named(a="account_id", b="keeper"))
-    devices = keepers.groupBy(F.col("keeper").alias("account_id")).count()
+    devices = keepers.groupBy(*named(account_id="keeper")).agg(F.count("*").alias("devices"))
     accounts = materialize(
         with_component(uses.select("account_id").distinct(), "account_id", links)
         .join(devices, "account_id", "left")
         .join(_account_frauds(tx), "account_id", "left")
-        .transform(fill_measures, ["count", "fraud_count"])
+        .transform(fill_measures, ["devices", "fraud_count"])
     )
     rings = accounts.groupBy("component").agg(
         *named(
             ring_id=F.min("account_id"),
             ring_accounts=F.count("*"),
-            ring_devices=F.sum("count"),
+            ring_devices=F.sum("devices"),
             ring_fraud_count=F.sum("fraud_count"),
             ring_fraud_amount=sum_money("fraud_amount"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import COUNTS, fraud_measures, summed_measures
-from tillwatch.functions.times import clock_window
+from tillwatch.functions.times import slot_number
 
 SESSION_GAP = timedelta(minutes=30)
 # Card testers probe a stolen card with payments of at most this amount.
@@ -22,7 +22,7 @@ def session_pieces(tx: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     amount = F.col("amount")
     return (
         tx.where(F.col("ts").isNotNull())
-        .groupBy("account_id", clock_window("ts", gap))
+        .groupBy("account_id", slot_number("ts", gap).alias("slot"))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -31,7 +31,7 @@ def session_pieces(tx: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
             *fraud_measures("total_amount"),
             F.max(amount).alias("max_amount"),
         )
-        .drop("window")
+        .drop("slot")
     )
 
 

@@ -117,6 +117,8 @@ class Timeline:
         """Like :meth:`of`, when the cuts are already chosen or known not to be needed."""
         if cuts is not None:
             rows = cuts.assign(rows.dropDuplicates([*by, *order]) if cuts.heavy_copies else rows)
+            # With a fixed number of partitions, Spark cannot merge slices that compress well.
+            rows = rows.repartition(_shuffle_partitions(rows), *by, SLICE)
         line = cls(rows, by, order, cuts)
 
         def before(name: str) -> Column:
@@ -177,3 +179,9 @@ class Timeline:
         slices = Window.partitionBy(*self.by).orderBy(SLICE)
         carried = {name: each.across(F.col(name), slices) for name, each in values.items()}
         return summaries.select(named(_into=F.struct(*self.by, SLICE), _carried=record(**carried)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,24 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     return first_per_group(verdicts.where(is_labelled()), ["tx_id"], latest)
 
 
+def relabel(labelled: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The ``labelled`` transactions that a later verdict than their own decides, with it applied.
+
+    ``outcome`` says whether the verdict 'confirmed' or 'changed' the ``booked_label``.
+    """
+    # Structs compare field by field with null lowest, so any verdict is later than none.
+    decision = ("decided_at", "verdict_id", "is_fraud")
+    winners = latest_verdicts(verdicts).select("tx_id", F.struct(*decision).alias("winner"))
+    agrees = F.col("winner.is_fraud") == F.col("booked_label")
+    return (
+        labelled.join(winners, "tx_id")
+        .where(F.col("winner") > F.struct(*decision))
+        .withColumn("outcome", F.when(agrees, "confirmed").otherwise("changed"))
+        .withColumns({name: F.col("winner")[name] for name in decision})
+        .drop("winner")
+    )
+
+
 def confirmed_transactions(tx: DataFrame, verdicts: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the transactions ever confirmed as fraud, with the first ``confirmed_at``."""
     earliest = F.min("decided_at").alias("confirmed_at")

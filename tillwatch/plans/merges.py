@@ -16,7 +16,7 @@ from tillwatch.operators.fraud import fraud_summary, with_fraud_rate
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.sales import FIGURES
 from tillwatch.operators.transactions import distinct_transactions
-from tillwatch.operators.verdicts import latest_verdicts
+from tillwatch.operators.verdicts import relabel
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.stored import AppendTable, KeyedTable
@@ -92,16 +92,7 @@ def merge_fraud_labels(
 
     verdicts = read_parquet(spark, verdicts_path, schemas.FRAUD_VERDICTS).union(unmatched.read())
     disputed = materialize(table.read(matching=materialize(verdicts.select("tx_id").distinct())))
-    verdict = F.struct("decided_at", "verdict_id", "is_fraud")
-    agrees = F.col("verdict.is_fraud") == F.col("booked_label")
-    relabelled = (
-        disputed.join(latest_verdicts(verdicts).select("tx_id", verdict.alias("verdict")), "tx_id")
-        .where(F.col("verdict") > verdict)
-        .withColumn("outcome", F.when(agrees, "confirmed").otherwise("changed"))
-        .drop("decided_at", "verdict_id", "is_fraud")
-        .select("*", "verdict.*")
-    )
-    table.upsert(relabelled, table.next_version())
+    table.upsert(relabel(disputed, verdicts), table.next_version())
     waiting = verdicts.distinct().join(disputed, "tx_id", "left_anti")
     unmatched.replace(waiting, unmatched.next_version())
     return table.read()

@@ -79,16 +79,19 @@ class AppendTable(_VersionedFolder):
         """All stored rows."""
         return self._scan(_CHANGES, self._finished(before)[_CHANGES])
 
-    def spanning(self, rows: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """The stored rows whose ``column`` lies within the range that it has in ``rows``.
+    def spanning(
+        self, rows: DataFrame, column: str, before: int | None = None, margin: int = 0
+    ) -> DataFrame:
+        """The stored rows whose ``column`` lies within ``margin`` of its range in ``rows``.
 
-        Ids grow with time, so Parquet statistics let this skip most of a long history.
+        For a number that grows with time, Parquet statistics let this skip most of a long
+        history. Spark does not use the statistics of zone-less timestamps.
         """
         versions = self._finished(before)[_CHANGES]
         stored = self._scan(_CHANGES, versions)
         if not versions:
             return stored
-        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+        lowest, highest = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
         return stored.where(F.col(column).between(lowest, highest))
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:

@@ -5,5 +5,5 @@ losing or recounting rows. Every job returns a scan of its output once it ends.
 
 Totals per day live in Spark's state store. Whatever grows with the number of transactions or
 depends on their order lives in the tables of :mod:`tillwatch.sources.stored`, where the batch
-operators can split busy keys and Parquet statistics can skip old history.
+operators can split busy keys and only changed rows are written.
 """

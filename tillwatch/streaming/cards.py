@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, named
 from tillwatch.functions.measures import summed_measures
-from tillwatch.functions.times import clock_window
+from tillwatch.functions.times import slot_number, slot_start
 from tillwatch.operators.frames import lookup
 from tillwatch.operators.fraud import LOSS_MEASURES, fraud_summary
 from tillwatch.operators.transactions import normalize_transactions, time_parts
@@ -16,16 +16,15 @@ from tillwatch.sources.stored import AppendTable, KeyedTable
 from tillwatch.streaming.runner import Pace, read_arrivals, run_batches
 from tillwatch.workspace import materialize
 
-ALERT_WINDOW = timedelta(hours=1)
-ALERT_SLIDE = timedelta(minutes=15)
+QUARTER = timedelta(minutes=15)
+QUARTERS_PER_HOUR = 4
 
 _DAY = """
     date date, channel string, tx_count bigint, fraud_count bigint, fraud_rate double,
     total_amount double, fraud_amount double
 """
-_QUARTER = ("merchant", "quarter")
 _TALLY = """
-    batch_id bigint, merchant string, quarter timestamp_ntz, tx_count bigint, fraud_count bigint,
+    quarter bigint, merchant string, batch_id bigint, tx_count bigint, fraud_count bigint,
     fraud_amount double
 """
 _ALERT = """
@@ -67,19 +66,18 @@ def stream_merchant_alerts(
     No hour ever closes, so a windowed streaming aggregate would keep up to four rows of state per
     payment for good. Tallies per quarter of an hour are appended to a table instead.
     """
-    tallies = AppendTable(spark, f"{output_path}/tallies", _TALLY, ["batch_id", *_QUARTER])
+    tallied_by = ["quarter", "merchant", "batch_id"]
+    tallies = AppendTable(spark, f"{output_path}/tallies", _TALLY, tallied_by)
     alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERT, ["merchant", "window_start"])
-    frauds, quarter = F.col("fraud_count"), F.col("quarter")
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
-        slotted = batch.withColumn("quarter", clock_window("ts", ALERT_SLIDE)["start"])
-        counted = fraud_summary(slotted, _QUARTER, LOSS_MEASURES)
-        added = tallies.append(counted.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        ends = (F.min(quarter) - ALERT_WINDOW, F.max(quarter) + ALERT_WINDOW)
-        nearby = tallies.read().where(quarter.between(*[added.agg(end).scalar() for end in ends]))
+        slot = named(quarter=slot_number("ts", QUARTER), batch_id=F.lit(batch_id))
+        counted = fraud_summary(batch.select("*", *slot), tallied_by, LOSS_MEASURES)
+        added = tallies.append(counted, batch_id)
+        nearby = tallies.spanning(added, "quarter", margin=QUARTERS_PER_HOUR - 1)
         # Fraud counts only rise, so an hour below the minimum has never alerted.
         changed = _hours_with_frauds(nearby, min_frauds).where(F.col("batch_id") == batch_id)
-        diluted = frauds * fraud_one_in < F.col("tx_count")
+        diluted = F.col("fraud_count") * fraud_one_in < F.col("tx_count")
         alerts.upsert(changed.withColumn("diluted", diluted), batch_id, removed="diluted")
 
     payments = _read_cards(spark, input_path, pace).where(all_present("ts", "merchant"))
@@ -90,13 +88,19 @@ def stream_merchant_alerts(
 
 def _hours_with_frauds(tallies: DataFrame, min_frauds: int) -> DataFrame:
     """The totals and latest ``batch_id`` of each sliding hour with at least ``min_frauds``."""
-    hour = ("merchant", "window_start", "window_end")
-    spread = tallies.withColumn("window", clock_window("quarter", ALERT_WINDOW, ALERT_SLIDE))
-    spread = spread.select("*", *named(window_start="window.start", window_end="window.end"))
+    hour, quarter = ("merchant", "first_quarter"), F.col("quarter")
+    starts = F.sequence(quarter - (QUARTERS_PER_HOUR - 1), quarter)
+    spread = tallies.withColumn("first_quarter", F.explode(starts))
+    # The few hours with enough fraud are found first, so that the others are never shuffled.
     with_fraud = spread.where(F.col("fraud_count") > 0).groupBy(*hour)
     bursts = with_fraud.agg((F.sum("fraud_count") >= min_frauds).alias("enough")).where("enough")
-    totals = lookup(spread, materialize(bursts), *hour, how="left_semi").groupBy(*hour)
-    return totals.agg(*summed_measures(*LOSS_MEASURES), F.max("batch_id").alias("batch_id"))
+    return (
+        lookup(spread, materialize(bursts), *hour, how="left_semi")
+        .groupBy(*hour)
+        .agg(*summed_measures(*LOSS_MEASURES), F.max("batch_id").alias("batch_id"))
+        .withColumn("window_start", slot_start("first_quarter", QUARTER))
+        .withColumn("window_end", F.col("window_start") + QUARTERS_PER_HOUR * QUARTER)
+    )
 
 
 def _read_cards(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
