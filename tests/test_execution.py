@@ -39,6 +39,22 @@ def test_one_shuffle_of_only_the_needed_columns(spark, odd_dir, plan_of, name, c
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "marketing_lag_correlation",
+        "robust_marketing_fit",
+        "sales_payload",
+        "sales_range_moving_average",
+        "sales_report",
+        "sales_reporting_gaps",
+        "smoothed_sales_trend",
+    ],
+)
+def test_store_series_are_deduplicated_and_analysed_in_one_shuffle(spark, odd_dir, plan_of, name):
+    assert plan_of(QUERIES[name](spark, odd_dir)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "name, step",
     [

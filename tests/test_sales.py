@@ -58,6 +58,19 @@ def test_moving_average_restarts_in_a_range_but_the_line_does_not(raw_year):
     assert shown.where("month = '2023-12'").first().fitted_sales == pytest.approx(86522.613065)
 
 
+@pytest.mark.parametrize("level_weight, trend_weight", [(0.5, 0.25), (0.01, 0.9), (1.0, 0.0)])
+def test_smoothing_a_long_series_matches_the_recursion(spark, level_weight, trend_weight):
+    months = [(f"{1800 + n // 12}-{n % 12 + 1:02}", 1000.0 + n * n % 977) for n in range(3000)]
+    level, trend, expected = months[0][1], 0.0, []
+    for month, total in months:
+        rise = level_weight * total + (1 - level_weight) * (level + trend) - level
+        level, trend = level + rise, trend_weight * rise + (1 - trend_weight) * trend
+        expected.append((month, level, trend))
+    series = spark.createDataFrame(months, ["month", "total_sales"])
+    smoothed = trends.smoothed_trend(series, (), level_weight, trend_weight)
+    assert_same_rows(smoothed.select("month", "level", "trend"), expected)
+
+
 def test_unvarying_x_gives_a_flat_line_or_an_error(spark):
     points = spark.createDataFrame([(0.1, 2.0), (0.1, 4.0)] * 21, "x double, y double")
     assert rows_of(regression.linear_fit_lenient(points, "x", "y")) == [(0.0, 3.0)]

@@ -1,4 +1,4 @@
-"""Putting several DataFrames together."""
+"""Joining, stacking and sharing out DataFrames."""
 
 import functools
 from collections.abc import Iterable
@@ -20,6 +20,15 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(others), same, how).drop(*others.values())
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Share out a scan that is too small to fill the cluster, ahead of heavy work on every row.
+
+    Compressed text packs a lot of parsing into one row group. A large scan is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -91,13 +91,13 @@ def fill_measures(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def daily_fraud(tx: DataFrame) -> DataFrame:
-    """Counts, rate and amounts for each date that has rows."""
-    return BY_DATE.of(time_parts(tx))
+    """Counts, rate and amounts for each date that has rows, in order."""
+    return BY_DATE.of(time_parts(tx)).orderBy("date")
 
 
 def hourly_fraud(tx: DataFrame) -> DataFrame:
     """Count and rate for each hour of the day that has rows, pooled over all dates."""
-    return BY_HOUR.of(time_parts(tx))
+    return BY_HOUR.of(time_parts(tx)).orderBy("hour")
 
 
 def merchant_fraud(tx: DataFrame) -> DataFrame:
@@ -116,8 +116,8 @@ def mcc_fraud(tx: DataFrame) -> DataFrame:
 
 
 def channel_fraud(tx: DataFrame, rounding: Rounding = rate_half_even) -> DataFrame:
-    """Fraudulent and legitimate amounts, rate and count for every channel."""
-    return replace(BY_BANK_CHANNEL, rounding=rounding).of(tx)
+    """Fraudulent and legitimate amounts, rate and count per channel, the largest loss first."""
+    return replace(BY_BANK_CHANNEL, rounding=rounding).of(tx).orderBy(by_loss("channel"))
 
 
 def channel_fraud_labels(card: DataFrame, bank: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tillwatch.operators.sales import (
     sales_measures,
     total_sales,
 )
-from tillwatch.operators.series import month_over_month
+from tillwatch.operators.series import distinct_periods, month_over_month
 
 _percent = partial(format_metric, decimals=1, percent=True)
 _FORMATS = {
@@ -52,7 +52,8 @@ def report_figures(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     usable = F.col("problem").isNull()
     kept = {name: F.when(usable, F.col(name)) for name in ("month", *FIGURES)}
     months = raw.withColumn("problem", row_problem(by)).select(*by, "problem", *named(**kept))
-    months = month_over_month(online_share(total_sales(months.distinct())), by, keep_first=True)
+    months = online_share(total_sales(distinct_periods(months, by)))
+    months = month_over_month(months, by, keep_first=True)
 
     unvarying = F.when(F.min("marketing_spend") == F.max("marketing_spend"), "unvarying_spend")
     step = record(month="month", value="growth", since="previous_month")

@@ -15,7 +15,7 @@ from tillwatch.functions.money import cents, dollars
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.functions.times import is_month
 from tillwatch.operators.ranking import first_per_group
-from tillwatch.operators.series import month_over_month
+from tillwatch.operators.series import distinct_periods, month_over_month
 
 BY_STORE = ("store_id",)
 FIGURES = ("marketing_spend", "online_sales", "in_store_sales")
@@ -45,7 +45,7 @@ def row_problem(by: Sequence[str] = ()) -> Column:
 def usable_sales(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct rows with a real ``yyyy-MM`` month and all three figures, with their total."""
     usable = raw.where(row_problem(by).isNull()).select(*by, "month", *FIGURES)
-    return total_sales(usable.distinct())
+    return total_sales(distinct_periods(usable, by))
 
 
 def unusable_sales(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:

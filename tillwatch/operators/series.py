@@ -15,6 +15,18 @@ from tillwatch.functions.times import month_number
 from tillwatch.operators.ranking import top_per_group
 
 
+def distinct_periods(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Drop repeated rows, leaving each series together and in a repeatable order.
+
+    Like ``distinct``, this drops copies before the shuffle. But it shuffles by series, so the
+    windows and aggregates that follow need no shuffle of their own. However many rows a series
+    was sent in, the set gathered for it has no more than one per period of the calendar.
+    """
+    period = F.struct(*[name for name in frame.columns if name not in by])
+    gathered = frame.groupBy(*by).agg(F.sort_array(F.collect_set(period)).alias("periods"))
+    return gathered.select(*by, F.inline("periods"))
+
+
 def ordered_series(frame: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
     """Sort by series and time, and number each series' periods from 1 in ``position``."""
     return with_position(frame, time, by).orderBy(*by, time)

@@ -2,17 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_present, is_finite, named, record
+from tillwatch.functions.columns import all_present, is_finite, named
 from tillwatch.functions.times import is_month, month_from_number, month_label, month_number
 from tillwatch.operators.regression import with_fitted_sales
 from tillwatch.operators.sales import FIGURES
-from tillwatch.operators.series import last_n_months, moving_average, with_position
+from tillwatch.operators.series import (
+    distinct_periods,
+    last_n_months,
+    moving_average,
+    with_position,
+)
 
 # The sales dashboard's range buttons and how many months each covers.
 MONTH_RANGES = {"all": None, "6m": 6, "3m": 3}
+# No series of yyyy-MM months is longer than this.
+CALENDAR_MONTHS = 9999 * 12
+# Far below the precision of a double, so a month with this weight changes no result.
+NEGLIGIBLE_WEIGHT = 1e-30
 
 
 def range_moving_averages(
@@ -44,27 +54,33 @@ def smoothed_trend(
 
     The weights say how far the level follows the month's total, and the trend the level's rise.
     ``expected_sales`` is the forecast that was made for the month itself.
-    """
-
-    def smoothed(month: Column, expected: Column, level: Column, trend: Column) -> Column:
-        observed = {"month": month["month"], "total_sales": month["total_sales"]}
-        return F.array(record(**observed, expected_sales=expected, level=level, trend=trend))
-
-    def extend(done: Column, month: Column) -> Column:
-        last = F.element_at(done, -1)
-        expected = last["level"] + last["trend"]
-        correction = level_weight * (month["total_sales"] - expected)
-        trend = last["trend"] + trend_weight * correction
-        return F.concat(done, smoothed(month, expected, expected + correction, trend))
 
-    months = F.col("months")
-    start = smoothed(months[0], F.lit(None).cast("double"), months[0]["total_sales"], F.lit(0.0))
-    return (
-        sales.groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("month", "total_sales"))).alias("months"))
-        .where(F.size(months) > 0)
-        .select(*by, F.inline(F.aggregate(F.slice(months, 2, F.size(months)), start, extend)))
-        .withColumn("next_forecast", F.col("level") + F.col("trend"))
+    The recursion is linear, ``state = decay @ previous state + gain * total``, so it needs no loop
+    over the months. Each step below doubles the stretch of history that every row has taken in.
+    """
+    gain = np.array([level_weight, level_weight * trend_weight])
+    decay = np.array([[1.0, 1.0], [0.0, 1.0]]) - gain[:, None]
+    window, state = Window.partitionBy(*by).orderBy("month"), ("level", "trend")
+    # Measured from the first month's total, level and trend both start at zero.
+    rows = sales.withColumn("origin", F.first("total_sales").over(window))
+    change = F.col("total_sales") - F.col("origin")
+    rows = rows.withColumns({name: share * change for name, share in zip(state, gain.tolist())})
+
+    reach = 1
+    while reach < CALENDAR_MONTHS and np.abs(decay).max() > NEGLIGIBLE_WEIGHT:
+        level, trend = (F.lag(name, reach, 0.0).over(window) for name in state)
+        inherited = [a * level + b * trend for a, b in decay.tolist()]
+        rows = rows.withColumns({name: F.col(name) + part for name, part in zip(state, inherited)})
+        decay, reach = decay @ decay, 2 * reach
+
+    forecast = F.col("level") + F.col("trend")
+    return rows.withColumn("level", F.col("level") + F.col("origin")).select(
+        *by,
+        "month",
+        "total_sales",
+        F.lag(forecast).over(window).alias("expected_sales"),
+        *state,
+        forecast.alias("next_forecast"),
     )
 
 
@@ -81,8 +97,8 @@ def reporting_gaps(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     sent = (
         raw.where(is_month("month"))
-        .groupBy(*by, month_number("month").alias("number"))
-        .agg(F.bool_or(all_present(*FIGURES)).alias("complete"))
+        .select(*by, *named(number=month_number("month"), complete=all_present(*FIGURES)))
+        .transform(distinct_periods, by)
         .withColumn("sent_no", F.row_number().over(window))
     )
     gaps = sent.where("complete").withColumns(

@@ -17,7 +17,7 @@ from tillwatch.functions.csv_text import (
 from tillwatch.functions.geo import in_range
 from tillwatch.functions.measures import is_labelled
 from tillwatch.functions.times import is_month, parse_date, parse_timestamp
-from tillwatch.operators.frames import lookup
+from tillwatch.operators.frames import lookup, use_all_cores
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.sales import FIGURES
 from tillwatch.workspace import materialize
@@ -88,7 +88,8 @@ def parse_card_exports(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+        use_all_cores(lines)
+        .where((F.col("line_no") != 1) & (F.col("line") != ""))
         .transform(lookup, layouts, "file_id")
         .withColumn("fields", csv_fields("line"))
         .withColumns(texts)
@@ -125,7 +126,8 @@ def parse_sales_uploads(uploads: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        uploads.withColumn("rows", F.transform(csv_lines("content"), csv_fields))
+        use_all_cores(uploads)
+        .withColumn("rows", F.transform(csv_lines("content"), csv_fields))
         .withColumn("at", header_positions(F.get(rows, 0), parsers))
         .withColumn("records", F.transform(F.slice(rows, 2, F.size(rows)), typed))
         .withColumn("status", status)
@@ -149,7 +151,7 @@ def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
         .when(F.bool_and(is_time), "timestamp")
         .otherwise("string")
     )
-    files = uploads.select("upload_id", csv_lines("content").alias("lines"))
+    files = use_all_cores(uploads).select("upload_id", csv_lines("content").alias("lines"))
     cells = (
         files.where(F.forall("lines", is_well_quoted))
         .select("upload_id", F.posexplode("lines").alias("line_index", "line"))

@@ -17,7 +17,7 @@ from tillwatch.operators.sales import BY_STORE, unusable_sales, usable_sales
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_export, read_parquet, require_columns, type_cells
 from tillwatch.sources.writers import write_json, write_keyed_text, write_report, write_table
-from tillwatch.workspace import materialize
+from tillwatch.workspace import cached, materialize
 
 
 def sales_dashboard(
@@ -35,8 +35,9 @@ def sales_dashboard(
     """
     raw, by = _read_sales(spark, input_path, multiline)
     beside_output = f"{output_path.rstrip('/').removesuffix('.json')}_set_aside"
-    write_table(unusable_sales(raw, by), set_aside_path or beside_output)
-    return write_json(sales_payload(usable_sales(raw, by), by), output_path)
+    with cached(raw):
+        write_table(unusable_sales(raw, by), set_aside_path or beside_output)
+        return write_json(sales_payload(usable_sales(raw, by), by), output_path)
 
 
 def sales_report(

@@ -115,7 +115,8 @@ def backtest_sales_forecast(
 
     The output folder gets forecasts and errors (of the model and of a naive forecast).
     """
-    sales = usable_sales(read_parquet(spark, input_path, schemas.MONTHLY_SALES), BY_STORE)
+    raw = read_parquet(spark, input_path, schemas.MONTHLY_SALES)
+    sales = materialize(usable_sales(raw, BY_STORE))
     stores = read_parquet(spark, stores_path, schemas.STORES)
     forecasts = write_table(backtest_forecast(sales, stores, months), f"{output_path}/forecasts")
     write_table(forecast_errors(forecasts), f"{output_path}/errors")

@@ -22,7 +22,7 @@ SELECT ts::DATE AS date, {sql.DAILY_MEASURES} FROM bank_transactions GROUP BY AL
 
 def hourly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card transactions and their fraud rate per hour of the day."""
-    return fraud.hourly_fraud(cards(spark, data_dir)).orderBy("hour")
+    return fraud.hourly_fraud(cards(spark, data_dir))
 
 
 HOURLY_FRAUD_SQL = f"""
@@ -64,7 +64,7 @@ SELECT mcc, {sql.FRAUD_AMOUNT}, {sql.FRAUDS} AS fraud_count FROM bank_transactio
 
 def channel_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraudulent and legitimate money of every bank channel, the largest loss first."""
-    return fraud.channel_fraud(bank(spark, data_dir)).orderBy(fraud.by_loss("channel"))
+    return fraud.channel_fraud(bank(spark, data_dir))
 
 
 CHANNEL_FRAUD_SQL = f"""
