@@ -6,8 +6,10 @@ import pytest
 
 from tillwatch.operators.frames import lookup
 from tillwatch.operators.fraud import daily_fraud, since_latest_frauds
+from tillwatch.operators.validation import parse_card_exports, parse_sales_uploads
 from tillwatch.queries.catalog import QUERIES
 from tillwatch.queries.inputs import bank
+from tillwatch.sources.readers import read_table
 
 
 @pytest.fixture
@@ -83,6 +85,16 @@ def test_growing_tables_are_broadcast_only_if_their_size_allows(
     assert "Broadcast" not in plan_of(QUERIES[name](spark, odd_dir))
 
 
+@pytest.mark.parametrize(
+    "parse, table",
+    [(parse_card_exports, "card_export_lines"), (parse_sales_uploads, "sales_uploads")],
+)
+def test_filtering_parsed_text_does_not_parse_it_again(spark, odd_dir, plan_of, parse, table):
+    parsed = parse(read_table(spark, odd_dir, table))
+    accepted = parsed.where("status = 'ok'")
+    assert plan_of(accepted).count("regexp_extract_all") == 1
+
+
 def test_a_lookup_splits_a_busy_key_between_two_groupings_by_it(spark, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)

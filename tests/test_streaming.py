@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.odd_tables import SKIPPED_HOUR, write_file
+from tests.odd_tables import SKIPPED_HOUR, write_file, write_folder
 from tillwatch.queries import streams
 from tillwatch.queries.inputs import paths
 from tillwatch.sources import stored
@@ -135,6 +135,18 @@ def test_a_late_payment_joins_two_sessions(spark, tmp_path, deliver):
     assert pay(0, 30) == [(0, 59, 5)]
 
 
+def test_an_account_keeps_its_totals_when_its_segment_changes(spark, tmp_path, deliver):
+    def board_after(tx_id, segment):
+        owner = {"account_id": "A", "customer_id": "C", "segment": segment}
+        static = {"bank_accounts": [owner], "bank_customers": [owner]}
+        tables = paths(write_folder(tmp_path / segment, static), *static)
+        folder = deliver(*BANK, [{"tx_id": tx_id, "account_id": "A", "amount": 2.0, "is_fraud": 1}])
+        return rows_of(bookings.stream_top_accounts(spark, folder, *tables, f"{tmp_path}/out"))
+
+    assert board_after(1, "student") == [("student", 1, "A", 1, 1, 2.0)]
+    assert board_after(2, "retail") == [("retail", 1, "A", 2, 2, 4.0)]
+
+
 def test_late_legitimate_payments_withdraw_an_alert(spark, tmp_path, deliver):
     def alerts_after(label, count):
         row = {"tx_id": 1, "timestamp": "2024-01-01 10:00:00", "merchant": "M", "is_fraud": label}

@@ -35,6 +35,15 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` for ``withColumn``, shielded from being copied into later filters.
+
+    Spark pushes a filter down by pasting in the definition of every column that it reads, also
+    inside loops over arrays. It stops at the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.struct(*named(**fields))

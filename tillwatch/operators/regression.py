@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import named, record
+from tillwatch.functions.columns import computed_once, named, record
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.operators.series import months_earlier
 
@@ -107,10 +107,10 @@ def robust_fit(sales: DataFrame, by: Sequence[str] = (), min_months: int = 6) ->
     reach = 2 * F.col("month_count") * F.col("least_squares_error") / F.col("spend_range")
     return (
         series.where((F.col("month_count") >= min_months) & start.isNotNull())
-        .withColumn("least_squares_error", start_error)
-        .withColumn("slope", _bisect_slope(start, reach))
+        .withColumn("least_squares_error", computed_once(start_error))
+        .withColumn("slope", computed_once(_bisect_slope(start, reach)))
         .withColumn("ranked", _by_residual(F.col("slope")))
-        .withColumn("intercept", _middle(F.col("ranked.residual")))
+        .withColumn("intercept", computed_once(_middle(F.col("ranked.residual"))))
         .withColumn("mean_abs_error", _mean_error(F.col("slope"), F.col("intercept")))
         .select(
             *by,

@@ -1,4 +1,4 @@
-"""Ranges, smoothing and gaps of monthly sales series, and building such series from receipts."""
+"""Ranges, smoothing and gaps of monthly sales series, and building such series."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, is_finite, named
 from tillwatch.functions.times import is_month, month_from_number, month_label, month_number
+from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.regression import with_fitted_sales
 from tillwatch.operators.sales import FIGURES
 from tillwatch.operators.series import (
@@ -113,6 +114,18 @@ def reporting_gaps(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def monthly_series_from_uploads(parsed: DataFrame) -> DataFrame:
+    """One row per store and month from parsed uploads, in the shape that the sales jobs read.
+
+    A store may send a month several times. Its latest accepted upload wins, and within one file
+    the last line; ``upload_id`` says where the figures came from.
+    """
+    records = parsed.select("*", F.posexplode("records").alias("index", "record"))
+    records = records.select("store_id", "record.*", "upload_id", "uploaded_at", "index")
+    latest = [F.desc("uploaded_at"), F.desc("upload_id"), F.desc("index")]
+    return first_per_group(records, ["store_id", "month"], latest).drop("uploaded_at", "index")
+
+
 def monthly_series_from_order_lines(lines: DataFrame) -> DataFrame:
     """Reduce order lines to one monthly series per return flag.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_of, all_present, named, record
+from tillwatch.functions.columns import all_of, all_present, computed_once, named, record
 from tillwatch.functions.csv_text import (
     DECIMAL,
     INTEGER,
@@ -65,6 +65,29 @@ def check_bank_transactions(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_resends(tx: DataFrame) -> DataFrame:
+    """The card ids that were sent more than once with different amounts or labels.
+
+    The feed does not say which version is right, and the dashboards count them all, so these are
+    the rows to take up with the processor. A missing value differs from any other.
+    """
+    versions = tx.groupBy("tx_id", "amount", "is_fraud").count()
+
+    def differs(name: str) -> Column:
+        partly_missing = F.count(name).between(1, F.count("*") - 1)
+        return partly_missing | ~F.min(name).eqNullSafe(F.max(name))
+
+    summary = named(
+        deliveries=F.sum("count"),
+        versions=F.count("*"),
+        lowest_amount=F.min("amount"),
+        highest_amount=F.max("amount"),
+        amount_differs=differs("amount"),
+        label_differs=differs("is_fraud"),
+    )
+    return versions.groupBy("tx_id").agg(*summary).where(F.col("versions") > 1)
+
+
 def parse_card_exports(lines: DataFrame) -> DataFrame:
     """Type the data lines ``(file_id, line_no, line)`` of card exports by their file's header.
 
@@ -91,7 +114,7 @@ def parse_card_exports(lines: DataFrame) -> DataFrame:
         use_all_cores(lines)
         .where((F.col("line_no") != 1) & (F.col("line") != ""))
         .transform(lookup, layouts, "file_id")
-        .withColumn("fields", csv_fields("line"))
+        .withColumn("fields", computed_once(csv_fields("line")))
         .withColumns(texts)
         .withColumn("typed", record(**typed))
         .withColumn("status", status)
@@ -127,9 +150,9 @@ def parse_sales_uploads(uploads: DataFrame) -> DataFrame:
     )
     return (
         use_all_cores(uploads)
-        .withColumn("rows", F.transform(csv_lines("content"), csv_fields))
-        .withColumn("at", header_positions(F.get(rows, 0), parsers))
-        .withColumn("records", F.transform(F.slice(rows, 2, F.size(rows)), typed))
+        .withColumn("rows", computed_once(F.transform(csv_lines("content"), csv_fields)))
+        .withColumn("at", computed_once(header_positions(F.get(rows, 0), parsers)))
+        .withColumn("records", computed_once(F.transform(F.slice(rows, 2, F.size(rows)), typed)))
         .withColumn("status", status)
         .withColumn("records", F.when(F.col("status") == OK, F.col("records")))
         .drop("rows", "at")

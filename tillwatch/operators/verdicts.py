@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
-from tillwatch.functions.measures import is_fraud, is_labelled
+from tillwatch.functions.measures import fraud_measures, is_fraud, is_labelled
+from tillwatch.functions.money import sum_money
 from tillwatch.functions.times import seconds_between, week_start
 from tillwatch.operators.frames import lookup
-from tillwatch.operators.fraud import fill_measures
+from tillwatch.operators.fraud import LOSS_MEASURES, fill_measures
 from tillwatch.operators.ranking import first_per_group, with_middle
 from tillwatch.operators.timeline import Timeline
-from tillwatch.operators.transactions import distinct_transactions
+from tillwatch.operators.transactions import distinct_transactions, time_parts
 from tillwatch.workspace import materialize
 
 MATURITY_HOURS = {"within_1d": 24, "within_7d": 7 * 24, "within_30d": 30 * 24}
@@ -74,6 +75,30 @@ def label_maturity(tx: DataFrame, verdicts: DataFrame) -> DataFrame:
     return fill_measures(joined, list(counts))
 
 
+def restated_daily_fraud(tx: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each date's fraud as it was booked, and as it stands after the latest verdicts.
+
+    ``found`` counts the transactions that became fraud and ``cleared`` those that stopped being
+    so. A dashboard of booked labels is off by the difference.
+    """
+    winners = materialize(latest_verdicts(verdicts).select("tx_id", *named(verdict="is_fraud")))
+    booked, current = F.col("booked_label").eqNullSafe(1), F.col("is_fraud").eqNullSafe(1)
+    changes = named(
+        booked_frauds=F.count_if(booked),
+        booked_amount=sum_money("amount", booked),
+        found=F.count_if(current & ~booked),
+        cleared=F.count_if(booked & ~current),
+    )
+    return (
+        distinct_transactions(time_parts(tx), "date", "amount", "is_fraud")
+        .join(winners, "tx_id", "left")
+        .withColumnRenamed("is_fraud", "booked_label")
+        .withColumn("is_fraud", F.coalesce("verdict", "booked_label"))
+        .groupBy("date")
+        .agg(*fraud_measures(*LOSS_MEASURES), *changes)
+    )
+
+
 def verdict_matches(
     tx: DataFrame, verdicts: DataFrame, within: timedelta = timedelta(days=30)
 ) -> DataFrame:

@@ -226,6 +226,24 @@ QUALIFY paid
 """
 
 
+def restated_daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's fraud as booked and after the case verdicts, with what was found and cleared."""
+    decisions = read_table(spark, data_dir, "fraud_verdicts")
+    return verdicts.restated_daily_fraud(bank(spark, data_dir), decisions)
+
+
+RESTATED_DAILY_FRAUD_SQL = f"""
+SELECT ts::DATE AS date, {sql.COUNTS}, {sql.FRAUD_AMOUNT},
+       {sql.count("booked = 1")} AS booked_frauds,
+       {sql.money("amount", "booked = 1")} AS booked_amount,
+       {sql.count("is_fraud = 1 AND booked IS DISTINCT FROM 1")} AS found,
+       {sql.count("is_fraud = 0 AND booked = 1")} AS cleared
+FROM (SELECT ts, amount, tx.is_fraud AS booked, coalesce(winner.is_fraud, tx.is_fraud) AS is_fraud
+      FROM {sql.LEDGER} tx LEFT JOIN {sql.LATEST_VERDICTS} winner USING (tx_id))
+GROUP BY ALL
+"""
+
+
 def fraud_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long fraud takes to be confirmed, per week of payment."""
     decisions = read_table(spark, data_dir, "fraud_verdicts")

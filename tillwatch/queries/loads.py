@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.validation import infer_upload_schemas
+from tillwatch.operators import trends, validation
 from tillwatch.plans import ingest, merges
 from tillwatch.queries import shared_sql as sql
 from tillwatch.queries.inputs import paths
@@ -78,6 +78,20 @@ USING (file_id, line_no, status)
 """
 
 
+def card_resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card transactions that were sent again with another amount or label."""
+    return validation.conflicting_resends(read_table(spark, data_dir, "card_transactions"))
+
+
+CARD_RESEND_CONFLICTS_SQL = """
+SELECT tx_id, count(*) AS deliveries, count(DISTINCT (amount, is_fraud)) AS versions,
+       min(amount) AS lowest_amount, max(amount) AS highest_amount,
+       count(DISTINCT [amount]) > 1 AS amount_differs,
+       count(DISTINCT [is_fraud]) > 1 AS label_differs
+FROM card_transactions GROUP BY tx_id HAVING versions > 1
+"""
+
+
 def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every accepted sales upload, and one row for every refused one."""
     inputs = paths(data_dir, "sales_uploads")
@@ -109,9 +123,23 @@ FROM checked LEFT JOIN (SELECT 'ok' AS status, * FROM records) USING (upload_id,
 """
 
 
+def monthly_series_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores' accepted uploads reduced to monthly series, the latest figures winning."""
+    parsed = validation.parse_sales_uploads(read_table(spark, data_dir, "sales_uploads"))
+    return trends.monthly_series_from_uploads(parsed)
+
+
+MONTHLY_SERIES_FROM_UPLOADS_SQL = f"""
+SELECT DISTINCT ON (store_id, month)
+       store_id, month, marketing_spend, online_sales, in_store_sales, upload_id
+FROM ({SALES_CSV_LOAD_SQL}) JOIN sales_uploads USING (upload_id, store_id) WHERE status = 'ok'
+ORDER BY store_id, month, uploaded_at DESC, upload_id DESC, record_no DESC
+"""
+
+
 def sales_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every uploaded file, beside the usual type of that column."""
-    return infer_upload_schemas(read_table(spark, data_dir, "sales_uploads"))
+    return validation.infer_upload_schemas(read_table(spark, data_dir, "sales_uploads"))
 
 
 SALES_CSV_SCHEMA_INFERENCE_SQL = f"""
@@ -195,10 +223,7 @@ SELECT tx_id, tx.is_fraud AS booked_label, coalesce(winner.is_fraud, tx.is_fraud
        verdict_id, decided_at,
        CASE WHEN verdict_id IS NULL THEN 'untouched'
             WHEN winner.is_fraud = tx.is_fraud THEN 'confirmed' ELSE 'changed' END AS outcome
-FROM {sql.LEDGER} tx LEFT JOIN (
-    SELECT DISTINCT ON (tx_id) * FROM fraud_verdicts WHERE is_fraud IN (0, 1)
-    ORDER BY tx_id, decided_at DESC, verdict_id DESC) winner
-USING (tx_id)
+FROM {sql.LEDGER} tx LEFT JOIN {sql.LATEST_VERDICTS} winner USING (tx_id)
 """
 
 

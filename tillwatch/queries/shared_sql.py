@@ -55,6 +55,9 @@ DAILY_MEASURES = f"{COUNTS}, {HALF_EVEN_RATE} AS fraud_rate, {TOTAL_AMOUNT}, {FR
 ON_MAP = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)"
 
 LEDGER = "(SELECT DISTINCT * FROM bank_transactions)"
+LATEST_VERDICTS = """(
+    SELECT DISTINCT ON (tx_id) * FROM fraud_verdicts WHERE is_fraud IN (0, 1)
+    ORDER BY tx_id, decided_at DESC, verdict_id DESC)"""
 CARDS = f"(SELECT *, {real_time('timestamp')} AS ts FROM card_transactions)"
 
 

@@ -9,7 +9,6 @@ from tillwatch.functions.columns import all_present
 from tillwatch.functions.measures import summed_measures
 from tillwatch.operators import fraud
 from tillwatch.operators.exposure import account_owners
-from tillwatch.operators.frames import lookup
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
 from tillwatch.operators.transactions import fraud_transactions
@@ -84,9 +83,9 @@ def stream_top_accounts(
     def update_board(batch: DataFrame, batch_id: int) -> None:
         added = fraud.account_fraud(seen.append_new(batch, batch_id))
         earlier = totals.read(before=batch_id, matching=added.select("account_id"))
-        both = lookup(added, owners, "account_id").unionByName(earlier)
-        summed = both.groupBy("segment", "account_id").agg(*summed_measures(*fraud.LOSS_MEASURES))
-        totals.upsert(summed, batch_id)
+        both = added.unionByName(earlier.drop("segment"))
+        summed = both.groupBy("account_id").agg(*summed_measures(*fraud.LOSS_MEASURES))
+        totals.upsert(summed.join(owners, "account_id", "left"), batch_id)
         # A refund can push an account off the board, so any account may be the one to move up.
         leaders = top_per_group(totals.read(), ["segment"], fraud.by_loss("account_id"), top)
         board.replace(leaders, batch_id)
