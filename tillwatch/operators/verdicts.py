@@ -9,7 +9,6 @@ from tillwatch.functions.columns import named
 from tillwatch.functions.measures import fraud_measures, is_fraud, is_labelled
 from tillwatch.functions.money import sum_money
 from tillwatch.functions.times import seconds_between, week_start
-from tillwatch.operators.frames import lookup
 from tillwatch.operators.fraud import LOSS_MEASURES, fill_measures
 from tillwatch.operators.ranking import first_per_group, with_middle
 from tillwatch.operators.timeline import Timeline
@@ -47,8 +46,9 @@ def confirmed_transactions(tx: DataFrame, verdicts: DataFrame, *columns: str) ->
     """``columns`` of the transactions ever confirmed as fraud, with the first ``confirmed_at``."""
     earliest = F.min("decided_at").alias("confirmed_at")
     first = verdicts.where(is_fraud()).groupBy("tx_id").agg(earliest)
-    confirmed = lookup(tx, materialize(first), "tx_id", how="inner")
-    return materialize(distinct_transactions(confirmed, *columns, "confirmed_at"))
+    # Copies are dropped ahead of the join's shuffle; they compress too well to be noticed as skew.
+    distinct = tx.select("tx_id", *columns).dropDuplicates(["tx_id"])
+    return materialize(distinct.join(first, "tx_id"))
 
 
 def label_maturity(tx: DataFrame, verdicts: DataFrame) -> DataFrame:
