@@ -1,15 +1,24 @@
 """The corpus operators with their production settings, over a folder of tables."""
 
+import hashlib
 import itertools
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import named
-from tillwatch.llm import language, minhash, mixing, repeats
+from tillwatch.llm import language, minhash, mixing, repeats, url_filter
+from tillwatch.llm.arrays import in_chunks
 from tillwatch.llm.bpe import BytePairCodec
+from tillwatch.llm.chat import CHATML_ESCAPER, chatml, format_conversations, read_chatml
+from tillwatch.llm.embedding_dedup import near_duplicate_vectors
+from tillwatch.llm.neighbours import nearest_neighbours
+from tillwatch.llm.perplexity import score_documents
 from tillwatch.llm.steps import settle
 from tillwatch.operators.frames import use_all_cores
 from tillwatch.sources.readers import table_path
@@ -36,6 +45,12 @@ def default_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> Byte
     return BytePairCodec(spark, os.path.join(folder, RANKS_FILE))
 
 
+def capture_rulings(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every capture with whether the dated list blocked it when it was fetched, and by what."""
+    judged = url_filter.judge_captures(captures, url_filter.validity_intervals(entries))
+    return judged.select("page_id", "url", "fetched_at", "blocked", "listing.*")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -46,6 +61,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "mix.source_size", "mix.target", taken, "source")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among those of its label, at a cosine of 0.98."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(vectors, min_cosine=0.98, within="label")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as ChatML, and digest the turns and loss text that read back from it."""
+    schema = StructType.fromDDL("""
+        conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+        formatted_chars long
+    """)
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in in_chunks(batches, 4 << 20) for part in batch.to_pylist())
+        conversations = itertools.groupby(parts, key=lambda part: part["conv_id"])
+        for rows in itertools.batched(itertools.starmap(_read_back, conversations), 4096):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    # A digest is sequential, so the parts of a conversation stream through one task in order.
+    formatted = format_conversations(turns, chatml()).repartition("conv_id")
+    return formatted.sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses and keeps when repeated 200-byte strings are removed."""
     marked = repeats.find_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=200)
@@ -59,6 +99,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", *figures)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all vectors, of those whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of what they decode to."""
     codec = default_codec(spark)
@@ -81,6 +127,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", *verdict, "language.rejected")
 
 
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a language model of six sevenths of them."""
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), _fold(7) != 2)
+    return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at a similarity of 0.85 in five-word shingles."""
     return minhash.near_duplicates(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)
@@ -88,3 +140,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _read_back(conv_id: int, parts: Iterable[dict]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for role, text in read_chatml(part["text"]):
+            n_turns += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in part["loss_spans"]:
+            text = CHATML_ESCAPER.unescape(part["text"][span["start"] : span["end"]])
+            loss_chars += len(text)
+            loss.update(text.encode())
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
