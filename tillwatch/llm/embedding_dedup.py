@@ -6,7 +6,6 @@ first cap that it shares, and identical vectors are one weighted node throughout
 """
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +17,12 @@ from tillwatch.functions.columns import named
 from tillwatch.llm.arrays import run_bounds
 from tillwatch.llm.caps import ProductCode
 from tillwatch.llm.steps import chunked_udf, components, settle, with_smallest_id
+from tillwatch.llm.tiles import common_values, compare_in_tiles, first_reachable
 from tillwatch.llm.vectors import as_matrix, unit_rows, usable_vector
 from tillwatch.operators.frames import lookup
 
 _CAP = ("scope", "dimension", "filter")
-# A cap's lowest node stands for its scope and dimension.
-_TILE = ("lowest", "filter", "low_part", "high_part")
 _VECTORS_AT_ONCE = 128
-_FILTERS_AT_ONCE = 4096
 
 
 def near_duplicate_vectors(
@@ -62,7 +59,7 @@ def near_duplicate_vectors(
     )
     caps = _caps(F.col("vector"), nodes.count(), min_cosine, seed)
     placed = settle(nodes.select("node", "scope", *named(dimension=F.size("vector"), filters=caps)))
-    found = settle(_compare(_tiles(placed, nodes, tile_rows), min_cosine))
+    found = settle(_verify(placed, nodes, min_cosine, tile_rows))
 
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     outcomes = with_smallest_id(nodes, components(found)).join(partners, "node", "left")
@@ -92,78 +89,27 @@ def _caps(vector: Column, count: int, min_cosine: float, seed: int) -> Column:
     return chunked_udf(decode, "array<long>")(vector)
 
 
-def _tiles(placed: DataFrame, nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """Split every shared cap into parts, and put each node into the tiles of its ``part``."""
+def _verify(placed: DataFrame, nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """Per tile and linked node ``a``: its ``partners``, and the first node ``b`` of its group."""
+
+    def compare(tile: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+        units = unit_rows(as_matrix(tile["vector"]))
+        linked = np.triu(pairs & (units @ units.T >= min_cosine))
+        if linked.any():
+            linked &= common_values(tile["filters"], below=tile["filter"][0].as_py()) == 0
+        linked |= linked.T
+        ids, partners = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
+        return np.array([ids, ids[first_reachable(linked)], partners])[:, partners > 0]
+
     members = placed.select("node", "scope", "dimension", F.explode("filters").alias("filter"))
     shared = members.groupBy(*_CAP).agg(*named(size=F.count("*"), lowest=F.min("node")))
-    parts = F.ceil(F.col("size") / tile_rows)
-    sides = named(low_part=F.least("part", "other"), high_part=F.greatest("part", "other"))
-    return (
+    with_vectors = (
         lookup(members, shared.where("size > 1"), *_CAP, how="inner")
+        .drop("scope", "dimension")
         .join(placed.select("node", "filters"), "node")
         .join(nodes.select("node", "vector", "copies"), "node")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("lowest", "filter", *sides, "part", "node", "copies", "vector", "filters")
     )
-
-
-def _compare(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    """Per tile and linked node ``a``: its ``partners`` and the first node ``b`` of its group."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = (_compare_tile(tile, min_cosine) for tile in _each_tile(batches))
-        for some in itertools.batched(outcomes, 1024):
-            yield pa.record_batch(list(np.hstack(some)), ["a", "b", "partners"])
-
-    grouped = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    return grouped.mapInArrow(compare, "a long, b long, partners long")
-
-
-def _each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def runs() -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in batches:
-            keys = np.array([batch[name].to_numpy() for name in _TILE])
-            for start, end in itertools.pairwise(run_bounds(*keys)):
-                yield keys[:, start].tolist(), batch.slice(start, end - start)
-
-    for _, parts in itertools.groupby(runs(), key=lambda run: run[0]):
-        yield pa.concat_batches([rows for _, rows in parts])
-
-
-def _compare_tile(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
-    units = unit_rows(as_matrix(tile["vector"]))
-    linked = np.triu(units @ units.T >= min_cosine, 1)
-    if tile["low_part"][0] != tile["high_part"][0]:
-        part = tile["part"].to_numpy()
-        linked &= part[:, None] != part
-    if linked.any():
-        linked &= ~_met_before(tile["filters"], tile["filter"][0].as_py())
-    linked |= linked.T
-
-    nodes, partners = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-    return np.array([nodes, nodes[_first_reachable(linked)], partners])[:, partners > 0]
-
-
-def _met_before(filters: pa.Array, current: int) -> np.ndarray:
-    """Which pairs of rows share a filter with a lower number than ``current``."""
-    numbers = filters.flatten().to_numpy()
-    rows = pc.list_parent_indices(filters).to_numpy()[numbers < current]
-    distinct, columns = np.unique(numbers[numbers < current], return_inverse=True)
-    met = np.zeros((len(filters), len(filters)), bool)
-    for start in range(0, len(distinct), _FILTERS_AT_ONCE):
-        chosen = (columns >= start) & (columns < start + _FILTERS_AT_ONCE)
-        holds = np.zeros((len(filters), min(_FILTERS_AT_ONCE, len(distinct))), np.float32)
-        holds[rows[chosen], columns[chosen] - start] = 1
-        met |= holds @ holds.T > 0
-    return met
-
-
-def _first_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that links lead to."""
-    labels = np.arange(len(linked), dtype=np.int32)
-    while True:
-        lower = np.where(linked, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(lower, labels):
-            return labels
-        labels = lower[lower]
+    # A cap's lowest node stands for its scope and dimension.
+    cap, parts = ["lowest", "filter"], F.ceil(F.col("size") / tile_rows)
+    part = F.pmod(F.xxhash64("node"), parts)
+    return compare_in_tiles(with_vectors, cap, part, parts, compare, ["a", "b", "partners"])
