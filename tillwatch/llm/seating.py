@@ -77,5 +77,5 @@ def _further_tables(
     mean = weights / discount * -np.expm1(-discount * np.logaddexp(0, odds))
     # How far the variance falls short of the mean.
     deficit = others * np.exp(-np.logaddexp(0, odds + np.log1p(-discount)))
-    trials = np.ceil(mean / np.clip(deficit / mean, 1e-6, 1))
+    trials = np.maximum(np.rint(mean / np.clip(deficit / mean, 1e-6, 1)), np.ceil(mean))
     return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), others)
