@@ -72,7 +72,8 @@ def plan_mix(
             rows.append((name, budget, sizes[name], float(target), passes, float(missing)))
     names = ["source", "budget", "source_size", "target", "passes", "missing"]
     types = ["string", "double", "int64", "double", "int64", "double"]
-    table = pa.Table.from_pylist([dict(zip(names, row)) for row in rows], pa.schema(zip(names, types)))
+    schema = pa.schema(zip(names, types))
+    table = pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)
     targets = docs.sparkSession.createDataFrame(table)
     return _with_thresholds(targets, sized).withColumn("seed", F.lit(seed))
 

@@ -56,7 +56,8 @@ def nearest_neighbours(
         raise ValueError("k must be positive, bits a multiple of 64, and recall a fraction")
     asking, stored = (_usable_rows(rows, vector, vec_id) for rows in (queries, candidates))
     sizes = [F.count("*"), F.coalesce(F.sum("dimension"), F.lit(1))]
-    (_, asked_values), (n_stored, stored_values) = (rows.agg(*sizes).first() for rows in (asking, stored))
+    _, asked_values = asking.agg(*sizes).first()
+    n_stored, stored_values = stored.agg(*sizes).first()
     shards = math.ceil(stored_values / shard_values)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(asked_values / shard_values), math.ceil(cores / shards))
@@ -82,7 +83,8 @@ def nearest_neighbours(
 
 
 def _usable_rows(rows: DataFrame, vector: str, vec_id: str) -> DataFrame:
-    usable = rows.select(named(id=F.col(vec_id).cast("long"), vector=usable_vector(vector))).dropna()
+    columns = named(id=F.col(vec_id).cast("long"), vector=usable_vector(vector))
+    usable = rows.select(columns).dropna()
     distinct = usable.groupBy("id").agg(F.min("vector").alias("vector"))
     return settle(distinct.withColumn("dimension", F.size("vector")))
 

@@ -47,7 +47,8 @@ def send(sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """One parcel for every receiver, with the entries of ``columns`` that are addressed to it."""
     order = _by_receiver(receivers)
     bounds = run_bounds(receivers[order])
-    return _parcels(sender, receivers[order[bounds[:-1]]], bounds, [each[order] for each in columns])
+    sorted_columns = [column[order] for column in columns]
+    return _parcels(sender, receivers[order[bounds[:-1]]], bounds, sorted_columns)
 
 
 class Inbox:

@@ -173,7 +173,7 @@ def _number_words(blocks: DataFrame, n_shelves: int) -> tuple[DataFrame, DataFra
 
 
 def _count_pairs(blocks: DataFrame, word_ids: DataFrame, n_cells: int) -> DataFrame:
-    """One row per cell: its ``dishes``, the pairs with several customers, and what blocks ``asked``.
+    """Each cell's ``dishes``, the pairs with several customers, and what the blocks ``asked``.
 
     A pair that was seen once has one table whatever happens, so it needs no state. Each mention is
     recorded as a slot: its training count if that is 0 or 1, or else 2 plus the dish's place.
@@ -285,7 +285,8 @@ def _reseat_parent(
 
     schema = "key long, data binary, totals array<long>"
     shelves = settle(_deliver(vocabulary, _posted(reports), reseat, schema))
-    return _Seating(sweep, reports, shelves, dict(sorted(shelves.select("key", "totals").collect())))
+    by_shelf = dict(sorted(shelves.select("key", "totals").collect()))
+    return _Seating(sweep, reports, shelves, by_shelf)
 
 
 def _word_answers(word_ids: DataFrame, samples: list[_Seating], n_shelves: int) -> DataFrame:
@@ -304,7 +305,7 @@ def _word_answers(word_ids: DataFrame, samples: list[_Seating], n_shelves: int)
 
 
 def _pair_answers(cells: DataFrame, samples: list[_Seating]) -> DataFrame:
-    """For each block's pairs: the customers, and how many joined a table in all samples together."""
+    """For each block's pairs: the customers, and how many joined a table over all samples."""
 
     def answer(cell: int, row: pa.Table, parcels: pa.Table) -> pa.Table:
         customers = unpack(row["dishes"][0])[-1]

@@ -51,9 +51,11 @@ def validity_intervals(
     expiry = _time(expires_at) if expires_at else F.lit(None).cast("timestamp_ntz")
     strength = F.array_position(F.lit(list(ACTIONS)), name)
     ruling = record(strength=strength, lasts=F.isnull(expiry), expiry=expiry, action=name)
-    parsed = entries.select(named(parts=_parts(pattern), valid_from=_time(effective_at), ruling=ruling))
+    entry = named(parts=_parts(pattern), valid_from=_time(effective_at), ruling=ruling)
+    parsed = entries.select(entry)
     labels, segments = F.col("parts.labels"), F.col("parts.segments")
-    shape = named(pattern=_pattern(labels, segments), labels=F.size(labels), segments=F.size(segments))
+    depths = {"labels": F.size(labels), "segments": F.size(segments)}
+    shape = named(pattern=_pattern(labels, segments), **depths)
     changes = settle(
         parsed.select(*shape, "valid_from", "ruling")
         .where("labels > 0 AND valid_from IS NOT NULL AND ruling.strength > 0")
@@ -74,7 +76,7 @@ def judge_captures(
 ) -> DataFrame:
     """Add ``blocked``, and ``listing``: the interval that decides it, or null if none applies.
 
-    Of the intervals that cover a capture's URL at its time, the one with the longest domain decides,
+    Of the intervals that cover a capture's URL at its time, that with the longest domain decides,
     and among those the one with the longest path. Scheme, user, port, query, fragment, the host's
     case, percent-encoding and empty path segments make no difference. Times have no zone.
 
@@ -89,7 +91,7 @@ def judge_captures(
     asked = (
         captures.select(named(**capture))
         .withColumn("parts", computed_once(_parts("url")))
-        .select("url", "time", _covering(F.col("parts"), labels or 0, segments or 0).alias("pattern"))
+        .withColumn("pattern", _covering(F.col("parts"), labels or 0, segments or 0))
     )
     in_cells = (
         lookup(asked, grids, "pattern", how="inner")
@@ -115,7 +117,8 @@ def _filed(intervals: DataFrame) -> DataFrame:
     listing = F.struct("labels", "segments", "pattern", "action", "valid_from", "valid_to")
     end = F.coalesce(epoch_micros("valid_to"), F.lit(_FOREVER))
     return (
-        intervals.select("pattern", *named(listing=listing, first=epoch_micros("valid_from"), last=end - 1))
+        intervals.withColumns({"first": epoch_micros("valid_from"), "last": end - 1})
+        .select("pattern", listing.alias("listing"), first, last)
         .withColumn("grid", F.least(4 * F.length(F.hex(last - first)), F.lit(60)))
         .withColumn("cell", F.explode(F.sequence(_cell(first), _cell(last))))
     )
@@ -124,7 +127,8 @@ def _filed(intervals: DataFrame) -> DataFrame:
 def _covering(parts: Column, most_labels: int, most_segments: int) -> Column:
     """Generate the patterns that cover a URL, up to the longest domain and path on the list."""
     labels, segments = parts["labels"], parts["segments"]
-    domains = F.sequence(F.lit(1), F.greatest(F.least(F.size(labels), F.lit(most_labels)), F.lit(1)))
+    longest = F.least(F.size(labels), F.lit(most_labels))
+    domains = F.sequence(F.lit(1), F.greatest(longest, F.lit(1)))
     paths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
 
     def with_paths(count: Column) -> Column:
