@@ -40,9 +40,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that this leaves without words goes. One without repeats, such as a null or empty
     one, stays as it is.
     """
-    marked = repeats.find_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    marked = repeats.find_repeats(packed, min_bytes=200)
     untouched = F.size("repeats") == 0
-    cut = marked.withColumn("text", repeats.kept_text()).where(untouched | F.col("text").rlike(r"\S"))
+    has_words = F.col("text").rlike(r"\S")
+    cut = marked.withColumn("text", repeats.kept_text()).where(untouched | has_words)
     n_chars = F.when(untouched, F.col("rest.n_chars")).otherwise(F.length("text"))
     updated = cut.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
     return updated.select("text", "rest.*").to(docs.schema.toNullable())
@@ -58,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and whether they decode to its text again; null text has no tokens."""
     codec = queries.default_codec(spark)
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode("text")["ids"].alias("ids"))
+    encoded = docs.withColumn("ids", codec.encode("text")["ids"])
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     lossless = (codec.decode("ids") == F.coalesce("text", F.lit(""))).alias("lossless")
     return encoded.select("doc_id", "lang", "source", "ids", n_tokens, lossless)
