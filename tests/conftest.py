@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests import odd_tables
 from tillwatch.operators.slicing import SLICE_ROWS_SETTING
 from tillwatch.session import build_session
+from tillwatch.sources import stored
 from tillwatch.sources.schemas import TABLES
 from tillwatch.workspace import SHARED_FOLDER_SETTING
 
@@ -57,9 +58,24 @@ def either_slicing(request, configure) -> None:
         configure(SLICE_ROWS_SETTING, 2)
 
 
+@pytest.fixture
+def buckets_read(monkeypatch) -> list[tuple[str, set[int]]]:
+    """The name of the table and the buckets of every scan of a stored table, in order."""
+    scans, scan = [], stored._VersionedFolder._scan
+
+    def record(table, folders, *arguments):
+        scans.append((os.path.basename(table.path), set(folders)))
+        return scan(table, folders, *arguments)
+
+    monkeypatch.setattr(stored._VersionedFolder, "_scan", record)
+    return scans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 20,000 bank transactions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.odd_tables import write_file
+from tests.odd_tables import SKIPPED_HOUR, write_file
 from tillwatch.operators.fraud import daily_fraud
 from tillwatch.plans import ingest, merges
 from tillwatch.queries import loads
 from tillwatch.queries.inputs import paths
-from tillwatch.sources.stored import KeyedTable
+from tillwatch.sources.stored import IDS_PER_BUCKET_SETTING, KeyedTable
 
 LABELS = ["tx_id", "booked_label", "is_fraud", "verdict_id", "decided_at", "outcome"]
 
@@ -30,7 +30,7 @@ def test_card_files_are_added_once(spark, odd_dir, odd_rows, tmp_path):
     assert_matches_sql(loaded, loads.CARD_CSV_INGEST_SQL, odd_dir)
     statuses = {status for (status,) in rows_of(loaded, "status")}
     assert statuses == {"ok", "bad_header", "bad_shape", "bad_value"}
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/*")
+    quarantine = ingest.card_export_tables(spark, f"{tmp_path}/out")[1].read()
     delivered = {tuple(line.values()) for line in lines}
     assert set(rows_of(quarantine, "file_id", "line_no", "line")) < delivered
 
@@ -77,7 +77,7 @@ def test_daily_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop_at_third_load)
         merges.refresh_daily_fraud(*arguments)
-    assert {month.month for (month,) in rows_of(table.history(), "load_month")} == {2, 3}
+    assert {month.month for (month,) in rows_of(table.read(), "load_month")} == {2, 3}
 
     for _ in range(2):
         log = merges.refresh_daily_fraud(*arguments)
@@ -86,28 +86,38 @@ def test_daily_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatc
     assert set(rows_of(table.read())) == set(latest.values())
 
 
-def test_daily_refresh_catches_up_with_a_month_that_was_still_open(spark, odd_dir, tmp_path):
-    [ledger] = paths(odd_dir, "bank_transactions")
-    spark.read.parquet(ledger).where("posted_at < '2024-03-11'").write.parquet(f"{tmp_path}/early")
-    for booked in (f"{tmp_path}/early", ledger):
-        merges.refresh_daily_fraud(spark, booked, f"{tmp_path}/out")
+@pytest.mark.parametrize(
+    "first, second",
+    [
+        pytest.param("posted_at < '2024-03-11'", "true", id="a month that has grown"),
+        pytest.param("tx_id % 3 > 0", "tx_id % 3 = 0", id="only new rows"),
+        pytest.param("month(posted_at) > 2", "month(posted_at) = 2", id="an earlier month"),
+    ],
+)
+def test_daily_refresh_takes_bookings_in_any_pieces(spark, odd_dir, tmp_path, first, second):
+    ledger = spark.read.parquet(*paths(odd_dir, "bank_transactions"))
+    for number, delivered in enumerate([first, second]):
+        ledger.where(delivered).write.parquet(f"{tmp_path}/{number}")
+        log = merges.refresh_daily_fraud(spark, f"{tmp_path}/{number}", f"{tmp_path}/out")
+    assert_matches_sql(log, loads.DAILY_FRAUD_INCREMENTAL_REFRESH_SQL, odd_dir)
     stored = merges.daily_fraud_table(spark, f"{tmp_path}/out").read().drop("load_month", "change")
-    assert rows_of(stored) == rows_of(daily_fraud(spark.read.parquet(ledger).distinct()))
+    assert rows_of(stored) == rows_of(daily_fraud(ledger.distinct()))
 
 
 def test_verdicts_wait_for_transactions_that_come_later(spark, odd_dir, odd_rows, tmp_path):
     some, _, everything = deliveries(tmp_path, "bank_transactions", odd_rows["bank_transactions"])
     no_verdicts = write_file(tmp_path / "none.parquet", "fraud_verdicts", [])
-    merges.merge_fraud_labels(spark, some, *paths(odd_dir, "fraud_verdicts"), f"{tmp_path}/out")
-    merged = merges.merge_fraud_labels(spark, everything, no_verdicts, f"{tmp_path}/out")
+    for ledger, verdicts in ((some, *paths(odd_dir, "fraud_verdicts")), (everything, no_verdicts)):
+        merges.store_bank_transactions(spark, ledger, f"{tmp_path}/out")
+        merged = merges.merge_fraud_labels(spark, verdicts, f"{tmp_path}/out")
     assert_matches_sql(merged.select(LABELS), loads.FRAUD_LABEL_MERGE_SQL, odd_dir)
 
 
 def test_verdicts_can_arrive_in_any_order(spark, odd_dir, odd_rows, tmp_path):
     verdicts = sorted(odd_rows["fraud_verdicts"], key=lambda row: row["decided_at"])
-    [ledger] = paths(odd_dir, "bank_transactions")
+    merges.store_bank_transactions(spark, *paths(odd_dir, "bank_transactions"), f"{tmp_path}/out")
     for delivery in deliveries(tmp_path, "fraud_verdicts", verdicts):
-        merged = merges.merge_fraud_labels(spark, ledger, delivery, f"{tmp_path}/out")
+        merged = merges.merge_fraud_labels(spark, delivery, f"{tmp_path}/out")
     assert_matches_sql(merged.select(LABELS), loads.FRAUD_LABEL_MERGE_SQL, odd_dir)
     unmatched = merges.unmatched_verdicts_table(spark, f"{tmp_path}/out").read()
     unknown = {(row["verdict_id"],) for row in verdicts if row["tx_id"] < 2**32}
@@ -116,10 +126,23 @@ def test_verdicts_can_arrive_in_any_order(spark, odd_dir, odd_rows, tmp_path):
 
 def test_restatements_can_arrive_in_any_order(spark, odd_dir, odd_rows, tmp_path):
     changes = sorted(odd_rows["sales_restatements"], key=lambda row: row["restated_at"])
-    [sales] = paths(odd_dir, "monthly_sales")
+    merges.store_monthly_sales(spark, *paths(odd_dir, "monthly_sales"), f"{tmp_path}/out")
     for delivery in deliveries(tmp_path, "sales_restatements", changes):
-        merged = merges.merge_sales_restatements(spark, sales, delivery, f"{tmp_path}/out")
+        merged = merges.merge_sales_restatements(spark, delivery, f"{tmp_path}/out")
     assert_matches_sql(merged, loads.SALES_RESTATEMENT_MERGE_SQL, odd_dir)
-    unknown = rows_of(spark.read.parquet(f"{tmp_path}/out/unknown_changes/*"))
+    unknown = rows_of(spark.read.parquet(f"{tmp_path}/out/unknown_changes/changes-*/_bucket=*"))
     assert len(unknown) == len(set(unknown))
     assert {row[4] for row in unknown} == {None, "upsert ", "upſert"}
+
+
+def test_a_merge_reads_only_the_buckets_of_its_verdicts(spark, configure, buckets_read, tmp_path):
+    configure(IDS_PER_BUCKET_SETTING, 10)
+    ledger = write_file(tmp_path / "tx", "bank_transactions", [{"tx_id": n} for n in range(200)])
+    verdict = {"verdict_id": 1, "tx_id": 73, "decided_at": SKIPPED_HOUR, "is_fraud": 1}
+    merges.store_bank_transactions(spark, ledger, f"{tmp_path}/out")
+    buckets_read.clear()
+    verdicts = write_file(tmp_path / "verdicts", "fraud_verdicts", [verdict])
+    merged = merges.merge_fraud_labels(spark, verdicts, f"{tmp_path}/out")
+    # The last two scans are the returned table's snapshot and changes, which the job never runs.
+    assert [buckets for name, buckets in buckets_read[:-2] if name == "transactions"] == [{7}, {7}]
+    assert rows_of(merged.where("is_fraud = 1"), "tx_id") == [(73,)]

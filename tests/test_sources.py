@@ -96,7 +96,7 @@ def test_a_json_file_is_created_replaced_and_holds_one_object(tmp_path, notes):
 
 @pytest.mark.parametrize("compact_after", [1, 2, 10])
 def test_upserts_and_removals_apply_in_order(spark, tmp_path, notes, compact_after):
-    table = KeyedTable(spark, str(tmp_path), DDL, ["id"], compact_after)
+    table = KeyedTable(spark, str(tmp_path), DDL, ["id"], "id % 2", compact_after)
     assert rows_of(table.read()) == []
     table.replace(notes((None, "old"), (1, "old"), (2, "old"), (3, "old")), 0)
     table.upsert(notes((None, "new"), (1, "new")), 1)
@@ -128,6 +128,27 @@ def test_an_append_table_takes_each_key_once(spark, tmp_path, notes):
     assert rows_of(table.read()) == [(1, "a"), (3, "c"), (5, "b")]
 
 
+def test_only_crowded_buckets_are_compacted_and_the_first_rule_stays(spark, tmp_path, notes):
+    table = AppendTable(spark, str(tmp_path), DDL, ["id"], "id div 100", compact_after=3)
+    table.append(notes((1, "old")), 0)
+    for version in range(1, 5):
+        table.append(notes((100 + version, "new")), version)
+    reopened = AppendTable(spark, str(tmp_path), DDL, ["id"], "id div 7")
+    assert rows_of(reopened.unseen(notes((1, ""), (103, ""), (105, ""))), "id") == [(105,)]
+    assert {tuple(path.split("/")[-3:-1]) for path in reopened.read().inputFiles()} == {
+        ("changes-0000000000", "_bucket=0"),
+        ("snapshot-0000000003", "_bucket=1"),
+        ("changes-0000000004", "_bucket=1"),
+    }
+    assert reopened.read().count() == 5
+
+
+def test_a_table_without_buckets_is_not_taken_for_an_empty_one(spark, tmp_path, notes):
+    notes((1, "a")).write.parquet(f"{tmp_path}/changes-0000000000")
+    with pytest.raises(ValueError, match="without buckets"):
+        AppendTable(spark, str(tmp_path), DDL, ["id"])
+
+
 def session_on(master, settings):
     """A stand-in for a session that cannot be started in a test."""
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)

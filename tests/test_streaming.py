@@ -3,8 +3,10 @@
 import itertools
 import json
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -166,3 +168,44 @@ def test_a_late_old_fraud_does_not_push_a_newer_one_off_the_map(spark, tmp_path,
         return [point["tx_id"] for point in published["geo_points"]]
 
     assert [shown_after(5, 6, 7), shown_after(1, 7), shown_after(8)] == [[7, 6], [7, 6], [8, 7]]
+
+
+def test_an_unseen_older_transaction_stops_the_job_or_is_set_aside(spark, tmp_path, deliver):
+    opened = [{"account_id": "A", "opening_balance": 100.0}]
+    accounts, output = write_file(tmp_path / "accounts", "bank_accounts", opened), f"{tmp_path}/out"
+
+    def state_after(*ids, **options):
+        folder = deliver(*BANK, [{"tx_id": n, "account_id": "A", "amount": 10.0} for n in ids])
+        balances = ledger.stream_balances(spark, folder, accounts, output, **options)
+        return rows_of(balances, "balance", "tx_count")
+
+    assert state_after(1, 3) == state_after(1) == [(80.0, 2)]
+    with pytest.raises(StreamingQueryException, match="transaction 2 came after 3"):
+        state_after(2, 4)
+    assert state_after(2, set_late_aside=True) == [(70.0, 3)]
+    assert rows_of(ledger.out_of_order_table(spark, output).read()) == [(2, "A", 3)]
+
+
+def test_an_output_without_its_checkpoint_is_refused(spark, tmp_path, deliver):
+    folder = deliver(*BANK, [{"tx_id": 1}])
+    bookings.stream_transactions(spark, folder, f"{tmp_path}/out")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=lambda *_: ["checkpoint"])
+    with pytest.raises(RuntimeError, match="is not the checkpoint"):
+        bookings.stream_transactions(spark, deliver(*BANK, [{"tx_id": 2}]), f"{tmp_path}/copy")
+
+
+def test_a_batch_reads_only_the_buckets_it_touches(
+    spark, configure, buckets_read, tmp_path, deliver
+):
+    configure(stored.IDS_PER_BUCKET_SETTING, 10)
+
+    def sessions_after(ids):
+        rows = [{"tx_id": n, "account_id": "A", "ts": SKIPPED_HOUR + timedelta(n)} for n in ids]
+        return bookings.stream_sessions(spark, deliver(*BANK, rows), f"{tmp_path}/out").count()
+
+    assert sessions_after(range(195)) == 195
+    buckets_read.clear()
+    assert sessions_after([3, 195]) == 196
+    # The last two scans are the returned table's snapshot and changes.
+    read = dict(buckets_read[:-2])
+    assert read["seen_payments"] == {0, 19} and len(read["sessions"]) == 1

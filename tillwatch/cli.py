@@ -31,7 +31,9 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     ingest.load_sales_uploads,
     ingest.load_bank_ledger,
     merges.refresh_daily_fraud,
+    merges.store_bank_transactions,
     merges.merge_fraud_labels,
+    merges.store_monthly_sales,
     merges.merge_sales_restatements,
     training.learn_risk_weights,
     training.train_bank_model,

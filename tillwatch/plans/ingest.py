@@ -14,7 +14,7 @@ from tillwatch.operators.validation import (
 )
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_parquet
-from tillwatch.sources.stored import AppendTable
+from tillwatch.sources.stored import AppendTable, by_id_range
 from tillwatch.sources.writers import write_table
 from tillwatch.workspace import cached
 
@@ -26,18 +26,22 @@ _CARD_VALUES = """
 """
 
 
+def card_export_tables(spark: SparkSession, path: str) -> list[AppendTable]:
+    """The transactions and the quarantine that :func:`load_card_exports` keeps under ``path``."""
+    by_file = by_id_range(spark, "file_id")
+    return [
+        AppendTable(spark, f"{path}/{name}", f"{_LINE_STATUS}, {values}", _LINE_KEY, by_file)
+        for name, values in (("transactions", _CARD_VALUES), ("quarantine", "line string"))
+    ]
+
+
 def load_card_exports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Add the lines of raw card CSV files to a typed table.
 
     The output folder gets transactions and quarantine (the other lines, with their text and
     status). A line that either already holds is not added again.
     """
-    accepted = AppendTable(
-        spark, f"{output_path}/transactions", f"{_LINE_STATUS}, {_CARD_VALUES}", _LINE_KEY
-    )
-    quarantine = AppendTable(
-        spark, f"{output_path}/quarantine", f"{_LINE_STATUS}, line string", _LINE_KEY
-    )
+    accepted, quarantine = card_export_tables(spark, output_path)
     lines = read_parquet(spark, input_path, schemas.CARD_EXPORT_LINES)
     ok = F.col("status") == OK
     with cached(parse_card_exports(lines)) as parsed:

@@ -1,28 +1,34 @@
 """Keep stored tables current as late transactions, verdicts and corrections come in.
 
-Each merge writes only the rows that change, as a new version of a
-:class:`tillwatch.sources.stored.KeyedTable`. Stored rows remember what last changed them, so
-neither the order in which changes arrive nor a repeated delivery affects the result.
+Each merge reads only the buckets that its input touches and writes only the rows that change, as a
+new version of a :class:`tillwatch.sources.stored.KeyedTable`. Stored rows remember what last
+changed them, so neither the order in which changes arrive nor a repeated delivery affects the
+result.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
 from tillwatch.functions.measures import COUNTS, summed_measures
+from tillwatch.functions.money import cents, dollars
 from tillwatch.operators.fraud import fraud_summary, with_fraud_rate
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.sales import FIGURES
-from tillwatch.operators.transactions import distinct_transactions
 from tillwatch.operators.verdicts import relabel
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_parquet
-from tillwatch.sources.stored import AppendTable, KeyedTable
+from tillwatch.sources.stored import AppendTable, KeyedTable, by_hash, by_id_range
 from tillwatch.workspace import materialize
 
-_DAILY_SUMS = (*COUNTS, "total_amount", "fraud_amount")
+_DAILY_AMOUNTS = ("total_amount", "fraud_amount")
+_DAILY_SUMS = (*COUNTS, *_DAILY_AMOUNTS)
+_LOAD_AND_DATE = ("load_month", "date")
+_BOOKING_SCHEMA = "tx_id bigint, load_month date, date date, amount double, is_fraud int"
+_TALLY_SCHEMA = """
+    load_month date, date date, tx_count bigint, fraud_count bigint, total_amount double,
+    fraud_amount double
+"""
 _DAILY_SCHEMA = """
     load_month date, date date, change string, tx_count bigint, fraud_count bigint,
     fraud_rate double, total_amount double, fraud_amount double
@@ -40,8 +46,14 @@ _RESTATED_SCHEMA = f"""
 
 
 def daily_fraud_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`refresh_daily_fraud` keeps at ``path``."""
-    return KeyedTable(spark, path, _DAILY_SCHEMA, ["date"])
+    """The current row of every date that :func:`refresh_daily_fraud` keeps under ``path``."""
+    return KeyedTable(spark, f"{path}/days", _DAILY_SCHEMA, ["date"])
+
+
+def labelled_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored copy of the bank transactions under ``path``."""
+    rule = by_id_range(spark, "tx_id")
+    return KeyedTable(spark, f"{path}/transactions", _LABELLED_SCHEMA, ["tx_id"], rule)
 
 
 def unmatched_verdicts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -49,38 +61,45 @@ def unmatched_verdicts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/unmatched_verdicts", schemas.FRAUD_VERDICTS, ["verdict_id"])
 
 
+def restated_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored copy of the monthly sales under ``path``, deleted months included."""
+    rule = by_hash(spark, "store_id")
+    return KeyedTable(spark, f"{path}/sales", _RESTATED_SCHEMA, _SALES_KEY, rule)
+
+
 def refresh_daily_fraud(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Apply each month of bookings, in order, to the stored daily fraud table.
 
-    A late booking reopens the date on which it was paid. A run starts from the latest month
-    already applied, which may have grown since. Returns the change log: each date's values after
-    every load that changed it.
+    The input may hold any bookings: only new ones, a month that has grown, or an earlier month
+    that comes late. Those whose id was applied before are skipped, and the others reopen the dates
+    on which they were paid. The output folder gets days and log, which is also returned: each
+    date's values after every month's load that has it.
     """
-    table = daily_fraud_table(spark, output_path)
-    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
-    if latest := table.history().agg(F.max("load_month")).first()[0]:
-        tx = tx.where(F.col("posted_at") >= latest)
-    tx = tx.withColumns(
-        {"load_month": F.trunc(F.to_date("posted_at"), "month"), "date": F.to_date("ts")}
-    )
-    bookings = distinct_transactions(tx, "load_month", "date", "amount", "is_fraud")
-    pending = materialize(fraud_summary(bookings, ["load_month", "date"], _DAILY_SUMS))
-    for (month,) in sorted(pending.select("load_month").distinct().collect()):
-        table.upsert(_changed_days(table.history(), pending, month), table.next_version())
-    return table.history()
-
-
-def merge_fraud_labels(
-    spark: SparkSession, input_path: str, verdicts_path: str, output_path: str
-) -> DataFrame:
-    """Merge case verdicts into a stored copy of the bank transactions.
-
-    Transactions that the copy lacks are added first. The output folder gets transactions (where
-    is_fraud is the latest decided verdict and booked_label the original) and unmatched_verdicts
-    (those on unknown transactions, which the next run tries again).
+    by_id = by_id_range(spark, "tx_id")
+    applied = AppendTable(spark, f"{output_path}/applied", _BOOKING_SCHEMA, ["tx_id"], by_id)
+    tallies = AppendTable(spark, f"{output_path}/tallies", _TALLY_SCHEMA, _LOAD_AND_DATE)
+    log = KeyedTable(spark, f"{output_path}/log", _DAILY_SCHEMA, _LOAD_AND_DATE)
+    days = daily_fraud_table(spark, output_path)
+
+    dates = {"load_month": F.trunc(F.to_date("posted_at"), "month"), "date": F.to_date("ts")}
+    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS).withColumns(dates)
+    applied.append_new(tx, applied.next_version())
+    # Each step catches up with the one before it, so a run also finishes what a stopped one left.
+    for version in range(tallies.next_version(), applied.next_version()):
+        tallies.append(fraud_summary(applied.added(version), _LOAD_AND_DATE, _DAILY_SUMS), version)
+    changed = materialize(_change_log(tallies.read()).select(log.schema.names).subtract(log.read()))
+    for (month,) in sorted(changed.select("load_month").distinct().collect()):
+        for table in (days, log):
+            table.upsert(changed.where(F.col("load_month") == month), table.next_version())
+    return log.read()
+
+
+def store_bank_transactions(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Add bank transactions, as booked, to the stored copy that verdicts are merged into.
+
+    Those that the copy already has keep their labels.
     """
-    table = KeyedTable(spark, f"{output_path}/transactions", _LABELLED_SCHEMA, ["tx_id"])
-    unmatched = unmatched_verdicts_table(spark, output_path)
+    table = labelled_table(spark, output_path)
     tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS).distinct()
     as_booked = named(
         booked_label="is_fraud",
@@ -89,7 +108,18 @@ def merge_fraud_labels(
         outcome=F.lit("untouched"),
     )
     table.insert_new(tx.select("*", *as_booked))
+    return table.read()
+
 
+def merge_fraud_labels(spark: SparkSession, verdicts_path: str, output_path: str) -> DataFrame:
+    """Merge case verdicts into the stored copy of the bank transactions.
+
+    The output folder has transactions (where is_fraud is the latest decided verdict and
+    booked_label the original) and unmatched_verdicts (those on unknown transactions, which the
+    next merge tries again).
+    """
+    table = labelled_table(spark, output_path)
+    unmatched = unmatched_verdicts_table(spark, output_path)
     verdicts = read_parquet(spark, verdicts_path, schemas.FRAUD_VERDICTS).union(unmatched.read())
     disputed = materialize(table.read(matching=materialize(verdicts.select("tx_id").distinct())))
     table.upsert(relabel(disputed, verdicts), table.next_version())
@@ -98,15 +128,12 @@ def merge_fraud_labels(
     return table.read()
 
 
-def merge_sales_restatements(
-    spark: SparkSession, input_path: str, restatements_path: str, output_path: str
-) -> DataFrame:
-    """Apply corrections, additions and deletions to a stored copy of the monthly sales.
+def store_monthly_sales(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Add monthly sales, as reported, to the stored copy that restatements are merged into.
 
-    Months that the copy lacks are added first, and the latest change to a month wins. The output
-    folder gets sales and unknown_changes (restatements that are neither upsert nor delete).
+    Months that the copy already has, restated or deleted ones too, stay as they are.
     """
-    table = KeyedTable(spark, f"{output_path}/sales", _RESTATED_SCHEMA, _SALES_KEY)
+    table = restated_table(spark, output_path)
     sales = read_parquet(spark, input_path, schemas.MONTHLY_SALES).distinct()
     as_reported = named(
         origin=F.lit("original"),
@@ -115,12 +142,27 @@ def merge_sales_restatements(
         deleted=F.lit(False),
     )
     table.insert_new(sales.select("*", *as_reported))
+    return _current_sales(table)
+
 
+def merge_sales_restatements(
+    spark: SparkSession, restatements_path: str, output_path: str
+) -> DataFrame:
+    """Apply corrections, additions and deletions to the stored copy of the monthly sales.
+
+    The latest change to a month wins. The output folder has sales and unknown_changes
+    (restatements that are neither upsert nor delete).
+    """
+    table = restated_table(spark, output_path)
     restatements = read_parquet(spark, restatements_path, schemas.SALES_RESTATEMENTS)
     change_type = F.coalesce("change_type", F.lit(""))
     known = change_type.rlike(r"(?i)\A(?:upsert|delete)\z")
     unknown = AppendTable(
-        spark, f"{output_path}/unknown_changes", schemas.SALES_RESTATEMENTS, ["restatement_id"]
+        spark,
+        f"{output_path}/unknown_changes",
+        schemas.SALES_RESTATEMENTS,
+        ["restatement_id"],
+        by_id_range(spark, "restatement_id"),
     )
     unknown.append_new(restatements.where(~known), unknown.next_version())
 
@@ -136,20 +178,21 @@ def merge_sales_restatements(
         .withColumn("deleted", F.lower(change_type) == "delete")
     )
     table.upsert(changes, table.next_version())
+    return _current_sales(table)
+
+
+def _current_sales(table: KeyedTable) -> DataFrame:
     current = table.read().where("NOT deleted")
     return current.select(*_SALES_KEY, *FIGURES, "origin", "restatement_id")
 
 
-def _changed_days(log: DataFrame, pending: DataFrame, month: date) -> DataFrame:
-    """The dates that one month's load changes: their values before that month, plus the load."""
-    load_month = F.col("load_month")
-    before = first_per_group(log.where(load_month < month), ["date"], [load_month.desc()])
-    change = F.when(F.count("*") > 1, "update").otherwise("insert")
-    days = (
-        pending.where(load_month == month)
-        .union(before.select(pending.columns))
-        .groupBy("date")
-        .agg(*named(load_month=F.max(load_month), change=change), *summed_measures(*_DAILY_SUMS))
-        .where(load_month == month)
-    )
-    return with_fraud_rate(days).select(log.columns).subtract(log)
+def _change_log(tallies: DataFrame) -> DataFrame:
+    """Each date's totals after every load that has it; a date has at most one row per month."""
+    so_far = Window.partitionBy("date").orderBy("load_month")
+    running = {
+        "change": F.when(F.row_number().over(so_far) > 1, "update").otherwise("insert"),
+        **{name: F.sum(name).over(so_far) for name in COUNTS},
+        **{name: dollars(F.sum(cents(name)).over(so_far)) for name in _DAILY_AMOUNTS},
+    }
+    loads = tallies.groupBy(*_LOAD_AND_DATE).agg(*summed_measures(*_DAILY_SUMS))
+    return with_fraud_rate(loads.withColumns(running))

@@ -213,8 +213,10 @@ GROUP BY load_month, date
 
 def fraud_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored bank transaction's label once the case verdicts are merged in."""
-    inputs = paths(data_dir, "bank_transactions", "fraud_verdicts")
-    merged = merges.merge_fraud_labels(spark, *inputs, work_folder(spark, "fraud-labels"))
+    ledger, verdicts = paths(data_dir, "bank_transactions", "fraud_verdicts")
+    folder = work_folder(spark, "fraud-labels")
+    merges.store_bank_transactions(spark, ledger, folder)
+    merged = merges.merge_fraud_labels(spark, verdicts, folder)
     return merged.select("tx_id", "booked_label", "is_fraud", "verdict_id", "decided_at", "outcome")
 
 
@@ -229,8 +231,10 @@ FROM {sql.LEDGER} tx LEFT JOIN {sql.LATEST_VERDICTS} winner USING (tx_id)
 
 def sales_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly sales once all restatements are applied."""
-    inputs = paths(data_dir, "monthly_sales", "sales_restatements")
-    return merges.merge_sales_restatements(spark, *inputs, work_folder(spark, "restated-sales"))
+    sales, restatements = paths(data_dir, "monthly_sales", "sales_restatements")
+    folder = work_folder(spark, "restated-sales")
+    merges.store_monthly_sales(spark, sales, folder)
+    return merges.merge_sales_restatements(spark, restatements, folder)
 
 
 SALES_RESTATEMENT_MERGE_SQL = """

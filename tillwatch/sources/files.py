@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,28 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write one small UTF-8 file, creating its folders and replacing its content."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def create_at_once(spark: SparkSession, location: str, text: str) -> None:
+    """Create a new small file so that readers find either all of it or nothing."""
+    write_text(spark, f"{location}.unfinished", text)
+    file_system, path = _locate(spark, location)
+    if not file_system.rename(path.suffix(".unfinished"), path):
+        raise OSError(f"could not create {location}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,145 +1,213 @@
 """Parquet tables that incremental and streaming jobs add to, one numbered version at a time.
 
-Each write goes to a folder of its own and counts once Spark has left its ``_SUCCESS`` marker
-there. Three guarantees follow:
+Each write goes to a folder of its own, split into *buckets* by a rule on the key. It counts once a
+small index file lists, for every bucket, the folders that hold its rows. So:
 
 * a job that stops midway leaves the table as it was;
 * writing a finished version again does nothing, so a replayed load or batch counts once;
-* ``before=version`` shows what a replayed step saw the first time.
+* ``before=version`` shows what a replayed step saw the first time;
+* a step reads only the buckets that its rows fall into, however long the history is;
+* a bucket is compacted on its own, after ``compact_after`` writes have touched it.
 
-A table has one writer at a time. Superseded folders are left in place.
+A table has one writer at a time, and keeps the rule of its first write. Superseded folders are left
+in place.
 """
 
-import re
-from collections.abc import Sequence
+import json
+import posixpath
+from abc import ABC, abstractmethod
+from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillwatch.sources import files
 from tillwatch.sources.readers import empty_table
 
+HASH_BUCKETS_SETTING = "spark.tillwatch.hashBuckets"
+IDS_PER_BUCKET_SETTING = "spark.tillwatch.idsPerBucket"
+ONE_BUCKET = "0"
+
+# Ranges of ids wrap around after this many buckets, which bounds the index even for random ids.
+_RANGE_BUCKETS = 4096
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
-_MARKER = re.compile(rf"/({_CHANGES}|{_SNAPSHOT})-(\d+)/_SUCCESS$")
+_BUCKET = "_bucket"
+
+# The folders that hold each bucket's rows, oldest first.
+_Folders = dict[int, list[str]]
+
+
+def by_id_range(spark: SparkSession, column: str) -> str:
+    """The rule for an id that grows with time: a batch falls into the latest bucket or two."""
+    width = int(spark.conf.get(IDS_PER_BUCKET_SETTING, str(1 << 22)))
+    return f"pmod({column} div {width}, {_RANGE_BUCKETS})"
+
 
+def by_hash(spark: SparkSession, column: str) -> str:
+    """The rule for a key without a useful order."""
+    return f"pmod(xxhash64({column}), {int(spark.conf.get(HASH_BUCKETS_SETTING, '16'))})"
 
-class _VersionedFolder:
-    """The numbered folders under one path, shared by both kinds of table."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, key: Sequence[str]):
+class _VersionedFolder(ABC):
+    """The versions and buckets under one path. ``rule`` is SQL that numbers a key's bucket."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        key: Sequence[str],
+        rule: str = ONE_BUCKET,
+        compact_after: int = 24,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(ddl)
         self.key = list(key)
+        self.compact_after = compact_after
+        index = self._index()
+        if not index and files.glob(spark, f"{path}/*/part-*"):
+            raise ValueError(f"{path} holds a table without buckets; rebuild it in a new folder")
+        self.rule = index.get("rule", rule)
+
+    @property
+    def bucket(self) -> Column:
+        """A row's bucket."""
+        return F.coalesce(F.expr(self.rule).cast("long"), F.lit(0))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that ``rows`` fall into."""
+        return {bucket for (bucket,) in rows.select(self.bucket).distinct().collect()}
 
     def versions(self) -> list[int]:
         """The numbers of the finished writes, ascending."""
-        finished = self._finished()
-        return sorted({*finished[_CHANGES], *finished[_SNAPSHOT]})
+        indexes = files.glob(self.spark, f"{self.path}/index/*.json")
+        return [int(posixpath.basename(path).removesuffix(".json")) for path in indexes]
+
+    def has_version(self, version: int) -> bool:
+        """Whether this write has finished."""
+        return files.is_file(self.spark, self._index_path(version))
 
     def next_version(self) -> int:
         """The number for a write that follows all finished ones."""
         return max(self.versions(), default=-1) + 1
 
-    def _finished(self, before: int | None = None) -> dict[str, list[int]]:
-        finished = {_CHANGES: [], _SNAPSHOT: []}
-        for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS"):
-            found = _MARKER.search(marker)
-            if found and (before is None or int(found[2]) < before):
-                finished[found[1]].append(int(found[2]))
-        return finished
+    @abstractmethod
+    def _current(self, folders: _Folders) -> DataFrame:
+        """The table's rows in these buckets."""
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:010d}"
+    def _index_path(self, version: int) -> str:
+        return f"{self.path}/index/{version:010d}.json"
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = self._folder(kind, version)
-        if not files.is_file(self.spark, f"{folder}/_SUCCESS"):
-            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            marked.mode("overwrite").parquet(folder)
+    def _index(self, before: int | None = None) -> dict:
+        # A stream's previous batch is found without listing the history.
+        if before and self.has_version(before - 1):
+            earlier = [before - 1]
+        else:
+            earlier = [number for number in self.versions() if before is None or number < before]
+        if not earlier:
+            return {}
+        return json.loads(files.read_text(self.spark, self._index_path(earlier[-1])))
 
-    def _scan(
-        self, kind: str, versions: Sequence[int], extra: Sequence[StructField] = ()
-    ) -> DataFrame:
-        schema = StructType([*self.schema, *extra])
-        if not versions:
+    def _folders(self, before: int | None = None) -> _Folders:
+        listed = self._index(before).get("folders", {})
+        return {int(bucket): names for bucket, names in listed.items()}
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        if self.has_version(version):
+            return
+        folders = self._folders(before=version) if kind == _CHANGES else {}
+        for bucket, names in self._write_folder(rows, kind, version).items():
+            folders[bucket] = folders.get(bucket, []) + names
+        crowded = {
+            bucket: folders.pop(bucket)
+            for bucket, names in list(folders.items())
+            if sum(name.startswith(_CHANGES) for name in names) >= self.compact_after
+        }
+        if crowded:
+            folders |= self._write_folder(self._current(crowded), _SNAPSHOT, version)
+        index = json.dumps({"rule": self.rule, "folders": folders})
+        files.create_at_once(self.spark, self._index_path(version), index)
+
+    def _write_folder(self, rows: DataFrame, kind: str, version: int) -> _Folders:
+        name = _folder_name(kind, version)
+        dealt = rows.withColumn(_BUCKET, self.bucket)
+        if self.rule != ONE_BUCKET:
+            dealt = dealt.hint("rebalance", _BUCKET)
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(_BUCKET).parquet(f"{self.path}/{name}")
+        written = files.glob(self.spark, f"{self.path}/{name}/{_BUCKET}=*")
+        return {int(path.rpartition("=")[2]): [name] for path in written}
+
+    def _scan(self, folders: _Folders, schema: StructType, kind: str = "") -> DataFrame:
+        paths = [
+            f"{self.path}/{name}/{_BUCKET}={bucket}"
+            for bucket, names in folders.items()
+            for name in names
+            if name.startswith(kind)
+        ]
+        if not paths:
             return empty_table(self.spark, schema)
-        folders = [self._folder(kind, version) for version in versions]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class AppendTable(_VersionedFolder):
-    """A table that takes each key once and never changes a stored row.
-
-    Keys are not null, and the first key column is a number.
-    """
+    """A table that takes each key once and never changes a stored row. Keys are not null."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """All stored rows."""
-        return self._scan(_CHANGES, self._finished(before)[_CHANGES])
+        return self._current(self._folders(before))
 
-    def spanning(
-        self, rows: DataFrame, column: str, before: int | None = None, margin: int = 0
-    ) -> DataFrame:
-        """The stored rows whose ``column`` lies within ``margin`` of its range in ``rows``.
+    def near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows of the buckets that ``rows`` fall into."""
+        folders = self._folders(before)
+        return self._current(folders and _only(folders, self.buckets_of(rows)))
 
-        For a number that grows with time, Parquet statistics let this skip most of a long
-        history. Spark does not use the statistics of zone-less timestamps.
-        """
-        versions = self._finished(before)[_CHANGES]
-        stored = self._scan(_CHANGES, versions)
-        if not versions:
-            return stored
-        lowest, highest = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
-        return stored.where(F.col(column).between(lowest, highest))
+    def added(self, version: int) -> DataFrame:
+        """The rows that one finished write brought."""
+        folder = f"{self.path}/{_folder_name(_CHANGES, version)}"
+        return self.spark.read.schema(self.schema).parquet(folder).drop(_BUCKET)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store rows that are known to be new, and return the version's rows."""
         self._write(rows.select(self.schema.names).to(self.schema), _CHANGES, version)
-        return self._scan(_CHANGES, [version])
+        return self.added(version)
 
     def unseen(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The ``rows`` whose key is not stored."""
-        return rows.join(self.spanning(rows, self.key[0], before), self.key, "left_anti")
+        return rows.join(self.near(rows, before), self.key, "left_anti")
 
     def append_new(self, rows: DataFrame, version: int) -> DataFrame:
         """Store one copy of each row whose key no earlier version has, and return those rows."""
         unseen = self.unseen(rows.select(self.schema.names).distinct(), before=version)
         return self.append(unseen, version)
 
+    def _current(self, folders: _Folders) -> DataFrame:
+        return self._scan(folders, self.schema)
+
 
 class KeyedTable(_VersionedFolder):
     """A table with one current row per key; keys may be null.
 
     An upsert writes only the rows that change, and readers lay the changes over the latest
-    snapshot. A new snapshot is written after every ``compact_after`` upserts.
+    snapshot of their bucket.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, ddl: str, key: Sequence[str], compact_after: int = 24
-    ):
-        super().__init__(spark, path, ddl, key)
-        self.compact_after = compact_after
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that agree with a row of key columns in ``matching``."""
-        snapshot_versions, change_versions = self._live_versions(before)
-        snapshot = self._scan(_SNAPSHOT, snapshot_versions)
-        changes = self._changes(change_versions)
-        if matching is not None:
-            snapshot = _filter_by_keys(snapshot, matching, "left_semi")
-            changes = _filter_by_keys(changes, matching, "left_semi")
-        untouched = _filter_by_keys(snapshot, changes.select(self.key), "left_anti")
-        if len(change_versions) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where("_version = _newest")
-        return untouched.unionByName(changes.where("NOT _removed").select(self.schema.names))
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        buckets: Container[int] | None = None,
+    ) -> DataFrame:
+        """The current rows; only those that agree with a row of key columns in ``matching``.
 
-    def history(self) -> DataFrame:
-        """Every row that was ever upserted."""
-        changes = self._changes(self._finished()[_CHANGES])
-        return changes.where("NOT _removed").select(self.schema.names)
+        Only the given ``buckets`` are read, by default those that ``matching`` falls into.
+        """
+        folders = self._folders(before)
+        if folders and buckets is None and matching is not None:
+            buckets = self.buckets_of(matching)
+        return self._current(folders if buckets is None else _only(folders, buckets), matching)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
@@ -152,26 +220,37 @@ class KeyedTable(_VersionedFolder):
             F.lit(version).alias("_version"),
             (F.col(removed) if removed else F.lit(False)).alias("_removed"),
         )
-        self._write(changes.to(self._changes([]).schema), _CHANGES, version)
-        if len(self._live_versions(before=version + 1)[1]) >= self.compact_after:
-            self.replace(self.read(before=version + 1), version)
+        self._write(changes.to(self._change_schema()), _CHANGES, version)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key is not in the table."""
         if version := self.next_version():
-            self.upsert(_filter_by_keys(rows, self.read().select(self.key), "left_anti"), version)
+            stored = self.read(buckets=self.buckets_of(rows)).select(self.key)
+            self.upsert(_filter_by_keys(rows, stored, "left_anti"), version)
         else:
             self.replace(rows, version)
 
-    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes made since."""
-        finished = self._finished(before)
-        latest = finished[_SNAPSHOT][-1:]
-        return latest, [number for number in finished[_CHANGES] if not latest or number > latest[0]]
+    def _current(self, folders: _Folders, matching: DataFrame | None = None) -> DataFrame:
+        snapshot = self._scan(folders, self.schema, _SNAPSHOT)
+        changes = self._scan(folders, self._change_schema(), _CHANGES)
+        if matching is not None:
+            snapshot = _filter_by_keys(snapshot, matching, "left_semi")
+            changes = _filter_by_keys(changes, matching, "left_semi")
+        untouched = _filter_by_keys(snapshot, changes.select(self.key), "left_anti")
+        newest = F.max("_version").over(Window.partitionBy(*self.key))
+        changed = changes.withColumn("_newest", newest).where("_version = _newest AND NOT _removed")
+        return untouched.unionByName(changed.select(self.schema.names))
+
+    def _change_schema(self) -> StructType:
+        return StructType([*self.schema]).add("_version", "long").add("_removed", "boolean")
+
+
+def _folder_name(kind: str, version: int) -> str:
+    return f"{kind}-{version:010d}"
+
 
-    def _changes(self, versions: Sequence[int]) -> DataFrame:
-        bookkeeping = StructType().add("_version", "long").add("_removed", "boolean")
-        return self._scan(_CHANGES, versions, bookkeeping.fields)
+def _only(folders: _Folders, buckets: Container[int]) -> _Folders:
+    return {bucket: names for bucket, names in folders.items() if bucket in buckets}
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams of bank transactions that may arrive in any order, and any number of times."""
 
+import sys
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,9 +16,10 @@ from tillwatch.operators.transactions import fraud_transactions
 from tillwatch.operators.verdicts import verdict_matches
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_parquet
-from tillwatch.sources.stored import AppendTable, KeyedTable
+from tillwatch.sources.stored import AppendTable, KeyedTable, by_hash, by_id_range
 from tillwatch.sources.writers import write_json
 from tillwatch.streaming.runner import Pace, read_arrivals, run_batches
+from tillwatch.workspace import materialize
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -30,6 +32,7 @@ _BOOKING = """
 _LOSSES = "account_id string, tx_count bigint, fraud_count bigint, fraud_amount double"
 _ACCOUNT = f"segment string, {_LOSSES}"
 _BOARD_ENTRY = f"segment string, position int, {_LOSSES}"
+_LEADER = f"bucket bigint, {_BOARD_ENTRY}"
 _POINT = """
     position int, tx_id bigint, ts timestamp_ntz, amount double, lat double, lon double,
     account_id string, channel string
@@ -38,6 +41,7 @@ _SESSION = """
     account_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, tx_count bigint,
     fraud_count bigint, small_count bigint, total_amount double, max_amount double
 """
+_BY_CLOSING_WEEK = "floor(unix_date(date(last_ts)) / 7)"
 _MATCH = """
     verdict_id bigint, tx_id bigint, account_id string, ts timestamp_ntz, amount double,
     decided_at timestamp_ntz, booked_label int, verdict_label int, overturned boolean
@@ -48,7 +52,7 @@ def stream_transactions(
     spark: SparkSession, input_path: str, output_path: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each bank transaction to a stored table once, marking early and late bookings."""
-    stored = AppendTable(spark, f"{output_path}/transactions", _BOOKING, ["tx_id"])
+    stored = _by_transaction(spark, f"{output_path}/transactions", _BOOKING)
     ts, posted_at = F.col("ts"), F.col("posted_at")
     timing = (
         F.when(ts.isNull(), "undated")
@@ -73,22 +77,30 @@ def stream_top_accounts(
 ) -> DataFrame:
     """Keep a board of the accounts with the most fraud money in each customer segment."""
     seen = _seen_payments(spark, output_path)
-    totals = KeyedTable(spark, f"{output_path}/totals", _ACCOUNT, ["account_id"])
+    by_account = by_hash(spark, "account_id")
+    totals = KeyedTable(spark, f"{output_path}/totals", _ACCOUNT, ["account_id"], by_account)
+    leaders = KeyedTable(spark, f"{output_path}/leaders", _LEADER, ["account_id"])
     board = KeyedTable(spark, f"{output_path}/board", _BOARD_ENTRY, ["segment", "position"])
-    owners = account_owners(
-        read_parquet(spark, accounts_path, schemas.BANK_ACCOUNTS),
-        read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS),
-    ).select("account_id", "segment")
+    accounts = read_parquet(spark, accounts_path, schemas.BANK_ACCOUNTS)
+    customers = read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS)
+    owners = materialize(account_owners(accounts, customers).select("account_id", "segment"))
+    by_loss = fraud.by_loss("account_id")
 
     def update_board(batch: DataFrame, batch_id: int) -> None:
-        added = fraud.account_fraud(seen.append_new(batch, batch_id))
-        earlier = totals.read(before=batch_id, matching=added.select("account_id"))
+        payments = seen.append_new(batch, batch_id)
+        added, touched = fraud.account_fraud(payments), totals.buckets_of(payments)
+        earlier = totals.read(batch_id, matching=added.select("account_id"), buckets=touched)
         both = added.unionByName(earlier.drop("segment"))
         summed = both.groupBy("account_id").agg(*summed_measures(*fraud.LOSS_MEASURES))
         totals.upsert(summed.join(owners, "account_id", "left"), batch_id)
-        # A refund can push an account off the board, so any account may be the one to move up.
-        leaders = top_per_group(totals.read(), ["segment"], fraud.by_loss("account_id"), top)
-        board.replace(leaders, batch_id)
+        # A refund can push an account off the board, and any other may be the one to move up. So
+        # every bucket keeps its own leaders, which change only when the bucket does.
+        changed = totals.read(batch_id + 1, buckets=touched).withColumn("bucket", totals.bucket)
+        unchanged = leaders.read(batch_id).where(~F.col("bucket").isin(touched))
+        ranked = top_per_group(changed, ["bucket", "segment"], by_loss, top)
+        leaders.replace(ranked.unionByName(unchanged), batch_id)
+        candidates = leaders.read(batch_id + 1)
+        board.replace(top_per_group(candidates, ["segment"], by_loss, top), batch_id)
 
     run_batches(_read_payments(spark, input_path, seen, pace), update_board, output_path, pace)
     return board.read()
@@ -113,7 +125,7 @@ def stream_fraud_points(
         position = F.row_number().over(Window.orderBy(fraud.newest_first()))
         shown.replace(latest.withColumn("position", position), batch_id)
         listed = F.sort_array(F.collect_list(F.struct(*shown.schema.names))).alias("geo_points")
-        write_json(shown.read().agg(listed), f"{output_path}/points.json")
+        write_json(shown.read(batch_id + 1).agg(listed), f"{output_path}/points.json")
 
     bookings = read_arrivals(spark, input_path, schemas.BANK_TRANSACTIONS, pace)
     located = fraud_transactions(bookings).where(all_present("ts", "lat", "lon"))
@@ -126,15 +138,18 @@ def stream_sessions(
 ) -> DataFrame:
     """Keep a table of each account's bursts of activity; a late payment can join two of them."""
     seen = _seen_payments(spark, output_path)
-    sessions = KeyedTable(spark, f"{output_path}/sessions", _SESSION, ["account_id", "first_ts"])
+    key = ["account_id", "last_ts"]
+    sessions = KeyedTable(spark, f"{output_path}/sessions", _SESSION, key, _BY_CLOSING_WEEK)
 
     def update_sessions(batch: DataFrame, batch_id: int) -> None:
         added = seen.append_new(batch, batch_id)
-        within_reach = F.col("last_ts") >= added.agg(F.min("ts") - SESSION_GAP).scalar()
-        reopened = sessions.read(before=batch_id, matching=added.select("account_id").distinct())
-        reopened = reopened.where(within_reach)
+        # A session that ended before this cannot be extended, so earlier weeks are not read.
+        earliest = added.agg((F.min("ts") - SESSION_GAP).alias("last_ts")).dropna()
+        weeks = range(min(sessions.buckets_of(earliest), default=sys.maxsize), sys.maxsize)
+        reopened = sessions.read(batch_id, added.select("account_id").distinct(), weeks)
+        reopened = reopened.where(F.col("last_ts") >= earliest.scalar())
         merged = merge_sessions(session_pieces(added).unionByName(reopened))
-        # A stored session that no merged one starts with has been absorbed by an earlier one.
+        # A stored session that no merged one ends with has been absorbed by a later one.
         changes = merged.join(reopened.select(sessions.key), sessions.key, "full")
         sessions.upsert(changes.withColumn("absorbed", F.isnull("tx_count")), batch_id, "absorbed")
 
@@ -147,15 +162,15 @@ def stream_verdict_matches(
 ) -> DataFrame:
     """Match arriving case verdicts with arriving bank transactions, whichever comes first."""
     payments = _seen_payments(spark, output_path)
-    verdicts = AppendTable(spark, f"{output_path}/seen_verdicts", _VERDICT, ["verdict_id"])
-    matches = AppendTable(spark, f"{output_path}/matches", _MATCH, ["verdict_id"])
+    verdicts = _by_transaction(spark, f"{output_path}/seen_verdicts", _VERDICT, "verdict_id")
+    matches = _by_transaction(spark, f"{output_path}/matches", _MATCH, "verdict_id")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_payments = payments.append_new(batch.where(F.isnull("verdict_id")), batch_id)
         new_verdicts = verdicts.append_new(batch.where(F.isnotnull("verdict_id")), batch_id)
         # Each pair is found in exactly one batch: the one that brings the later of its two sides.
-        paid = payments.spanning(new_verdicts, "tx_id", before=batch_id + 1)
-        waiting = verdicts.spanning(new_payments, "tx_id", before=batch_id)
+        paid = payments.near(new_verdicts, before=batch_id + 1)
+        waiting = verdicts.near(new_payments, before=batch_id)
         found = verdict_matches(paid, new_verdicts).union(verdict_matches(new_payments, waiting))
         matches.append(found, batch_id)
 
@@ -169,7 +184,11 @@ def stream_verdict_matches(
 
 def _seen_payments(spark: SparkSession, output_path: str) -> AppendTable:
     """Every transaction that a job has taken in, by which it recognizes redeliveries."""
-    return AppendTable(spark, f"{output_path}/seen_payments", _PAYMENT, ["tx_id"])
+    return _by_transaction(spark, f"{output_path}/seen_payments", _PAYMENT)
+
+
+def _by_transaction(spark: SparkSession, path: str, ddl: str, *further_key: str) -> AppendTable:
+    return AppendTable(spark, path, ddl, ["tx_id", *further_key], by_id_range(spark, "tx_id"))
 
 
 def _read_payments(spark: SparkSession, path: str, seen: AppendTable, pace: Pace) -> DataFrame:

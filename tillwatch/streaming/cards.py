@@ -27,6 +27,8 @@ _TALLY = """
     quarter bigint, merchant string, batch_id bigint, tx_count bigint, fraud_count bigint,
     fraud_amount double
 """
+_BY_TALLY_DAY = f"quarter div {24 * QUARTERS_PER_HOUR}"
+_BY_ALERT_WEEK = "unix_date(date(window_start)) div 7"
 _ALERT = """
     merchant string, window_start timestamp_ntz, window_end timestamp_ntz, tx_count bigint,
     fraud_count bigint, fraud_amount double
@@ -40,7 +42,7 @@ def stream_daily_fraud(
     days = KeyedTable(spark, f"{output_path}/days", _DAY, ["date", "channel"])
 
     def store_days(changed: DataFrame, batch_id: int) -> None:
-        if batch_id in days.versions():
+        if days.has_version(batch_id):
             # The rows are already stored, but Spark saves its state only as they are computed.
             changed.write.format("noop").mode("append").save()
         days.upsert(changed, batch_id)
@@ -66,15 +68,18 @@ def stream_merchant_alerts(
     No hour ever closes, so a windowed streaming aggregate would keep up to four rows of state per
     payment for good. Tallies per quarter of an hour are appended to a table instead.
     """
-    tallied_by = ["quarter", "merchant", "batch_id"]
-    tallies = AppendTable(spark, f"{output_path}/tallies", _TALLY, tallied_by)
-    alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERT, ["merchant", "window_start"])
+    tallied_by, hour = ["quarter", "merchant", "batch_id"], ["merchant", "window_start"]
+    tallies = AppendTable(spark, f"{output_path}/tallies", _TALLY, tallied_by, _BY_TALLY_DAY)
+    alerts = KeyedTable(spark, f"{output_path}/alerts", _ALERT, hour, _BY_ALERT_WEEK)
 
     def update_alerts(batch: DataFrame, batch_id: int) -> None:
         slot = named(quarter=slot_number("ts", QUARTER), batch_id=F.lit(batch_id))
         counted = fraud_summary(batch.select("*", *slot), tallied_by, LOSS_MEASURES)
         added = tallies.append(counted, batch_id)
-        nearby = tallies.spanning(added, "quarter", margin=QUARTERS_PER_HOUR - 1)
+        # The hours that a quarter belongs to may begin the day before or end the day after.
+        reach = [F.col("quarter") + side * (QUARTERS_PER_HOUR - 1) for side in (-1, 1)]
+        ends = added.select(F.explode(F.array(*reach)).alias("quarter"))
+        nearby = tallies.near(ends, before=batch_id + 1)
         # Fraud counts only rise, so an hour below the minimum has never alerted.
         changed = _hours_with_frauds(nearby, min_frauds).where(F.col("batch_id") == batch_id)
         diluted = F.col("fraud_count") * fraud_one_in < F.col("tx_count")

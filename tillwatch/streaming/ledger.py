@@ -1,20 +1,26 @@
 """Streams of bank transactions that arrive in ledger order, by ascending ``tx_id``.
 
-Order within a batch does not matter. Each job keeps one row per account, which includes the last
-id applied; a row at or below that id is a redelivery. The state is a stored table rather than a
-per-key state function, so that a batch of the busiest account can still be split across tasks.
+Order within a batch does not matter, and a redelivery is recognized by its id whenever it comes. A
+new transaction that is older than one already applied to its account cannot be put in its place. It
+stops the job, or with ``set_late_aside`` goes to the table ``out_of_order`` in the output folder.
+
+Each job keeps one row per account. That state is a stored table rather than a per-key state
+function, so that a batch of the busiest account can still be split across tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag, named
 from tillwatch.functions.money import sum_money
 from tillwatch.operators.balances import running_balance
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.risk import LEDGER_ORDER, RiskRules, flag_device_change, score_transactions
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_parquet
-from tillwatch.sources.stored import AppendTable, KeyedTable
+from tillwatch.sources.stored import AppendTable, KeyedTable, by_hash, by_id_range
 from tillwatch.streaming.runner import Pace, read_arrivals, run_batches
 from tillwatch.workspace import materialize
 
@@ -31,14 +37,20 @@ _NOT_SCORED = ("mcc", "merchant_id", "currency", "ip_country", "is_fraud", "post
 
 
 def stream_balances(
-    spark: SparkSession, input_path: str, accounts_path: str, output_path: str, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    accounts_path: str,
+    output_path: str,
+    set_late_aside: bool = False,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep every account's current balance, with how often and how far it hit zero."""
-    balances = KeyedTable(spark, f"{output_path}/balances", _BALANCE, ["account_id"])
+    balances = _by_account(spark, f"{output_path}/balances", _BALANCE)
     accounts = read_parquet(spark, accounts_path, schemas.BANK_ACCOUNTS)
+    resume = _resumer(balances, output_path, set_late_aside)
 
     def update_balances(batch: DataFrame, batch_id: int) -> None:
-        state, debits = _resume(balances, batch, batch_id)
+        state, debits = resume(batch, batch_id)
         openings = accounts.join(state, "account_id", "left").withColumn(
             "opening_balance", F.coalesce("balance", "opening_balance")
         )
@@ -68,15 +80,17 @@ def stream_risk_alerts(
     output_path: str,
     min_score: float = 0.5,
     rules: RiskRules = RiskRules(),
+    set_late_aside: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Score bank transactions as they are booked, and append the risky ones to a table."""
-    devices = KeyedTable(spark, f"{output_path}/last_devices", _LAST_DEVICE, ["account_id"])
-    alerts = AppendTable(spark, f"{output_path}/alerts", _ALERT, ["tx_id"])
+    devices = _by_account(spark, f"{output_path}/last_devices", _LAST_DEVICE)
+    alerts = _by_transaction(spark, f"{output_path}/alerts", _ALERT)
     customers = read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS)
+    resume = _resumer(devices, output_path, set_late_aside)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        state, payments = _resume(devices, batch, batch_id)
+        state, payments = resume(batch, batch_id)
         # The remembered device goes in front of the batch, as a payment that is not scored.
         remembered = state.withColumn("tx_id", F.col("last_tx_id"))
         continued = payments.unionByName(remembered, allowMissingColumns=True)
@@ -91,11 +105,42 @@ def stream_risk_alerts(
     return alerts.read()
 
 
-def _resume(table: KeyedTable, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """The stored state of the batch's accounts, and the batch's rows that come after it."""
-    state = table.read(before=batch_id, matching=batch.select("account_id").distinct())
-    if batch_id > 0:
-        state = materialize(state)
-    applied = F.col("last_tx_id")
-    joined = batch.join(state.select("account_id", applied), "account_id", "left")
-    return state, joined.where(applied.isNull() | (F.col("tx_id") > applied)).drop("last_tx_id")
+def out_of_order_table(spark: SparkSession, output_path: str) -> AppendTable:
+    """The transactions that a job has set aside, with the later one that their account had."""
+    ddl = "tx_id bigint, account_id string, last_tx_id bigint"
+    return _by_transaction(spark, f"{output_path}/out_of_order", ddl)
+
+
+def _by_account(spark: SparkSession, path: str, ddl: str) -> KeyedTable:
+    return KeyedTable(spark, path, ddl, ["account_id"], by_hash(spark, "account_id"))
+
+
+def _by_transaction(spark: SparkSession, path: str, ddl: str) -> AppendTable:
+    return AppendTable(spark, path, ddl, ["tx_id"], by_id_range(spark, "tx_id"))
+
+
+def _resumer(
+    table: KeyedTable, output_path: str, set_late_aside: bool
+) -> Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]:
+    """A function from a batch to the stored state of its accounts and its rows that follow it."""
+    seen = _by_transaction(table.spark, f"{output_path}/seen_ids", "tx_id bigint")
+    out_of_order = out_of_order_table(table.spark, output_path)
+
+    def resume(batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        seen.append_new(batch, batch_id)
+        if batch_id == 0:
+            return table.read(before=0), batch
+        new = materialize(seen.unseen(batch, before=batch_id))
+        state = materialize(table.read(batch_id, matching=new.select("account_id").distinct()))
+        joined = lookup(new, state.select("account_id", "last_tx_id"), "account_id")
+        in_order = F.isnull("last_tx_id") | (F.col("tx_id") > F.col("last_tx_id"))
+        if late := joined.where(~in_order).first():
+            if not set_late_aside:
+                raise ValueError(
+                    f"transaction {late.tx_id} came after {late.last_tx_id} of the same account; "
+                    "deliver files in ledger order, or resume with set_late_aside"
+                )
+            out_of_order.append_new(joined.where(~in_order), batch_id)
+        return state, joined.where(in_order).drop("last_tx_id")
+
+    return resume

@@ -37,12 +37,33 @@ def read_arrivals(spark: SparkSession, path: str, ddl: str, pace: Pace) -> DataF
 
 
 def run_batches(stream: DataFrame, handle: BatchHandler, output_path: str, pace: Pace) -> None:
-    """Feed ``handle`` until the stream ends, keeping the progress beside the job's output."""
+    """Feed ``handle`` until the stream ends, keeping the progress beside the job's output.
+
+    The output's tables take a batch number that they already have for a replay. A stream with
+    another checkpoint would count from 0 again and lose its rows, so the output remembers the
+    stream that wrote it and refuses any other.
+    """
+    spark, checkpoint = stream.sparkSession, f"{output_path}/checkpoint"
+    identity, remembered = f"{checkpoint}/metadata", f"{output_path}/stream.json"
+    if files.is_file(spark, remembered) and not (
+        files.is_file(spark, identity)
+        and files.read_text(spark, identity) == files.read_text(spark, remembered)
+    ):
+        raise RuntimeError(
+            f"{checkpoint} is not the checkpoint with which this output was written; "
+            "restore it, or start again in a new output folder"
+        )
+
+    def remember_and_handle(batch: DataFrame, batch_id: int) -> None:
+        if not files.is_file(spark, remembered):
+            files.create_at_once(spark, remembered, files.read_text(spark, identity))
+        handle(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(remember_and_handle)
         .outputMode("update")
-        .option("checkpointLocation", f"{output_path}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

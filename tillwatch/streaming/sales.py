@@ -1,16 +1,23 @@
 """Live statistics of the stores' monthly figures, which may arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.operators.sales import BY_STORE, sales_statistics, usable_sales
+from tillwatch.functions.columns import named
+from tillwatch.functions.money import cents, dollars
+from tillwatch.operators.sales import BY_STORE, usable_sales
 from tillwatch.sources import schemas
-from tillwatch.sources.stored import AppendTable, KeyedTable
+from tillwatch.sources.stored import AppendTable, KeyedTable, by_hash
 from tillwatch.streaming.runner import Pace, read_arrivals, run_batches
 
 _MONTH = "store_id bigint, month string, marketing_spend double, total_sales double"
-_FIT = """
+_BY_MONTH = "replace(month, '-')"
+# Sums of the spend x, the total y and their products, in cents.
+_SUMS = ("x", "y", "xx", "xy", "yy")
+_FIT = f"""
     store_id bigint, month_count bigint, latest_month string, mean_total double,
-    stddev_total double, slope double, intercept double, correlation double
+    stddev_total double, slope double, intercept double, correlation double,
+    {", ".join(f"{name} decimal(38)" for name in _SUMS)}
 """
 
 
@@ -19,18 +26,41 @@ def stream_sales_fit(
 ) -> DataFrame:
     """Keep each store's sales statistics and marketing line current.
 
-    The months have to be kept anyway to recognize repeats, so a store that gains one is simply
-    refitted from them. Its numbers are thus those of the batch report, free of drift.
+    A store's row holds exact sums to which every new month is added, so its numbers cannot drift
+    and its history is never read again. Repeats are recognized within their own month.
     """
-    months = AppendTable(spark, f"{output_path}/months", _MONTH, ["store_id", "month"])
-    fits = KeyedTable(spark, f"{output_path}/fits", _FIT, BY_STORE)
-    statistics = [name for name in fits.schema.names if name not in BY_STORE]
+    months = AppendTable(spark, f"{output_path}/months", _MONTH, ["store_id", "month"], _BY_MONTH)
+    fits = KeyedTable(spark, f"{output_path}/fits", _FIT, BY_STORE, by_hash(spark, "store_id"))
 
     def refit(batch: DataFrame, batch_id: int) -> None:
         added = months.append(months.unseen(usable_sales(batch, BY_STORE), batch_id), batch_id)
-        changed = months.read().join(added.select("store_id").distinct(), "store_id", "left_semi")
-        fits.upsert(sales_statistics(changed, BY_STORE, statistics), batch_id)
+        x, y = (cents(name).cast("decimal(18)") for name in ("marketing_spend", "total_sales"))
+        terms = named(x=x, y=y, xx=x * x, xy=x * y, yy=y * y)
+        new = added.select("store_id", *named(month_count=F.lit(1), latest_month="month"), *terms)
+        earlier = fits.read(before=batch_id, matching=added.select("store_id").distinct())
+        sums = [F.sum(name).alias(name) for name in ("month_count", *_SUMS)]
+        stores = new.union(earlier.select(new.columns)).groupBy("store_id")
+        totals = stores.agg(F.max("latest_month").alias("latest_month"), *sums)
+        fits.upsert(totals.withColumns(_fit_from_sums()), batch_id)
 
     figures = read_arrivals(spark, input_path, schemas.MONTHLY_SALES, pace)
     run_batches(figures, refit, output_path, pace)
-    return fits.read()
+    return fits.read().drop(*_SUMS)
+
+
+def _fit_from_sums() -> dict[str, Column]:
+    """The statistics of the batch report; the line is flat when the spend never varies."""
+    count = F.col("month_count")
+    # The subtraction is exact, so a side that never varies has a spread of exactly 0.
+    xx, xy, yy = (
+        (count * F.col(a + b) - F.col(a) * F.col(b)).cast("double") for a, b in ("xx", "xy", "yy")
+    )
+    mean_spend, mean_total = (dollars(F.col(side).cast("double")) / count for side in "xy")
+    slope = F.coalesce(F.try_divide(xy, xx), F.lit(0.0))
+    return {
+        "mean_total": mean_total,
+        "stddev_total": dollars(F.sqrt(F.try_divide(yy, count * (count - 1)))),
+        "slope": slope,
+        "intercept": mean_total - slope * mean_spend,
+        "correlation": F.try_divide(xy, F.sqrt(xx * yy)),
+    }
