@@ -7,20 +7,20 @@ from pyspark.sql import SparkSession
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` names a file rather than a folder or nothing."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.isFile(path)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, creating the target's folders and replacing its content."""
-    source_system, source_path = _locate(spark, source)
-    target_system, target_path = _locate(spark, target)
+    source_system, source_path = locate(spark, source)
+    target_system, target_path = locate(spark, target)
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
         source_system.open(source_path), target_system.create(target_path), source_system.getConf()
     )
@@ -28,14 +28,14 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file, creating its folders and replacing its content."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     with closing(file_system.create(path)) as stream:
         stream.write(text.encode())
 
@@ -43,11 +43,12 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def create_at_once(spark: SparkSession, location: str, text: str) -> None:
     """Create a new small file so that readers find either all of it or nothing."""
     write_text(spark, f"{location}.unfinished", text)
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if not file_system.rename(path.suffix(".unfinished"), path):
         raise OSError(f"could not create {location}")
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and the path in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,6 +23,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/tillwatch-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new work folder that is removed again, for steps that no lazy result will read."""
+    folder = work_folder(spark, "temporary")
+    file_system, path = files.locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a shared Parquet table and return a scan of that table.
 
