@@ -1,11 +1,35 @@
-"""Connected components of an undirected graph, with joins and aggregates only."""
+"""Connected components and repeated passes over edges, with joins and aggregates only."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import record
 from tillwatch.operators.frames import lookup
-from tillwatch.workspace import materialize
+from tillwatch.operators.slicing import SLICE, rows_per_slice
+from tillwatch.workspace import cached, materialize
+
+
+@contextmanager
+def edges_by(edges: DataFrame, source: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins values, one row per ``source``, to the stored ``edges`` that leave it.
+
+    The edges are partitioned and sorted once and then stay where they are, so each call shuffles
+    only the values. A node with many edges is spread over slices, which all get its value.
+    """
+    slices = F.ceil(F.count("*") / rows_per_slice(edges)).alias("_slices")
+    busy = materialize(edges.groupBy(source).agg(slices).where("_slices > 1"))
+    count, place = F.coalesce("_slices", F.lit(1)), [source, SLICE]
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        return lookup(rows, busy, source).withColumn(SLICE, number).drop("_slices")
+
+    salted = sliced(edges, F.pmod(F.xxhash64(*edges.columns), count))
+    every_slice = F.explode(F.sequence(F.lit(0), count - 1))
+    with cached(salted.repartition(*place).sortWithinPartitions(*place)) as placed:
+        yield lambda values: placed.join(sliced(values, every_slice), place).drop(SLICE)
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

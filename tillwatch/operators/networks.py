@@ -5,6 +5,7 @@ share, so one used by millions of accounts costs millions of rows and not their
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillwatch.functions.measures import COUNTS, fraud_measures, is_fraud
 from tillwatch.functions.money import sum_money
 from tillwatch.operators.frames import lookup, stack
 from tillwatch.operators.fraud import fill_measures
-from tillwatch.operators.graph import with_component
+from tillwatch.operators.graph import edges_by, with_component
 from tillwatch.operators.transactions import distinct_transactions
 from tillwatch.sources.writers import write_table
 from tillwatch.workspace import materialize, work_folder
@@ -60,24 +61,26 @@ def hops_from_fraud(tx: DataFrame, min_frauds: int = 5) -> DataFrame:
     """The fewest shared-device links from each account to one with ``min_frauds`` frauds or more.
 
     ``nearest_source`` is that account, the smallest on a tie. Unreachable accounts are absent.
-    The search spreads from all sources at once, one pass per hop.
+    The search spreads from all sources at once. A pass per hop moves only the accounts that it
+    has just reached, over the devices that are shared at all.
     """
     uses = materialize(_with_device(tx).select("account_id", "device_id").distinct())
+    shared = uses.groupBy("device_id").count().where("count > 1")
+    uses = materialize(lookup(uses, shared, "device_id", how="semi"))
     frauds = materialize(_account_frauds(tx).select("account_id", "fraud_count"))
     sources = frauds.where(F.col("fraud_count") >= min_frauds)
     nearest = F.min("nearest_source").alias("nearest_source")
 
-    def step(reached: DataFrame, via: str, to: str) -> DataFrame:
-        return lookup(uses, reached, via, how="inner").groupBy(to).agg(nearest)
-
     folder = work_folder(tx.sparkSession, "hops")
     start = sources.select("account_id", F.col("account_id").alias("nearest_source"))
     levels = [write_table(start, f"{folder}/hops=0")]
-    while not levels[-1].isEmpty():
-        neighbours = step(step(levels[-1], "account_id", "device_id"), "device_id", "account_id")
-        # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        new = neighbours.join(stack(levels[-2:]), "account_id", "left_anti")
-        levels.append(write_table(new, f"{folder}/hops={len(levels)}"))
+    with edges_by(uses, "account_id") as devices_of, edges_by(uses, "device_id") as users_of:
+        while not levels[-1].isEmpty():
+            devices = devices_of(levels[-1]).groupBy("device_id").agg(nearest)
+            neighbours = users_of(devices).groupBy("account_id").agg(nearest)
+            # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
+            new = neighbours.join(stack(levels[-2:]), "account_id", "left_anti")
+            levels.append(write_table(new, f"{folder}/hops={len(levels)}"))
 
     found = tx.sparkSession.read.parquet(folder).select("account_id", "hops", "nearest_source")
     return fill_measures(found.join(frauds, "account_id", "left"), ["fraud_count"])
@@ -97,11 +100,14 @@ def fraud_risk_propagation(tx: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     )
     own_rate = F.sum("fraud_count") / F.sum("tx_count")
     accounts = materialize(payments.groupBy("account_id").agg(own_rate.alias("network_risk")))
-    while True:
-        merchants = _spread_risk(payments, accounts, "account_id", "merchant_id")
-        earlier, accounts = accounts, _spread_risk(payments, merchants, "merchant_id", "account_id")
-        if _remaining_error(earlier, accounts) <= tolerance:
-            break
+    with edges_by(payments, "account_id") as paid, edges_by(payments, "merchant_id") as received:
+        while True:
+            merchants = _inherit_risk(paid, accounts, "account_id", "merchant_id")
+            earlier = accounts
+            accounts = materialize(_inherit_risk(received, merchants, "merchant_id", "account_id"))
+            if _remaining_error(earlier, accounts) <= tolerance:
+                break
+        merchants = materialize(merchants)
 
     def nodes(side: DataFrame, kind: str) -> DataFrame:
         identity = named(kind=F.lit(kind), node_id=f"{kind}_id")
@@ -148,15 +154,16 @@ def _account_frauds(tx: DataFrame) -> DataFrame:
     return frauds.groupBy("account_id").agg(*fraud_measures("fraud_count", "fraud_amount"))
 
 
-def _spread_risk(payments: DataFrame, known: DataFrame, source: str, target: str) -> DataFrame:
-    """The risks of the ``target`` side, given those of the ``source`` side."""
+def _inherit_risk(
+    along: Callable[[DataFrame], DataFrame], known: DataFrame, source: str, target: str
+) -> DataFrame:
+    """The risks of the ``target`` side, from those of the ``source`` side sent ``along`` edges."""
     count, frauds = F.sum("tx_count"), F.sum("fraud_count")
     inherited = F.sum(F.col("tx_count") * F.col("network_risk"))
     updated = named(
         tx_count=count, own_rate=frauds / count, network_risk=(frauds + inherited) / (2 * count)
     )
-    joined = lookup(payments, known.select(source, "network_risk"), source)
-    return materialize(joined.groupBy(target).agg(*updated))
+    return along(known.select(source, "network_risk")).groupBy(target).agg(*updated)
 
 
 def _remaining_error(earlier: DataFrame, accounts: DataFrame) -> float:

@@ -59,13 +59,18 @@ class Cuts:
         return F.from_json(text, ArrayType(self.position_type), JSON_OPTIONS)
 
 
+def rows_per_slice(rows: DataFrame) -> int:
+    """The size from which the session of ``rows`` splits a key."""
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Cut each key at every ``SAMPLES_PER_SLICE``-th of its rows in a random sample.
 
     Small keys get no cut, and the result is None when no key gets one. The sample decides only
     how the work is shared out: all rows are processed, and any cuts give the same results.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = rows_per_slice(rows)
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     positions = rows.select(*by, *order)
     key_hash = F.xxhash64(F.lit(0), *by)
