@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import lookup
 from tillwatch.operators.fraud import daily_fraud, since_latest_frauds
+from tillwatch.operators.graph import edges_by
+from tillwatch.operators.slicing import SLICE_ROWS_SETTING
 from tillwatch.operators.validation import parse_card_exports, parse_sales_uploads
 from tillwatch.queries.catalog import QUERIES
 from tillwatch.queries.inputs import bank
@@ -104,3 +107,24 @@ def test_a_lookup_splits_a_busy_key_between_two_groupings_by_it(spark, configure
     joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
     assert len(joined.collect()) == 12_500
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_ledger_is_scanned_and_shuffled_no_more_without_broadcasts(
+    spark, odd_dir, configure, plan_of
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert plan_of(QUERIES["bank_fraud_payload"](spark, odd_dir)).count("bank_transactions") == 1
+    # One shuffle of the ledger and one of the accounts.
+    assert plan_of(QUERIES["running_balance"](spark, odd_dir)).count("Exchange") == 2
+
+
+def test_a_pass_over_edges_moves_only_the_values(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(SLICE_ROWS_SETTING, 100)
+    edges = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS source", "id AS target")
+    with edges_by(edges, "source") as send:
+        sent = send(spark.range(3000).selectExpr("id AS source", "-id AS value"))
+        tasks = sent.where("source = 0").groupBy(F.spark_partition_id()).count()
+        assert sent.count() == 3000 and max(count for _, count in tasks.collect()) < 1000
+        join = sent._jdf.queryExecution().executedPlan().initialPlan().child()
+        assert re.match(r"(Filter.*\n.*)?InMemoryTableScan", join.left().toString())

@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
 from tillwatch.functions.money import cents, cents_or_zero, dollars
-from tillwatch.operators.risk import TIME_ORDER, attach_profile
+from tillwatch.operators.risk import TIME_ORDER
 from tillwatch.operators.timeline import EARLIER, Timeline, max_of, row_count, sum_of
 
 
 def running_balance(
-    tx: DataFrame, accounts: DataFrame, order: Sequence[str] = TIME_ORDER
+    tx: DataFrame,
+    accounts: DataFrame,
+    order: Sequence[str] = TIME_ORDER,
+    previous: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``sequence_no``, and the ``balance`` and ``shortfall`` after each distinct transaction.
 
     The shortfall is how far below zero the debit went; it is forgiven, not carried. A missing
-    amount counts as 0. Without an opening balance, balance and shortfall are null.
+    amount counts as 0. Without an opening balance, balance and shortfall are null. For each
+    column in ``previous``, the same window adds its value in the transaction before.
     """
-    line = Timeline.of(tx, ["account_id"], order)
+    line = Timeline.of(tx, ["account_id"], order, previous)
     line = line.add(sequence_no=row_count(), _spent=sum_of(cents_or_zero("amount")))
     line = line.add(_peak=max_of("_spent", EARLIER))
     left = F.greatest(cents("opening_balance"), "_peak") - F.col("_spent")
@@ -37,7 +41,8 @@ def running_balance(
         "balance": F.when(known, dollars(F.greatest(left, F.lit(0)))),
         "shortfall": F.when(known, dollars(F.greatest(-left, F.lit(0)))),
     }
-    return attach_profile(line.rows, accounts=accounts).withColumns(results).drop("_spent", "_peak")
+    opened = line.with_table(accounts.select("account_id", "opening_balance"))
+    return opened.withColumns(results).drop("_spent", "_peak")
 
 
 def daily_closing_balance(tx: DataFrame, accounts: DataFrame) -> DataFrame:

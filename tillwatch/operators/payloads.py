@@ -15,7 +15,7 @@ from tillwatch.functions.formats import embeddable_json
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.functions.times import date_label, timestamp_label
 from tillwatch.operators import fraud
-from tillwatch.operators.frames import side_by_side, stack
+from tillwatch.operators.frames import side_by_side
 from tillwatch.operators.sales import BY_STORE, FIGURES
 from tillwatch.operators.transactions import MAP_COLUMNS, time_parts
 
@@ -24,6 +24,7 @@ SALES_ARRAYS = ("months", *_SALES_SERIES, "scatter_points", "regression_points")
 
 # The member that names an entry in each list of a fraud payload.
 _SECTION_KEYS = {
+    "dates": "dates",
     "channels": "channel",
     "hours": "hour",
     "top_merchants": "merchant",
@@ -127,23 +128,27 @@ def bank_fraud_payload(tx: DataFrame) -> DataFrame:
 
 
 def fraud_payload_entries(payload: DataFrame) -> DataFrame:
-    """A card or bank payload as one row per ``section`` and ``position``, named by ``label``."""
-
-    def entries(section: str, records: Column, key: str) -> DataFrame:
-        place = named(
-            section=F.lit(section),
-            position=F.col("index") + 1,
-            label=F.col("entry")[key].cast("string"),
-        )
-        listed = payload.select(F.posexplode(records).alias("index", "entry"))
-        return listed.select(*place, "entry.*").drop(key)
-
-    lists = [
-        entries(section, F.col(section), key)
-        for section, key in _SECTION_KEYS.items()
-        if section in payload.columns
-    ]
-    return stack([entries("dates", F.arrays_zip("dates", *fraud.DAILY_MEASURES), "dates"), *lists])
+    """A card or bank payload as one row per ``section`` and ``position``, named by ``label``.
+
+    The sections are joined into one array first, so that a lazy payload is computed only once.
+    """
+    keys = {section: key for section, key in _SECTION_KEYS.items() if section in payload.columns}
+    lists = payload.withColumn("dates", F.arrays_zip("dates", *fraud.DAILY_MEASURES))
+    members = {section: lists.schema[section].dataType.elementType.names for section in keys}
+    columns = dict.fromkeys(
+        name for section, key in keys.items() for name in members[section] if name != key
+    )
+
+    def entries(section: str, key: str) -> Column:
+        def widen(entry: Column, index: Column) -> Column:
+            own = {name: entry[name] for name in members[section] if name != key}
+            values = {name: own.get(name, F.lit(None)) for name in columns}
+            label = entry[key].cast("string")
+            return record(section=F.lit(section), position=index + 1, label=label, **values)
+
+        return F.transform(section, widen)
+
+    return lists.select(F.inline(F.concat(*[entries(*each) for each in keys.items()])))
 
 
 def _sorted_records(members: Sequence[str], order: Sequence[str]) -> Column:

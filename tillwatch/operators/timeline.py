@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, all_of, as_column, named, record
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.slicing import ECHO, SLICE, Cuts, choose_cuts
 from tillwatch.workspace import materialize
 
@@ -136,6 +137,17 @@ class Timeline:
         """The rows with all columns added so far."""
         return self.sliced.drop(SLICE)
 
+    def with_table(self, table: DataFrame) -> DataFrame:
+        """The rows, with the columns of a ``table`` that has one row per non-null key.
+
+        Without cuts no key is busy, and the join reuses the shuffle of the window.
+        """
+        if self.cuts is None:
+            return self.rows.join(table, list(self.by), "left").select(
+                *self.rows.columns, *table.drop(*self.by).columns
+            )
+        return lookup(self.rows, table, *self.by)
+
     def add(self, **values: Running) -> "Timeline":
         """Add a column for each running value. Later calls can build on these columns."""
         window = self._slice_window()
