@@ -50,7 +50,7 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     ledger = _ledger(rng)
     rows = {
-        "bank_transactions": _with_copies(rng, ledger),
+        "bank_transactions": _with_copies(rng, ledger) + _raid(ledger),
         "bank_customers": [
             (customer, *rng.choice([HOME, HOME, (None, 1.0)]), rng.choice(SEGMENTS))
             for customer in [*CUSTOMERS[1:], "without accounts"]
@@ -76,6 +76,7 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         "sales_restatements": _with_copies(rng, _restatements(rng)),
         "sales_uploads": _uploads(rng),
         "lineitem": _order_lines(rng),
+        "refund_notices": _with_copies(rng, _refund_notices(rng, ledger)),
     }
     return {name: as_dicts(name, table) for name, table in rows.items()}
 
@@ -142,6 +143,12 @@ def _ledger(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _raid(ledger: list[tuple]) -> list[tuple]:
+    """Some of the frauds once more, under new ids and all at one merchant."""
+    frauds = [row for row in ledger if row[-2] == 1][:12]
+    return [(row[0] + len(ledger), *row[1:6], "raided", *row[7:]) for row in frauds]
+
+
 def _verdicts(rng: random.Random, ledger: list[tuple]) -> list[tuple]:
     delays = [-TICK, 0 * TICK, *[timedelta(days) + n * TICK for days in (1, 7, 30) for n in (0, 1)]]
     rows = []
@@ -152,6 +159,15 @@ def _verdicts(rng: random.Random, ledger: list[tuple]) -> list[tuple]:
     return rows
 
 
+def _refund_notices(rng: random.Random, ledger: list[tuple]) -> list[tuple]:
+    rows = []
+    for refund_id in range(2**32, 2**32 + 400):
+        _, ts, account, _, _, _, merchant, amount, *_ = rng.choice(ledger)
+        refunded_at = rng.choice([None, ts, ts, _moment(rng), _moment(rng)])
+        rows.append((refund_id, account, merchant, refunded_at, rng.choice([amount] * 9 + [1.0])))
+    return rows
+
+
 def _cards(rng: random.Random) -> list[tuple]:
     return [
         (

@@ -35,6 +35,12 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
+def as_whole_number(cell: ColumnOrName) -> Column:
+    """The integer that a cell denotes, also if it is written like ``1.0``; otherwise null."""
+    number = as_column(cell).try_cast("double")
+    return F.when(number == number.try_cast("int"), number.try_cast("int"))
+
+
 def computed_once(value: Column) -> Column:
     """A costly ``value`` for ``withColumn``, shielded from being copied into later filters.
 

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column
 
+# Below this many dollars, a double still tells every cent apart.
+MAX_DOLLARS = 1e13
+
+
+def as_amount(cell: ColumnOrName) -> Column:
+    """A cell as dollars; null if it is not a number or is too large to be exact to the cent."""
+    amount = as_column(cell).try_cast("double")
+    return F.when(F.abs(amount) < MAX_DOLLARS, amount)
+
 
 def cents(amount: ColumnOrName) -> Column:
     """A dollar amount as a whole number of cents."""

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import is_finite
+from tillwatch.functions.columns import as_whole_number
 from tillwatch.functions.formats import format_usd
 from tillwatch.functions.measures import is_fraud
+from tillwatch.functions.money import as_amount
 from tillwatch.functions.times import date_label, month_label, parse_timestamp, timestamp_label
 from tillwatch.operators.risk import flag_card_present, flag_international
 
@@ -37,18 +38,20 @@ def distinct_transactions(tx: DataFrame, *columns: str) -> DataFrame:
 
 
 def normalize_transactions(tx: DataFrame, strict: bool = True) -> DataFrame:
-    """Type ``ts``, ``amount`` and ``is_fraud``, and give both feeds the same column names.
+    """Type ``ts``, ``amount`` and the flags, and give both feeds the same column names.
 
     ``timestamp``, ``merchant_id`` and ``merchant_country`` become ``ts``, ``merchant`` and
-    ``country``. A malformed value fails the job when ``strict`` and otherwise becomes null.
+    ``country``. A flag may be written as ``1`` or ``1.0``. A malformed value, such as an absurdly
+    large amount, fails the job when ``strict`` and otherwise becomes null.
     """
     tx = tx.withColumnsRenamed(_SHARED_NAMES)
-    time_is_text = dict(tx.dtypes)["ts"] == "string"
-    amount = F.col("amount").try_cast("double")
+    types = dict(tx.dtypes)
+    time_is_text = types["ts"] == "string"
+    flags = [name for name in ("is_fraud", "card_present") if types.get(name, "int") != "int"]
     typed = {
         "ts": parse_timestamp("ts") if time_is_text else F.col("ts").cast("timestamp_ntz"),
-        "amount": F.when(is_finite(amount), amount),
-        "is_fraud": F.col("is_fraud").try_cast("int"),
+        "amount": as_amount("amount"),
+        **{name: as_whole_number(name) for name in flags},
     }
     if strict:
         typed = {name: _or_fail(name, value) for name, value in typed.items()}

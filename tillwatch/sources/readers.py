@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tillwatch.functions.columns import is_finite
+from tillwatch.functions.money import as_amount
 from tillwatch.sources.schemas import TABLES
 
 # RFC 4180 doubles a quote where Spark expects a backslash. Without enforceSchema=false, a file
@@ -95,7 +95,7 @@ def type_cells(text: DataFrame, ddl: str, strict: bool = True) -> DataFrame:
     """Convert text columns to their declared types and drop the undeclared ones.
 
     A blank or malformed cell outside a text column fails the job when ``strict``, and otherwise
-    becomes null.
+    becomes null. Doubles are amounts of money, so one too large for exact cents is malformed.
     """
     schema = StructType.fromDDL(ddl)
     require_columns(text, schema.names)
@@ -125,9 +125,8 @@ def _typed_cell(field: StructField, strict: bool) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, StringType):
         return text
-    value = text.try_cast(field.dataType)
-    if isinstance(field.dataType, DoubleType):
-        value = F.when(is_finite(value), value)
+    is_money = isinstance(field.dataType, DoubleType)
+    value = as_amount(text) if is_money else text.try_cast(field.dataType)
     if not strict:
         return value
     complaint = F.concat_ws(": ", F.lit(f"blank or malformed {field.name}"), text)

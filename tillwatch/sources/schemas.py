@@ -1,12 +1,13 @@
 """Declared schemas of the input tables. Timestamps carry no zone and money is in US dollars."""
 
-# One row per delivered ledger entry; rows with the same tx_id are exact copies.
-BANK_TRANSACTIONS = """
+# One row per delivered ledger entry; rows with the same tx_id are exact copies. Only the jobs that
+# go by booking time need posted_at.
+BANK_PAYMENTS = """
     tx_id bigint, ts timestamp_ntz, account_id string, customer_id string, channel string,
     mcc string, merchant_id string, amount double, currency string, lat double, lon double,
-    device_id string, ip_country string, merchant_country string, is_fraud int,
-    posted_at timestamp_ntz
+    device_id string, ip_country string, merchant_country string, is_fraud int
 """
+BANK_TRANSACTIONS = f"{BANK_PAYMENTS}, posted_at timestamp_ntz"
 BANK_CUSTOMERS = "customer_id string, home_lat double, home_lon double, segment string"
 BANK_ACCOUNTS = "account_id string, customer_id string, opening_balance double"
 
@@ -15,6 +16,12 @@ FRAUD_VERDICTS = """
     verdict_id bigint, tx_id bigint, decided_at timestamp_ntz, is_fraud int, note string
 """
 
+# One row per delivered notice of money paid back; rows with the same refund_id are exact copies.
+REFUND_NOTICES = """
+    refund_id bigint, account_id string, merchant_id string, refunded_at timestamp_ntz,
+    amount double
+"""
+
 # Candidate settings for the risk rules, with weights in hundredths.
 RISK_RULE_SETS = """
     rule_set string, international_points int, high_amount_points int, card_absent_points int,
@@ -48,6 +55,7 @@ TABLES = {
     "bank_customers": BANK_CUSTOMERS,
     "bank_accounts": BANK_ACCOUNTS,
     "fraud_verdicts": FRAUD_VERDICTS,
+    "refund_notices": REFUND_NOTICES,
     "risk_rule_sets": RISK_RULE_SETS,
     "card_transactions": CARD_TRANSACTIONS,
     "card_export_lines": CARD_EXPORT_LINES,
@@ -57,3 +65,8 @@ TABLES = {
     "sales_uploads": SALES_UPLOADS,
     "lineitem": ORDER_LINES,
 }
+
+
+def only(ddl: str, *names: str) -> str:
+    """The part of a flat schema that a job reads."""
+    return ",".join(column for column in ddl.split(",") if column.split()[0] in names)
