@@ -7,7 +7,8 @@ from pyspark.ml import PipelineModel
 
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 from tests.odd_tables import write_folder
-from tillwatch.models import segments
+from tillwatch.models import scorecard, segments
+from tillwatch.models.explanations import explain_scores
 from tillwatch.models.indicators import BANK_INDICATORS, bank_indicators
 from tillwatch.models.scorecard import Scorecard
 from tillwatch.operators.risk import SIGNALS
@@ -96,6 +97,31 @@ def test_reasons_are_the_strongest_indicators_of_each_high_score(spark, bank_run
         assert given.score_without.iloc[0] == pytest.approx(1 / (1 + np.exp(-without_first)))
 
 
+def test_every_high_score_is_explained_not_only_the_held_out_ones(
+    spark, sample_dir, bank_run, tmp_path
+):
+    inputs = paths(sample_dir, "bank_transactions", "bank_customers")
+    scores = training.score_bank_model(spark, *inputs, f"{bank_run}/model", str(tmp_path))
+    explained = models.fraud_score_explanations(spark, sample_dir).where("reason_no = 1")
+    assert rows_of(explained, "tx_id") == rows_of(scores.where("score >= 0.5"), "tx_id")
+
+
+def test_a_high_score_without_a_warning_sign_is_put_down_to_the_base_rate(spark):
+    model = Scorecard({"intercept": 2.0, "a": -1.0, "b": 1.0, "c": 2.0}, {})
+    rows = spark.range(2).selectExpr("id", "1 AS a", "id AS b", "id AS c")
+    reasons = explain_scores(rows, model, dict.fromkeys("abc", ""), max_reasons=1)
+    assert rows_of(reasons, "id", "reason_no", "indicator") == [(0, 1, "intercept"), (1, 1, "c")]
+
+
+def test_a_fit_that_runs_out_of_tries_fails(spark, odd_dir, monkeypatch):
+    for module in (scorecard, segments):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "MAX_STARTS", 2)
+    for query in (models.learned_risk_weights, models.account_segments):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            query(spark, odd_dir)
+
+
 def test_bank_indicators_do_not_look_ahead(spark, either_slicing, odd_dir):
     tx, customers = bank(spark, odd_dir), read_table(spark, odd_dir, "bank_customers")
     past, columns = "ts < '2024-03-10 03:00:00' OR ts IS NULL", ("tx_id", *BANK_INDICATORS)

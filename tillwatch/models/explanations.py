@@ -1,12 +1,15 @@
 """The reasons behind a scorecard's high scores."""
 
+import itertools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import record
-from tillwatch.models.scorecard import Scorecard
+from tillwatch.models.scorecard import INTERCEPT, Scorecard
+
+BASE_RATE = "fraud is this likely even without a warning sign"
 
 
 def explain_scores(
@@ -19,20 +22,25 @@ def explain_scores(
     """For each row scoring at least ``min_score``, one row per main reason, strongest first.
 
     A reason is an indicator that is on and raises the score. ``contribution`` is what it adds
-    to the log-odds, and ``score_without`` the score that the row would get with it alone off.
+    to the log-odds, and ``score_without`` the score that the row would get with it alone off. A row
+    that scores high without any such indicator gets the base rate as its one reason.
     """
-    weighed = [
-        record(contribution=model.contribution(name), indicator=F.lit(name), reason=F.lit(words))
-        for name, words in wording.items()
-    ]
-    strongest = F.slice(F.sort_array(F.array(*weighed), asc=False), 1, max_reasons)
+    if max_reasons < 1:
+        raise ValueError("max_reasons must be at least 1")
+
+    def reason(term: str, words: str) -> Column:
+        weight = model.contribution(term)
+        return record(contribution=weight, indicator=F.lit(term), reason=F.lit(words))
+
+    weighed = F.sort_array(F.array(*itertools.starmap(reason, wording.items())), asc=False)
+    raising = F.filter(F.slice(weighed, 1, max_reasons), lambda each: each["contribution"] > 0)
     score, contribution = F.col("score"), F.col("contribution")
     return (
         rows.withColumn("score", model.probability())
         .where(score >= min_score)
-        .select("*", F.posexplode(strongest).alias("_index", "_reason"))
-        .select("*", (F.col("_index") + 1).alias("reason_no"), "_reason.*")
-        .where(contribution > 0)
+        .select("*", F.posexplode_outer(raising).alias("_index", "_reason"))
+        .withColumn("_reason", F.coalesce("_reason", reason(INTERCEPT, BASE_RATE)))
+        .select("*", F.coalesce(F.col("_index") + 1, F.lit(1)).alias("reason_no"), "_reason.*")
         .withColumn("score_without", score / (score + (1 - score) * F.exp(contribution)))
         .drop("_index", "_reason")
     )

@@ -23,6 +23,7 @@ INTERCEPT = "intercept"
 TERMS_SCHEMA = "term string, on_count bigint, weight double"
 # Bounds the table of patterns, which is fitted in one task, to about two million short rows.
 MAX_INDICATORS = 20
+MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,10 @@ def _fit_weights(patterns: DataFrame, indicators: Sequence[str], penalty: float)
         weightCol="count",
         regParam=2 * penalty,
         standardization=False,
-        maxIter=500,
+        maxIter=MAX_ITERATIONS,
         tol=1e-9,
     )
     model = regression.fit(assembler.transform(patterns.coalesce(1)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the weights did not settle in {MAX_ITERATIONS} iterations")
     return [model.intercept, *model.coefficients.toArray().tolist()]

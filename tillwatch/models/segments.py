@@ -13,8 +13,10 @@ from tillwatch.operators.transactions import distinct_transactions
 from tillwatch.workspace import materialize
 
 FEATURES = ("log_count", "mean_log_amount", "ecom_share", "foreign_share", "night_share")
-# k-means can leave a segment empty; it is then started afresh, at most this many times in all.
+# k-means can leave a segment empty or fail to settle. It is then started afresh, and the job fails
+# after this many starts.
 MAX_STARTS = 10
+MAX_ITERATIONS = 200
 
 
 def account_profiles(tx: DataFrame, min_transactions: int = 10) -> DataFrame:
@@ -43,12 +45,15 @@ def fit_segments(profiles: DataFrame, segments: int = 5) -> PipelineModel | None
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled")
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[assembler, scaler]).fit(settled)
-    search = KMeans(k=attainable, maxIter=200, tol=2e-3, weightCol="count", predictionCol="segment")
+    search = KMeans(
+        k=attainable, maxIter=MAX_ITERATIONS, tol=2e-3, weightCol="count", predictionCol="segment"
+    )
     for seed in range(MAX_STARTS):
         clusters = search.setSeed(seed).fit(scaling.transform(points))
-        if sum(size > 0 for size in clusters.summary.clusterSizes) == attainable:
-            break
-    return PipelineModel([*scaling.stages, clusters])
+        filled = sum(size > 0 for size in clusters.summary.clusterSizes)
+        if filled == attainable and clusters.summary.numIter < MAX_ITERATIONS:
+            return PipelineModel([*scaling.stages, clusters])
+    raise RuntimeError(f"k-means did not settle on {attainable} segments in {MAX_STARTS} starts")
 
 
 def assign_segments(profiles: DataFrame, model: PipelineModel) -> DataFrame:

@@ -68,11 +68,16 @@ def score_bank_model(
 
 
 def explain_bank_scores(
-    spark: SparkSession, input_path: str, model_path: str, output_path: str, min_score: float = 0.5
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output_path: str,
+    min_score: float = 0.5,
+    max_reasons: int = 3,
 ) -> DataFrame:
     """Write the main reasons behind each high score in a table of bank model scores."""
-    model = Scorecard.load(spark, model_path)
-    reasons = explain_scores(spark.read.parquet(input_path), model, BANK_INDICATORS, min_score)
+    model, scores = Scorecard.load(spark, model_path), spark.read.parquet(input_path)
+    reasons = explain_scores(scores, model, BANK_INDICATORS, min_score, max_reasons)
     return write_table(reasons.drop("is_fraud", *BANK_INDICATORS), output_path)
 
 
@@ -99,7 +104,7 @@ def segment_accounts(
     The output folder gets accounts and model (a Spark ML pipeline with the scaling and centres).
     If no two accounts differ, all are in segment 0 and there is no model.
     """
-    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
+    tx = read_parquet(spark, input_path, schemas.BANK_PAYMENTS)
     profiles = materialize(account_profiles(tx))
     model = fit_segments(profiles, segments)
     if model is None:
@@ -127,7 +132,7 @@ def _read_bank(
     spark: SparkSession, tx_path: str, customers_path: str
 ) -> tuple[DataFrame, DataFrame]:
     return (
-        read_parquet(spark, tx_path, schemas.BANK_TRANSACTIONS),
+        read_parquet(spark, tx_path, schemas.BANK_PAYMENTS),
         read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS),
     )
 

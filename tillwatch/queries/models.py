@@ -52,10 +52,12 @@ def bank_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main reasons behind each held-out transaction that the bank model scores 0.5 or more."""
+    """The main reasons behind every transaction that the bank model scores 0.5 or more."""
     run = work_folder(spark, "bank-model")
-    training.train_bank_model(spark, *paths(data_dir, "bank_transactions", "bank_customers"), run)
-    return training.explain_bank_scores(spark, f"{run}/scores", f"{run}/model", f"{run}/reasons")
+    inputs, model = paths(data_dir, "bank_transactions", "bank_customers"), f"{run}/model"
+    training.train_bank_model(spark, *inputs, run)
+    training.score_bank_model(spark, *inputs, model, f"{run}/all_scores")
+    return training.explain_bank_scores(spark, f"{run}/all_scores", model, f"{run}/reasons")
 
 
 def card_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
