@@ -141,7 +141,7 @@ def test_report_numbers_match_plain_python(spark, odd_dir, odd_rows, odd_series)
 def test_written_documents_hold_the_report_lines_in_order(spark, odd_dir):
     lines = rows_of(dashboards.sales_report(spark, odd_dir), "store_id", "line_no", "text")
     expected = [
-        (store, "".join(f"{text}\n" for _, _, text in group))
+        (store, "\n".join(text for _, _, text in group))
         for store, group in itertools.groupby(lines, key=lambda line: line[0])
     ]
     assert len(expected) > 10

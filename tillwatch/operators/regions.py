@@ -19,6 +19,7 @@ from tillwatch.operators.series import month_over_month, months_earlier
 from tillwatch.operators.timeline import Timeline
 from tillwatch.workspace import materialize
 
+BY_AREA = ("level", "region")
 # Beyond this squared correlation, the effects of two spends cannot be told apart.
 MAX_COLLINEARITY = 0.999999
 
@@ -28,11 +29,16 @@ def with_region(frame: DataFrame, stores: DataFrame) -> DataFrame:
     return frame.join(stores.select("store_id", "region"), "store_id", "left")
 
 
-def region_statistics(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """The report's statistics for each region's combined monthly series, and for the chain's."""
+def area_series(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """The combined monthly series of each region and of the chain, keyed ``BY_AREA``."""
     sums = [sum_money(name).alias(name) for name in (*FIGURES, "total_sales")]
     regions = with_region(sales, stores).groupBy("region", "month").agg(*sums)
-    return sales_statistics(_regions_and_chain(regions, "month", sums), ["level", "region"])
+    return _regions_and_chain(regions, "month", sums)
+
+
+def region_statistics(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """The report's statistics for each region's combined monthly series, and for the chain's."""
+    return sales_statistics(area_series(sales, stores), BY_AREA)
 
 
 def sales_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The written sales report: its numbers, their display text and its Markdown lines."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,9 @@ from tillwatch.operators.sales import (
     MEANS,
     STATISTICS,
     online_share,
-    row_problem,
     sales_measures,
     total_sales,
+    with_problem,
 )
 from tillwatch.operators.series import distinct_periods, month_over_month
 
@@ -42,6 +43,17 @@ _MARKETING_METRICS = {
 _SHARE_METRICS = {"mean_share": "Monthly mean"}
 
 
+@dataclass(frozen=True)
+class Wording:
+    """A report's four headings, and the words that follow each month's growth."""
+
+    metrics: str = "Key metrics"
+    marketing: str = "Marketing and sales"
+    growth: str = "Growth by month"
+    share: str = "Online share"
+    after_growth: str = ""
+
+
 def report_figures(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per raw series with everything that its report states.
 
@@ -51,7 +63,7 @@ def report_figures(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Unusable rows are reduced to their problem first, since their months can be anything.
     usable = F.col("problem").isNull()
     kept = {name: F.when(usable, F.col(name)) for name in ("month", *FIGURES)}
-    months = raw.withColumn("problem", row_problem(by)).select(*by, "problem", *named(**kept))
+    months = with_problem(raw, by).select(*by, "problem", *named(**kept))
     months = online_share(total_sales(distinct_periods(months, by)))
     months = month_over_month(months, by, keep_first=True)
 
@@ -91,34 +103,11 @@ def report_metrics(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def report_lines(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The Markdown of every series that is not refused, as ``(line_no, section, text)``."""
 
-    def bullet(label: Column, metric: str, value: Column, *suffix: Column) -> Column:
-        shown = F.coalesce(F.concat(_FORMATS[metric](value), *suffix), F.lit("undefined"))
-        return F.concat(F.lit("- "), label, F.lit(": "), shown)
-
-    def bullets(labels: dict[str, str]) -> Column:
-        return F.array(*[bullet(F.lit(label), name, F.col(name)) for name, label in labels.items()])
-
-    def best(label: str, metric: str) -> Column:
-        found = F.col(metric)
-        return F.array(bullet(F.lit(label), metric, found["value"], F.lit(" in "), found["month"]))
-
-    def growth(step: Column) -> Column:
-        return bullet(F.concat_ws(" to ", step["since"], step["month"]), "growth", step["value"])
-
     def tagged(section: str, texts: Column) -> Column:
         return F.transform(texts, lambda text: record(section=F.lit(section), text=text))
 
-    def section(heading: str, *parts: Column) -> Column:
-        return tagged(heading, F.concat(F.lit(["", f"## {heading}", ""]), *parts))
-
-    keys = [F.concat(F.lit(f"{key} "), F.col(key).cast("string")) for key in by]
-    lines = F.concat(
-        tagged("Title", F.array(F.concat_ws(", ", F.lit("# Sales report"), *keys))),
-        section("Key metrics", bullets(_KEY_METRICS)),
-        section("Marketing and sales", bullets(_MARKETING_METRICS)),
-        section("Growth by month", F.transform("growth", growth), best("Highest", "best_growth")),
-        section("Online share", bullets(_SHARE_METRICS), best("Highest", "best_share")),
-    )
+    sections = {"Title": F.array(_title(by)), **_sections(Wording())}
+    lines = F.concat(*[tagged(*section) for section in sections.items()])
     return (
         figures.where(F.col("refusal").isNull())
         .select(*by, F.posexplode(lines).alias("index", "line"))
@@ -126,11 +115,54 @@ def report_lines(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def report_documents(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The whole ``markdown`` of every series that is not refused."""
+    markdown = F.concat_ws("\n", _title(by), report_body()).alias("markdown")
+    return figures.where(F.col("refusal").isNull()).select(*by, markdown)
+
+
+def report_body(wording: Wording = Wording()) -> Column:
+    """The Markdown that follows the title, for a row of :func:`report_figures`."""
+    return F.concat_ws("\n", *_sections(wording).values())
+
+
 def sales_report(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report lines of every raw series that can be reported on."""
     return report_lines(report_figures(raw, by), by)
 
 
+def _title(by: Sequence[str]) -> Column:
+    keys = [F.concat(F.lit(f"{key} "), F.col(key).cast("string")) for key in by]
+    return F.concat_ws(", ", F.lit("# Sales report"), *keys)
+
+
+def _sections(wording: Wording) -> dict[str, Column]:
+    """The array of lines under each heading, the heading included."""
+
+    def bullet(label: Column, metric: str, value: Column, *suffix: Column) -> Column:
+        shown = F.coalesce(F.concat(_FORMATS[metric](value), *suffix), F.lit("undefined"))
+        return F.concat(F.lit("- "), label, F.lit(": "), shown)
+
+    def bullets(labels: dict[str, str]) -> Column:
+        return F.array(*[bullet(F.lit(label), name, F.col(name)) for name, label in labels.items()])
+
+    def highest(metric: str) -> Column:
+        value, month = F.col(metric)["value"], F.col(metric)["month"]
+        return F.array(bullet(F.lit("Highest"), metric, value, F.lit(" in "), month))
+
+    def growth(step: Column) -> Column:
+        span = F.concat_ws(" to ", step["since"], step["month"])
+        return bullet(span, "growth", step["value"], F.lit(wording.after_growth))
+
+    parts = {
+        wording.metrics: [bullets(_KEY_METRICS)],
+        wording.marketing: [bullets(_MARKETING_METRICS)],
+        wording.growth: [F.transform("growth", growth), highest("best_growth")],
+        wording.share: [bullets(_SHARE_METRICS), highest("best_share")],
+    }
+    return {name: F.concat(F.lit(["", f"## {name}", ""]), *own) for name, own in parts.items()}
+
+
 def _earliest_highest(name: str) -> Column:
     """Aggregate: the first month in which a column is at its highest, and that value."""
     value = F.col(name)

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_present, named, record
+from tillwatch.functions.columns import all_of, all_present, named, record
 from tillwatch.functions.money import cents, dollars
 from tillwatch.functions.statistics import PairStatistics
 from tillwatch.functions.times import is_month
+from tillwatch.operators.frames import lookup
 from tillwatch.operators.ranking import first_per_group
 from tillwatch.operators.series import distinct_periods, month_over_month
 
@@ -33,24 +34,41 @@ STATISTICS = (
 )
 
 
-def row_problem(by: Sequence[str] = ()) -> Column:
-    """Why a raw monthly row cannot be used, or null if it can."""
-    return (
+def with_problem(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``problem``: why a raw row cannot be used, or null. Rows checked before keep theirs."""
+    if "problem" in raw.columns:
+        return raw
+    problem = (
         F.when(~all_present(*by), "missing_key")
         .when(~F.coalesce(is_month("month"), F.lit(False)), "bad_month")
         .when(~all_present(*FIGURES), "missing_figure")
     )
+    return raw.withColumn("problem", problem)
+
+
+def with_conflicts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`with_problem`, and also mark the rows that give one month different figures.
+
+    This takes a pass of its own, which files from outside need and the chain's own table does not.
+    """
+    checked, month = with_problem(raw, by), (*by, "month")
+    agree = all_of(F.min(name) == F.max(name) for name in FIGURES).alias("agree")
+    conflicts = checked.where(F.isnull("problem")).groupBy(*month).agg(agree).where("NOT agree")
+    if conflicts.isEmpty():
+        return checked
+    problem = F.coalesce("problem", F.when(~F.col("agree"), "conflicting_month"))
+    return lookup(checked, conflicts, *month).withColumn("problem", problem).drop("agree")
 
 
 def usable_sales(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct rows with a real ``yyyy-MM`` month and all three figures, with their total."""
-    usable = raw.where(row_problem(by).isNull()).select(*by, "month", *FIGURES)
+    usable = with_problem(raw, by).where(F.isnull("problem")).select(*by, "month", *FIGURES)
     return total_sales(distinct_periods(usable, by))
 
 
 def unusable_sales(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows that :func:`usable_sales` leaves out, with their ``problem``."""
-    return raw.withColumn("problem", row_problem(by)).where(F.col("problem").isNotNull())
+    return with_problem(raw, by).where(F.isnotnull("problem"))
 
 
 def total_sales(sales: DataFrame) -> DataFrame:

@@ -6,17 +6,25 @@ The input is CSV with a header, or Parquet if its path ends in ``.parquet``. It
 ``multiline`` allows line breaks inside quoted cells.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.payloads import sales_page_index, sales_pages, sales_payload
-from tillwatch.operators.report import report_figures, report_lines, report_metrics
-from tillwatch.operators.sales import BY_STORE, unusable_sales, usable_sales
+from tillwatch.operators.report import report_documents, report_figures, report_metrics
+from tillwatch.operators.sales import BY_STORE, unusable_sales, usable_sales, with_conflicts
+from tillwatch.operators.site import CHAIN_PATH, site_pages
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_export, read_parquet, require_columns, type_cells
-from tillwatch.sources.writers import write_json, write_keyed_text, write_report, write_table
+from tillwatch.sources.writers import (
+    write_json,
+    write_keyed_text,
+    write_pages,
+    write_report,
+    write_table,
+)
 from tillwatch.workspace import cached, materialize
 
 
@@ -30,12 +38,11 @@ def sales_dashboard(
     """Write the sales dashboard's JSON, one object per series.
 
     An output ending in .json is one file for a single series; any other output is a folder.
-    Rows with a bad month or a missing figure are set aside as a table, by default next to the
-    output under its name followed by _set_aside.
+    Rows with a bad month or a missing figure, or that disagree about a month, are set aside as a
+    table, by default next to the output under its name followed by _set_aside.
     """
-    raw, by = _read_sales(spark, input_path, multiline)
     beside_output = f"{output_path.rstrip('/').removesuffix('.json')}_set_aside"
-    with cached(raw):
+    with _checked_sales(spark, input_path, multiline) as (raw, by):
         write_table(unusable_sales(raw, by), set_aside_path or beside_output)
         return write_json(sales_payload(usable_sales(raw, by), by), output_path)
 
@@ -49,15 +56,20 @@ def sales_report(
 ) -> DataFrame:
     """Write a Markdown report for each series.
 
-    The output folder gets reports (a table of documents, or with separate files one text file
-    each), refused (the series without a report, and why) and metrics (every reported number).
+    The output folder gets reports (text files, with separate files one for each series), refused
+    (the series without a report, and why) and metrics (every reported number). An output ending
+    in .md is the report of a single series itself; the two tables then go next to it, under its
+    name followed by _tables.
     """
-    raw, by = _read_sales(spark, input_path, multiline)
-    figures = materialize(report_figures(raw, by))
+    folder, reports_path = output_path, f"{output_path}/reports"
+    if output_path.endswith(".md"):
+        folder, reports_path = f"{output_path.removesuffix('.md')}_tables", output_path
+    with _checked_sales(spark, input_path, multiline) as (raw, by):
+        figures = materialize(report_figures(raw, by))
     refused = figures.where(F.col("refusal").isNotNull()).select(*by, "refusal")
-    write_table(refused, f"{output_path}/refused")
-    write_report(report_lines(figures, by), f"{output_path}/reports", by, separate_files)
-    return write_table(report_metrics(figures, by), f"{output_path}/metrics")
+    write_table(refused, f"{folder}/refused")
+    write_report(report_documents(figures, by), reports_path, by, separate_files)
+    return write_table(report_metrics(figures, by), f"{folder}/metrics")
 
 
 def sales_page_data(
@@ -72,19 +84,46 @@ def sales_page_data(
     The output folder gets pages (text with a line per store: its id, a tab and the JSON) and
     without_page (the stores with no usable months, or whose spend never varies).
     """
-    raw, by = _read_sales(spark, input_path, multiline)
-    require_columns(raw, BY_STORE)
     stores = read_parquet(spark, stores_path, schemas.STORES)
-    pages = sales_pages(usable_sales(raw, by), stores)
-    pages = write_keyed_text(pages, f"{output_path}/pages", "store_id", "page_json")
-    every_store = raw.select("store_id").union(stores.select("store_id")).distinct()
-    write_table(every_store.join(pages, "store_id", "left_anti"), f"{output_path}/without_page")
+    with _checked_sales(spark, input_path, multiline) as (raw, by):
+        require_columns(raw, BY_STORE)
+        pages = sales_pages(usable_sales(raw, by), stores)
+        pages = write_keyed_text(pages, f"{output_path}/pages", "store_id", "page_json")
+        every_store = raw.select("store_id").union(stores.select("store_id")).distinct()
+        write_table(every_store.join(pages, "store_id", "left_anti"), f"{output_path}/without_page")
     return sales_page_index(pages)
 
 
-def _read_sales(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, Sequence[str]]:
-    """The typed rows, with unreadable numbers as null, and the keys of their series."""
+def sales_site(
+    spark: SparkSession,
+    input_path: str,
+    stores_path: str,
+    output_path: str,
+    multiline: bool = False,
+) -> DataFrame:
+    """Publish the sales reports of the chain and of every region as Markdown pages.
+
+    The output folder gets index.md (the chain's page), regions (a page for each), report.md (the
+    chain's report alone), and the tables pages and set_aside (the rows that cannot be used). The
+    table lists the current pages; the file of a region that has gone is not deleted.
+    """
+    stores = read_parquet(spark, stores_path, schemas.STORES)
+    with _checked_sales(spark, input_path, multiline) as (raw, by):
+        require_columns(raw, BY_STORE)
+        write_table(unusable_sales(raw, by), f"{output_path}/set_aside")
+        pages = write_table(site_pages(usable_sales(raw, by), stores), f"{output_path}/pages")
+    chain = pages.where(F.col("path") == CHAIN_PATH).select(F.lit("report.md"), "report")
+    write_pages(pages.where("published").select("path", "page").union(chain), output_path)
+    return pages.drop("report")
+
+
+@contextmanager
+def _checked_sales(
+    spark: SparkSession, path: str, multiline: bool
+) -> Iterator[tuple[DataFrame, Sequence[str]]]:
+    """The rows, parsed once and each with its ``problem`` if any, and the keys of their series."""
     cells = read_export(spark, path, multiline)
-    if "store_id" in cells.columns:
-        return type_cells(cells, schemas.MONTHLY_SALES, strict=False), BY_STORE
-    return type_cells(cells, schemas.SALES_SERIES, strict=False), ()
+    by = BY_STORE if "store_id" in cells.columns else ()
+    ddl = schemas.MONTHLY_SALES if by else schemas.SALES_SERIES
+    with cached(type_cells(cells, ddl, strict=False)) as typed:
+        yield with_conflicts(typed, by), by

@@ -140,5 +140,14 @@ def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's report as a written Markdown document."""
-    lines = sales_report(spark, data_dir)
-    return writers.write_report(lines, work_folder(spark, "sales-reports"), BY_STORE)
+    figures = report.report_figures(read_table(spark, data_dir, "monthly_sales"), BY_STORE)
+    documents = report.report_documents(figures, BY_STORE)
+    written = writers.write_report(documents, work_folder(spark, "sales-reports"))
+    titled = F.regexp_extract("markdown", "store_id (-?[0-9]+)", 1).cast("long")
+    return written.select(titled.alias("store_id"), "markdown")
+
+
+def sales_site_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published Markdown pages of the chain and of every region."""
+    inputs = paths(data_dir, "monthly_sales", "stores")
+    return sales_jobs.sales_site(spark, *inputs, work_folder(spark, "sales-site"))

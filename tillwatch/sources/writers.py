@@ -10,6 +10,8 @@ from tillwatch.functions.formats import JSON_OPTIONS
 from tillwatch.sources import files
 from tillwatch.workspace import work_folder
 
+_DOCUMENT_END = "\n\n---\n\n"
+
 
 def write_table(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return a scan of it.
@@ -54,23 +56,32 @@ def write_keyed_text(frame: DataFrame, path: str, key: str, text: str) -> DataFr
 
 
 def write_report(
-    lines: DataFrame, path: str, by: Sequence[str] = (), separate_files: bool = False
+    documents: DataFrame, path: str, by: Sequence[str] = (), separate_files: bool = False
 ) -> DataFrame:
-    """Join each series' ``text`` in ``line_no`` order into one Markdown document, and write it.
+    """Write each row's ``markdown`` as UTF-8 text, and return a scan of the written documents.
 
-    The documents become a table ``(*by, markdown)``, because a file per series overwhelms a file
-    system once there are millions. ``separate_files`` writes one text file per series instead,
-    in a folder named after its keys. Returns a scan of the documents in either case.
+    A path ending in ``.md`` becomes a single file, and holds one document. Any other path becomes
+    a folder of text files with many documents each, divided by horizontal rules, because a file
+    per series overwhelms a file system once there are millions. ``separate_files`` writes one file
+    per series all the same, in a folder named after its keys.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    documents = lines.groupBy(*by).agg(F.array_join(ordered, "\n").alias("markdown"))
-    documents = documents.where(F.col("markdown") != "")
-    if not separate_files:
-        terminated = F.concat("markdown", F.lit("\n"))
-        return write_table(documents.withColumn("markdown", terminated), path)
-    _replacing(documents).partitionBy(*by).text(path)
-    reader = lines.sparkSession.read.schema(documents.schema)
-    return reader.text(path, wholetext=True).select(documents.columns)
+    spark, single = documents.sparkSession, path.endswith(".md")
+    reader = spark.read.schema("markdown string")
+    if not (single or separate_files):
+        _replacing(documents.select("markdown")).text(path, lineSep=_DOCUMENT_END)
+        return reader.text(path, lineSep=_DOCUMENT_END)
+    folder, keys = (work_folder(spark, "report"), ()) if single else (path, by)
+    _replacing(documents.select(*keys, "markdown")).partitionBy(*keys).text(folder)
+    written = reader.text(folder, wholetext=True)
+    if single:
+        _publish_object(spark, written, path)
+    return written.select("markdown")
+
+
+def write_pages(pages: DataFrame, folder: str) -> None:
+    """Write each row's ``page`` as a plain file at its relative ``path``, one after another."""
+    for path, page in pages.select("path", "page").toLocalIterator():
+        files.write_text(pages.sparkSession, f"{folder}/{path}", page)
 
 
 def _replacing(frame: DataFrame) -> DataFrameWriter:
