@@ -1,6 +1,7 @@
 """Dashboards, reports and scores from the command line: files in, files out."""
 
 import json
+import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -80,14 +81,72 @@ def test_sales_dashboard_sets_bad_rows_aside_and_overwrites(run, spark, stores_c
 def test_sales_report_lists_refusals_and_can_write_a_file_each(run, spark, stores_csv, tmp_path):
     output = tmp_path / "out"
     run("sales-report", input=stores_csv, output=output)
-    [(store, document)] = rows_of(spark.read.parquet(str(output / "reports")))
+    text = "".join(part.read_text() for part in (output / "reports").glob("part-*.txt"))
+    [document] = filter(None, text.split("\n---\n\n"))
     assert document.startswith("# Sales report, store_id 1\n\n## Key metrics\n")
     refused = rows_of(spark.read.parquet(str(output / "refused")))
     assert refused == [(2, "bad_month"), (3, "missing_figure"), (4, "unvarying_spend")]
 
     run("sales-report", "--separate-files", input=stores_csv, output=output)
     [file] = (output / "reports").glob("**/part-*")
-    assert (file.parent.name, file.read_text()) == (f"store_id={store}", document)
+    assert (file.parent.name, file.read_text()) == ("store_id=1", document)
+
+
+def test_the_report_of_a_single_series_is_a_markdown_file(run, tmp_path):
+    source = write_csv(tmp_path / "year.csv", known_year.HEADER, known_year.MONTHS)
+    run("sales-report", input=source, output=tmp_path / "new" / "summary.md")
+    text = (tmp_path / "new" / "summary.md").read_text()
+    assert text.startswith("# Sales report\n\n## Key metrics\n") and "$74,250.00\n" in text
+
+
+def test_conflicting_months_and_absurd_figures_are_set_aside(run, spark, tmp_path):
+    rows = [*known_year.MONTHS, known_year.MONTHS[0], ("2023-12", 1, 2, 3), ("2024-01", 1, 1e20, 3)]
+    source = write_csv(tmp_path / "year.csv", known_year.HEADER, rows)
+    run("sales-dashboard", input=source, output=tmp_path / "data.json")
+    assert len(json.loads((tmp_path / "data.json").read_text())["months"]) == 11
+    set_aside = rows_of(spark.read.parquet(f"{tmp_path}/data_set_aside"), "month", "problem")
+    assert set_aside == [*[("2023-12", "conflicting_month")] * 2, ("2024-01", "missing_figure")]
+
+
+def test_the_site_has_a_file_for_every_published_page(run, spark, odd_dir, tmp_path):
+    sales, stores = (f"{odd_dir}/{name}.parquet" for name in ("monthly_sales", "stores"))
+    run("sales-site", input=sales, stores=stores, output=tmp_path)
+    pages = spark.read.parquet(f"{tmp_path}/pages").collect()
+    assert [(row.region, row.page) for row in pages if not row.published] == [("steady", None)]
+    published = [row for row in pages if row.published]
+    assert len({row.path.lower() for row in published}) == len(published) == 6
+    for row in published:
+        assert (tmp_path / row.path).read_text("utf-8") == row.page
+        assert re.match(r"---\ntitle: [^:\n]+\nlayout: default\n---\n", row.page)
+        assert len(re.findall("^## ", row.page, re.MULTILINE)) == 5
+        assert re.search(r"\n- 2022-01 to 2022-02: -?\d+\.\d% change in total sales\n", row.page)
+        charts = json.loads(re.search("<script.*?>(.*)</script>", row.page)[1])
+        assert {len(values) for values in charts.values()} == {row.month_count}
+    report = (tmp_path / "report.md").read_text("utf-8")
+    assert report in (tmp_path / "index.md").read_text("utf-8")
+    assert report.startswith("# ") and "script" not in report
+
+
+def test_card_dashboard_reads_decimal_labels_and_survives_an_absurd_amount(run, tmp_path):
+    cells = [("1.0", 5), ("0.0", 7), ("1.5", 11), ("1", "9" * 20)]
+    rows = [(*row, "2023-03-01 00:00:00", "pos", "M") for row in cells]
+    source = write_csv(tmp_path / "cards.csv", CARD_CSV.split()[0].split(","), rows)
+    run("card-dashboard", input=source, output=tmp_path / "cards.json")
+    [channel] = json.loads((tmp_path / "cards.json").read_text())["channels"]
+    assert (channel["fraud_amount"], channel["legit_amount"], channel["fraud_rate"]) == (5, 7, 50)
+
+
+def test_bank_jobs_need_no_booking_time(run, spark, odd_dir, tmp_path):
+    ledger, dashboard = tmp_path / "ledger", tmp_path / "bank.json"
+    delivered = spark.read.parquet(f"{odd_dir}/bank_transactions.parquet")
+    delivered.drop("posted_at").distinct().write.parquet(str(ledger))
+    profiles = {name: f"{odd_dir}/bank_{name}.parquet" for name in ("customers", "accounts")}
+    run("bank-dashboard", input=ledger, output=dashboard)
+    run("bank-flat-table", input=ledger, output=tmp_path / "flat", **profiles)
+    written = (dashboard, tmp_path / "flat" / "dashboard.json")
+    direct, flat = (json.loads(path.read_bytes()) for path in written)
+    # The table's times are whole seconds, which can change the order of the map's points.
+    assert len(direct.pop("geo_points")) == len(flat.pop("geo_points")) and direct == flat
 
 
 def test_stores_without_a_page_are_listed(run, spark, stores_csv, odd_dir, tmp_path):

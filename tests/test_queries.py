@@ -14,6 +14,7 @@ ORDERED = [
     "account_device_history",
     "account_velocity",
     "amount_outliers",
+    "bank_flat_table_job",
     "bank_risk_scoring_job",
     "daily_closing_balance",
     "double_charges",
@@ -22,6 +23,8 @@ ORDERED = [
     "fraud_loss_concentration",
     "impossible_travel",
     "merchant_history_features",
+    "refund_matches",
+    "review_queue_outcomes",
     "running_balance",
     "sales_seasonality",
     "stream_account_balances",

@@ -22,11 +22,16 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     sales.sales_dashboard,
     sales.sales_report,
     sales.sales_page_data,
+    sales.sales_site,
     fraud.card_dashboard,
     fraud.bank_dashboard,
     fraud.risk_scoring,
+    fraud.bank_flat_table,
+    fraud.loss_statement,
+    fraud.feed_quality,
     fraud.fraud_map_extract,
     fraud.account_activity,
+    ingest.load_card_csv,
     ingest.load_card_exports,
     ingest.load_sales_uploads,
     ingest.load_bank_ledger,

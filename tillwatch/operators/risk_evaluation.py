@@ -17,6 +17,9 @@ from tillwatch.operators.frames import stack
 from tillwatch.operators.fraud import LOSS_MEASURES, fill_measures, fraud_summary
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.risk import SIGNALS, bernoulli_flag, card_fraud_propensity, risk_points
+from tillwatch.operators.timeline import Timeline, row_count
+from tillwatch.operators.verdicts import latest_verdicts
+from tillwatch.workspace import materialize
 
 BANDS = 10
 # Rule sets become part of the query, so only this many are replayed per pass over the data.
@@ -39,13 +42,52 @@ def review_sample(scored: DataFrame, seed: int) -> DataFrame:
 
 def daily_review_queue(scored: DataFrame, k: int = 20) -> DataFrame:
     """Each date's ``k`` transactions with the highest amount times fraud probability."""
+    ranked = top_per_group(_candidates(scored), ["date"], [F.desc("expected_loss"), "tx_id"], k)
+    return ranked.select(
+        "date", "position", "tx_id", "account_id", "amount", "risk_score", "expected_loss"
+    )
+
+
+def review_queue_outcomes(scored: DataFrame, verdicts: DataFrame, shortest: int = 5) -> DataFrame:
+    """What the verdicts made of each date's review queue, at every length of the list.
+
+    Lengths start at ``shortest`` and double until one holds all of the date's candidates.
+    ``missed`` counts the confirmed frauds beyond the list.
+    """
+    decisions = latest_verdicts(verdicts).select("tx_id", *named(verdict="is_fraud"))
+    urgency = (-F.col("expected_loss")).alias("urgency")
+    candidates = _candidates(scored).select("date", urgency, "tx_id", "amount")
+    decided = materialize(candidates.join(decisions, "tx_id", "left"))
+    ranked = Timeline.of(decided, ["date"], ["urgency", "tx_id"]).add(rank=row_count()).rows
+
+    lists_before = F.floor((F.col("rank") - 1) / shortest)
+    doublings = F.when(lists_before > 0, F.length(F.bin(lists_before))).otherwise(0)
+    list_size = (shortest * F.pow(2, doublings)).cast("long").alias("list_size")
+    verdict = F.col("verdict")
+    sums = {
+        "queued": F.count("*"),
+        "confirmed": F.count_if(verdict == 1),
+        "cleared": F.count_if(verdict == 0),
+        "undecided": F.count_if(verdict.isNull()),
+        "confirmed_amount": F.sum(F.when(verdict == 1, cents("amount")).otherwise(0)),
+    }
+    by_length = Window.partitionBy("date").orderBy("list_size")
+    beyond = F.sum("confirmed").over(by_length.rowsBetween(1, Window.unboundedFollowing))
+    running = {name: F.sum(name).over(by_length) for name in sums}
+    return (
+        ranked.groupBy("date", list_size)
+        .agg(*named(**sums))
+        .withColumns({**running, "missed": F.coalesce(beyond, F.lit(0))})
+        .withColumn("confirmed_amount", dollars("confirmed_amount"))
+    )
+
+
+def _candidates(scored: DataFrame) -> DataFrame:
+    """The dated transactions that may be fraud, with their ``date`` and ``expected_loss``."""
     # Cents times millionths is a whole number, so losses that are equal as decimals tie exactly.
     loss = cents("amount") * F.rint(F.col("fraud_probability") * 1e6) / 1e8
     candidates = scored.where(F.col("ts").isNotNull() & (F.col("fraud_probability") > 0))
-    candidates = candidates.withColumns({"date": F.to_date("ts"), "expected_loss": loss})
-    return top_per_group(candidates, ["date"], [F.desc("expected_loss"), "tx_id"], k).select(
-        "date", "position", "tx_id", "account_id", "amount", "risk_score", "expected_loss"
-    )
+    return candidates.withColumns({"date": F.to_date("ts"), "expected_loss": loss})
 
 
 def labels_by_score(scored: DataFrame) -> DataFrame:

@@ -3,16 +3,37 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.times import parse_timestamp, timestamp_label
+from tillwatch.operators.balances import running_balance
+from tillwatch.operators.frames import stack, use_all_cores
 from tillwatch.operators.payloads import bank_fraud_payload, card_fraud_payload
-from tillwatch.operators.risk import SIGNALS, RiskRules, score_transactions
+from tillwatch.operators.profiling import daily_profile
+from tillwatch.operators.refunds import net_fraud_loss
+from tillwatch.operators.risk import (
+    LEDGER_ORDER,
+    SIGNALS,
+    RiskRules,
+    device_change,
+    score_transactions,
+)
 from tillwatch.operators.sketches import active_accounts, daily_account_sketches
-from tillwatch.operators.transactions import fraud_map_points, normalize_transactions
+from tillwatch.operators.transactions import MAP_COLUMNS, fraud_map_points, normalize_transactions
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_export, read_or_fallback, read_parquet, require_columns
 from tillwatch.sources.writers import write_json, write_table
 
 _SCORES = ("tx_id", "account_id", "ts", "home_km", *SIGNALS, "risk_score", "fraud_probability")
+_MAP_INPUT = schemas.only(schemas.BANK_PAYMENTS, "tx_id", *MAP_COLUMNS, "is_fraud")
+_DASHBOARD_INPUT = f"{_MAP_INPUT}, mcc string"
+_SCORING_INPUT = schemas.only(
+    schemas.BANK_PAYMENTS, "tx_id", *MAP_COLUMNS, "customer_id", "device_id", "merchant_country"
+)
+_FLAT_COLUMNS = """
+    tx_id ts account_id customer_id channel mcc merchant_id amount balance currency lat lon home_lat
+    home_lon device_id ip_country merchant_country card_present is_international is_fraud risk_score
+""".split()
 
 
 def card_dashboard(
@@ -40,7 +61,7 @@ def card_dashboard(
 
 def bank_dashboard(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the bank fraud dashboard's JSON object."""
-    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
+    tx = read_parquet(spark, input_path, _DASHBOARD_INPUT)
     return write_json(bank_fraud_payload(tx), output_path)
 
 
@@ -52,14 +73,64 @@ def risk_scoring(
     rules: RiskRules = RiskRules(),
 ) -> DataFrame:
     """Write every bank transaction's risk signals, risk score and fraud probability."""
-    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
+    tx = read_parquet(spark, input_path, _SCORING_INPUT)
     customers = read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS)
     return write_table(score_transactions(tx, customers, rules).select(*_SCORES), output_path)
 
 
+def bank_flat_table(
+    spark: SparkSession,
+    input_path: str,
+    customers_path: str,
+    accounts_path: str,
+    output_path: str,
+    rules: RiskRules = RiskRules(),
+) -> DataFrame:
+    """Write one self-contained table of the bank's transactions, and the dashboard made from it.
+
+    The output folder gets transactions (with home point, balance, flags and risk score, applied in
+    ledger order, and the time as text) and dashboard.json.
+    """
+    tx = read_parquet(spark, input_path, schemas.BANK_PAYMENTS)
+    accounts = read_parquet(spark, accounts_path, schemas.BANK_ACCOUNTS)
+    customers = read_parquet(spark, customers_path, schemas.BANK_CUSTOMERS)
+    balanced = running_balance(tx, accounts, LEDGER_ORDER, previous=["device_id"])
+    compared = balanced.withColumn("device_change", device_change())
+    scored = score_transactions(compared, customers, rules)
+    shown = {"ts": timestamp_label("ts"), "is_international": F.col("international")}
+    flat = scored.withColumns(shown).select(_FLAT_COLUMNS)
+    table = write_table(flat, f"{output_path}/transactions")
+    bank_dashboard(spark, f"{output_path}/transactions", f"{output_path}/dashboard.json")
+    return table
+
+
+def loss_statement(
+    spark: SparkSession, input_path: str, verdicts_path: str, refunds_path: str, output_path: str
+) -> DataFrame:
+    """Write each merchant's monthly fraud loss as booked, after verdicts and net of refunds."""
+    tx = read_parquet(spark, input_path, schemas.BANK_PAYMENTS)
+    verdicts = read_parquet(spark, verdicts_path, schemas.FRAUD_VERDICTS)
+    notices = read_parquet(spark, refunds_path, schemas.REFUND_NOTICES)
+    return write_table(net_fraud_loss(tx, verdicts, notices), output_path)
+
+
+def feed_quality(
+    spark: SparkSession, cards_path: str, bank_path: str, output_path: str
+) -> DataFrame:
+    """Write a profile of both transaction feeds, day by day and column by column."""
+    cards = read_parquet(spark, cards_path, schemas.CARD_TRANSACTIONS)
+    bank = read_parquet(spark, bank_path, schemas.BANK_TRANSACTIONS)
+    profiles = {
+        "card": daily_profile(use_all_cores(cards), F.to_date(parse_timestamp("timestamp"))),
+        "bank": daily_profile(use_all_cores(bank), F.to_date("ts")),
+    }
+    tagged = (rows.select(F.lit(name).alias("source"), "*") for name, rows in profiles.items())
+    return write_table(stack(tagged), output_path)
+
+
 def fraud_map_extract(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write every fraudulent bank transaction, ready for a map, as a folder of JSON Lines."""
-    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
+    tx = read_parquet(spark, input_path, _MAP_INPUT)
     return write_json(fraud_map_points(tx), output_path)
 
 
@@ -69,6 +140,6 @@ def account_activity(spark: SparkSession, input_path: str, output_path: str) ->
     The output folder gets sketches (one small summary per date, from which any other range can
     be answered later) and estimates.
     """
-    tx = read_parquet(spark, input_path, schemas.BANK_TRANSACTIONS)
+    tx = read_parquet(spark, input_path, schemas.only(schemas.BANK_PAYMENTS, "ts", "account_id"))
     sketches = write_table(daily_account_sketches(tx), f"{output_path}/sketches")
     return write_table(active_accounts(sketches), f"{output_path}/estimates")

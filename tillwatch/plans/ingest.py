@@ -6,6 +6,7 @@ Each job returns one account of everything delivered, read back from both of its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.transactions import normalize_transactions
 from tillwatch.operators.validation import (
     OK,
     check_bank_transactions,
@@ -13,13 +14,17 @@ from tillwatch.operators.validation import (
     parse_sales_uploads,
 )
 from tillwatch.sources import schemas
-from tillwatch.sources.readers import read_parquet
+from tillwatch.sources.readers import read_csv_typed, read_parquet
 from tillwatch.sources.stored import AppendTable, by_id_range
 from tillwatch.sources.writers import write_table
 from tillwatch.workspace import cached
 
 _LINE_KEY = ("file_id", "line_no")
 _LINE_STATUS = "file_id bigint, line_no bigint, status string"
+_CARD_CELLS = """
+    tx_id bigint, timestamp string, amount string, merchant string, channel string,
+    country string, card_present string, is_fraud string
+"""
 _CARD_VALUES = """
     tx_id bigint, ts timestamp_ntz, amount double, merchant string, channel string,
     country string, card_present int, is_fraud int
@@ -50,6 +55,23 @@ def load_card_exports(spark: SparkSession, input_path: str, output_path: str) ->
     return accepted.read().unionByName(quarantine.read().drop("line"), allowMissingColumns=True)
 
 
+def load_card_csv(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    strict: bool = False,
+    multiline: bool = False,
+) -> DataFrame:
+    """Load card CSV files that share a header into a typed table, every record included.
+
+    Flags may be written as 1 or 1.0, and label_text keeps the fraud label as it was written. A
+    malformed time, amount or flag becomes null, or fails a strict run.
+    """
+    cells = read_csv_typed(spark, input_path, _CARD_CELLS, strict, multiline).replace("", None)
+    tx = normalize_transactions(cells.withColumn("label_text", F.col("is_fraud")), strict)
+    return write_table(tx, output_path)
+
+
 def load_sales_uploads(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load the sales CSV files that stores uploaded, each as a whole or not at all.
 

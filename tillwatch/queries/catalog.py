@@ -12,6 +12,7 @@ from tillwatch.queries import (
     estimates,
     fraud,
     loads,
+    losses,
     marketing,
     models,
     networks,
@@ -32,6 +33,7 @@ _MODULES = (
     estimates,
     fraud,
     loads,
+    losses,
     marketing,
     models,
     networks,

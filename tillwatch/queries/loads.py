@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import trends, validation
-from tillwatch.plans import ingest, merges
+from tillwatch.plans import fraud, ingest, merges
 from tillwatch.queries import shared_sql as sql
 from tillwatch.queries.inputs import paths
 from tillwatch.sources.readers import read_table
+from tillwatch.sources.schemas import TABLES
 from tillwatch.workspace import work_folder
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -211,6 +212,33 @@ GROUP BY load_month, date
 """
 
 
+def feed_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written profile of both transaction feeds, day by day and column by column."""
+    inputs = paths(data_dir, "card_transactions", "bank_transactions")
+    return fraud.feed_quality(spark, *inputs, work_folder(spark, "feed-quality"))
+
+
+def _column_profile_sql(source: str, time: str, column: str) -> str:
+    name, kind = column.split()
+    text = f'"{name}"' if kind == "string" else "NULL"
+    return f"""
+    SELECT '{source}' AS source, date, '{name}' AS column_name, count(*) AS row_count,
+           count(*) - count("{name}") AS null_count,
+           {sql.count(f"regexp_full_match({text}, ' *')")} AS blank_count,
+           {sql.count(f"{text} LIKE ' %' OR {text} LIKE '% ' OR {text} = ''")} - blank_count
+               AS padded_count,
+           count(DISTINCT "{name}") AS distinct_count,
+           (date - lag(date) OVER (ORDER BY date) - 1)::INT AS days_missing
+    FROM (SELECT *, ({time})::DATE AS date FROM {source}_transactions) GROUP BY date"""
+
+
+FEED_QUALITY_JOB_SQL = " UNION ALL ".join(
+    _column_profile_sql(source, time, column)
+    for source, time in (("card", sql.real_time("timestamp")), ("bank", "ts"))
+    for column in TABLES[f"{source}_transactions"].split(",")
+)
+
+
 def fraud_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored bank transaction's label once the case verdicts are merged in."""
     ledger, verdicts = paths(data_dir, "bank_transactions", "fraud_verdicts")

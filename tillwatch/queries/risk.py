@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import risk, risk_evaluation
-from tillwatch.plans.fraud import risk_scoring
+from tillwatch.operators import risk, risk_evaluation, rule_mining
+from tillwatch.plans.fraud import bank_flat_table, risk_scoring
 from tillwatch.queries import shared_sql as sql
 from tillwatch.queries.inputs import bank, cards, paths, scored_bank
 from tillwatch.sources.readers import read_table
@@ -201,6 +201,78 @@ WHERE ts IS NOT NULL AND amount > 10 QUALIFY position <= 20
 """
 
 
+def review_queue_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's queued transactions verdicts confirmed, by length of the list."""
+    verdicts = read_table(spark, data_dir, "fraud_verdicts")
+    return risk_evaluation.review_queue_outcomes(scored_bank(spark, data_dir), verdicts)
+
+
+REVIEW_QUEUE_OUTCOMES_SQL = f"""
+WITH ranked AS (
+    SELECT ts::DATE AS date, amount, latest.is_fraud AS verdict,
+           count(*) OVER (PARTITION BY ts::DATE) AS candidates,
+           row_number() OVER (
+               PARTITION BY ts::DATE
+               ORDER BY amount::DECIMAL(24, 2) * greatest(0.01, 0.0085 * points) DESC, tx_id) AS nth
+    FROM {_SCORED} LEFT JOIN {sql.LATEST_VERDICTS} latest USING (tx_id)
+    WHERE ts IS NOT NULL AND amount > 10)
+SELECT date, list_size, {sql.count("nth <= list_size")} AS queued,
+       {sql.count("nth <= list_size AND verdict = 1")} AS confirmed,
+       {sql.count("nth <= list_size AND verdict = 0")} AS cleared,
+       {sql.count("nth <= list_size AND verdict IS NULL")} AS undecided,
+       {sql.money("amount", "nth <= list_size AND verdict = 1")} AS confirmed_amount,
+       {sql.count("nth > list_size AND verdict = 1")} AS missed
+FROM ranked JOIN (SELECT 5 << range AS list_size FROM range(40))
+ON list_size = 5 OR list_size < 2 * candidates GROUP BY ALL
+"""
+
+
+def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simplest combinations of a bank transaction's attributes that are mostly fraud."""
+    return rule_mining.mine_fraud_rules(bank(spark, data_dir))
+
+
+_ATTRIBUTES = ", ".join(rule_mining.ATTRIBUTES)
+_RULE_SIZE = " + ".join(f"({name} IS NOT NULL)::INT" for name in rule_mining.ATTRIBUTES)
+_IS_PART = " AND ".join(
+    f"(part.{name} IS NULL OR part.{name} = whole.{name})" for name in rule_mining.ATTRIBUTES
+)
+FRAUD_RULE_MINING_SQL = f"""
+WITH labelled AS (
+    SELECT *, (hour(ts) <= 5)::INT AS night,
+           CASE WHEN amount <= 10 THEN 'small' WHEN amount > 1500 THEN 'high'
+                WHEN amount IS NOT NULL THEN 'usual' END AS amount_band
+    FROM {sql.LEDGER} WHERE is_fraud IN (0, 1)),
+counted AS (
+    SELECT {_ATTRIBUTES}, (7 - bit_count(grouping({_ATTRIBUTES})))::INT AS rule_size, {sql.COUNTS}
+    FROM labelled GROUP BY CUBE ({_ATTRIBUTES})),
+strong AS (
+    FROM counted WHERE rule_size > 0 AND rule_size = {_RULE_SIZE}
+    AND fraud_count >= 10 AND 2 * fraud_count >= tx_count)
+SELECT *, fraud_count / tx_count AS "precision",
+       fraud_count / (SELECT {sql.FRAUDS} FROM labelled) AS recall
+FROM strong whole
+WHERE NOT EXISTS (FROM strong part WHERE part.rule_size < whole.rule_size AND {_IS_PART})
+"""
+
+
+def bank_flat_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written table of bank transactions with home point, balance, flags and risk score."""
+    inputs = paths(data_dir, "bank_transactions", "bank_customers", "bank_accounts")
+    return bank_flat_table(spark, *inputs, work_folder(spark, "bank-table"))
+
+
+BANK_FLAT_TABLE_JOB_SQL = f"""
+SELECT tx_id, strftime(ts, '%Y-%m-%d %H:%M:%S') AS ts, account_id, customer_id, channel, mcc,
+       merchant_id, amount, balance, currency, lat, lon, home_lat, home_lon, device_id, ip_country,
+       merchant_country, (channel IN ('pos', 'atm'))::INT AS card_present,
+       international AS is_international, is_fraud, risk_score
+FROM {sql.scored_ledger("tx_id")}
+JOIN (SELECT tx_id, balance FROM {sql.balances("tx_id")}) USING (tx_id)
+LEFT JOIN bank_customers USING (customer_id)
+"""
+
+
 def risk_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, false alarms and money caught at every cut-off of the risk score."""
     return risk_evaluation.threshold_curve(scored_bank(spark, data_dir))

@@ -8,16 +8,6 @@ from tillwatch.functions.columns import named
 from tillwatch.operators import transactions
 from tillwatch.queries import shared_sql as sql
 from tillwatch.queries.inputs import bank, cards
-from tillwatch.sources import readers, schemas
-
-
-def table_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank ledger under its declared schema."""
-    delivered = spark.read.parquet(readers.table_path(data_dir, "bank_transactions"))
-    return readers.table_with_schema(spark, delivered, schemas.BANK_TRANSACTIONS)
-
-
-TABLE_WITH_SCHEMA_SQL = "SELECT * FROM bank_transactions"
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
