@@ -101,7 +101,8 @@ def identify_language(
 def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
     # Short matches tell languages apart, and headers would only dilute the margins of short texts.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_LAZY,
+        search_log=3,
         min_match=4,
         window_log=max(len(sample) + _FRAME_BYTES, 1 << 17).bit_length(),
         hash_log=16,
