@@ -48,9 +48,9 @@ BAD_CELLS = [
 def build(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every table."""
     rng = random.Random(seed)
-    ledger = _ledger(rng)
+    ledger = _with_raid(_ledger(rng))
     rows = {
-        "bank_transactions": _with_copies(rng, ledger) + _raid(ledger),
+        "bank_transactions": _with_copies(rng, ledger),
         "bank_customers": [
             (customer, *rng.choice([HOME, HOME, (None, 1.0)]), rng.choice(SEGMENTS))
             for customer in [*CUSTOMERS[1:], "without accounts"]
@@ -143,10 +143,10 @@ def _ledger(rng: random.Random) -> list[tuple]:
     return rows
 
 
-def _raid(ledger: list[tuple]) -> list[tuple]:
-    """Some of the frauds once more, under new ids and all at one merchant."""
-    frauds = [row for row in ledger if row[-2] == 1][:12]
-    return [(row[0] + len(ledger), *row[1:6], "raided", *row[7:]) for row in frauds]
+def _with_raid(ledger: list[tuple]) -> list[tuple]:
+    """Move a dozen frauds to a merchant that has no other payments."""
+    raided = [row[0] for row in ledger if row[-2] == 1][:12]
+    return [(*row[:6], "raided", *row[7:]) if row[0] in raided else row for row in ledger]
 
 
 def _verdicts(rng: random.Random, ledger: list[tuple]) -> list[tuple]:
