@@ -108,6 +108,11 @@ def test_neighbours_of_odd_rows_and_ties(table):
     assert rows_of(found) == [(0, 1, 7, 0.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0)]
 
 
+def test_a_tight_radius_still_gives_every_query_its_neighbours(table):
+    vectors = table(enumerate(unit_rows(np.random.default_rng(5).normal(size=(11, 32)))), VECTORS)
+    assert nearest_neighbours(vectors, vectors, recall=0.1).count() == 11 * 10
+
+
 def test_copies_of_one_vector_are_ranked_by_id(table):
     vectors = table([(n, [1.0, 2.0, 3.0]) for n in range(300)], VECTORS)
     found = nearest_neighbours(vectors.where("vec_id = 1"), vectors, k=3, shard_values=200)

@@ -73,13 +73,17 @@ def nearest_neighbours(
         left = _dealt(stored, "shard", shards, "block", blocks)
         right = _dealt(bounded, "block", blocks, "shard", shards)
         keys = ("dimension", "shard", "block")
-        found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(in_shard, _FOUND)
-        return top_per_group(found, ["query_id"], ["score", "vec_id"], k, rank="rank")
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(in_shard, _FOUND)
 
-    glimpsed = search(asking.withColumn("bound", F.lit(math.inf)), shallow=True)
+    def nearest(found: DataFrame) -> DataFrame:
+        ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], k, rank="rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    glimpsed = settle(nearest(search(asking.withColumn("bound", F.lit(math.inf)), shallow=True)))
     bounds = glimpsed.where(F.col("rank") == k).select(named(id="query_id", bound="score"))
-    bounded = settle(asking.join(bounds, "id", "left").fillna({"bound": math.inf}))
-    return search(bounded, shallow=False).select("query_id", "rank", "vec_id", "score")
+    deep = search(asking.join(bounds, "id", "left").fillna({"bound": math.inf}), shallow=False)
+    # A row that set a bound can lie outside the radius that follows from it, and must not be lost.
+    return nearest(deep.union(glimpsed.drop("rank")).distinct())
 
 
 def _usable_rows(rows: DataFrame, vector: str, vec_id: str) -> DataFrame:
