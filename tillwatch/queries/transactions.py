@@ -8,6 +8,7 @@ from tillwatch.functions.columns import named
 from tillwatch.operators import transactions
 from tillwatch.queries import shared_sql as sql
 from tillwatch.queries.inputs import bank, cards
+from tillwatch.sources import readers
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
