@@ -5,9 +5,10 @@ collections of only sqrt(L) *half keys*, and every pair of a left and a right ha
 table (Christiani, "Fast locality-sensitive hashing frameworks for approximate near neighbor
 search", 2019). Documents that meet in a bucket are compared on their full shingle sets.
 
-Only the groups matter, so a bucket is not expanded into all its pairs. Its members are compared
-with its most typical one, then with a few more, and only those still outside its group with
-everyone else. Documents with equal sets count as one from the start.
+Only the groups matter, so a bucket is never expanded into its pairs. Its members are compared with
+its most typical one, which settles most buckets. Those who are still apart after that, and share
+enough shingles with anyone to have a chance, meet in the tiles of :mod:`tillwatch.llm.tiles`.
+Documents with equal sets count as one from the start.
 """
 
 import math
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import named, record
 from tillwatch.llm.arrays import bounds_of, run_bounds, scramble, split_words
 from tillwatch.llm.steps import attach, chunked_udf, components, settle, with_smallest_id
+from tillwatch.llm.tiles import common_values, compare_in_tiles, first_reachable
 from tillwatch.operators.frames import lookup
-from tillwatch.operators.ranking import first_per_group, top_per_group
 
 HASHES_PER_HALF = 4
-# How many typical members lead a bucket in the passes before the last.
-_LEADERS = (1, 32)
+# A part of a tile holds about this many shingles, and no more than about this many sets.
+_PART_SHINGLES = 1 << 18
+_PART_SETS = 512
 _SHINGLES_AT_ONCE = 2048
+_BUCKET = ("left", "right")
 
 
 def near_duplicates(
@@ -64,7 +67,7 @@ def drop_near_duplicates(
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
-    """The rows that :func:`near_duplicates` keeps, unchanged; one of any that agree in id and text."""
+    """The rows that :func:`near_duplicates` keeps; only one of any that agree in id and text."""
     groups = _groups(docs, threshold, shingle_words, miss_rate, text, doc_id)
     kept = groups.where(_is_kept()).select("doc_id", "text_hash")
     packed = docs.select(named(row=F.struct("*"), doc_id=doc_id, text_hash=F.xxhash64(text)))
@@ -95,7 +98,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
         ascending = np.sort(shingles[start : start + max(length - padding, min(length, 1))])
         return ascending[run_bounds(ascending)[:-1]]
 
-    return list(map(distinct, bounds_of(words.per_text + padding).tolist(), words.per_text.tolist()))
+    starts = bounds_of(words.per_text + padding)
+    return list(map(distinct, starts.tolist(), words.per_text.tolist()))
 
 
 def _is_kept() -> Column:
@@ -108,7 +112,8 @@ def _groups(
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and shingle_words >= 1):
         raise ValueError("threshold and miss_rate must be fractions, and shingle_words positive")
     texts = docs.select(named(doc_id=doc_id, text_hash=F.xxhash64(text), text=text))
-    sketch = _sketch(F.col("text"), shingle_words, collection_size(threshold, miss_rate))
+    per_side = collection_size(threshold, miss_rate)
+    sketch = _sketch("text", shingle_words, per_side)
     sketches = settle(texts.withColumn("sketch", sketch).select("doc_id", "text_hash", "sketch.*"))
 
     # A node stands for all documents with one set of shingles.
@@ -120,17 +125,19 @@ def _groups(
         .select("digest", "first.*", "halves", F.monotonically_increasing_id().alias("node"))
     )
     members = settle(_bucket_members(nodes))
-    candidates = nodes.join(members.select("node").distinct(), "node")
+    met = members.select(F.explode(F.array("node", "leader")).alias("node"))
+    candidates = nodes.join(met.distinct(), "node")
     with_text = attach(candidates, texts, doc_id=F.col("first_id"), text_hash=F.col("text_hash"))
-    sets = settle(with_text.select("node", _shingles(F.col("text"), shingle_words).alias("set")))
+    rights, shingles = F.slice("halves", -per_side, per_side), _shingles("text", shingle_words)
+    sets = settle(with_text.select("node", *named(rights=rights, set=shingles)))
 
-    labels = _link_buckets(members, sets, Fraction(str(threshold)))
+    labels = _link_buckets(members, sets, Fraction(threshold).limit_denominator())
     named_sets = with_smallest_id(nodes, labels).select("digest", "component_id")
     grouped = lookup(sketches, named_sets, "digest")
     return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _sketch(text: Column, shingle_words: int, halves_per_side: int) -> Column:
+def _sketch(text: str, shingle_words: int, halves_per_side: int) -> Column:
     """The size and digest of a text's set, and its half keys with the left ones first."""
     shape = (2, 2 * halves_per_side * HASHES_PER_HALF, 1)
     factors, shifts = np.random.default_rng(0).integers(1 << 32, size=shape, dtype=np.uint32) | 1
@@ -156,7 +163,7 @@ def _sketch(text: Column, shingle_words: int, halves_per_side: int) -> Column:
     return chunked_udf(sketch, "n_shingles long, digest binary, halves array<long>")(text)
 
 
-def _shingles(text: Column, shingle_words: int) -> Column:
+def _shingles(text: str, shingle_words: int) -> Column:
     apply = chunked_udf(lambda texts: _as_lists(shingle_sets(texts, shingle_words)), "array<long>")
     return apply(text)
 
@@ -167,10 +174,10 @@ def _as_lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and how ``typical`` the node is, for the buckets of several nodes.
+    """Every other ``node`` of a bucket (``left``, ``right``) with the bucket's ``leader``.
 
     A table key is shared only if both its halves are, so the keys are formed from shared halves
-    alone and most documents form none. A node is typical if its halves are common.
+    alone and most documents form none. The leader is the node whose halves are the most common.
     """
     halves = nodes.select("node", F.size("halves").alias("both"), F.posexplode("halves"))
     halves = halves.select("node", *named(half="col", is_left=2 * F.col("pos") < F.col("both")))
@@ -184,82 +191,92 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         settle(lookup(halves, shared, "half", how="inner").groupBy("node").agg(*sides))
         .withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
-        .select(F.xxhash64("left", "right").alias("bucket"), "node", "typical")
     )
-    return _in_mixed_buckets(members.withColumn("component", F.col("node")))
+    leader = F.max(F.struct("typical", "node"))["node"].alias("leader")
+    buckets = members.groupBy(*_BUCKET).agg(leader, F.count("*").alias("size")).where("size > 1")
+    led = lookup(members, buckets, *_BUCKET, how="inner")
+    return led.where("node != leader").select(*_BUCKET, "node", "leader")
 
 
 def _link_buckets(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The components that comparing all pairs of every bucket would give."""
-    most_typical = [F.desc("typical"), "node"]
-    links = labels = None
-    for count in (*_LEADERS, None):
-        if count:
-            leaders = top_per_group(members, ["bucket"], most_typical, count)
-        else:
-            main = first_per_group(members, ["bucket"], most_typical)
-            leaders = lookup(members, main.select("bucket", F.col("component").alias("main")), "bucket")
-            leaders = leaders.where("component != main")
-        found = settle(_confirmed(_pairs(members, leaders, threshold), sets, threshold))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = components(links)
-        if not count:
-            break
-
-        led = lookup(members, leaders.select("bucket", "node"), "bucket", "node", how="left_anti")
-        relabelled = led.drop("component").join(labels, "node", "left")
-        relabelled = relabelled.withColumn("component", F.coalesce("component", "node"))
-        members = settle(_in_mixed_buckets(relabelled))
-        if "reach" not in members.columns and not members.isEmpty():
-            members = settle(_in_mixed_buckets(_within_reach(members, sets, threshold)))
-        if members.isEmpty():
-            break
-    return labels
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that still hold more than one component."""
-    mixed = (F.min("component") < F.max("component")).alias("mixed")
-    buckets = members.groupBy("bucket").agg(mixed).where("mixed").select("bucket")
-    return lookup(members, buckets, "bucket", how="left_semi")
-
-
-def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each node's ``size`` and ``reach``, and leave out the nodes that cannot gain a link.
-
-    The reach is the number of a node's shingles that members of other components have too, which
-    no further intersection can exceed. This empties the large buckets that boilerplate causes.
-    """
-    nodes = members.select("node", "component").distinct().join(sets, "node")
-    shingles = nodes.select("node", "component", F.size("set").alias("size"), F.explode("set"))
-    spread = (F.min("component") < F.max("component")).alias("spread")
-    shared = shingles.groupBy("col").agg(spread).where("spread").select("col")
-    reach = lookup(shingles, shared, "col", how="left_semi").groupBy("node", "size").count()
-    hopeful = reach.where(_reaches(F.col("count"), F.col("size"), threshold))
-    return members.join(settle(hopeful.withColumnRenamed("count", "reach")), "node")
-
-
-def _pairs(members: DataFrame, leaders: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs (``a``, ``b``) of a leader and a bucket mate from another component."""
-    leading = leaders.select("bucket", F.struct(*members.columns).alias("leader"))
-    pairs = lookup(members, leading, "bucket", how="inner").where("component != leader.component")
-    if "reach" in members.columns:
-        most = F.least("reach", "leader.reach")
-        pairs = pairs.where(_reaches(most, F.col("size") + F.col("leader.size") - most, threshold))
-    ends = named(a=F.least("node", "leader.node"), b=F.greatest("node", "leader.node"))
-    return pairs.select(ends).distinct()
+    stars = members.select(named(a=F.least("node", "leader"), b=F.greatest("node", "leader")))
+    links = settle(_confirmed(stars.distinct(), sets, threshold))
+    labels = components(links)
+
+    component = F.coalesce("component", "node")
+    labelled = members.join(labels, "node", "left").withColumn("component", component)
+    apart = settle(_spanning(labelled, *_BUCKET).select("left", "node", "component").distinct())
+    if apart.isEmpty():
+        return labels
+    hopeful = settle(_within_reach(apart, sets, threshold))
+    further = settle(_link_in_tiles(apart.join(hopeful, "node"), sets, threshold))
+    return labels if further.isEmpty() else components(labels.toDF("a", "b").union(further))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     for end in ("a", "b"):
-        pairs = lookup(pairs, sets.toDF(end, f"set_{end}"), end, how="inner")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    total = F.size("set_a") + F.size("set_b")
-    # common / (total - common) >= t, rearranged so that the sets are intersected once.
-    return pairs.where(_reaches(common, total, threshold / (1 + threshold))).select("a", "b")
+        own = sets.select(F.col("node").alias(end), F.col("set").alias(f"set_{end}"))
+        pairs = lookup(pairs, own, end, how="inner")
+    common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    total = F.size("set_a").cast("long") + F.size("set_b")
+    return pairs.where(_is_similar(common, total, threshold)).select("a", "b")
+
+
+def _spanning(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one component."""
+    spans = (F.min("component") < F.max("component")).alias("spans")
+    return lookup(rows, rows.groupBy(*key).agg(spans).where("spans"), *key, how="semi")
+
+
+def _within_reach(apart: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``node`` and ``size`` of those that can still gain a link.
+
+    No intersection can exceed the number of a node's shingles that other components have too.
+    This bound empties the large buckets that boilerplate causes.
+    """
+    nodes = apart.select("node", "component").distinct().join(sets, "node")
+    size = F.size("set").cast("long").alias("size")
+    shingles = nodes.select("node", "component", size, F.explode("set").alias("shingle"))
+    shared = _spanning(shingles, "shingle").groupBy("node", "size").count()
+    enough = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
+    return shared.where(enough).drop("count")
+
+
+def _link_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough links (``a``, ``b``) to connect all similar members that share a bucket.
+
+    All buckets with one left half are handled together, so a set travels once per half and not
+    once per table. The largest component gets parts of its own, which need not meet each other.
+    """
+
+    def compare(tile: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+        ids, sizes = tile["node"].to_numpy(), tile["size"].to_numpy()
+        similar = _is_similar(common_values(tile["set"]), sizes[:, None] + sizes, threshold)
+        firsts = ids[first_reachable(pairs & (common_values(tile["rights"]) > 0) & similar)]
+        return np.array([ids, firsts])[:, ids != firsts]
+
+    share = F.greatest(F.col("size") / _PART_SHINGLES, F.lit(1 / _PART_SETS))
+    largest = F.max(F.struct("share", "component"))
+    layout = named(
+        components=F.count("*"),
+        main=largest["component"],
+        main_parts=F.ceil(largest["share"]),
+        other_parts=F.ceil(F.sum("share") - largest["share"]),
+    )
+    shares = members.groupBy("left", "component").agg(F.sum(share).alias("share"))
+    groups = settle(shares.groupBy("left").agg(*layout).where("components > 1"))
+
+    is_main, draw = F.col("component") == F.col("main"), F.xxhash64("node")
+    main_parts, other_parts = F.col("main_parts"), F.col("other_parts")
+    in_main = other_parts + F.pmod(draw, main_parts)
+    part = F.when(is_main, in_main).otherwise(F.pmod(draw, other_parts))
+    parts_met = F.when(is_main, other_parts).otherwise(other_parts + main_parts)
+    with_sets = lookup(members, groups, "left", how="inner").join(sets, "node")
+    return compare_in_tiles(with_sets, ["left"], part, parts_met, compare, ["a", "b"])
 
 
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part.cast("decimal(19)") * share.denominator >= whole.cast("decimal(19)") * share.numerator
+def _is_similar(common, total, threshold: Fraction):
+    """Whether common / (total - common) reaches the threshold, for columns or arrays of counts."""
+    return common * (threshold.denominator + threshold.numerator) >= total * threshold.numerator
