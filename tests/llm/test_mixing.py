@@ -3,8 +3,6 @@
 from collections import Counter
 from fractions import Fraction
 
-from pyspark.sql import functions as F
-
 from tests.comparison import rows_of
 from tillwatch.llm.mixing import apply_mix, capped_targets, plan_mix, with_copies, word_count
 

@@ -129,7 +129,8 @@ def _groups(
     candidates = nodes.join(met.distinct(), "node")
     with_text = attach(candidates, texts, doc_id=F.col("first_id"), text_hash=F.col("text_hash"))
     rights, shingles = F.slice("halves", -per_side, per_side), _shingles("text", shingle_words)
-    sets = settle(with_text.select("node", *named(rights=rights, set=shingles)))
+    once = with_text.dropDuplicates(["node"])
+    sets = settle(once.select("node", *named(rights=rights, set=shingles)))
 
     labels = _link_buckets(members, sets, Fraction(threshold).limit_denominator())
     named_sets = with_smallest_id(nodes, labels).select("digest", "component_id")
