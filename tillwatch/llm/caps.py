@@ -16,10 +16,12 @@ import numpy as np
 from tillwatch.llm.vectors import nearest_rotation, unit_rows
 
 # A cap covers so little of the sphere that most hold no second vector by chance.
-_CAPS_PER_VECTOR_COUNT = 8
+_CAPS_PER_VECTOR_COUNT = 32
 _MOST_DIRECTIONS_PER_BLOCK = 512
 # How many of a vector's caps should hold a partner at the threshold, if it lay on their rims.
-_SHARED_CAPS = 16
+_SHARED_CAPS = 20
+# The number of caps above one height varies widely, so it is set where few vectors have many.
+_HEIGHT_QUANTILE = 0.8
 _CALIBRATION_VECTORS = 128
 
 
@@ -48,7 +50,8 @@ class ProductCode:
         directions = np.stack(np.hsplit(rotation, blocks)) @ lists.transpose(0, 2, 1)
         code = cls(directions, math.inf, fewest)
         typical = unit_rows(random.standard_normal((_CALIBRATION_VECTORS, dimension)))
-        return replace(code, height=float(np.median(code.heights(typical @ directions))))
+        heights = code.heights(typical @ directions)
+        return replace(code, height=float(np.quantile(heights, _HEIGHT_QUANTILE)))
 
     def heights(self, products: np.ndarray) -> np.ndarray:
         """The height for each vector: the common one, lowered where it leaves too few caps."""

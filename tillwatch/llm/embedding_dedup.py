@@ -59,7 +59,7 @@ def near_duplicate_vectors(
     )
     caps = _caps(F.col("vector"), nodes.count(), min_cosine, seed)
     placed = settle(nodes.select("node", "scope", *named(dimension=F.size("vector"), filters=caps)))
-    found = settle(_verify(placed, nodes, min_cosine, tile_rows))
+    found = settle(_verify(_shared_caps(placed), nodes, min_cosine, tile_rows))
 
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     outcomes = with_smallest_id(nodes, components(found)).join(partners, "node", "left")
@@ -89,7 +89,19 @@ def _caps(vector: Column, count: int, min_cosine: float, seed: int) -> Column:
     return chunked_udf(decode, "array<long>")(vector)
 
 
-def _verify(placed: DataFrame, nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+def _shared_caps(placed: DataFrame) -> DataFrame:
+    """The members of the caps that hold several nodes, with the cap's ``size`` and ``lowest`` node.
+
+    A small group shares dozens of caps. Of those with the same members, only the first is kept.
+    """
+    members = placed.select("node", "scope", "dimension", F.explode("filters").alias("filter"))
+    content = named(size=F.count("*"), lowest=F.min("node"), digest=F.bit_xor(F.xxhash64("node")))
+    shared = members.groupBy(*_CAP).agg(*content).where("size > 1")
+    alike = shared.groupBy("scope", "dimension", "size", "lowest", "digest")
+    return lookup(members, alike.agg(F.min("filter").alias("filter")), *_CAP, how="inner")
+
+
+def _verify(members: DataFrame, nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     """Per tile and linked node ``a``: its ``partners``, and the first node ``b`` of its group."""
 
     def compare(tile: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
@@ -101,15 +113,11 @@ def _verify(placed: DataFrame, nodes: DataFrame, min_cosine: float, tile_rows: i
         ids, partners = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
         return np.array([ids, ids[first_reachable(linked)], partners])[:, partners > 0]
 
-    members = placed.select("node", "scope", "dimension", F.explode("filters").alias("filter"))
-    shared = members.groupBy(*_CAP).agg(*named(size=F.count("*"), lowest=F.min("node")))
-    with_vectors = (
-        lookup(members, shared.where("size > 1"), *_CAP, how="inner")
-        .drop("scope", "dimension")
-        .join(placed.select("node", "filters"), "node")
-        .join(nodes.select("node", "vector", "copies"), "node")
-    )
     # A cap's lowest node stands for its scope and dimension.
     cap, parts = ["lowest", "filter"], F.ceil(F.col("size") / tile_rows)
+    by_node = members.groupBy("node").agg(F.collect_list(F.struct(*cap, "size")).alias("caps"))
+    with_vectors = by_node.join(nodes, "node").select(
+        "node", "vector", "copies", F.col("caps.filter").alias("filters"), F.inline("caps")
+    )
     part = F.pmod(F.xxhash64("node"), parts)
     return compare_in_tiles(with_vectors, cap, part, parts, compare, ["a", "b", "partners"])
