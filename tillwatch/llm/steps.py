@@ -1,16 +1,20 @@
 """DataFrame steps that the corpus operators share."""
 
+import itertools
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
 from tillwatch.llm.arrays import in_chunks
 from tillwatch.operators.frames import lookup
 from tillwatch.operators.graph import with_component
-from tillwatch.workspace import work_folder
+from tillwatch.workspace import temporary_folder, work_folder
+
+Settle = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes each. Small row groups bound the memory of writers and readers alike.
@@ -28,15 +32,15 @@ def settle(frame: DataFrame) -> DataFrame:
     Later steps recover from that table when an executor is lost. The shuffle files that led to
     it, which can be as large as the corpus, are therefore released at once.
     """
-    spark = frame.sparkSession
-    path = work_folder(spark, "corpus-step")
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        frame.write.options(**_WIDE_ROWS).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(frame, work_folder(frame.sparkSession, "corpus-step"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Settle]:
+    """A :func:`settle` whose tables are removed when the block ends."""
+    numbers = itertools.count()
+    with temporary_folder(spark) as folder:
+        yield lambda frame: _write(frame, f"{folder}/{next(numbers)}")
 
 
 def chunked_udf(
@@ -82,5 +86,16 @@ def with_smallest_id(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.options(**_WIDE_ROWS).parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
