@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     # Recording the Python call site of every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again and again; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The session is the application's only one, and compiles faster without its own class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
