@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tillwatch import workspace
-from tillwatch.sources import readers, writers
+from tillwatch.sources import files, readers, writers
 from tillwatch.sources.stored import AppendTable, KeyedTable
 
 DDL = "id bigint, note string"
@@ -149,6 +149,14 @@ def test_a_table_without_buckets_is_not_taken_for_an_empty_one(spark, tmp_path,
         AppendTable(spark, str(tmp_path), DDL, ["id"])
 
 
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spark, notes):
+    lasting = workspace.materialize(notes((1, "stays")))
+    with pytest.raises(InterruptedError), workspace.temporary_folder(spark) as folder:
+        lasting.write.parquet(f"{folder}/step")
+        raise InterruptedError
+    assert files.glob(spark, folder) == [] and rows_of(lasting) == [(1, "stays")]
+
+
 def session_on(master, settings):
     """A stand-in for a session that cannot be started in a test."""
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
