@@ -6,8 +6,8 @@ sends one customer to the shared parent restaurant, whose own base is uniform ov
 and one unknown word. Gibbs sampling draws the seatings, and a token's probability is the mean of
 its predictive probabilities over the last sweeps.
 
-No count is pruned, and nothing that grows with the corpus is collected or broadcast. The work is
-shared out in three ways, with packed arrays shuffled between them:
+No count is pruned, and no table of words or pairs is collected or broadcast. The work is shared
+out in three ways, with packed arrays shuffled between them:
 
 * a *block* holds the tokens of a few megabytes of documents;
 * a *shelf* holds the words of one hash range, with the totals of their restaurants;
@@ -32,7 +32,7 @@ from tillwatch.functions.columns import ColumnOrName, as_column, named
 from tillwatch.llm.arrays import bounds_of, in_chunks, scramble, split_words
 from tillwatch.llm.parcels import PARCEL, Inbox, pack, replies, send, unpack
 from tillwatch.llm.seating import draw_openness, draw_tables
-from tillwatch.llm.steps import settle
+from tillwatch.llm.steps import Settle, settle, temporary_tables
 from tillwatch.operators.frames import stack
 
 # The token that ends a document. It is also the context of a document's first token.
@@ -96,34 +96,39 @@ def score_documents(
     A null or empty text is just the end token, and a null in ``learn_from`` is false. Ids are only
     carried along, so they may be null or repeated, and repeated rows count each time. Without
     training rows every token is the one unknown word and scores 0. Other columns are ignored, and
-    an empty table gives an empty result. ``task_tokens`` bounds the memory of a task, at about 200
-    times its value. It and the number of cores shape the random draws, as the seed does.
+    an empty table gives an empty result.
+
+    ``task_tokens`` bounds the memory of a task, at about 200 times its value. Keep it above ten
+    times the square root of the corpus's tokens, and Spark's Arrow batches large enough to fill it,
+    or the parcels get too small to pay off. It and the number of cores shape the random draws, as
+    the seed does.
     """
-    trained = F.coalesce(as_column(learn_from), F.lit(False))
-    blocks = _tokenize(docs.select(named(doc_id=doc_id, trained=trained, text=text)), task_tokens)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    sums = blocks.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_trained")).first()
-    mentions, tokens, train_tokens = (value or 0 for value in sums)
-    n_shelves, n_cells = (max(cores, math.ceil(size / task_tokens)) for size in (mentions, tokens))
-
-    vocabulary, word_ids = _number_words(blocks, n_shelves)
-    cells = _count_pairs(blocks, word_ids, n_cells)
-    seatings: list[_Seating] = []
-    for _ in range(1 + model.burn_in + model.samples):
-        last = seatings[-1] if seatings else None
-        reports = _reseat_pairs(cells, last, model, n_shelves)
-        seatings.append(_reseat_parent(vocabulary, reports, last, model))
-    samples = seatings[-model.samples :]
-
-    answers = {
-        "words": _word_answers(word_ids, samples, n_shelves),
-        "pairs": _pair_answers(cells, samples),
-        "ids": word_ids,
-    }
-    inbox = stack(frame.withColumn("kind", F.lit(kind)) for kind, frame in answers.items())
-    parents = [sample.overall() for sample in samples]
-    scores = _score_blocks(blocks, inbox, model, parents, train_tokens, n_shelves, n_cells)
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    spark, trained = docs.sparkSession, F.coalesce(as_column(learn_from), F.lit(False))
+    texts = docs.select(named(doc_id=doc_id, trained=trained, text=text))
+    with temporary_tables(spark) as keep:
+        blocks = keep(_tokenize(texts, task_tokens))
+        sums = blocks.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_trained")).first()
+        mentions, tokens, train_tokens = (value or 0 for value in sums)
+        n_shelves, n_cells = (
+            max(spark.sparkContext.defaultParallelism, math.ceil(size / task_tokens))
+            for size in (mentions, tokens)
+        )
+        with temporary_tables(spark) as keep_model:
+            numbered = keep_model(_number_words(blocks, n_shelves))
+            vocabulary, word_ids = _kept(numbered), _posted(numbered)
+            cells = keep_model(_count_pairs(blocks, word_ids, n_cells))
+            samples = _sample_seatings(vocabulary, cells, model, n_shelves, keep_model)
+            kinds = {
+                "words": _word_answers(word_ids, samples, n_shelves),
+                "pairs": _pair_answers(cells, samples),
+                "ids": word_ids,
+            }
+            tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
+            answers = keep(stack(tagged))
+        parents = [sample.overall() for sample in samples]
+        scores = _score_blocks(blocks, answers, model, parents, train_tokens, n_shelves, n_cells)
+        perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+        return settle(scores.withColumn("perplexity", perplexity))
 
 
 def _tokenize(docs: DataFrame, task_tokens: int) -> DataFrame:
@@ -145,12 +150,11 @@ def _tokenize(docs: DataFrame, task_tokens: int) -> DataFrame:
         tokens binary, words binary, n_words long, n_tokens long, n_trained long,
         doc_ids array<{dict(docs.dtypes)["doc_id"]}>
     """
-    blocks = docs.mapInArrow(tokenize, schema)
-    return settle(blocks.withColumn("key", F.monotonically_increasing_id()))
+    return docs.mapInArrow(tokenize, schema).withColumn("key", F.monotonically_increasing_id())
 
 
-def _number_words(blocks: DataFrame, n_shelves: int) -> tuple[DataFrame, DataFrame]:
-    """Each shelf's training counts, and each block's words as ids.
+def _number_words(blocks: DataFrame, n_shelves: int) -> DataFrame:
+    """Parcels that tell each block its words' ids, and in which each shelf keeps their counts.
 
     An id is a word's place on its shelf times the number of shelves, plus the shelf.
     """
@@ -168,8 +172,7 @@ def _number_words(blocks: DataFrame, n_shelves: int) -> tuple[DataFrame, DataFra
         return pa.concat_tables([inbox.reply(shelf, local, places * n_shelves + shelf), kept])
 
     mentions = _each_row(blocks.select("key", "words"), mention)
-    numbered = settle(mentions.groupBy("receiver").applyInArrow(number, PARCEL))
-    return _kept(numbered), _posted(numbered)
+    return mentions.groupBy("receiver").applyInArrow(number, PARCEL)
 
 
 def _count_pairs(blocks: DataFrame, word_ids: DataFrame, n_cells: int) -> DataFrame:
@@ -203,7 +206,28 @@ def _count_pairs(blocks: DataFrame, word_ids: DataFrame, n_cells: int) -> DataFr
 
     mentions = _deliver(blocks.select("key", "tokens"), word_ids, mention)
     schema = "key long, dishes binary, asked binary"
-    return settle(mentions.groupBy("receiver").applyInArrow(count, schema))
+    return mentions.groupBy("receiver").applyInArrow(count, schema)
+
+
+def _sample_seatings(
+    vocabulary: DataFrame, cells: DataFrame, model: PitmanYor, n_shelves: int, keep: Settle
+) -> list[_Seating]:
+    """Run the chain, and ``keep`` the seatings that follow its burn-in."""
+
+    def sweep(last: _Seating | None, store: Settle) -> _Seating:
+        reports = store(_reseat_pairs(cells, last, model, n_shelves))
+        shelves = store(_reseat_parent(vocabulary, reports, last, model))
+        totals = dict(sorted(shelves.select("key", "totals").collect()))
+        return _Seating(last.sweep + 1 if last else 0, reports, shelves, totals)
+
+    with temporary_tables(cells.sparkSession) as keep_briefly:
+        seating = sweep(None, keep_briefly)
+        for _ in range(model.burn_in):
+            seating = sweep(seating, keep_briefly)
+        samples = [sweep(seating, keep)]
+    while len(samples) < model.samples:
+        samples.append(sweep(samples[-1], keep))
+    return samples
 
 
 def _reseat_pairs(
@@ -233,8 +257,8 @@ def _reseat_pairs(
 
     dishes = cells.select("key", "dishes")
     if last is None:
-        return settle(_each_row(dishes, report))
-    return settle(_deliver(dishes, _draw_weights(last, model), reseat))
+        return _each_row(dishes, report)
+    return _deliver(dishes, _draw_weights(last, model), reseat)
 
 
 def _draw_weights(seating: _Seating, model: PitmanYor) -> DataFrame:
@@ -263,7 +287,7 @@ def _draw_weights(seating: _Seating, model: PitmanYor) -> DataFrame:
 
 def _reseat_parent(
     vocabulary: DataFrame, reports: DataFrame, last: _Seating | None, model: PitmanYor
-) -> _Seating:
+) -> DataFrame:
     """Total the cells' reports by word, and draw the tables of the parent restaurant."""
     sweep, weight = 0, None
     if last is not None:
@@ -284,9 +308,7 @@ def _reseat_parent(
         return _row(key=shelf, data=pack(counts, own_tables, customers, tables), totals=totals)
 
     schema = "key long, data binary, totals array<long>"
-    shelves = settle(_deliver(vocabulary, _posted(reports), reseat, schema))
-    by_shelf = dict(sorted(shelves.select("key", "totals").collect()))
-    return _Seating(sweep, reports, shelves, by_shelf)
+    return _deliver(vocabulary, _posted(reports), reseat, schema)
 
 
 def _word_answers(word_ids: DataFrame, samples: list[_Seating], n_shelves: int) -> DataFrame:
