@@ -52,8 +52,10 @@ class PitmanYor:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.discount < 1 and self.strength > 0 <= self.burn_in and self.samples > 0):
-            raise ValueError("discount must lie in (0, 1), and strength and samples be positive")
+        if not 0 < self.discount < 1:
+            raise ValueError("discount must lie between 0 and 1")
+        if self.strength <= 0 or self.samples < 1 or self.burn_in < 0:
+            raise ValueError("strength and samples must be positive, and burn_in not negative")
 
     def predict(self, customers, tables, all_customers, all_tables, parent):
         """A dish's probability from its own counts, its restaurant's, and that in the parent."""
