@@ -6,6 +6,7 @@ encode, and the same table is reversed to decode.
 
 import base64
 import itertools
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -46,9 +47,14 @@ class BytePairCodec:
         one character each cover all of it. A null text is empty and has no tokens, and bytes that
         are not UTF-8 are encoded as U+FFFD.
         """
-        tokenizer, tokens = self._tokenizer, self._tokens
-        apply = chunked_udf(lambda texts: _encode(texts, tokenizer.value, tokens.value), _ENCODING)
-        return apply(F.make_valid_utf8(text))
+        return self._apply(_encode, _ENCODING, text)
+
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """The struct of :meth:`encode` with ``decoded``, the bytes that its ids decode to.
+
+        This proves an encoding lossless without sending the ids to a second Python process.
+        """
+        return self._apply(_encode_and_decode, f"{_ENCODING}, decoded binary", text)
 
     def decode_bytes(self, ids: ColumnOrName) -> Column:
         """The exact bytes of an array of ids.
@@ -66,6 +72,14 @@ class BytePairCodec:
         """
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
+    def _apply(self, function: Callable, result_type: str, text: ColumnOrName) -> Column:
+        tokenizer, tokens = self._tokenizer, self._tokens
+
+        def apply(texts: pa.Array) -> pa.Array:
+            return function(texts, tokenizer.value, tokens.value)
+
+        return chunked_udf(apply, result_type)(F.make_valid_utf8(text))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, whose lines hold a token in Base64 and its rank."""
@@ -105,9 +119,7 @@ def token_bytes(tokenizer: Tokenizer) -> pa.Array:
 def _encode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array) -> pa.Array:
     """Encode each distinct word of the batch once, and put the texts together from the words."""
     data, text_bounds = flat_bytes(texts)
-    # The split pattern always starts a new match at a space that no white space follows.
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == 0x20) & _NEVER_SPACE[data[1:]]
+    cuts = _word_starts(data)
     cuts[text_bounds] = True
     words = cut_bytes(data, np.flatnonzero(cuts)).dictionary_encode()
 
@@ -129,18 +141,35 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array) -> pa.Array
     return pa.StructArray.from_arrays(columns, ["ids", "starts", "ends"])
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where the split pattern always starts a match: at a space that no white space follows."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == 0x20) & _NEVER_SPACE[data[1:]]
+    return starts
+
+
 def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
-    """The ids of all words, one word after another."""
-    texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+    """The ids of all words, one word after another.
 
-    def ids_from(start: int) -> list[int]:
-        some = texts[start : start + _WORDS_PER_CALL].tolist()
-        return tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+    A word that starts a match wherever it stands is handed over in one string with those before it.
+    """
+    data, bounds = flat_bytes(words)
+    joined = _word_starts(data)[bounds] & (np.diff(bounds, append=0) > 1)
+    joined[::_WORDS_PER_CALL] = False
 
-    parts = map(ids_from, range(0, len(texts), _WORDS_PER_CALL))
+    def ids_of(start: int, end: int) -> list[int]:
+        text = data[start:end].tobytes().decode()
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    parts = itertools.starmap(ids_of, itertools.pairwise(bounds[~joined]))
     return np.fromiter(itertools.chain.from_iterable(parts), np.int32)
 
 
+def _encode_and_decode(texts: pa.Array, tokenizer: Tokenizer, tokens: pa.Array) -> pa.Array:
+    encoded = pa.RecordBatch.from_struct_array(_encode(texts, tokenizer, tokens))
+    return encoded.append_column("decoded", _decode(encoded["ids"], tokens)).to_struct_array()
+
+
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     data, token_bounds = flat_bytes(tokens.take(lists.flatten()))
     rows = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -109,11 +109,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of what they decode to."""
     codec = default_codec(spark)
     docs = read_corpus_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", codec.encode("text")["ids"].alias("ids"))
+    encoded = docs.select("doc_id", codec.round_trip("text").alias("tokens"))
     figures = named(
-        n_tokens=F.size("ids").cast("long"),
-        ids_sha256=F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-        decoded_sha256=F.sha2(codec.decode_bytes("ids"), 256),
+        n_tokens=F.size("tokens.ids").cast("long"),
+        ids_sha256=F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256),
+        decoded_sha256=F.sha2("tokens.decoded", 256),
     )
     return encoded.select("doc_id", *figures)
 
