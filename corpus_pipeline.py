@@ -59,11 +59,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and whether they decode to its text again; null text has no tokens."""
-    codec = queries.default_codec(spark)
-    encoded = docs.withColumn("ids", codec.encode("text")["ids"])
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    lossless = (codec.decode("ids") == F.coalesce("text", F.lit(""))).alias("lossless")
-    return encoded.select("doc_id", "lang", "source", "ids", n_tokens, lossless)
+    encoded = docs.withColumn("tokens", queries.default_codec(spark).round_trip("text"))
+    n_tokens = F.size("tokens.ids").cast("long").alias("n_tokens")
+    original = F.coalesce("text", F.lit("")).cast("binary")
+    lossless = (F.col("tokens.decoded") == original).alias("lossless")
+    return encoded.select("doc_id", "lang", "source", "tokens.ids", n_tokens, lossless)
 
 
 STAGES = [
