@@ -1,7 +1,7 @@
 """Find and remove the passages that occur more than once in a corpus.
 
 A *window* is a string of ``min_bytes`` bytes in a document. Repeated windows are found with the
-suffix arrays of :mod:`tillwatch.llm.bwt`, one for each block of about a megabyte. Spark's part is to
+suffix arrays of :mod:`tillwatch.llm.bwt`, one for each block of about a megabyte. Spark has to
 bring equal windows into the same block:
 
 1. A window's *anchor* is the lowest hash among its substrings of half its length. Equal windows
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tillwatch.functions.columns import ColumnOrName, as_column, flag, named, record
 from tillwatch.llm.arrays import bounds_of, flat_bytes, in_chunks, ranges, run_bounds, scramble
 from tillwatch.llm.bwt import string_classes
-from tillwatch.llm.steps import attach, chunked_udf, settle
+from tillwatch.llm.steps import attach, chunked_udf, settle, temporary_tables
 from tillwatch.operators.frames import lookup, stack
 
 # The hash tells apart different texts that have the same id.
@@ -78,15 +78,18 @@ def find_repeats(
 
     found, anchor_bytes = [], (min_bytes + 1) // 2
     while not found or not pieces.isEmpty():
-        anchors = settle(_anchors(pieces, min_bytes, anchor_bytes))
-        stretches = _deal(pieces, settle(_shared_runs(anchors)), min_bytes, block_bytes)
+        with temporary_tables(docs.sparkSession) as keep_briefly:
+            runs = settle(_shared_runs(keep_briefly(_anchors(pieces, min_bytes, anchor_bytes))))
+        stretches = _deal(pieces, runs, min_bytes, block_bytes)
         searched = settle(_search(stretches, min_bytes, block_bytes))
         found.append(searched.where(F.isnull("data")))
         pieces, anchor_bytes = searched.where(F.isnotnull("data")).drop("end"), min_bytes
 
     merged = _merge(stack(found).withColumnRenamed("offset", "start"), _DOCUMENT)
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    marked = attach(docs, merged.groupBy(*_DOCUMENT).agg(in_order.alias("repeats")), **document)
+    # The ranges grow with the corpus, so they are never broadcast; nor is the text sorted.
+    by_document = merged.groupBy(*_DOCUMENT).agg(in_order.alias("repeats")).hint("shuffle_hash")
+    marked = attach(docs, by_document, **document)
     return marked.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
@@ -169,7 +172,9 @@ def _deal(pieces: DataFrame, runs: DataFrame, length: int, block_bytes: int) ->
         "data": F.substring("data", F.col("start") + 1, size),
         "crowded": F.col("blocks") > 1,
     }
-    with_text = lookup(lookup(runs, blocks, "shard"), pieces, *_PIECE, how="inner")
+    # Hashing the runs of each partition spares the text a sort.
+    placed = lookup(runs, blocks, "shard").hint("shuffle_hash")
+    with_text = lookup(placed, pieces, *_PIECE, how="inner")
     return with_text.withColumns(columns).select(*_Stretch._fields)
 
 
