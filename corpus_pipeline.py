@@ -5,6 +5,11 @@
 
 Every stage takes the documents that the stage before it kept. Its result is written as Parquet to
 the shared checkpoint folder, so the loss of an executor never repeats an earlier stage.
+
+All stages read texts whole, however long, and turn an empty table into an empty one. Extra columns
+pass through all but the last, whatever their names. A null id, language or source is a value like
+any other. Rows that agree in id and text become one in the second stage, and the fourth repeats the
+rows that the mix takes twice.
 """
 
 import argparse
@@ -22,7 +27,8 @@ from tillwatch.sources.readers import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unclear, null and empty texts among them.
 
-    The languages are learned from the documents that have a label. The rest stay unchanged.
+    The languages are learned from the documents that have a label; without any, all go. The
+    documents that stay are unchanged.
     """
     packed = docs.select("text", F.struct("*").alias("document"))
     judged = language.identify_language(packed, language.learn_dictionaries(docs))
