@@ -73,7 +73,8 @@ def identify_language(
     a margin below ``min_margin`` rejects the document. A lone language competes with compression
     without a dictionary. Ties go to the language that sorts first, with margin 0. A text that is
     null or has no letter is ``und`` and rejected, and so is every text if there are no
-    dictionaries. All rows and columns are kept, except an earlier column ``language``.
+    dictionaries. All rows are kept, repeated ones too, and all columns except an earlier
+    ``language``; an empty table stays empty.
     """
     names = sorted(dictionaries)
     samples = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in names])

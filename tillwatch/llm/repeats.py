@@ -66,8 +66,9 @@ def find_repeats(
 
     A null, empty or short text has no ranges. Rows that agree in id and text are one document that
     was delivered twice, and get the same ranges; a null id is an id like any other. All rows and
-    columns are kept, except an earlier column ``repeats``. ``block_bytes`` bounds the memory of a
-    task, at about a hundred times its value, and has no effect on the result.
+    columns are kept, except an earlier column ``repeats``, and an empty table stays empty.
+    ``block_bytes`` bounds the memory of a task, at about a hundred times its value, and has no
+    effect on the result.
     """
     if min_bytes < 1 or block_bytes < 8 * min_bytes:
         raise ValueError("min_bytes must be positive, and block_bytes at least 8 times as large")

@@ -81,7 +81,8 @@ def judge_captures(
     case, percent-encoding and empty path segments make no difference. Times have no zone.
 
     A capture whose URL is null or has no host, or whose time is null, is not blocked. All rows are
-    kept, repeated ones too, and all columns except earlier ones with these two names.
+    kept, repeated ones too, and all columns except earlier ones with these two names. An empty
+    table stays empty, and an empty list blocks nothing.
     """
     filed = settle(_filed(intervals))
     labels, segments = filed.agg(F.max("listing.labels"), F.max("listing.segments")).first()
