@@ -44,12 +44,14 @@ def temporary_tables(spark: SparkSession) -> Iterator[Settle]:
 
 
 def chunked_udf(
-    function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = 4 << 20
+    function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = 2 << 20
 ) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to Arrow arrays of bounded size."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, in_chunks(batches, chunk_bytes))
+        yield from map(function, in_chunks(batches, chunk_bytes))
+        # The worker outlives this task, and would keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from repeating the call in every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
