@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named, record
 from tillwatch.llm.arrays import bounds_of, run_bounds, scramble, split_words
-from tillwatch.llm.steps import attach, chunked_udf, components, settle, with_smallest_id
+from tillwatch.llm.steps import (
+    attach,
+    chunked_udf,
+    components,
+    settle,
+    temporary_tables,
+    with_smallest_id,
+)
 from tillwatch.llm.tiles import common_values, compare_in_tiles, first_reachable
 from tillwatch.operators.frames import lookup
 
@@ -113,29 +120,37 @@ def _groups(
         raise ValueError("threshold and miss_rate must be fractions, and shingle_words positive")
     texts = docs.select(named(doc_id=doc_id, text_hash=F.xxhash64(text), text=text))
     per_side = collection_size(threshold, miss_rate)
-    sketch = _sketch("text", shingle_words, per_side)
-    sketches = settle(texts.withColumn("sketch", sketch).select("doc_id", "text_hash", "sketch.*"))
-
-    # A node stands for all documents with one set of shingles.
+    sketched = texts.withColumn("sketch", _sketch("text", shingle_words, per_side))
+    rights = F.slice("halves", -per_side, per_side)
+    whole = named(rights=rights, set=_shingles("text", shingle_words))
+    with temporary_tables(docs.sparkSession) as keep:
+        sketches = keep(sketched.select("doc_id", "text_hash", "sketch.*"))
+        nodes = keep(_distinct_sets(sketches))
+        members = keep(_bucket_members(nodes))
+        sets = keep(_candidate_texts(members, nodes, texts).select("node", *whole))
+        labels = _link_buckets(members, sets, Fraction(threshold).limit_denominator())
+
+        named_sets = with_smallest_id(nodes, labels).select("digest", "component_id")
+        grouped = lookup(sketches, named_sets, "digest").drop("digest", "halves")
+        return settle(grouped.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One ``node`` for all documents with the same set, with the id and text hash of the first."""
     first = F.min(record(unnamed=F.isnull("doc_id"), first_id="doc_id", text_hash="text_hash"))
-    nodes = settle(
+    return (
         sketches.where("n_shingles > 0")
         .groupBy("digest")
         .agg(*named(first=first, halves=F.any_value("halves")))
         .select("digest", "first.*", "halves", F.monotonically_increasing_id().alias("node"))
     )
-    members = settle(_bucket_members(nodes))
-    met = members.select(F.explode(F.array("node", "leader")).alias("node"))
-    candidates = nodes.join(met.distinct(), "node")
-    with_text = attach(candidates, texts, doc_id=F.col("first_id"), text_hash=F.col("text_hash"))
-    rights, shingles = F.slice("halves", -per_side, per_side), _shingles("text", shingle_words)
-    once = with_text.dropDuplicates(["node"])
-    sets = settle(once.select("node", *named(rights=rights, set=shingles)))
-
-    labels = _link_buckets(members, sets, Fraction(threshold).limit_denominator())
-    named_sets = with_smallest_id(nodes, labels).select("digest", "component_id")
-    grouped = lookup(sketches, named_sets, "digest")
-    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def _candidate_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, each once and with its text."""
+    met = members.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    first = {"doc_id": F.col("first_id"), "text_hash": F.col("text_hash")}
+    return attach(nodes.join(met, "node"), texts, **first).dropDuplicates(["node"])
 
 
 def _sketch(text: str, shingle_words: int, halves_per_side: int) -> Column:
