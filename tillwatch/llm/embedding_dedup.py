@@ -2,7 +2,7 @@
 
 Vectors that lie in the same cap are compared exactly. A crowded cap is cut into tiles of bounded
 size, and a tile reports one row per vector rather than its pairs. A pair is counted only in the
-first cap that it shares, and identical vectors are one weighted node throughout.
+largest cap that it shares, and identical vectors are one weighted node throughout.
 """
 
 import itertools
@@ -22,6 +22,8 @@ from tillwatch.llm.vectors import as_matrix, unit_rows, usable_vector
 from tillwatch.operators.frames import lookup
 
 _CAP = ("scope", "dimension", "filter")
+# A cap's lowest node stands for its scope and dimension.
+_SHARED_CAP = ("lowest", "filter")
 _VECTORS_AT_ONCE = 128
 
 
@@ -59,7 +61,8 @@ def near_duplicate_vectors(
     )
     caps = _caps(F.col("vector"), nodes.count(), min_cosine, seed)
     placed = settle(nodes.select("node", "scope", *named(dimension=F.size("vector"), filters=caps)))
-    found = settle(_verify(_shared_caps(placed), nodes, min_cosine, tile_rows))
+    members = _useful_caps(_shared_caps(placed)).join(nodes.drop("scope", "first_id"), "node")
+    found = settle(_verify(members, min_cosine, tile_rows))
 
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     outcomes = with_smallest_id(nodes, components(found)).join(partners, "node", "left")
@@ -101,23 +104,37 @@ def _shared_caps(placed: DataFrame) -> DataFrame:
     return lookup(members, alike.agg(F.min("filter").alias("filter")), *_CAP, how="inner")
 
 
-def _verify(members: DataFrame, nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+def _useful_caps(members: DataFrame) -> DataFrame:
+    """The members of the caps that can hold a new pair, each with its ``earlier`` filters.
+
+    Larger caps come first. If all members of a cap have the same other cap as their first, they
+    have met there, so a dense cluster is compared about once.
+    """
+    largest_first = F.sort_array(F.collect_list(F.struct("size", *_SHARED_CAP)), asc=False)
+    earlier = F.slice("caps.filter", 1, F.col("pos")).alias("earlier")
+    listed = (
+        settle(members.groupBy("node").agg(largest_first.alias("caps")))
+        .select("*", F.posexplode("caps"))
+        .select("node", "col.*", earlier)
+    )
+    first = F.get("earlier", 0)
+    useful = (F.count(first) < F.count("*")) | (F.min(first) < F.max(first))
+    caps = listed.groupBy(*_SHARED_CAP).agg(useful.alias("useful")).where("useful")
+    return lookup(listed, caps, *_SHARED_CAP, how="semi")
+
+
+def _verify(members: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     """Per tile and linked node ``a``: its ``partners``, and the first node ``b`` of its group."""
 
     def compare(tile: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
         units = unit_rows(as_matrix(tile["vector"]))
         linked = np.triu(pairs & (units @ units.T >= min_cosine))
         if linked.any():
-            linked &= common_values(tile["filters"], below=tile["filter"][0].as_py()) == 0
+            linked &= common_values(tile["earlier"]) == 0
         linked |= linked.T
         ids, partners = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
         return np.array([ids, ids[first_reachable(linked)], partners])[:, partners > 0]
 
-    # A cap's lowest node stands for its scope and dimension.
-    cap, parts = ["lowest", "filter"], F.ceil(F.col("size") / tile_rows)
-    by_node = members.groupBy("node").agg(F.collect_list(F.struct(*cap, "size")).alias("caps"))
-    with_vectors = by_node.join(nodes, "node").select(
-        "node", "vector", "copies", F.col("caps.filter").alias("filters"), F.inline("caps")
-    )
+    parts = F.ceil(F.col("size") / tile_rows)
     part = F.pmod(F.xxhash64("node"), parts)
-    return compare_in_tiles(with_vectors, cap, part, parts, compare, ["a", "b", "partners"])
+    return compare_in_tiles(members, _SHARED_CAP, part, parts, compare, ["a", "b", "partners"])

@@ -54,11 +54,11 @@ def compare_in_tiles(
     )
 
 
-def common_values(lists: pa.Array, below: int | None = None) -> np.ndarray:
-    """For every two different lists of distinct integers, how many they share; all or ``below``."""
+def common_values(lists: pa.Array) -> np.ndarray:
+    """For every two different rows, how many integers their lists of distinct ones share."""
     values, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    distinct, places, counts = np.unique(values, return_inverse=True, return_counts=True)
-    shared = counts > 1 if below is None else (counts > 1) & (distinct < below)
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+    shared = counts > 1
     rows, columns = rows[shared[places]], (np.cumsum(shared) - 1)[places[shared[places]]]
     common, width = np.zeros((len(lists), len(lists)), np.int64), shared.sum()
     for start in range(0, width, _VALUES_AT_ONCE):
