@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, edited, prose, repeated_ranges
 from tillwatch.llm import repeats
@@ -85,6 +86,15 @@ def test_repeated_rows_and_null_ids(table):
     assert found == sorted((text, int(text.startswith(shared))) for _, text in rows)
 
 
+def test_many_documents_without_ids_stay_apart(spark, table):
+    # Among this many made-up texts, some agree in any 32-bit hash.
+    texts = spark.range(300_000).selectExpr("sha2(string(id), 512) || sha2(id || '.', 512) AS text")
+    alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    _, copied, clean = alike.where("a < b").orderBy("a").first()
+    marked = find_repeats(table([(None, copied), (None, clean), (1, copied)], DOCUMENTS))
+    assert {(row.text, len(row.repeats)) for row in marked.collect()} == {(copied, 1), (clean, 0)}
+
+
 def test_a_cut_through_a_character_keeps_its_bytes_but_not_broken_text(table):
     # The two accented letters begin with the same byte.
     docs = table([(1, "aCOMMONé."), (2, "bCOMMONè."), (3, None)], DOCUMENTS)

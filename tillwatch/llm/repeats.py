@@ -32,7 +32,7 @@ from tillwatch.llm.bwt import string_classes
 from tillwatch.llm.steps import attach, chunked_udf, settle, temporary_tables
 from tillwatch.operators.frames import lookup, stack
 
-# The hash tells apart different texts that have the same id.
+# The hash tells apart different texts that have the same id, as millions do if it is null.
 _DOCUMENT = ("doc_id", "text_hash")
 _PIECE = (*_DOCUMENT, "offset")
 # Hashing goes fastest on arrays that stay in the processor's cache.
@@ -72,7 +72,7 @@ def find_repeats(
     """
     if min_bytes < 1 or block_bytes < 8 * min_bytes:
         raise ValueError("min_bytes must be positive, and block_bytes at least 8 times as large")
-    document = {"doc_id": F.col(doc_id), "text_hash": F.hash(text)}
+    document = {"doc_id": F.col(doc_id), "text_hash": F.xxhash64(text)}
     texts = docs.select(named(**document, data=F.col(text).cast("binary")))
     # The witnesses of one piece fill under half a block, so crowded shards shrink in every pass.
     pieces = _pieces(texts, min_bytes, windows=2 * block_bytes // (5 * min_bytes))
