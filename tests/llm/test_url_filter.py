@@ -86,6 +86,15 @@ def test_a_long_history_matches_a_replay_of_the_list(table, either_slicing):
     assert rows_of(judged, "n", "blocked") == list(enumerate(map(blocked, times)))
 
 
+def test_a_very_deep_pattern_meets_very_deep_urls(table):
+    trap = "a." * 100 + "trap.example" + "/b" * 60_000
+    intervals = validity_intervals(table([(trap, "block", day(1))], ENTRIES))
+    urls = [trap, f"www.{trap}/c", trap[:-2], trap[2:]]
+    captures = table([(n, url, day(2)) for n, url in enumerate(urls)], CAPTURES)
+    judged = judge_captures(captures, intervals)
+    assert rows_of(judged, "n", "blocked") == list(enumerate([True, True, False, False]))
+
+
 def test_empty_tables(table):
     no_list = validity_intervals(table([], ENTRIES))
     assert judge_captures(table([], CAPTURES), no_list).collect() == []

@@ -85,14 +85,15 @@ def judge_captures(
     table stays empty, and an empty list blocks nothing.
     """
     filed = settle(_filed(intervals))
-    labels, segments = filed.agg(F.max("listing.labels"), F.max("listing.segments")).first()
+    # It takes patterns of d * d characters in all to have d different depths, so these are few.
+    depths = filed.agg(F.collect_set("listing.labels"), F.collect_set("listing.segments")).first()
     grids = filed.groupBy("pattern").agg(F.collect_set("grid").alias("grids"))
 
     capture = {"url": F.col(url), "time": epoch_micros(_time(fetched_at))}
     asked = (
         captures.select(named(**capture))
         .withColumn("parts", computed_once(_parts("url")))
-        .withColumn("pattern", _covering(F.col("parts"), labels or 0, segments or 0))
+        .withColumn("pattern", _covering(F.col("parts"), *depths))
     )
     in_cells = (
         lookup(asked, grids, "pattern", how="inner")
@@ -125,18 +126,22 @@ def _filed(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _covering(parts: Column, most_labels: int, most_segments: int) -> Column:
-    """Generate the patterns that cover a URL, up to the longest domain and path on the list."""
+def _covering(parts: Column, domain_depths: list[int], path_depths: list[int]) -> Column:
+    """Generate the patterns that cover a URL, at the depths that occur on the list.
+
+    Going through every depth would take memory quadratic in the length of a crawler trap's URL.
+    """
     labels, segments = parts["labels"], parts["segments"]
-    longest = F.least(F.size(labels), F.lit(most_labels))
-    domains = F.sequence(F.lit(1), F.greatest(longest, F.lit(1)))
-    paths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
+
+    def reached(depths: list[int], steps: Column) -> Column:
+        listed = F.lit(sorted(depths)).cast("array<int>")
+        return F.filter(listed, lambda depth: depth <= F.size(steps))
 
     def with_paths(count: Column) -> Column:
-        domain = F.slice(labels, -count, count)
+        domain, paths = F.slice(labels, -count, count), reached(path_depths, segments)
         return F.transform(paths, lambda depth: _pattern(domain, F.slice(segments, 1, depth)))
 
-    return F.explode(F.flatten(F.transform(domains, with_paths)))
+    return F.explode(F.flatten(F.transform(reached(domain_depths, labels), with_paths)))
 
 
 def _parts(url: ColumnOrName) -> Column:
