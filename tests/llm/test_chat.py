@@ -69,6 +69,33 @@ def test_what_is_malformed_or_leaves_the_sandbox_is_refused(source):
         Template(source).render(TALK)
 
 
+@pytest.mark.parametrize("seed", ["'ee'", "m.content"], ids=["when compiled", "when rendered"])
+@pytest.mark.parametrize(
+    "bomb",
+    [
+        "{% set a = a ~ a %}" * 23,
+        "{% set a = [a, a] %}" * 23,
+        "{% set a = a | replace('', a) %}" * 4,
+        "{% set a = a + a %}" * 14 + "{{ a }}" * 200,
+    ],
+    ids=["doubling", "nesting", "squaring", "writing"],
+)
+def test_a_template_cannot_fill_the_memory(seed, bomb):
+    with pytest.raises(TemplateError, match="too much text"):
+        Template(each("{% set a = " + seed + " %}" + bomb)).render([{"content": "ee"}])
+
+
+def test_long_and_many_messages_are_rendered_whole():
+    messages = [{"content": "x" * 3_000_000}] + [{"content": "y" * 100}] * 30_000
+    text, _ = Template(each("{{ '<' ~ m.content | upper ~ '>' }}")).render(messages)
+    assert text == "".join(f"<{message['content'].upper()}>" for message in messages)
+
+
+def test_nested_conditions_evaluate_each_operand_once():
+    nested = "(" * 30 + "m.role" + " and m.role or 'none')" * 30
+    assert Template(each("{{ " + nested + " }}")).render(TALK) == ("userassistant", [])
+
+
 def test_generation_markers_and_prompt():
     text, [(start, end)] = chatml(add_generation_prompt=True).render(TALK)
     assert text[start:end] == "Hello 🍵" and text.endswith(f"{TURN_END}\n{TURN_START}assistant\n")

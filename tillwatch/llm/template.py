@@ -5,6 +5,9 @@ is given, and can call only the functions listed here. ``a.key`` reads a diction
 Python attribute, no source is handed to ``eval``, and the only loop is one pass over the messages.
 Nothing carries over from one message to the next, so any stretch of a conversation can be rendered
 without the rest.
+
+A few lines could still double a text until memory runs out. Whatever a template builds or writes is
+therefore charged to an allowance that grows with the message, and overdrawing it is an error.
 """
 
 import operator
@@ -24,16 +27,36 @@ from tillwatch.llm.template_syntax import (
     If,
     Name,
     Output,
+    ShortCircuit,
     Statement,
     TemplateError,
     parse,
 )
 
+# For one message, a template may build this many characters and this many times the message.
+_FIXED_ALLOWANCE = 1 << 20
+_MESSAGE_COPIES = 256
+# Where scopes hold the allowance. No template can spell this name.
+_ALLOWANCE = "<allowance>"
+
 
 def _text(value: object) -> str:
     return "" if value is None else str(value)
 
 
+def _size(value: object) -> int:
+    """About how many characters a value has as text."""
+    if isinstance(value, str):
+        return len(value)
+    if isinstance(value, dict):
+        return sum(map(_size, value.values()))
+    return 1 + sum(map(_size, value)) if isinstance(value, tuple) else 1
+
+
+def _replaced_size(value: object, old: str, new: str) -> int:
+    return _text(value).count(old) * len(new)
+
+
 def _item(container: object, key: object) -> object:
     return container.get(key) if isinstance(container, dict) else container[key]
 
@@ -70,6 +93,18 @@ _FUNCTIONS: dict[str, Callable] = {
 }
 
 
+class _Allowance:
+    """The characters that may still be built for one message, or outside the loop."""
+
+    def __init__(self, given: object = None):
+        self._left = _FIXED_ALLOWANCE + _MESSAGE_COPIES * _size(given)
+
+    def charge(self, characters: int) -> None:
+        self._left -= characters
+        if self._left < 0:
+            raise TemplateError("the template builds too much text")
+
+
 @dataclass
 class _Page:
     """The text written so far, and the ranges of it that were marked as generated."""
@@ -87,7 +122,8 @@ class Template:
     """A compiled template. ``constants`` are the names that it may use besides its messages."""
 
     def __init__(self, source: str, **constants: str | int | bool | None):
-        self.tree = _fold_body(parse(source), {k: Constant(v) for k, v in constants.items()})
+        given = {**constants, _ALLOWANCE: _Allowance(constants)}
+        self.tree = _fold_body(parse(source), {k: Constant(v) for k, v in given.items()})
         loops = [at for at, node in enumerate(self.tree) if isinstance(node, EachMessage)]
         if len(loops) != 1:
             raise TemplateError("a template needs exactly one outermost loop over messages")
@@ -106,11 +142,12 @@ class Template:
         texts of consecutive stretches add up to the text of the whole.
         """
         total = len(messages) if total is None else total
-        scope, page = {}, _Page()
+        scope, page = {_ALLOWANCE: _Allowance()}, _Page()
         self._opening(scope, page if offset == 0 else _Page())
-        for at, message in enumerate(messages, offset):
+        for at, message in enumerate(map(dict, messages), offset):
             loop = dict(index0=at, index=at + 1, first=at == 0, last=at == total - 1, length=total)
-            self._each({**scope, "loop": loop, self._message_name: dict(message)}, page)
+            own = {"loop": loop, self._message_name: message, _ALLOWANCE: _Allowance(message)}
+            self._each(scope | own, page)
         if offset + len(messages) == total:
             self._closing(scope, page)
         return "".join(page.parts), page.spans
@@ -132,7 +169,10 @@ def _fold_body(body: Body, known: dict[str, Expression]) -> Body:
 def _fold_statement(statement: Statement, known: dict[str, Expression]) -> Body:
     match statement:
         case Output(value):
-            return (Output(_fold(value, known)),)
+            value = _fold(value, known)
+            if isinstance(value, Constant):
+                known[_ALLOWANCE].value.charge(_size(value.value))
+            return (Output(value),)
         case Assign(name, value):
             value = _fold(value, known)
             known[name] = value if isinstance(value, Constant) else Name(name)
@@ -173,12 +213,19 @@ def _fold(expression: Expression, known: Mapping[str, Expression]) -> Expression
             if isinstance(test, Constant):
                 return _fold(then if test.value else otherwise, known)
             return Choice(test, _fold(then, known), _fold(otherwise, known))
+        case ShortCircuit(first, second, decisive):
+            first = _fold(first, known)
+            if isinstance(first, Constant):
+                return first if bool(first.value) == decisive else _fold(second, known)
+            return ShortCircuit(first, _fold(second, known), decisive)
         case Call(function, _) if function not in _FUNCTIONS:
             raise TemplateError(f"{function} is not available to a template")
         case Call(function, arguments):
             call = Call(function, tuple(_fold(argument, known) for argument in arguments))
             fixed = all(isinstance(argument, Constant) for argument in call.arguments)
-            return Constant(_compile(call)({})) if fixed and function != "raise_exception" else call
+            if fixed and function != "raise_exception":
+                return Constant(_compile(call)({_ALLOWANCE: known[_ALLOWANCE].value}))
+            return call
     return expression
 
 
@@ -210,6 +257,7 @@ def _compile_statement(statement: Statement) -> _Step:
 def _writer(evaluate: Callable[[_Scope], object]) -> _Step:
     def write(scope: _Scope, page: _Page) -> None:
         text = _text(evaluate(scope))
+        scope[_ALLOWANCE].charge(len(text))
         page.parts.append(text)
         page.length += len(text)
 
@@ -235,6 +283,9 @@ def _compile(expression: Expression) -> Callable[[_Scope], object]:
         case Choice(test, then, otherwise):
             holds, yes, no = map(_compile, (test, then, otherwise))
             return lambda scope: yes(scope) if holds(scope) else no(scope)
+        case ShortCircuit(first, second, decisive):
+            left, right = _compile(first), _compile(second)
+            return lambda scope: got if bool(got := left(scope)) == decisive else right(scope)
         case Call(name, arguments):
             return _caller(name, list(map(_compile, arguments)))
 
@@ -245,8 +296,13 @@ def _caller(name: str, operands: list[Callable[[_Scope], object]]) -> Callable[[
     def call(scope: _Scope) -> object:
         values = [operand(scope) for operand in operands]
         try:
-            return function(*values)
+            # Only a replacement can dwarf its operands, so it is paid for in advance.
+            if name == "replace":
+                scope[_ALLOWANCE].charge(_replaced_size(*values))
+            result = function(*values)
         except (TypeError, IndexError, ZeroDivisionError) as error:
             raise TemplateError(f"cannot apply {name}: {error}") from None
+        scope[_ALLOWANCE].charge(_size(result))
+        return result
 
     return call

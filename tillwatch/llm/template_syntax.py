@@ -40,14 +40,23 @@ class Call:
 
 @dataclass(frozen=True)
 class Choice:
-    """Evaluates one of two expressions; ``and`` and ``or`` are written this way too."""
+    """Evaluates one of two expressions."""
 
     test: "Expression"
     then: "Expression"
     otherwise: "Expression"
 
 
-Expression = Constant | Name | Call | Choice
+@dataclass(frozen=True)
+class ShortCircuit:
+    """``or`` and ``and``: the first value if its truth is ``decisive``, or else the second."""
+
+    first: "Expression"
+    second: "Expression"
+    decisive: bool
+
+
+Expression = Constant | Name | Call | Choice | ShortCircuit
 
 
 @dataclass(frozen=True)
@@ -200,11 +209,11 @@ class _Tag:
 
     def _either(self) -> Expression:
         value = self._both()
-        return Choice(value, value, self._either()) if self.accept("or") else value
+        return ShortCircuit(value, self._either(), decisive=True) if self.accept("or") else value
 
     def _both(self) -> Expression:
         value = self._negation()
-        return Choice(value, self._both(), value) if self.accept("and") else value
+        return ShortCircuit(value, self._both(), decisive=False) if self.accept("and") else value
 
     def _negation(self) -> Expression:
         return Call("not", (self._negation(),)) if self.accept("not") else self._operation(0)
