@@ -75,6 +75,13 @@ def test_document_perplexity_beats_the_unigram_model_on_held_out_documents(spark
     assert (scores.score > scores.base_score).mean() > 0.8
 
 
+@pytest.mark.parametrize("query", [queries.document_languages, queries.document_perplexity])
+def test_a_document_without_an_id_is_not_held_out(spark, table, tmp_path, query):
+    docs = table([(None, "kari tomu", "ka")], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(query(spark, str(tmp_path)), "doc_id", "held_out") == [(None, False)]
+
+
 def test_conversation_digests(spark, sample_dir):
     path, expected = table_path(sample_dir, "conversations"), []
     rows = pq.read_table(path).to_pandas().sort_values("turn")

@@ -120,7 +120,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of them and held out for the rest."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _fold(3) == 1)
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
     dictionaries = language.learn_dictionaries(docs.where("NOT held_out"))
     verdict = named(lang_pred="language.lang", score="language.margin")
     judged = language.identify_language(docs, dictionaries)
@@ -129,7 +129,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under a language model of six sevenths of them."""
-    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), _fold(7) != 2)
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), ~_in_fold(2, of=7))
     return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
 
 
@@ -138,8 +138,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicates(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document's id falls into one fold; a null id is in none, and so never held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
 def _read_back(conv_id: int, parts: Iterable[dict]) -> tuple:
