@@ -132,6 +132,7 @@ def test_the_parts_of_a_long_conversation_add_up(table, either_slicing):
     *long, short = [row.text for row in parts.orderBy("conv_id", "part").collect()]
     whole, _ = template.render([{"content": text} for *_, text in rows[:45]])
     assert (len(long), "".join(long), short) == (5, whole, "<1.>")
+    assert {(row.conv_id, row.n_parts) for row in parts.collect()} == {(1, 5), (2, 1)}
 
 
 def test_an_empty_table(table):

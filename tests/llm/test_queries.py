@@ -92,3 +92,16 @@ def test_conversation_digests(spark, sample_dir):
         expected.append((conv_id, *figures))
     found = queries.conversation_digests(spark.read.parquet(path))
     assert rows_of(found.drop("formatted_chars")) == expected
+
+
+def test_conversations_in_one_part_and_in_several_are_digested_alike(table):
+    # Made-up turns, in conversations on both sides of the length of a part.
+    lengths, columns = {None: 2500, 1: 1024, 2: 1025}, "conv_id long, turn long, role string"
+    rows = [(key, n, "assistant") for key, length in lengths.items() for n in range(length)]
+    turns = table(rows[::-1], columns).selectExpr("*", "string(turn) AS text")
+    found = queries.conversation_digests(turns).collect()
+    assert len(found) == len(lengths)
+    for row in found:
+        loss = "".join(map(str, range(lengths[row.conv_id])))
+        assert (row.n_turns, row.loss_sha256) == (lengths[row.conv_id], digest(loss.encode()))
+    assert queries.conversation_digests(turns.limit(0)).collect() == []

@@ -84,7 +84,7 @@ def format_conversations(
     text: str = "text",
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """Render conversations as rows of ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+    """Render conversations as ``conv_id``, ``part``, ``n_parts``, ``text`` and ``loss_spans``.
 
     A conversation of up to ``turns_per_part`` rows is the single part 0. A longer one is ordered
     and rendered by several tasks, and its parts add up to its whole text. The spans (``start``,
@@ -119,4 +119,5 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("position", "role", "content")))
     parts = numbered.groupBy("conv_id", part, "total").agg(in_order.alias("messages"))
     formatted = parts.withColumn("rendered", apply(record(messages="messages", total="total")))
-    return formatted.select("conv_id", "part", "rendered.*")
+    n_parts = F.ceil(F.col("total") / turns_per_part).alias("n_parts")
+    return formatted.select("conv_id", "part", n_parts, "rendered.*")

@@ -19,7 +19,7 @@ from tillwatch.llm.chat import CHATML_ESCAPER, chatml, format_conversations, rea
 from tillwatch.llm.embedding_dedup import near_duplicate_vectors
 from tillwatch.llm.neighbours import nearest_neighbours
 from tillwatch.llm.perplexity import score_documents
-from tillwatch.llm.steps import settle
+from tillwatch.llm.steps import chunked_udf, settle
 from tillwatch.operators.frames import use_all_cores
 from tillwatch.sources.readers import table_path
 
@@ -69,21 +69,30 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as ChatML, and digest the turns and loss text that read back from it."""
-    schema = StructType.fromDDL("""
+    schema = """
         conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
         formatted_chars long
-    """)
-    row_type = pa.struct(to_arrow_schema(schema))
+    """
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_whole(parts: pa.Array) -> pa.Array:
+        rows = (part and _read_back(part["conv_id"], [part]) for part in parts.to_pylist())
+        return pa.array(rows, row_type)
+
+    def digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in in_chunks(batches, 4 << 20) for part in batch.to_pylist())
         conversations = itertools.groupby(parts, key=lambda part: part["conv_id"])
         for rows in itertools.batched(itertools.starmap(_read_back, conversations), 4096):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    # A digest is sequential, so the parts of a conversation stream through one task in order.
-    formatted = format_conversations(turns, chatml()).repartition("conv_id")
-    return formatted.sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+    whole, part = F.col("n_parts") == 1, F.struct("conv_id", "part", "text", "loss_spans")
+    digest = chunked_udf(digest_whole, schema)(F.when(whole, part))
+    outcome = named(digest=digest, pending=F.when(~whole, part))
+    formatted = settle(format_conversations(turns, chatml()).select(outcome))
+    # A digest is sequential, so the parts of a long conversation stream through one task in order.
+    pending = formatted.where(F.isnotnull("pending")).select("pending.*").repartition("conv_id")
+    long = pending.sortWithinPartitions("conv_id", "part").mapInArrow(digest_in_order, schema)
+    return formatted.where(F.isnotnull("digest")).select("digest.*").union(long)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
