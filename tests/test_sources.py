@@ -94,6 +94,40 @@ def test_a_json_file_is_created_replaced_and_holds_one_object(tmp_path, notes):
     assert json.loads(target.read_text()) == {"id": 2, "note": None}
 
 
+@pytest.mark.parametrize("write", [writers.write_table, writers.write_json, writers.write_report])
+def test_what_an_output_replaces_is_kept_beside_it(tmp_path, notes, write):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "precious.txt").write_text("mine")
+    written = write(notes((1, "a")).selectExpr("note AS markdown"), f"{tmp_path}/out/")
+    assert [text.strip() for (text,) in rows_of(written)] == ["a"]
+    assert [file.read_text() for file in tmp_path.glob("_out-*.replaced/*")] == ["mine"]
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_in_place(spark, tmp_path, notes):
+    path = f"{tmp_path}/out"
+    writers.write_table(notes((1, "first")), path, split_by=["id"])
+    failing = notes((2, "")).withColumn("note", F.raise_error("stop").cast("string"))
+    with pytest.raises(JOB_FAILURE):
+        writers.write_table(failing, path, split_by=["id"])
+    assert rows_of(spark.read.parquet(path), "id", "note") == [(1, "first")]
+    assert rows_of(writers.write_table(notes((3, "last")), path, split_by=["id"])) == [(3, "last")]
+
+
+def test_rows_written_before_a_crash_are_kept_but_do_not_count(spark, tmp_path, notes, monkeypatch):
+    def crash(*_):
+        raise InterruptedError("crashed on purpose")
+
+    table = AppendTable(spark, str(tmp_path), DDL, ["id"])
+    table.append(notes((1, "first")), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_at_once", crash)
+        table.append(notes((2, "unfinished")), 1)
+    written = set(tmp_path.rglob("part-*"))
+    assert rows_of(table.append(notes((2, "retried")), 1)) == [(2, "retried")]
+    assert rows_of(table.read()) == [(1, "first"), (2, "retried")]
+    assert written < set(tmp_path.rglob("part-*"))
+
+
 @pytest.mark.parametrize("compact_after", [1, 2, 10])
 def test_upserts_and_removals_apply_in_order(spark, tmp_path, notes, compact_after):
     table = KeyedTable(spark, str(tmp_path), DDL, ["id"], "id % 2", compact_after)

@@ -26,7 +26,7 @@ from tillwatch.operators.sales import BY_STORE, usable_sales
 from tillwatch.operators.transactions import normalize_transactions
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_parquet
-from tillwatch.sources.writers import write_table
+from tillwatch.sources.writers import replacing, write_table
 from tillwatch.workspace import materialize
 
 HELD_OUT_DAYS = 30
@@ -109,7 +109,8 @@ def segment_accounts(
     model = fit_segments(profiles, segments)
     if model is None:
         return write_table(profiles.withColumn("segment", F.lit(0)), f"{output_path}/accounts")
-    model.write().overwrite().save(f"{output_path}/model")
+    with replacing(spark, f"{output_path}/model") as target:
+        model.save(target)
     return write_table(assign_segments(profiles, model), f"{output_path}/accounts")
 
 

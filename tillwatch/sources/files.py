@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` names a file or a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, creating the target's folders and replacing its content."""
     source_system, source_path = locate(spark, source)
@@ -43,9 +49,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def create_at_once(spark: SparkSession, location: str, text: str) -> None:
     """Create a new small file so that readers find either all of it or nothing."""
     write_text(spark, f"{location}.unfinished", text)
-    file_system, path = locate(spark, location)
-    if not file_system.rename(path.suffix(".unfinished"), path):
-        raise OSError(f"could not create {location}")
+    rename(spark, f"{location}.unfinished", location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, path = locate(spark, source)
+    if not file_system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def locate(spark: SparkSession, location: str):

@@ -9,10 +9,11 @@ small index file lists, for every bucket, the folders that hold its rows. So:
 * a step reads only the buckets that its rows fall into, however long the history is;
 * a bucket is compacted on its own, after ``compact_after`` writes have touched it.
 
-A table has one writer at a time, and keeps the rule of its first write. Superseded folders are left
-in place.
+A table has one writer at a time, and keeps the rule of its first write. Nothing is ever deleted:
+superseded folders stay, and so does that of a failed write, whose retry gets a new one.
 """
 
+import itertools
 import json
 import posixpath
 from abc import ABC, abstractmethod
@@ -131,15 +132,19 @@ class _VersionedFolder(ABC):
         files.create_at_once(self.spark, self._index_path(version), index)
 
     def _write_folder(self, rows: DataFrame, kind: str, version: int) -> _Folders:
-        name = _folder_name(kind, version)
+        name = _folder_name(kind, version, self._attempts(kind, version))
         dealt = rows.withColumn(_BUCKET, self.bucket)
         if self.rule != ONE_BUCKET:
             dealt = dealt.hint("rebalance", _BUCKET)
-        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(_BUCKET).parquet(f"{self.path}/{name}")
+        dealt.write.partitionBy(_BUCKET).parquet(f"{self.path}/{name}")
         written = files.glob(self.spark, f"{self.path}/{name}/{_BUCKET}=*")
         return {int(path.rpartition("=")[2]): [name] for path in written}
 
+    def _attempts(self, kind: str, version: int) -> int:
+        """How many folders were begun for a version. Only the last of them can count."""
+        paths = (f"{self.path}/{_folder_name(kind, version, n)}" for n in itertools.count())
+        return next(n for n, path in enumerate(paths) if not files.exists(self.spark, path))
+
     def _scan(self, folders: _Folders, schema: StructType, kind: str = "") -> DataFrame:
         paths = [
             f"{self.path}/{name}/{_BUCKET}={bucket}"
@@ -166,8 +171,8 @@ class AppendTable(_VersionedFolder):
 
     def added(self, version: int) -> DataFrame:
         """The rows that one finished write brought."""
-        folder = f"{self.path}/{_folder_name(_CHANGES, version)}"
-        return self.spark.read.schema(self.schema).parquet(folder).drop(_BUCKET)
+        name = _folder_name(_CHANGES, version, self._attempts(_CHANGES, version) - 1)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}").drop(_BUCKET)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store rows that are known to be new, and return the version's rows."""
@@ -245,8 +250,8 @@ class KeyedTable(_VersionedFolder):
         return StructType([*self.schema]).add("_version", "long").add("_removed", "boolean")
 
 
-def _folder_name(kind: str, version: int) -> str:
-    return f"{kind}-{version:010d}"
+def _folder_name(kind: str, version: int, retry: int) -> str:
+    return f"{kind}-{version:010d}" + (f"-retry{retry}" if retry > 0 else "")
 
 
 def _only(folders: _Folders, buckets: Container[int]) -> _Folders:

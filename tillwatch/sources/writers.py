@@ -1,8 +1,11 @@
 """Write tables, JSON and reports. Every writer creates folders and replaces earlier output."""
 
-from collections.abc import Sequence
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +16,23 @@ from tillwatch.workspace import work_folder
 _DOCUMENT_END = "\n\n---\n\n"
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, whose content is at ``path`` when the block ends.
+
+    What ``path`` holds stays readable until then, and for good if the write fails. Afterwards it is
+    kept next to it as ``_NAME-ID.replaced``, so a mistyped path cannot cost anyone their data.
+    """
+    if not files.exists(spark, path):
+        yield path
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    beside = posixpath.join(parent, f"_{name}-{uuid.uuid4().hex}")
+    yield f"{beside}.unfinished"
+    files.rename(spark, path, f"{beside}.replaced")
+    files.rename(spark, f"{beside}.unfinished", path)
+
+
 def write_table(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return a scan of it.
 
@@ -20,7 +40,8 @@ def write_table(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> Da
     and a busy one is spread over many tasks.
     """
     arranged = frame.hint("rebalance", *split_by) if split_by else frame
-    _replacing(arranged).partitionBy(*split_by).parquet(path)
+    with replacing(frame.sparkSession, path) as target:
+        arranged.write.partitionBy(*split_by).parquet(target)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
@@ -34,7 +55,8 @@ def write_json(frame: DataFrame, path: str) -> DataFrame:
     if path.endswith(".json"):
         _publish_object(spark, write_json(frame, work_folder(spark, "json")), path)
     else:
-        _replacing(frame).options(**JSON_OPTIONS).json(path)
+        with replacing(spark, path) as target:
+            frame.write.options(**JSON_OPTIONS).json(target)
     return read_json(spark, path, frame.schema)
 
 
@@ -48,7 +70,8 @@ def write_keyed_text(frame: DataFrame, path: str, key: str, text: str) -> DataFr
 
     Returns a scan of the output with those two columns.
     """
-    _replacing(frame.select(F.concat_ws("\t", F.col(key).cast("string"), text))).text(path)
+    with replacing(frame.sparkSession, path) as target:
+        frame.select(F.concat_ws("\t", F.col(key).cast("string"), text)).write.text(target)
     parts = F.split("value", "\t", 2)
     return frame.sparkSession.read.text(path).select(
         parts[0].cast(frame.schema[key].dataType).alias(key), parts[1].alias(text)
@@ -68,10 +91,12 @@ def write_report(
     spark, single = documents.sparkSession, path.endswith(".md")
     reader = spark.read.schema("markdown string")
     if not (single or separate_files):
-        _replacing(documents.select("markdown")).text(path, lineSep=_DOCUMENT_END)
+        with replacing(spark, path) as target:
+            documents.select("markdown").write.text(target, lineSep=_DOCUMENT_END)
         return reader.text(path, lineSep=_DOCUMENT_END)
     folder, keys = (work_folder(spark, "report"), ()) if single else (path, by)
-    _replacing(documents.select(*keys, "markdown")).partitionBy(*keys).text(folder)
+    with replacing(spark, folder) as target:
+        documents.select(*keys, "markdown").write.partitionBy(*keys).text(target)
     written = reader.text(folder, wholetext=True)
     if single:
         _publish_object(spark, written, path)
@@ -84,11 +109,6 @@ def write_pages(pages: DataFrame, folder: str) -> None:
         files.write_text(pages.sparkSession, f"{folder}/{path}", page)
 
 
-def _replacing(frame: DataFrame) -> DataFrameWriter:
-    # A session set to dynamic overwriting would keep partitions that only an earlier run had.
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
 def _publish_object(spark: SparkSession, staged: DataFrame, path: str) -> None:
     holders = staged.select("_metadata.file_name").take(2)
     if len(holders) != 1:
