@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, edited, prose, repeated_ranges
 from tillwatch.llm import repeats
-from tillwatch.llm.bwt import bounded_lcp, suffix_array
+from tillwatch.llm.bwt import _sort_with_order, bounded_lcp, suffix_array
 from tillwatch.llm.repeats import find_repeats, kept_bytes, kept_text
 
 
@@ -33,6 +33,12 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(unit, time
     assert bounded_lcp(data[order - 1], limit).tolist() == shared
 
 
+@pytest.mark.parametrize("largest", [7, 2**61 - 1, 2**61, 2**63 - 1])
+def test_keys_are_sorted_whether_or_not_their_positions_fit_beside_them(largest):
+    ascending, order = _sort_with_order(np.array([largest, 0, 5]))
+    assert (ascending.tolist(), order.tolist()) == ([0, 5, largest], [1, 2, 0])
+
+
 def test_odd_texts_match_brute_force(table):
     passage, long = prose("passage", 60, "lu"), prose("long", 40_000)
     texts = [

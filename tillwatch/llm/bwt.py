@@ -20,16 +20,27 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     wrapped = np.resize(data, size + 7)
     keys = np.ndarray(size, ">u8", wrapped, strides=1).astype(np.uint64)
     order, sorted_bytes = np.argsort(keys), 8
-    ranks = np.empty(size, np.int64)
+    ascending, ranks = keys[order], np.empty(size, np.int64)
     while sorted_bytes < depth:
-        ascending = keys[order]
         ranks[order[0]] = 0
         ranks[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1])
-        keys = ranks * size + np.roll(ranks, -sorted_bytes)
-        order, sorted_bytes = np.argsort(keys), 2 * sorted_bytes
+        ascending, order = _sort_with_order(ranks * size + np.roll(ranks, -sorted_bytes))
+        sorted_bytes *= 2
     return order
 
 
+def _sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys in ascending order, and the position that each came from."""
+    position_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + position_bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    # Sorting values that carry their positions is several times faster than an indirect sort.
+    packed = keys << position_bits | np.arange(len(keys))
+    packed.sort()
+    return packed >> position_bits, packed & ((1 << position_bits) - 1)
+
+
 def bounded_lcp(transform: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes each suffix shares with the one before it in order, counted up to ``limit``.
 
@@ -46,14 +57,14 @@ def bounded_lcp(transform: np.ndarray, limit: int) -> np.ndarray:
 
     lcp = np.full(size + 1, limit, np.int32)
     lcp[[0, size]] = 0
-    starts, ends = np.array([0]), np.array([size])
+    starts, ends, origins = np.array([0]), np.array([size]), np.empty(size, np.int32)
     for shared in range(limit):
         widths = ends - starts
         # The rows of an interval that one byte precedes move to the rows of the extended interval.
-        moved = last_to_first[ranges(starts, widths)] << 32 | np.repeat(starts, widths)
-        moved.sort()
-        rows = moved >> 32
-        bounds = run_bounds(moved.astype(np.uint32), first_bytes[rows])
+        moved = last_to_first[ranges(starts, widths)]
+        origins[moved] = np.repeat(starts.astype(np.int32), widths)
+        rows = np.sort(moved.astype(np.int32)).astype(np.int64)
+        bounds = run_bounds(origins[rows], first_bytes[rows])
         starts, ends = rows[bounds[:-1]], rows[bounds[1:] - 1] + 1
         first_to_end = np.flatnonzero(lcp[ends] == limit)
         if not len(first_to_end):
