@@ -4,12 +4,16 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.corpus import DOCUMENTS, edited, prose, shingles_of, smallest_reachable
 from tillwatch.llm import minhash
 from tillwatch.llm.minhash import collection_size, drop_near_duplicates, near_duplicates
 
+PLANNED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
+ADAPTIVE_BROADCASTS = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def brute_force(texts, percent):
     sets = list(map(shingles_of, texts))
@@ -49,6 +53,28 @@ def test_crowded_buckets_lose_no_link(table, monkeypatch, part_sets):
     assert rows_of(found) == brute_force(texts, 85)
 
 
+def test_groups_are_found_without_room_for_any_broadcast(spark, table, configure):
+    configure(PLANNED_BROADCASTS, "10m")
+    configure(ADAPTIVE_BROADCASTS, "20m")
+    configure("spark.sql.maxBroadcastTableSize", 1)
+    base = prose("base", 200)
+    # The ends of this chain are too far apart for a bucket's leader to link them all.
+    texts = [edited(base, *range(10, 20 * step, 10)) for step in range(8)] + [base, prose(1, 50)]
+    found = near_duplicates(table(enumerate(texts), DOCUMENTS), threshold=0.85)
+    assert rows_of(found) == brute_force(texts, 85)
+    assert spark.conf.get(PLANNED_BROADCASTS) == "10m"
+    assert spark.conf.get(ADAPTIVE_BROADCASTS) == "20m"
+
+
+def test_a_failed_run_leaves_the_settings_as_they_were(spark, table):
+    docs = table([(1, "text")], DOCUMENTS)
+    unreadable = docs.withColumn("text", F.raise_error("unreadable").cast("string"))
+    earlier = spark.conf.getAll
+    with pytest.raises(Exception, match="unreadable"):
+        near_duplicates(unreadable)
+    assert spark.conf.getAll == earlier
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(table):
     first, second = prose(1, 100), prose(2, 100)
     near = edited(first, 50)

@@ -27,6 +27,7 @@ from tillwatch.llm.steps import (
     chunked_udf,
     components,
     settle,
+    shuffled_joins,
     temporary_tables,
     with_smallest_id,
 )
@@ -123,7 +124,8 @@ def _groups(
     sketched = texts.withColumn("sketch", _sketch("text", shingle_words, per_side))
     rights = F.slice("halves", -per_side, per_side)
     whole = named(rights=rights, set=_shingles("text", shingle_words))
-    with temporary_tables(docs.sparkSession) as keep:
+    # Every table joined here grows with the corpus, so none is broadcast.
+    with shuffled_joins(docs.sparkSession), temporary_tables(docs.sparkSession) as keep:
         sketches = keep(sketched.select("doc_id", "text_hash", "sketch.*"))
         nodes = keep(_distinct_sets(sketches))
         members = keep(_bucket_members(nodes))

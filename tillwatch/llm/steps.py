@@ -17,6 +17,10 @@ from tillwatch.workspace import temporary_folder, work_folder
 Settle = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BROADCAST_THRESHOLDS = (
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+)
 # Rows may hold megabytes each. Small row groups bound the memory of writers and readers alike.
 _WIDE_ROWS = {
     "compression": "zstd",
@@ -43,6 +47,27 @@ def temporary_tables(spark: SparkSession) -> Iterator[Settle]:
         yield lambda frame: _write(frame, f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Switch off the session's automatic broadcasts for the joins that run inside the block.
+
+    Spark sizes a stored table by its compressed files and takes an array for a single element,
+    even after an explode. It can thus mistake millions of rows for a small table, and gather them
+    in one process to broadcast them.
+    """
+    earlier = {name: spark.conf.get(name, None) for name in _BROADCAST_THRESHOLDS}
+    for name in earlier:
+        spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def chunked_udf(
     function: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = 2 << 20
 ) -> Callable[[Column], Column]:
