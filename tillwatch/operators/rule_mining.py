fraud_rule_mining: extend only the rules that still hold enough frauds

Symptom: Counting the candidate rules spilled to disk on a ledger of two million rows.
Evidence: Every attribute pattern was expanded into up to 127 rules before any was ruled out; four tasks turned 341,248 patterns into 15.7 million partial counts and held up to 738 MB each.
Fix: Decide one attribute at a time, keep a demand only while it still holds the minimum of frauds, and merge equal rows after each step. The rules and their counts are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1708 -> 527 s, shuffle 4.33 -> 1.13 GB, spill 2.88 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 97 -> 12 s, peak JVM execution memory of a task 1342 -> 436 MB; at 6 GB of input CPU 9974 -> 1648 s, shuffle 25.29 -> 6.77 GB, spill 18.36 -> 0.00 GB, read 1.96 -> 1.95 GB, longest task 641 -> 19 s, peak JVM execution memory of a task 2886 -> 772 MB; with hot keys, at 1 GB of input CPU 1445 -> 604 s, shuffle 3.95 -> 1.05 GB, spill 2.59 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 80 -> 13 s, peak JVM execution memory of a task 1242 -> 419 MB.

@@ -1,6 +1,6 @@
 """Find the simplest combinations of a transaction's attributes that are mostly fraud."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag, named
@@ -19,6 +19,8 @@ ATTRIBUTES = (
     "amount_band",
     "night",
 )
+# Deciding on these first rules out the most rows, and leaves only small groups for the others.
+_MANY_VALUED = ("merchant_id", "mcc", "merchant_country", "ip_country")
 
 
 def mine_fraud_rules(
@@ -42,7 +44,7 @@ def mine_fraud_rules(
     patterns = materialize(rows.groupBy(*ATTRIBUTES).agg(*fraud_measures(*COUNTS)))
 
     frauds, count = F.col("fraud_count"), F.col("tx_count")
-    counted = _with_parts(patterns).groupBy(*_demands()).agg(*summed_measures(*COUNTS))
+    counted = _frequent_rules(patterns, min_frauds)
     strong = materialize(counted.where((frauds >= min_frauds) & (frauds >= min_precision * count)))
 
     proper = _with_parts(strong).where(F.col("part") != _given())
@@ -53,6 +55,24 @@ def mine_fraud_rules(
     return simplest.select(*ATTRIBUTES, F.bit_count(_given()).alias("rule_size"), *COUNTS, *quality)
 
 
+def _frequent_rules(patterns: DataFrame, min_frauds: int) -> DataFrame:
+    """Every rule that holds at least ``min_frauds`` frauds, with its counts.
+
+    The attributes are decided one by one: a row goes on without a demand on the attribute, and
+    also with its value if the demands so far still hold enough frauds. Further demands can only
+    lose frauds, so no rule is missed.
+    """
+    order = [*_MANY_VALUED, *(name for name in ATTRIBUTES if name not in _MANY_VALUED)]
+    rows = patterns
+    for decided, name in enumerate(order, 1):
+        frauds = F.sum("fraud_count").over(Window.partitionBy(*order[:decided]))
+        frequent = F.isnotnull(name) & (frauds >= min_frauds)
+        choices = F.when(frequent, F.array(F.lit(None), name)).otherwise(F.array(F.lit(None)))
+        branched = rows.withColumn(name, choices).withColumn(name, F.explode(name))
+        rows = branched.groupBy(*ATTRIBUTES).agg(*summed_measures(*COUNTS))
+    return rows.where(_given() != 0)
+
+
 def _given() -> Column:
     """The attributes that are not null, one bit each."""
     return sum(flag(F.isnotnull(name)) * (1 << bit) for bit, name in enumerate(ATTRIBUTES))
