feed_quality_job: count each type's values apart, in smaller tasks

Symptom: A task of the profile held every distinct value of every column in its share of a feed, so larger shares spill to disk.
Evidence: All 16 ledger columns were turned into text and counted in one hash table keyed by the column's name: 201 MB for a file of 250,000 rows, and 134 to 151 MB a task on 0.77 GB.
Fix: Count the columns of each type in their own column-pruned pass, keyed by position and unconverted value, and cap the job's file splits and merged shuffle partitions while it writes. The profile is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1886 -> 1000 s, shuffle 4.73 -> 5.50 GB, spill 1.15 -> 0.00 GB, read 0.74 -> 1.30 GB, longest task 103 -> 17 s, peak JVM execution memory of a task 885 -> 705 MB; at 6 GB of input CPU 6343 -> 2685 s, shuffle 8.91 -> 10.56 GB, spill 5.86 -> 0.00 GB, read 4.41 -> 7.83 GB, longest task 122 -> 4 s, peak JVM execution memory of a task 1007 -> 202 MB; with hot keys, at 1 GB of input CPU 1966 -> 1081 s, shuffle 4.63 -> 5.39 GB, spill 1.12 -> 0.00 GB, read 0.73 -> 1.30 GB, longest task 108 -> 20 s, peak JVM execution memory of a task 885 -> 671 MB.

@@ -1,9 +1,19 @@
 """A daily profile of a feed's columns, in which gaps and emptied columns stand out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import named, record
+from tillwatch.functions.columns import named
+from tillwatch.operators.frames import stack
+
+# Spark sizes tasks by compressed bytes, but a value that takes a few bytes in a file or a shuffle
+# takes about a hundred in the hash table that counts it.
+PROFILE_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * 2**20,
+}
 
 
 def daily_profile(feed: DataFrame, date: Column) -> DataFrame:
@@ -11,32 +21,44 @@ def daily_profile(feed: DataFrame, date: Column) -> DataFrame:
 
     ``days_missing`` counts the days without rows just before the date. Undated rows share a null
     date. Equal values are counted inside each task first, so a constant column costs next to
-    nothing, and all columns share one scan.
+    nothing. The columns of each type are read and counted apart, so a task holds the values of
+    only those, unconverted. Run a large feed with task sizes capped at ``PROFILE_TASK_BYTES``.
     """
 
-    def as_text(name: str, kind: str) -> Column:
-        # Adding zero turns -0.0 into 0.0. Different values never print alike.
-        return (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string")
-
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    cells = [record(column_name=F.lit(each[0]), value=as_text(*each)) for each in feed.dtypes]
-    value, trimmed = F.col("value"), F.trim("value")
+    by_type = {}
+    for name, kind in feed.dtypes:
+        by_type.setdefault(kind, []).append(name)
+    text, trimmed = F.col("text"), F.trim("text")
     counts = named(
         row_count=F.sum("count"),
-        null_count=rows_where(value.isNull()),
+        null_count=rows_where(F.col("is_null")),
         blank_count=rows_where(trimmed == ""),
-        padded_count=rows_where((trimmed != "") & (trimmed != value)),
-        distinct_count=F.count(value),
+        padded_count=rows_where((trimmed != "") & (trimmed != text)),
+        distinct_count=F.count_if(~F.col("is_null")),
     )
     previous = F.lag("date").over(Window.partitionBy("column_name").orderBy("date"))
     return (
-        feed.select(named(date=date, cells=F.array(*cells)))
-        .select("date", F.inline("cells"))
-        .groupBy("date", "column_name", "value")
-        .count()
+        stack(_value_counts(feed, date, names, kind) for kind, names in by_type.items())
         .groupBy("date", "column_name")
         .agg(*counts)
         .withColumn("days_missing", F.datediff("date", previous) - 1)
     )
+
+
+def _value_counts(feed: DataFrame, date: Column, names: Sequence[str], kind: str) -> DataFrame:
+    """The ``count`` of each value per date, for columns of one type. -0.0 is grouped with 0.0."""
+    described = named(
+        column_name=F.lit(list(names))[F.col("position")],
+        is_null=F.isnull("value"),
+        text="value" if kind == "string" else F.lit(None).cast("string"),
+    )
+    return (
+        feed.select(named(date=date, cells=F.array(*names)))
+        .select("date", F.posexplode("cells").alias("position", "value"))
+        .groupBy("date", "position", "value")
+        .count()
+        .select("date", *described, "count")
+    )

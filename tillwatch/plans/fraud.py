@@ -9,7 +9,7 @@ from tillwatch.functions.times import parse_timestamp, timestamp_label
 from tillwatch.operators.balances import running_balance
 from tillwatch.operators.frames import stack, use_all_cores
 from tillwatch.operators.payloads import bank_fraud_payload, card_fraud_payload
-from tillwatch.operators.profiling import daily_profile
+from tillwatch.operators.profiling import PROFILE_TASK_BYTES, daily_profile
 from tillwatch.operators.refunds import net_fraud_loss
 from tillwatch.operators.risk import (
     LEDGER_ORDER,
@@ -20,6 +20,7 @@ from tillwatch.operators.risk import (
 )
 from tillwatch.operators.sketches import active_accounts, daily_account_sketches
 from tillwatch.operators.transactions import MAP_COLUMNS, fraud_map_points, normalize_transactions
+from tillwatch.session import capped_sizes
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_export, read_or_fallback, read_parquet, require_columns
 from tillwatch.sources.writers import write_json, write_table
@@ -125,7 +126,8 @@ def feed_quality(
         "bank": daily_profile(use_all_cores(bank), F.to_date("ts")),
     }
     tagged = (rows.select(F.lit(name).alias("source"), "*") for name, rows in profiles.items())
-    return write_table(stack(tagged), output_path)
+    with capped_sizes(spark, PROFILE_TASK_BYTES):
+        return write_table(stack(tagged), output_path)
 
 
 def fraud_map_extract(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and settings for the length of one job."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,20 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """
     merged = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def capped_sizes(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """Lower size settings to at most ``limits`` bytes until the block ends.
+
+    Queries on other threads of the session see the lower sizes too. No result depends on them.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    earlier = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, limit in limits.items():
+            spark.conf.set(name, min(limit, as_bytes(earlier[name])))
+        yield
+    finally:
+        for name, size in earlier.items():
+            spark.conf.set(name, size)
