@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.executed import executed_steps
 from tillwatch.operators import slicing
 from tillwatch.operators.lookback import AsOf, look_back
 from tillwatch.operators.ranking import with_median
@@ -98,6 +99,39 @@ def test_looking_back_matches_a_loop(spark, either_slicing, rows):
     assert rows_of(result, "id", "previous_ts", "now", "then") == expected
 
 
+@pytest.mark.parametrize("slice_rows", [1, 16, 1000])
+def test_looking_strictly_back_matches_a_loop(spark, configure, rows, slice_rows):
+    configure(slicing.SLICE_ROWS_SETTING, slice_rows)
+    dated = [row for row in rows if row[1] is not None]
+    # Some ids come again, just at and just beyond a delay after their first row.
+    tick, span = timedelta(microseconds=1), timedelta(minutes=5)
+    dated += [(k, ts + by, n, v) for k, ts, n, v in dated[::9] for by in (tick, span + tick)]
+    delays = {"now": tick, "then": span + tick}
+    values = {name: AsOf(delay, sum_of("value")) for name, delay in delays.items()}
+    result = look_back(deliver(spark, dated), ["key"], ["id"], values)
+
+    def total(key, until):
+        return fold(sum, [other for other in dated if other[0] == key and other[1] <= until])
+
+    expected = [(*row, *[total(row[0], row[1] - by) for by in delays.values()]) for row in dated]
+    assert_same_rows(result.drop("previous_ts"), expected)
+
+
+@pytest.mark.parametrize("seconds, slices", [("id", 2), ("0", 3)], ids=["spread", "one instant"])
+def test_looking_back_sends_a_row_once_to_each_of_its_slices(spark, configure, seconds, slices):
+    configure(slicing.SLICE_ROWS_SETTING, 500)
+    ts = f"timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, {seconds}) AS ts"
+    rows = spark.range(6000).selectExpr("id", "id % 2 AS key", ts)
+    delays = {"now": timedelta(microseconds=1), "then": timedelta(hours=1)}
+    values = {name: AsOf(delay, max_of("ts")) for name, delay in delays.items()}
+    result = look_back(rows, ["key"], ["id"], values).drop("previous_ts")
+    shuffles = executed_steps(result, "Exchange")
+    shuffled = sum(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles)
+    assert 6000 < shuffled < 6000 * (slices + 0.1)
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("then"))
+    assert max(task.rows for task in tasks.collect()) < 3000
+
+
 @pytest.mark.parametrize(
     "crowd",
     [["key"], ["key", "at"], ["key", "at", "id"]],

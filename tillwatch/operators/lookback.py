@@ -5,16 +5,19 @@ that only grows is linear, and a trailing window is the difference between two o
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROSECOND, epoch_micros
-from tillwatch.operators.slicing import choose_cuts
-from tillwatch.operators.timeline import EARLIER, Running, Timeline, max_of
+from tillwatch.operators.slicing import FIRST_MARK, LAST_MARK, Cuts, choose_cuts
+from tillwatch.operators.timeline import EARLIER, SO_FAR, Running, Timeline, max_of
+
+# Marks are timed in half microseconds, so that a row reads after all that counts at its instant.
+_READ_OFFSET = 1
 
 
 class AsOf(NamedTuple):
@@ -24,16 +27,30 @@ class AsOf(NamedTuple):
     running: Running
 
 
+@dataclass(frozen=True)
+class _Delayed(Running):
+    """A running value to which a row adds only once ``delay`` has passed."""
+
+    delay: timedelta
+
+    def within(self, rows: WindowSpec) -> Column:
+        latest = -(self.delay // MICROSECOND)
+        past = rows.orderBy("_at").rangeBetween(Window.unboundedPreceding, latest)
+        return self.aggregate(self.value).over(past)
+
+
 def look_back(
     rows: DataFrame, by: Sequence[str], ids: Sequence[str], values: Mapping[str, AsOf]
 ) -> DataFrame:
     """Add ``values`` and ``previous_ts`` to rows with a ``ts``; copies by ``ids`` count once."""
-    cuts = choose_cuts(rows, by, ["ts", *ids])
-    timed = rows.withColumn("_at", epoch_micros("ts"))
+    at = epoch_micros("ts")
+    marks = [2 * at + offset for offset in _mark_offsets(values)]
+    cuts = choose_cuts(rows, by, ["ts", *ids], marks)
+    timed = rows.withColumn("_at", at)
     if cuts is None:
         return _by_frames(timed, by, ids, values)
     small = _by_frames(timed.where(~cuts.in_cut_key), by, ids, values)
-    return small.unionByName(_by_marks(timed.where(cuts.in_cut_key), by, ids, values))
+    return small.unionByName(_by_marks(timed.where(cuts.in_cut_key), by, ids, values, cuts))
 
 
 def _by_frames(
@@ -52,24 +69,35 @@ def _by_frames(
 
 
 def _by_marks(
-    rows: DataFrame, by: Sequence[str], ids: Sequence[str], values: Mapping[str, AsOf]
+    rows: DataFrame, by: Sequence[str], ids: Sequence[str], values: Mapping[str, AsOf], cuts: Cuts
 ) -> DataFrame:
     """Large keys are cut into slices, which a range frame cannot reach across.
 
-    Instead, a row leaves a mark at each time at which it starts to count, and a last one at its
-    own time that reads the running values off.
+    So a row has a mark at each time at which it starts to count, and one at its own time that
+    reads the running values off. It goes once to each slice with any of its marks. A range frame
+    covers the marks inside a slice, and the timeline carries in those of earlier slices.
     """
-    delays = sorted({value.delay for value in values.values()})
-    offsets = F.lit([*[delay // MICROSECOND for delay in delays], 0])
-    marks = rows.select("*", F.posexplode(offsets).alias("_mark", "_offset"))
-    marks = marks.withColumn("_at", F.col("_at") + F.col("_offset"))
-    reads = F.col("_mark") == len(delays)
+    held = {
+        offset: F.lit(mark).between(F.col(FIRST_MARK), F.col(LAST_MARK))
+        for mark, offset in enumerate(_mark_offsets(values))
+    }
+    reads = held[_READ_OFFSET]
 
     def marked(delay: timedelta, running: Running) -> Running:
-        return replace(running, value=F.when(F.col("_mark") == delays.index(delay), running.value))
+        value = F.when(held[_offset(delay)], running.value)
+        return _Delayed(value, SO_FAR, running.aggregate, running.combine, delay)
 
-    line = Timeline.of(marks, by, ["_at", "_mark", *ids]).add(
+    line = Timeline.cut_at(cuts, rows, by, ["_at", *ids]).add(
         previous_ts=max_of(F.when(reads, F.col("ts")), EARLIER),
         **{name: marked(*value) for name, value in values.items()},
     )
-    return line.rows.where(reads).drop("_at", "_mark", "_offset")
+    return line.rows.where(reads).drop("_at", FIRST_MARK, LAST_MARK)
+
+
+def _mark_offsets(values: Mapping[str, AsOf]) -> list[int]:
+    """How long after a row its marks lie, ascending."""
+    return sorted({_READ_OFFSET, *(_offset(value.delay) for value in values.values())})
+
+
+def _offset(delay: timedelta) -> int:
+    return 2 * (delay // MICROSECOND)

@@ -20,6 +20,8 @@ SAMPLES_PER_SLICE = 16
 
 SLICE = "_slice"
 ECHO = "_echo"
+FIRST_MARK = "_first_mark"
+LAST_MARK = "_last_mark"
 
 
 @dataclass(frozen=True)
@@ -27,20 +29,55 @@ class Cuts:
     """The rows at which slices end, ascending, each as the JSON of its key and order columns.
 
     ``in_cut_key`` holds for all rows of the keys that have a cut. ``heavy_copies`` warns that
-    copies of a single row, which no cut can separate, fill a whole slice.
+    copies of a single row, which no cut can separate, fill a whole slice. With ``marks``, a row
+    has a position at each of these times, and slices end at such positions.
     """
 
     positions: Sequence[str]
     position_type: StructType
     in_cut_key: Column
     heavy_copies: bool
+    marks: Sequence[Column] = ()
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises along a key's order and is constant in a key without cuts.
 
         A row that ends a slice is repeated at the start of the next with ``ECHO`` set to 1, so
-        that every row finds its predecessor inside its own slice.
+        that every row finds its predecessor inside its own slice. With ``marks``, a row goes once
+        to each slice that holds any, numbered ``FIRST_MARK`` to ``LAST_MARK``, and has no echo.
         """
+        if self.marks:
+            return self._assign_by_marks(rows)
+        position, passed = F.col("_position"), F.col(SLICE)
+        ends_slice = position == F.get(self._array(self.positions), passed)
+        echoes = F.when(ends_slice, F.lit([0, 1])).otherwise(F.lit([0]))
+        echoed = self._locate(rows).withColumn(ECHO, F.explode(echoes))
+        return echoed.withColumn(SLICE, passed + F.col(ECHO)).drop("_position")
+
+    def _assign_by_marks(self, rows: DataFrame) -> DataFrame:
+        mark, passed = F.col("_mark"), F.col(SLICE)
+
+        def is_past(other: Column, cut: Column) -> Column:
+            """Whether another mark of the row comes after a cut; null if there is no such cut."""
+            moved = F.col("_position").withField("_mark_at", F.get("_marks", other))
+            return moved.withField("_mark", other) > F.get(self._array(self.positions), cut)
+
+        is_first = (mark == 0) | ~is_past(mark - 1, passed - 1)
+        following = [
+            flag((mark < later) & ~is_past(F.lit(later), passed).eqNullSafe(True))
+            for later in range(1, len(self.marks))
+        ]
+        marked = rows.withColumn("_marks", F.array(*self.marks))
+        # Surplus marks go by an explode, as a filter would be pushed down into every search level.
+        return (
+            self._locate(marked.select("*", F.posexplode("_marks").alias("_mark", "_mark_at")))
+            .withColumn(ECHO, F.explode(F.when(is_first, F.lit([0]))))
+            .withColumns({FIRST_MARK: mark, LAST_MARK: mark + sum(following)})
+            .drop("_marks", "_mark_at", "_mark", "_position")
+        )
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_position``, and as ``SLICE`` the number of cuts before it."""
         position, passed = F.col("_position"), F.col(SLICE)
         searched = F.when(self.in_cut_key, F.struct(*self.position_type.names))
         rows = rows.withColumns({"_position": searched, SLICE: F.lit(0)})
@@ -49,10 +86,7 @@ class Cuts:
         for level in reversed(range(len(self.positions).bit_length())):
             pivots = self._array(self.positions[2**level - 1 :: 2 ** (level + 1)])
             rows = rows.withColumn(SLICE, 2 * passed + flag(position > F.get(pivots, passed)))
-        ends_slice = position == F.get(self._array(self.positions), passed)
-        echoes = F.when(ends_slice, F.lit([0, 1])).otherwise(F.lit([0]))
-        echoed = rows.withColumn(ECHO, F.explode(echoes))
-        return echoed.withColumn(SLICE, passed + F.col(ECHO)).drop("_position")
+        return rows
 
     def _array(self, positions: Sequence[str]) -> Column:
         text = F.lit(f"[{','.join(positions)}]")
@@ -64,18 +98,31 @@ def rows_per_slice(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def choose_cuts(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], marks: Sequence[Column] = ()
+) -> Cuts | None:
     """Cut each key at every ``SAMPLES_PER_SLICE``-th of its rows in a random sample.
 
     Small keys get no cut, and the result is None when no key gets one. The sample decides only
     how the work is shared out: all rows are processed, and any cuts give the same results.
+
+    ``marks`` are ascending times computed from the ``order`` columns. If given, the large keys are
+    cut by the marks of their sampled rows; marks at one time follow each other as listed.
     """
     slice_rows = rows_per_slice(rows)
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    positions = rows.select(*by, *order)
+    positions = rows.select(*by, *order).sample(spacing / slice_rows, seed=0)
+    if marks:
+        sized = positions.withColumn("_size", F.count("*").over(Window.partitionBy(*by)))
+        order = ["_mark_at", "_mark", *order]
+        positions = (
+            sized.where(F.col("_size") >= spacing)
+            .select("*", F.posexplode(F.array(*marks)).alias("_mark", "_mark_at"))
+            .select(*by, *order)
+        )
     key_hash = F.xxhash64(F.lit(0), *by)
     position = F.to_json(F.struct(*positions.columns), JSON_OPTIONS)
-    with cached(positions.sample(spacing / slice_rows, seed=0)) as sample:
+    with cached(positions) as sample:
         possible_cuts = sample.count() // spacing
         if possible_cuts == 0:
             return None
@@ -96,4 +143,5 @@ def choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cut
         position_type=positions.schema,
         in_cut_key=key_hash.isin(sorted({cut.key_hash for cut in chosen})),
         heavy_copies=len(distinct) < len(chosen),
+        marks=marks,
     )
